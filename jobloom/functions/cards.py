@@ -9,14 +9,15 @@ from jobloom.functions import markup
 from jobloom.functions.fingerprints import listing_fingerprint
 from jobloom.functions.urls import DEFAULT_ORIGIN
 
-# The board's layout: the id and the (tag, class) pairs that lead from a page to a card's fields.
-CONTAINER_ID = "mosaic-provider-jobcards"
-RESULT_LIST = ("ul", "jobsearch-ResultsList")
-CARD_TABLE_CLASS = "jobCard_mainContent big6_visualChanges"
-CARD_CONTENT = ("td", "resultContent")
-TITLE = ("h2", "jobTitle")
-COMPANY = ("span", "companyName")
-LOCATION = ("div", "companyLocation")
+# The board's layout: the ids, tags and classes that lead from a page to a card's fields.
+CONTAINER = markup.Selector(id="mosaic-provider-jobcards")
+RESULT_LIST = markup.with_class("ul", "jobsearch-ResultsList")
+CARD_TABLE = markup.Selector("table", **{"class": "jobCard_mainContent big6_visualChanges"})
+CARD_CONTENT = markup.with_class("td", "resultContent")
+TITLE = markup.with_class("h2", "jobTitle")
+LINK = markup.Selector("a")
+COMPANY = markup.with_class("span", "companyName")
+LOCATION = markup.with_class("div", "companyLocation")
 # The text of the badge that precedes the title of a fresh listing.
 NEW_BADGE = "new"
 
@@ -32,27 +33,22 @@ _CARD = pa.struct(
 _RESULT_LIST = pa.struct({"items": pa.int32(), "skipped": pa.int32(), "cards": pa.list_(_CARD)})
 
 
-def _read_card(item_no: int, table: markup.Element) -> tuple | None:
-    content = table.find(*CARD_CONTENT)
-    if content is None:
+def _read_card(item_no: int, table: str | None) -> tuple | None:
+    content = CARD_CONTENT.first(table)
+    heading, company, location = TITLE.first(content), COMPANY.first(content), LOCATION.first(content)
+    href = LINK.first_attribute(heading, "href")
+    if href is None or company is None or location is None:
         return None
-    fields = [content.find(*selector) for selector in (TITLE, COMPANY, LOCATION)]
-    link = fields[0].find("a") if all(fields) else None
-    href = link.attribute("href") if link else None
-    return None if href is None else (item_no, *(field.text() for field in fields), href)
+    return item_no, markup.text(heading), markup.text(company), markup.text(location), href
 
 
 def read_result_list(html: str | None) -> tuple[int, int, list[tuple]] | None:
     """The number of list items, of those without a card table, and the complete cards."""
-    container = markup.parse(html).find_id(CONTAINER_ID) if html else None
-    results = container.find(*RESULT_LIST) if container else None
+    results = RESULT_LIST.first(CONTAINER.first(html and markup.plain_form(html)))
     if results is None:
         return None
-    tables = [
-        next((t for t in item.find_all("table") if t.attribute("class") == CARD_TABLE_CLASS), None)
-        for item in results.children("li")
-    ]
-    cards = (_read_card(item_no, table) for item_no, table in enumerate(tables, start=1) if table)
+    tables = [CARD_TABLE.first(item) for item in markup.children(results, "li")]
+    cards = [_read_card(item_no, table) for item_no, table in enumerate(tables, start=1)]
     return len(tables), tables.count(None), [card for card in cards if card]
 
 

@@ -7,9 +7,10 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from jobloom.functions import markup
 
-JOB_TYPE = ("span", "jobType")
-PAY = ("span", "pay")
-SKILL = ("li", "skill")
+# The elements in which a posting states its facts.
+JOB_TYPE = markup.with_class("span", "jobType")
+PAY = markup.with_class("span", "pay")
+SKILL = markup.with_class("li", "skill")
 
 # How often each stated period fits into a working year.
 PERIODS_PER_YEAR = {"an hour": 2080, "a month": 12, "a year": 1}
@@ -25,12 +26,12 @@ _FACTS = pa.struct(
 def read_facts(html: str) -> tuple[str | None, str | None, list[str]]:
     """The job type, the pay as worded, and the distinct lower-cased skills in order."""
 
-    def text(element: markup.Element | None) -> str | None:
-        return element and element.text().strip(_WHITE_SPACE)
+    def text(content: str | None) -> str | None:
+        return content and markup.text(content).strip(_WHITE_SPACE)
 
-    page = markup.parse(html)
-    skills = {text(skill).lower() for skill in page.find_all(*SKILL)}
-    return text(page.find(*JOB_TYPE)), text(page.find(*PAY)), sorted(skills - {""})
+    page = markup.plain_form(html)
+    skills = {text(skill).lower() for skill in SKILL.every(page)}
+    return text(JOB_TYPE.first(page)), text(PAY.first(page)), sorted(skills - {""})
 
 
 def posting_facts(html: Column | str) -> Column:

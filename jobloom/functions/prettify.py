@@ -6,103 +6,84 @@ Where white space has meaning (``pre``, ``textarea``, inside scripts) it is kept
 """
 
 import re
-from html import escape
-from html.parser import HTMLParser
+from html import escape, unescape
 
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from jobloom.functions.markup import VOID_TAGS
+from jobloom.functions.markup import CODE_TAGS, VOID_TAGS, plain_form, read_attributes, start_tag
 
-_VERBATIM_TAGS = ("pre", "textarea")
-_WHITE_SPACE = re.compile(r"\s+", re.ASCII)
+_VERBATIM_TAGS = frozenset(("pre", "textarea"))
+_WHITE_SPACE = re.compile(r"[\t-\r]\s*| \s+", re.ASCII)
+_TOKEN = re.compile(r"([^<]++)|<([a-z][^ >]*+)([^>]*+)>|</([^>]*+)>|<([^>]*+)>")
 
 
 def _squeeze(text: str) -> str:
     return _WHITE_SPACE.sub(" ", text).strip(" ")
 
 
-def _attribute(name: str, value: str | None) -> str:
-    value = _squeeze(value or "") if name == "class" else value or ""
-    quoted = escape(value, quote=False).replace('"', "&quot;")
-    return f' {name}="{quoted}"'
-
-
-class _Indenter(HTMLParser):
-    def __init__(self):
-        super().__init__()
-        self._output: list[str] = []
-        self._open_tags: list[str] = []
-        self._text: list[str] = []
-        self._verbatim_depth = 0
-
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        self._flush_text()
-        # Of repeated attributes the first counts.
-        written = "".join(_attribute(*pair) for pair in sorted(dict(reversed(attrs)).items()))
-        if tag in VOID_TAGS:
-            self._write(f"<{tag}{written}/>")
-            return
-        self._write(f"<{tag}{written}>")
-        self._open_tags.append(tag)
-        self._verbatim_depth += tag in _VERBATIM_TAGS
-
-    def handle_endtag(self, tag: str) -> None:
-        if tag in self._open_tags:
-            self._flush_text()
-            while self._close_innermost() != tag:
-                pass
+def _start(tag: str, written: str) -> str:
+    attributes = read_attributes(written) if written else {}
+    if "class" in attributes:
+        attributes["class"] = _squeeze(attributes["class"])
+    start = start_tag(tag, attributes) if attributes else f"<{tag}>"
+    return f"{start[:-1]}/>" if tag in VOID_TAGS else start
 
-    def handle_data(self, data: str) -> None:
-        self._text.append(data)
-
-    def handle_comment(self, data: str) -> None:
-        self._flush_text()
-        self._write(f"<!--{data}-->")
-
-    def handle_decl(self, decl: str) -> None:
-        self._flush_text()
-        keyword, space, rest = _squeeze(decl).partition(" ")
-        self._write(f"<!{keyword.upper()}{space}{rest}>")
-
-    def finish(self) -> str:
-        self.close()
-        self._flush_text()
-        while self._open_tags:
-            self._close_innermost()
-        return "".join([*self._output, "\n"])[1:]
-
-    def _close_innermost(self) -> str:
-        tag = self._open_tags.pop()
-        self._write(f"</{tag}>")
-        self._verbatim_depth -= tag in _VERBATIM_TAGS
-        return tag
 
-    def _flush_text(self) -> None:
-        if not self._text:
-            return
-        text = "".join(self._text)
-        self._text.clear()
-        if self._open_tags and self._open_tags[-1] in self.CDATA_CONTENT_ELEMENTS:
+def _remark(written: str) -> str:
+    if written.startswith("!--"):
+        return f"<{unescape(written)}>"
+    keyword, space, rest = _squeeze(unescape(written)).partition(" ")
+    return f"<{keyword.upper() if keyword.startswith('!') else keyword}{space}{rest}>"
+
+
+def prettify(html: str) -> str:
+    """The indented form of one page. Applying it again changes nothing."""
+    output: list[str] = []
+    open_tags: list[str] = []
+    texts: list[str] = []
+
+    def write(piece: str) -> None:
+        verbatim = not _VERBATIM_TAGS.isdisjoint(open_tags)
+        output.append(piece if verbatim else f"\n{' ' * len(open_tags)}{piece}")
+
+    def write_texts() -> None:
+        text = "".join(texts)
+        texts.clear()
+        if open_tags and open_tags[-1] in CODE_TAGS:
             text = text.strip()
         else:
-            text = escape(text if self._verbatim_depth else _squeeze(text), quote=False)
+            text = escape(_squeeze(text) if _VERBATIM_TAGS.isdisjoint(open_tags) else text, False)
         if text:
-            self._write(text)
-
-    def _write(self, piece: str) -> None:
-        if not self._verbatim_depth:
-            self._output.append("\n" + " " * len(self._open_tags))
-        self._output.append(piece)
+            write(text)
 
+    def close_innermost() -> str:
+        tag = open_tags.pop()
+        (output.append if tag in _VERBATIM_TAGS else write)(f"</{tag}>")
+        return tag
 
-def prettify(html: str) -> str:
-    """The indented form of one page. Applying it again changes nothing."""
-    indenter = _Indenter()
-    indenter.feed(html.replace("\r\n", "\n").replace("\r", "\n"))
-    return indenter.finish()
+    page = plain_form(html.replace("\r\n", "\n").replace("\r", "\n"))
+    for text, opened, attributes, closed, remark in _TOKEN.findall(page):
+        if text or (closed and closed not in open_tags):
+            texts.append(unescape(text))
+            continue
+        if texts:
+            write_texts()
+        if opened:
+            write(_start(opened, attributes))
+            if opened not in VOID_TAGS:
+                open_tags.append(opened)
+        elif closed:
+            while close_innermost() != closed:
+                pass
+        else:
+            write(_remark(remark))
+    write_texts()
+    while open_tags:
+        close_innermost()
+    return "".join([*output, "\n"])[1:]
 
 
 def pretty_html(html: Column | str) -> Column:
