@@ -1,65 +1,58 @@
 """Job cards on a search result page."""
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
 
-from jobloom.functions import markup
+from jobloom.functions.elements import Elements, by_attribute, by_class, by_tag, read_html
 from jobloom.functions.fingerprints import listing_fingerprint
 from jobloom.functions.urls import DEFAULT_ORIGIN
 
 # The board's layout: the ids, tags and classes that lead from a page to a card's fields.
-CONTAINER = markup.Selector(id="mosaic-provider-jobcards")
-RESULT_LIST = markup.with_class("ul", "jobsearch-ResultsList")
-CARD_TABLE = markup.Selector("table", **{"class": "jobCard_mainContent big6_visualChanges"})
-CARD_CONTENT = markup.with_class("td", "resultContent")
-TITLE = markup.with_class("h2", "jobTitle")
-LINK = markup.Selector("a")
-COMPANY = markup.with_class("span", "companyName")
-LOCATION = markup.with_class("div", "companyLocation")
+CONTAINER = by_attribute("id", "mosaic-provider-jobcards")
+RESULT_LIST = by_class("ul", "jobsearch-ResultsList")
+ITEM = by_tag("li")
+CARD_TABLE = by_attribute("class", "jobCard_mainContent big6_visualChanges", tag="table")
+CARD_CONTENT = by_class("td", "resultContent")
+TITLE = by_class("h2", "jobTitle")
+LINK = by_tag("a")
+COMPANY = by_class("span", "companyName")
+LOCATION = by_class("div", "companyLocation")
 # The text of the badge that precedes the title of a fresh listing.
 NEW_BADGE = "new"
 
-_CARD = pa.struct(
-    {
-        "item_no": pa.int32(),
-        "heading": pa.string(),
-        "company": pa.string(),
-        "job_location": pa.string(),
-        "href": pa.string(),
+_CARD = "struct<item_no int, heading string, company string, job_location string, href string>"
+
+
+def read_result_lists(pages: Elements) -> pa.Array:
+    """Per page the number of list items, of those without a card table, and the complete cards."""
+    results = pages.first(CONTAINER).first(RESULT_LIST)
+    items, page = results.children(ITEM)
+    tables = items.first(CARD_TABLE)
+    content = tables.first(CARD_CONTENT)
+    heading = content.first(TITLE)
+    cards = pa.record_batch(
+        {
+            "page": page,
+            "item_no": pa.array(np.arange(len(page)) - np.searchsorted(page, page) + 1, pa.int32()),
+            "heading": heading.text(),
+            "company": content.first(COMPANY).text(),
+            "job_location": content.first(LOCATION).text(),
+            "href": heading.first(LINK).attribute("href"),
+        }
+    ).drop_null()
+    parts = {
+        "items": pa.array(np.bincount(page, minlength=len(pages)), pa.int32()),
+        "skipped": pa.array(np.bincount(page[~tables.found], minlength=len(pages)), pa.int32()),
+        "cards": pages.lists(cards.drop_columns("page").to_struct_array(), cards["page"].to_numpy()),
     }
-)
-_RESULT_LIST = pa.struct({"items": pa.int32(), "skipped": pa.int32(), "cards": pa.list_(_CARD)})
-
-
-def _read_card(item_no: int, table: str | None) -> tuple | None:
-    content = CARD_CONTENT.first(table)
-    heading, company, location = TITLE.first(content), COMPANY.first(content), LOCATION.first(content)
-    href = LINK.first_attribute(heading, "href")
-    if href is None or company is None or location is None:
-        return None
-    return item_no, markup.text(heading), markup.text(company), markup.text(location), href
-
-
-def read_result_list(html: str | None) -> tuple[int, int, list[tuple]] | None:
-    """The number of list items, of those without a card table, and the complete cards."""
-    results = RESULT_LIST.first(CONTAINER.first(html and markup.plain_form(html)))
-    if results is None:
-        return None
-    tables = [CARD_TABLE.first(item) for item in markup.children(results, "li")]
-    cards = [_read_card(item_no, table) for item_no, table in enumerate(tables, start=1)]
-    return len(tables), tables.count(None), [card for card in cards if card]
+    return pa.StructArray.from_arrays(parts.values(), list(parts), mask=pa.array(~results.found))
 
 
 def result_list(html: Column | str) -> Column:
     """The page's result list as ``struct<items, skipped, cards>``; null if it has none."""
-
-    @F.arrow_udf(from_arrow_type(_RESULT_LIST))
-    def read_result_lists(pages: pa.Array) -> pa.Array:
-        return pa.array([read_result_list(page.as_py()) for page in pages], _RESULT_LIST)
-
-    return read_result_lists(html)
+    return read_html(html, read_result_lists, f"items int, skipped int, cards array<{_CARD}>")
 
 
 def strip_badge(heading: Column) -> Column:

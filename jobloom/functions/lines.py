@@ -4,6 +4,9 @@ This is not CSV. Quotes inside a field stay as they are, text around the line is
 ``","`` inside a field shifts the later fields.
 """
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,10 +16,10 @@ from jobloom.schemas import LISTING_COLUMNS
 LINE_PATTERN = r'"(.+?)","(.+?)","(.+?)","(.+?)","(.+?)"'
 LINE_END = r"\r\n|\n|\r"
 
-# Nearly all lines are five fields free of quotes and nothing else. These are split in one pass,
-# several times faster than by matching the full pattern once per field.
+# The characters that a dot in LINE_PATTERN does not match.
+_LINE_BREAKS = "\n\r\x85\u2028\u2029"
+# Nearly all lines are five fields free of quotes and nothing else, which is quick to test.
 _PLAIN_LINE = r'\A(?=.*+\R?\z)"[^"]++","[^"]++","[^"]++","[^"]++","[^"]++"\R?\z'
-_PLAIN_FIELD = r'"([^"]++)"'
 # The same matches as LINE_PATTERN in linear time. If a line does not match from its first quote and
 # with its earliest separators it cannot match at all, so no other choice is tried.
 _ANY_LINE = r'(?m)^(?>.*?")(?>(.+?)",")(?>(.+?)",")(?>(.+?)",")(?>(.+?)",")(.+?)"'
@@ -35,11 +38,19 @@ def is_line(text: Column | str) -> Column:
 
 
 def line_fields(text: Column | str) -> Column:
-    """The five fields of the first listing line in the text as an array; null without one."""
+    """The five fields of the first listing line in the text as an array; null without one.
+
+    Fields free of quotes are found by one split, several times faster than by a match per field.
+    """
+    pieces = F.split(text, '"', 11)
+    fields = [F.get(pieces, place) for place in (1, 3, 5, 7, 9)]
+    commas = [F.get(pieces, place) == "," for place in (2, 4, 6, 8)]
+    content = F.concat(*fields)
+    unbroken = [~content.contains(line_break) for line_break in _LINE_BREAKS]
+    filled = ~F.array_contains(F.array(*fields), "")
+    is_plain = reduce(and_, [F.array_size(pieces) == 11, *commas, filled, *unbroken])
     groups = [F.regexp_extract(text, _ANY_LINE, group) for group in range(1, 6)]
-    return F.when(
-        F.rlike(text, F.lit(_PLAIN_LINE)), F.regexp_extract_all(text, F.lit(_PLAIN_FIELD))
-    ).when(F.rlike(text, F.lit(_ANY_LINE)), F.array(*groups))
+    return F.when(is_plain, F.array(*fields)).when(F.rlike(text, F.lit(_ANY_LINE)), F.array(*groups))
 
 
 def split_lines(text: Column | str) -> Column:

@@ -1,146 +1,38 @@
-"""Finding elements in html as browsers write it out, which Spark's XML functions reject.
-
-A page is first brought into a plain form, in which ``<`` and ``>`` only delimit tags and all tags
-are written alike. Elements are then cut out by string searches, without building a tree.
-"""
+"""The syntax of html as browsers write it out, which Spark's XML functions reject."""
 
 import re
-from collections.abc import Iterator
-from html import escape, unescape
+from html import unescape
 
 # Elements that never have an end tag.
-VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+VOID_TAGS = tuple("area base br col embed hr img input link meta param source track wbr".split())
 # Elements whose content is not markup.
 CODE_TAGS = ("script", "style")
 
-_CODE = "|".join(CODE_TAGS)
-_PLAIN_TAG = rf'<(?:/[a-z][a-z0-9]*+|(?!{_CODE})[a-z][a-z0-9]*+(?: [a-z-]++="[^"<>]*+")*+)>'
-_ANY_ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+"""
-# Nearly all of a page is plain already, and is passed over in a single match.
-_UP_TO_ODDITY = re.compile(
-    rf"(?P<plain>[^<]*+(?:{_PLAIN_TAG}[^<]*+)*+)(?:\Z"
-    rf"|<(?P<code_tag>(?i:{_CODE}))(?=[\s/>])(?P<code_attributes>{_ANY_ATTRIBUTES})>"
-    r"(?P<code>.*?)(?:</(?i:(?P=code_tag))\s*>|\Z)"
-    rf"|<(?P<tag>/?[a-zA-Z][^\s/<>]*+)(?P<attributes>{_ANY_ATTRIBUTES})(?:>|\Z)"
-    r"|<!--(?P<comment>.*?)(?:-->|\Z)"
-    r"|<(?P<declaration>[!?][^>]*+)(?:>|\Z)"
-    r"|(?P<less_than><))",
-    re.ASCII | re.DOTALL,
+TAG_NAME = r"[a-zA-Z][^\s/<>]*"
+_ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+"""
+_CODE_END = r"</(?i:(?P=code_tag))\s*>"
+# One piece of markup, or a "<" that starts none. A code element includes its code.
+MARKUP = (
+    rf"<(?:(?P<code_tag>(?i:{'|'.join(CODE_TAGS)}))(?=[\s/>])(?P<code_attributes>{_ATTRIBUTES})>"
+    rf"(?P<code>(?:[^<]++|(?!{_CODE_END})<)*+)(?:{_CODE_END}|\Z)"
+    rf"|(?P<tag>/?{TAG_NAME})(?P<attributes>{_ATTRIBUTES})(?:>|\Z)"
+    r"|!--(?P<comment>(?s:.*?))(?:-->|\Z)"
+    r"|(?P<declaration>[!?][^>]*+)(?:>|\Z)"
+    r"|(?P<less_than>))"
 )
+
 _ATTRIBUTE = re.compile(r"""([^\s/="<>]++)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
-# In an attribute, "&copy=1" is a url parameter and no entity.
 _CLOSED_ENTITY = re.compile(r"&#?\w+;")
-_START_TAG = re.compile(r"<([a-z][^ >]*+)[^>]*+>")
-_TAG = re.compile(r"<[^>]*+>")
-
-
-def plain_form(html: str) -> str:
-    """The page with lower-case names, double-quoted attributes, and code and comments escaped."""
-    return _UP_TO_ODDITY.sub(lambda found: found["plain"] + _rewritten(found), html)
-
-
-def _rewritten(found: re.Match) -> str:
-    match found.lastgroup:
-        case "code":
-            tag = found["code_tag"].lower()
-            start = start_tag(tag, read_attributes(found["code_attributes"]))
-            return f"{start}{escape(found['code'], quote=False)}</{tag}>"
-        case "attributes":
-            tag, written = found["tag"].lower(), found["attributes"]
-            if tag.startswith("/"):
-                return f"<{tag}>"
-            closes_itself = tag not in VOID_TAGS and f" {written}".endswith((" /", '"/', "'/"))
-            return start_tag(tag, read_attributes(written)) + (f"</{tag}>" if closes_itself else "")
-        case "comment":
-            return f"<!--{escape(found['comment'], quote=False)}-->"
-        case "declaration":
-            return f"<{escape(found['declaration'], quote=False)}>"
-        case "less_than":
-            return "&lt;"
-    return ""
 
 
 def read_attributes(written: str) -> dict[str, str]:
     """The decoded attributes in a start tag. Of repeated ones the first counts."""
     attributes: dict[str, str] = {}
     for name, double, single, bare in _ATTRIBUTE.findall(written):
-        attributes.setdefault(name.lower(), _decoded_value(double or single or bare))
+        attributes.setdefault(name.lower(), decode_value(double or single or bare))
     return attributes
 
 
-def _decoded_value(value: str) -> str:
-    if value.count("&") == value.count("&amp;"):
-        return value.replace("&amp;", "&")
+def decode_value(value: str) -> str:
+    """Decode the entities of an attribute, in which ``&copy=1`` is only a url parameter."""
     return _CLOSED_ENTITY.sub(lambda entity: unescape(entity[0]), value)
-
-
-def start_tag(tag: str, attributes: dict[str, str]) -> str:
-    """A start tag in plain form, with its attributes sorted."""
-    values = {name: escape(value, False).replace('"', "&quot;") for name, value in attributes.items()}
-    return f"<{tag}" + "".join(f' {name}="{values[name]}"' for name in sorted(values)) + ">"
-
-
-def _up_to_value(attribute: str) -> str:
-    return rf'(?: (?!{attribute}=)[^=>]++="[^"]*+")*+ {attribute}="'
-
-
-class Selector:
-    """Finds elements at any depth of html in plain form. Its arguments are regular expressions."""
-
-    def __init__(self, tag: str = "[a-z][^ >]*+", **attributes: str):
-        tests = "".join(f'(?={_up_to_value(name)}{value}")' for name, value in attributes.items())
-        self._start = re.compile(rf"<({tag}){tests or '(?=[ >])'}([^>]*+)>", re.ASCII)
-
-    def first(self, html: str | None) -> str | None:
-        """The content of the first match; None without a match or without html."""
-        start = self._start.search(html) if html else None
-        return start and html[start.end() : _content_end(html, start)]
-
-    def every(self, html: str) -> list[str]:
-        """The content of each match."""
-        return [html[start.end() : _content_end(html, start)] for start in self._start.finditer(html)]
-
-    def first_attribute(self, html: str | None, name: str) -> str | None:
-        """The decoded value that the first match has for an attribute, if it has one."""
-        start = self._start.search(html) if html else None
-        names_and_values = start[2].split('"') if start else []
-        names = names_and_values[::2]
-        if f" {name}=" not in names:
-            return None
-        return _decoded_value(names_and_values[2 * names.index(f" {name}=") + 1])
-
-
-def with_class(tag: str, name: str) -> Selector:
-    """Selects the elements with this tag that have ``name`` among their classes."""
-    return Selector(tag, **{"class": rf'(?:[^"]*\s)??{re.escape(name)}(?=[\s"])[^"]*+'})
-
-
-def children(html: str, tag: str) -> Iterator[str]:
-    """The content of each outermost element that has this tag."""
-    end = 0
-    while start := _START_TAG.search(html, end):
-        end = _content_end(html, start)
-        if start[1] == tag:
-            yield html[start.end() : end]
-
-
-def _content_end(html: str, start: re.Match) -> int:
-    """Where the matching end tag begins. An element that is left open takes all the rest."""
-    tag, position = start[1], start.end()
-    if tag in VOID_TAGS:
-        return position
-    opening, closing = f"<{tag}", f"</{tag}>"
-    end = html.find(closing, position)
-    # Each element of the same kind that opens before an end tag takes that end tag for itself.
-    while end >= 0 and (position := html.find(opening, position, end)) >= 0:
-        position += len(opening)
-        if html[position] in " >":
-            end = html.find(closing, end + 1)
-    return len(html) if end < 0 else end
-
-
-def text(html: str) -> str:
-    """All text, untrimmed, with entities decoded and without comments."""
-    if "&" in html:
-        return "".join(map(unescape, _TAG.split(html)))
-    return _TAG.sub("", html) if "<" in html else html

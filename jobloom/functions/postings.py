@@ -1,48 +1,48 @@
 """Facts stated in the html of a posting."""
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
 
-from jobloom.functions import markup
+from jobloom.functions.elements import Elements, by_class, read_html
 
 # The elements in which a posting states its facts.
-JOB_TYPE = markup.with_class("span", "jobType")
-PAY = markup.with_class("span", "pay")
-SKILL = markup.with_class("li", "skill")
+JOB_TYPE = by_class("span", "jobType")
+PAY = by_class("span", "pay")
+SKILL = by_class("li", "skill")
 
 # How often each stated period fits into a working year.
 PERIODS_PER_YEAR = {"an hour": 2080, "a month": 12, "a year": 1}
 
-_WHITE_SPACE = " \t\n\r\f\v"
 _AMOUNT = r"\$((?:\d{1,3}(?:,\d{3})+|\d+)(?:\.\d+)?)"
 _PAY_PATTERN = rf"\A{_AMOUNT}(?: - {_AMOUNT})? ({'|'.join(PERIODS_PER_YEAR)})\z"
-_FACTS = pa.struct(
-    {"job_type": pa.string(), "pay_text": pa.string(), "skills": pa.list_(pa.string())}
-)
 
 
-def read_facts(html: str) -> tuple[str | None, str | None, list[str]]:
-    """The job type, the pay as worded, and the distinct lower-cased skills in order."""
+def read_facts(postings: Elements) -> pa.Array:
+    """Per posting the job type, the pay and all skills, as worded."""
 
-    def text(content: str | None) -> str | None:
-        return content and markup.text(content).strip(_WHITE_SPACE)
+    def trimmed(elements: Elements) -> pa.Array:
+        return pc.ascii_trim_whitespace(elements.text())
 
-    page = markup.plain_form(html)
-    skills = {text(skill).lower() for skill in SKILL.every(page)}
-    return text(JOB_TYPE.first(page)), text(PAY.first(page)), sorted(skills - {""})
+    skills, posting = postings.every(SKILL)
+    facts = {
+        "job_type": trimmed(postings.first(JOB_TYPE)),
+        "pay_text": trimmed(postings.first(PAY)),
+        "skills": postings.lists(trimmed(skills), posting),
+    }
+    return pa.StructArray.from_arrays(facts.values(), list(facts), mask=pa.array(~postings.found))
 
 
 def posting_facts(html: Column | str) -> Column:
     """``struct<job_type, pay_text, skills>`` of a posting; null for null."""
+    return read_html(html, read_facts, "job_type string, pay_text string, skills array<string>")
 
-    @F.arrow_udf(from_arrow_type(_FACTS))
-    def read_postings(postings: pa.Array) -> pa.Array:
-        facts = [read_facts(posting.as_py()) if posting.is_valid else None for posting in postings]
-        return pa.array(facts, _FACTS)
 
-    return read_postings(html)
+def skill_set(skills: Column | str) -> Column:
+    """The distinct skills in lower case and in order, without the empty one."""
+    lowered = F.transform(skills, lambda skill: F.lower(skill))
+    return F.sort_array(F.array_except(lowered, F.array(F.lit(""))))
 
 
 def yearly_pay(pay_text: Column | str) -> Column:

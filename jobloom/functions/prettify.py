@@ -6,92 +6,101 @@ Where white space has meaning (``pre``, ``textarea``, inside scripts) it is kept
 """
 
 import re
+from collections.abc import Iterator
 from html import escape, unescape
 
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
-from jobloom.functions.markup import CODE_TAGS, VOID_TAGS, plain_form, read_attributes, start_tag
+from jobloom.functions.markup import MARKUP, VOID_TAGS, read_attributes
 
-_VERBATIM_TAGS = frozenset(("pre", "textarea"))
-_WHITE_SPACE = re.compile(r"[\t-\r]\s*| \s+", re.ASCII)
-_TOKEN = re.compile(r"([^<]++)|<([a-z][^ >]*+)([^>]*+)>|</([^>]*+)>|<([^>]*+)>")
-
-
-def _squeeze(text: str) -> str:
-    return _WHITE_SPACE.sub(" ", text).strip(" ")
-
-
-def _start(tag: str, written: str) -> str:
-    attributes = read_attributes(written) if written else {}
-    if "class" in attributes:
-        attributes["class"] = _squeeze(attributes["class"])
-    start = start_tag(tag, attributes) if attributes else f"<{tag}>"
-    return f"{start[:-1]}/>" if tag in VOID_TAGS else start
-
-
-def _remark(written: str) -> str:
-    if written.startswith("!--"):
-        return f"<{unescape(written)}>"
-    keyword, space, rest = _squeeze(unescape(written)).partition(" ")
-    return f"<{keyword.upper() if keyword.startswith('!') else keyword}{space}{rest}>"
+_VERBATIM_TAGS = ("pre", "textarea")
+_WHITE_SPACE = re.compile(r"\s+", re.ASCII)
+_TEXT_AND_MARKUP = re.compile(rf"(?P<text>[^<]*+)(?:{MARKUP}|\Z)", re.ASCII)
 
 
 def prettify(html: str) -> str:
     """The indented form of one page. Applying it again changes nothing."""
-    output: list[str] = []
-    open_tags: list[str] = []
-    texts: list[str] = []
-
-    def write(piece: str) -> None:
-        verbatim = not _VERBATIM_TAGS.isdisjoint(open_tags)
-        output.append(piece if verbatim else f"\n{' ' * len(open_tags)}{piece}")
-
-    def write_texts() -> None:
-        text = "".join(texts)
-        texts.clear()
-        if open_tags and open_tags[-1] in CODE_TAGS:
-            text = text.strip()
-        else:
-            text = escape(_squeeze(text) if _VERBATIM_TAGS.isdisjoint(open_tags) else text, False)
-        if text:
-            write(text)
-
-    def close_innermost() -> str:
-        tag = open_tags.pop()
-        (output.append if tag in _VERBATIM_TAGS else write)(f"</{tag}>")
-        return tag
-
-    page = plain_form(html.replace("\r\n", "\n").replace("\r", "\n"))
-    for text, opened, attributes, closed, remark in _TOKEN.findall(page):
-        if text or (closed and closed not in open_tags):
-            texts.append(unescape(text))
-            continue
-        if texts:
-            write_texts()
-        if opened:
-            write(_start(opened, attributes))
-            if opened not in VOID_TAGS:
-                open_tags.append(opened)
-        elif closed:
-            while close_innermost() != closed:
-                pass
+    output, depth, verbatim = [], 0, 0
+    for text, tag, step, written in _balanced(html.replace("\r\n", "\n").replace("\r", "\n")):
+        if verbatim:
+            output.append(escape(text, quote=False) + written)
         else:
-            write(_remark(remark))
-    write_texts()
-    while open_tags:
-        close_innermost()
+            if text and (text := _squeeze(text)):
+                output.append(f"\n{' ' * depth}{escape(text, quote=False)}")
+            if written:
+                output.append(f"\n{' ' * (depth - (step < 0))}{written}")
+        depth += step
+        if tag in _VERBATIM_TAGS:
+            verbatim += step
     return "".join([*output, "\n"])[1:]
 
 
 def pretty_html(html: Column | str) -> Column:
     """The indented form of a column of pages; null for null."""
 
-    @F.arrow_udf(StringType())
+    @F.arrow_udf("string")
     def prettify_pages(pages: pa.Array) -> pa.Array:
-        pretty = [prettify(page.as_py()) if page.is_valid else None for page in pages]
-        return pa.array(pretty, pa.string())
+        distinct = pages.dictionary_encode()
+        pretty = pa.array([prettify(page.as_py()) for page in distinct.dictionary], pa.string())
+        return pretty.take(distinct.indices)
 
     return prettify_pages(html)
+
+
+def _balanced(html: str) -> Iterator[tuple[str, str, int, str]]:
+    """Each piece of markup as the text before it, its tag, its change in depth and its spelling.
+
+    End tags that close nothing are left out, and missing ones are added.
+    """
+    open_tags, text = [], ""
+    for found in _TEXT_AND_MARKUP.finditer(html):
+        text += unescape(found["text"])
+        kind, tag = found.lastgroup, (found["tag"] or found["code_tag"] or "").lower()
+        is_end_tag = tag.startswith("/")
+        if kind == "less_than" or (is_end_tag and tag[1:] not in open_tags):
+            text += "" if is_end_tag else "<"
+            continue
+        if is_end_tag or kind == "text":
+            yield text, "", 0, ""
+            while open_tags:
+                closed = open_tags.pop()
+                yield "", closed, -1, f"</{closed}>"
+                if closed == tag[1:]:
+                    break
+        elif kind == "code":
+            yield text, tag, 1, f"<{tag}{_attributes(found['code_attributes'])}>"
+            yield "", "", 0, found["code"].strip()
+            yield "", tag, -1, f"</{tag}>"
+        elif tag in VOID_TAGS:
+            yield text, tag, 0, f"<{tag}{_attributes(found['attributes'])}/>"
+        elif tag:
+            yield text, tag, 1, f"<{tag}{_attributes(found['attributes'])}>"
+            if f" {found['attributes']}".endswith((" /", '"/', "'/")):
+                yield "", tag, -1, f"</{tag}>"
+            else:
+                open_tags.append(tag)
+        else:
+            yield text, "", 0, _remark(found)
+        text = ""
+
+
+def _squeeze(text: str) -> str:
+    is_tidy = text.isprintable() and "  " not in text
+    return (text if is_tidy else _WHITE_SPACE.sub(" ", text)).strip(" ")
+
+
+def _attributes(written: str) -> str:
+    spelled = ""
+    for name, value in sorted(read_attributes(written).items()) if written else ():
+        value = escape(_squeeze(value) if name == "class" else value, quote=False)
+        spelled += ' {}="{}"'.format(name, value.replace('"', "&quot;"))
+    return spelled
+
+
+def _remark(found: re.Match) -> str:
+    if found["comment"] is not None:
+        return f"<!--{found['comment']}-->"
+    keyword, space, rest = _squeeze(found["declaration"]).partition(" ")
+    return f"<{keyword.upper() if keyword.startswith('!') else keyword}{space}{rest}>"

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobloom.functions.postings import posting_facts, yearly_pay
+from jobloom.functions.postings import posting_facts, skill_set, yearly_pay
 from jobloom.operators.dedup import top_per_key
 from jobloom.operators.medians import exact_medians
 from jobloom.operators.sets import co_occurrence, weighted_sets
@@ -17,7 +17,9 @@ def with_details(jobs: DataFrame) -> DataFrame:
     """Add ``job_type``, ``pay_text``, ``skills`` and ``yearly_pay``, all null without a posting."""
     parsed = spread(jobs).withColumn("facts", posting_facts("posting"))
     detailed = parsed.selectExpr("* EXCEPT (facts)", "facts.*")
-    return detailed.withColumn("yearly_pay", yearly_pay("pay_text"))
+    return detailed.withColumns(
+        {"skills": skill_set("skills"), "yearly_pay": yearly_pay("pay_text")}
+    )
 
 
 def posting_details(jobs: DataFrame) -> DataFrame:
