@@ -15,8 +15,9 @@ def value_text() -> Column:
 
 def with_listing(rows: DataFrame, line: Column | str) -> DataFrame:
     """Add the five listing columns parsed from ``line``; all are null if it is no listing line."""
+    parsed = rows.withColumn("_fields", line_fields(line))
     # A generator keeps the optimizer from repeating the parse in every filter and column.
-    parsed = rows.withColumn("_fields", F.explode(F.array(line_fields(line))))
+    parsed = parsed.withColumn("_fields", F.expr("explode(array(_fields))"))
     fields = (f"_fields[{position}] AS {name}" for position, name in enumerate(LISTING_COLUMNS))
     return parsed.selectExpr("* EXCEPT (_fields)", *fields)
 
@@ -32,6 +33,11 @@ def first_listings(records: DataFrame) -> DataFrame:
     return first_per_key(valid_listings(records), ["fingerprint"], ["msg_offset"])
 
 
+def line_messages(lines: DataFrame) -> DataFrame:
+    """The message, without key, that carries each ``value`` of a text file."""
+    return lines.selectExpr("* EXCEPT (value)", "string(NULL) AS msg_key", "value AS msg_value")
+
+
 def work_items(records: DataFrame) -> DataFrame:
     """Records of the work topic with key and value as ``fingerprint`` and ``url``."""
     return records.selectExpr(

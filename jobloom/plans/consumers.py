@@ -1,13 +1,19 @@
 """Reading topics on behalf of consumer groups."""
 
+import time
 from collections.abc import Mapping
+from datetime import UTC, datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from jobloom import schemas
 from jobloom.operators.dedup import last_per_key
+from jobloom.session import report_table
 from jobloom.sources.batches import TextOutput
+from jobloom.sources.filesystem import Location
+from jobloom.sources.tables import read_table
 
 # How a record is shown: topic, key and value, with a word for a missing key or value.
 MESSAGE_FORMAT = "Consumed message from %s, key = %s, value = %s"
@@ -16,6 +22,26 @@ MISSING = "None"
 _OFFSETS_PER_BLOCK = 1 << 20
 
 
+class CommitLog:
+    """A Parquet folder of the positions that groups have saved, each one offset of a single log."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path
+
+    def read(self) -> DataFrame:
+        if not Location(self.spark, self.path).exists():
+            return self._rows()
+        return read_table(self.spark, "group_commits", self.path)
+
+    def commit(self, group_name: str, topic_name: str, next_offset: int) -> None:
+        commit = (time.time_ns(), group_name, topic_name, next_offset, datetime.now(UTC))
+        self._rows(commit).write.mode("append").parquet(self.path)
+
+    def _rows(self, *commits: tuple) -> DataFrame:
+        return report_table(self.spark, commits, schemas.TABLES["group_commits"])
+
+
 def group_positions(commits: DataFrame) -> DataFrame:
     """Each group's ``next_offset`` per topic. The latest commit counts, so a group can rewind."""
     latest = last_per_key(commits, ["group_name", "topic_name"], ["committed_at", "commit_id"])

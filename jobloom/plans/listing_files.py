@@ -1,15 +1,15 @@
 """Getting listing files into the topic or straight into the jobs table, and jobs back to lines."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobloom.functions.lines import format_line, is_line, line_fields, split_lines
 from jobloom.operators.dedup import first_per_key
-from jobloom.operators.records import with_listing
+from jobloom.operators.records import line_messages, with_listing
 from jobloom.schemas import LISTING_COLUMNS
 from jobloom.sources.batches import TextOutput, store
 from jobloom.sources.jobs_table import JobsTable
-from jobloom.sources.text_files import LISTING_SUFFIX, read_listing_lines
+from jobloom.sources.text_files import LISTING_SUFFIX, many_small_files, read_listing_lines
 from jobloom.sources.topics import Topic
 
 _SCRAPED_PATH = r"/run-(-?\d+)/(\d+)\.csv$"
@@ -20,20 +20,25 @@ def publish_files(folder: str, topic: Topic, in_order: bool = False) -> None:
 
     ``in_order`` pays for a sort, so that offsets follow crawl, page offset and place in the file.
     """
-    lines = read_listing_lines(topic.spark, folder)
-    order = {}
-    if in_order:
-        path = F.col("_metadata.file_path")
-        order = {
-            "crawl_id": F.regexp_extract(path, _SCRAPED_PATH, 1).try_cast("bigint"),
-            "page_start": F.regexp_extract(path, _SCRAPED_PATH, 2).try_cast("int"),
-            "file_path": path,
-            "block_start": F.col("_metadata.file_block_start"),
-            "position": F.monotonically_increasing_id(),
-        }
-    messages = lines.withColumns({"msg_key": F.lit(None), "msg_value": F.col("value"), **order})
-    topic.recreate()
-    topic.send(messages, order_by=list(order))
+    order = _scraping_order() if in_order else {}
+    with many_small_files(topic.spark):
+        messages = line_messages(read_listing_lines(topic.spark, folder).withColumns(order))
+        if in_order:
+            # A sort reads its input twice, and a shuffle is cheaper to read than the files.
+            messages = messages.repartition("file_path", "block_start")
+        topic.recreate()
+        topic.send(messages, order_by=list(order))
+
+
+def _scraping_order() -> dict[str, Column]:
+    path = F.col("_metadata.file_path")
+    return {
+        "crawl_id": F.regexp_extract(path, _SCRAPED_PATH, 1).try_cast("bigint"),
+        "page_start": F.regexp_extract(path, _SCRAPED_PATH, 2).try_cast("int"),
+        "file_path": path,
+        "block_start": F.col("_metadata.file_block_start"),
+        "position": F.monotonically_increasing_id(),
+    }
 
 
 def archived_lines(files: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from jobloom.queries.shared_sql import ATTEMPTS
 from jobloom.queries.workspace import Workspace
 from jobloom.sources.batches import store
 from jobloom.sources.tables import Tables
+from jobloom.streaming.alerts import PostingChanges
 
 
 def posting_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,6 +30,25 @@ SELECT url, n::INT AS version_no, sha256(html) AS posting_fingerprint, min(fetch
 FROM numbered GROUP BY url, n, html"""
 
 
+def stream_posting_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the attempts and alert whenever a url's page differs from its last known one."""
+    work = Workspace(spark, data_dir, "posting-changes")
+    changes = PostingChanges(spark, work.path("alerts"))
+    changes.start(work.tables.stream("posting_pages"), work.options("changes")).wait()
+    return changes.read()
+
+
+STREAM_POSTING_CHANGES_SQL = f"""
+WITH {ATTEMPTS},
+accepted AS (
+    SELECT * FROM attempts WHERE html IS NOT NULL
+    QUALIFY fetched_at = max(fetched_at) OVER (PARTITION BY url ORDER BY fetch_id))
+SELECT fetch_id, url, fetched_at,
+    lag(sha256(html)) OVER (PARTITION BY url ORDER BY fetch_id) AS old_posting_fingerprint,
+    sha256(html) AS new_posting_fingerprint
+FROM accepted QUALIFY old_posting_fingerprint <> new_posting_fingerprint"""
+
+
 def dead_posting_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Urls that are gone or keep failing, and how many pending jobs wait for each."""
     tables = Tables(spark, data_dir)

@@ -25,7 +25,7 @@ from jobloom.sources.text_files import write_text_files
 from jobloom.stages import run_stages
 from jobloom.streaming.fetch import start_fetch
 from jobloom.streaming.ingest import start_ingest
-from jobloom.streaming.publish import published_cards, start_file_publisher, start_page_publisher
+from jobloom.streaming.publish import publish_new_files, published_cards, start_page_publisher
 from jobloom.streaming.queue import start_queue
 from jobloom.streaming.recovery import recovery_drill
 from jobloom.streaming.runner import wait_for_all
@@ -56,7 +56,7 @@ def stream_new_listing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     is_older = F.col("modified_at") <= halfway.scalar()
     for wave in (files.where(is_older), files.where(~is_older)):
         write_text_files(wave, folder)
-        start_file_publisher(folder, topic, work.options("publish")).wait()
+        publish_new_files(folder, topic, work.options("publish"))
     lines = topic.read().selectExpr("CAST(msg_value AS string) AS line")
     return lines.groupBy("line").agg(F.expr("count(*) AS records"))
 

@@ -1,7 +1,7 @@
 """The session and the folder that all machines of the cluster share."""
 
 import tempfile
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 import pyarrow as pa
@@ -15,8 +15,9 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
 def get_session(app_name: str = "jobloom") -> SparkSession:
-    """The running session or a new one; master and resources come from ``spark-submit``."""
-    return SparkSession.builder.appName(app_name).getOrCreate()
+    """The running session, or a new one without web UI; resources come from ``spark-submit``."""
+    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
+    return SparkSession.getActiveSession() or builder.getOrCreate()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -36,16 +37,20 @@ def new_workspace(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/jobloom/{purpose}-{unique_name()}"
 
 
+def temporary_folder(spark: SparkSession) -> str:
+    """A new folder in the shared folder that is removed when the application ends."""
+    return Location(spark, f"{shared_folder(spark)}/jobloom").temporary_child().path
+
+
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a table in the shared folder and return that table.
+    """Compute ``rows`` once into a temporary table in the shared folder and return that table.
 
     The result survives the loss of any executor. Unlike a checkpoint it has a true size, so join
-    strategies stay sound in loops. It is removed when the application ends.
+    strategies stay sound in loops.
     """
-    spark = rows.sparkSession
-    folder = Location(spark, f"{shared_folder(spark)}/jobloom").temporary_child()
-    rows.write.mode("append").parquet(folder.path)
-    return spark.read.schema(rows.schema).parquet(folder.path)
+    folder = temporary_folder(rows.sparkSession)
+    rows.write.mode("append").parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def report_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
@@ -56,13 +61,13 @@ def report_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> Dat
 
 
 @contextmanager
-def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Use ``value`` for a session setting inside the block, unless the user has set it."""
-    if spark.conf.get(key, None) is not None:
-        yield
-        return
-    spark.conf.set(key, value)
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Use these session settings inside the block, except those that the user has set."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
     try:
         yield
     finally:
-        spark.conf.unset(key)
+        for key in unset:
+            spark.conf.unset(key)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from configparser import ConfigParser, SectionProxy
+from configparser import ConfigParser
 from dataclasses import dataclass, field, fields
 from pkgutil import resolve_name
 from typing import Any
@@ -22,17 +22,22 @@ class Settings:
 
     Topics are folders under ``topics`` unless ``kafka`` holds client settings; a stage with a
     ``topic_dump`` reads that Parquet dump in place of its topic. Postings come from the archive
-    ``posting_pages`` unless a ``fetcher`` is given. For ``reset``, ``max_records`` and
-    ``idle_seconds`` see :class:`jobloom.streaming.runner.RunOptions`.
+    ``posting_pages`` unless a ``fetcher`` is given. With ``new_files_only`` publishing keeps the
+    topic and sends each file once. For ``reset``, ``max_records`` and ``idle_seconds`` see
+    :class:`jobloom.streaming.runner.RunOptions`.
     """
 
     home: str
+    searches: str = "searches"
+    crawls: str = "crawls"
     result_pages: str = "result_pages"
     posting_pages: str = "posting_pages"
     listing_files: str = "listing_files"
     jobs_table: str = "jobs"
     rejects: str = "rejects"
     fetch_log: str = "fetch_log"
+    group_commits: str = "group_commits"
+    messages: str = "messages"
     checkpoints: str = "checkpoints"
     topics: str = "topics"
     listing_topic: str = "listing_topic"
@@ -42,6 +47,7 @@ class Settings:
     segment_records: int = DEFAULT_SEGMENT_RECORDS
     origin: str = DEFAULT_ORIGIN
     fetcher: Fetcher | None = None
+    new_files_only: bool = False
     reset: bool = False
     max_records: int | None = None
     idle_seconds: float | None = None
@@ -59,15 +65,18 @@ class Config:
     stages: Mapping[str, Mapping[str, Any]] = field(default_factory=dict)
 
     def for_stage(self, stage: str, **overrides: Any) -> Settings:
-        return Settings(**_overlaid(self.shared, self.stages.get(stage, {}), overrides))
+        values = _overlaid(self.shared, self.stages.get(stage, {}), overrides)
+        if not values.get("home"):
+            raise ValueError("the setting home must name the folder that the collector works in")
+        return Settings(**values)
 
     @classmethod
     def from_file(cls, path: str) -> Config:
-        """Read an ini file with a section per stage. Keys with a dot are Kafka client settings."""
+        """Read an ini file with a ``[default]`` section and any number of sections for stages."""
         parser = ConfigParser(interpolation=None)
         with open(path, encoding="utf-8") as file:
             parser.read_file(file)
-        sections = {name: _read_section(parser[name]) for name in parser.sections()}
+        sections = {name: parse_settings(parser[name]) for name in parser.sections()}
         shared = _overlaid(*(sections.pop(name, {}) for name in SHARED_SECTIONS))
         return cls(shared, sections)
 
@@ -80,25 +89,36 @@ def _overlaid(*layers: Mapping[str, Any]) -> dict[str, Any]:
     return {**values, "kafka": kafka}
 
 
-def _read_section(section: SectionProxy) -> dict[str, Any]:
-    def load_fetcher(key: str) -> Fetcher:
-        named = resolve_name(section[key])
-        return named() if isinstance(named, type) else named
-
-    readers = {setting.name: section.get for setting in fields(Settings) if setting.type == "str"}
-    readers.update(
-        segment_records=section.getint,
-        max_records=section.getint,
-        idle_seconds=section.getfloat,
-        reset=section.getboolean,
-        fetcher=load_fetcher,
-    )
+def parse_settings(texts: Mapping[str, str]) -> dict[str, Any]:
+    """Values for :class:`Settings` from text. Keys with a dot are Kafka client settings."""
+    readers = {setting.name: _READERS.get(setting.type) for setting in fields(Settings)}
     values: dict[str, Any] = {"kafka": {}}
-    for key in section:
+    for key, text in texts.items():
         if "." in key:
-            values["kafka"][key] = section[key]
-        elif key in readers:
-            values[key] = readers[key](key)
+            values["kafka"][key] = text
+        elif readers.get(key):
+            values[key] = readers[key](text)
         else:
-            raise ValueError(f"unknown setting {key!r} in section [{section.name}]")
+            raise ValueError(f"unknown setting {key!r}")
     return values
+
+
+def _read_flag(text: str) -> bool:
+    if text.lower() not in ConfigParser.BOOLEAN_STATES:
+        raise ValueError(f"neither true nor false: {text!r}")
+    return ConfigParser.BOOLEAN_STATES[text.lower()]
+
+
+def _load_fetcher(dotted_name: str) -> Fetcher:
+    named = resolve_name(dotted_name)
+    return named() if isinstance(named, type) else named
+
+
+_READERS = {
+    "str": str,
+    "bool": _read_flag,
+    "int": int,
+    "int | None": int,
+    "float | None": float,
+    "Fetcher | None": _load_fetcher,
+}

@@ -172,6 +172,20 @@ class JobsTable:
             raise ConcurrentWriteError(f"{self.path} was rewritten during this write")
 
 
+def as_jobs(rows: DataFrame) -> DataFrame:
+    """A foreign table's seven columns, such as ``JobTitle`` or ``Location``, under our names."""
+
+    def bare(column: str) -> str:
+        return column.replace("_", "").lower().removeprefix("job")
+
+    spelled = {bare(column): column for column in rows.columns}
+    found = {name: spelled.get(bare(name)) for name in schemas.JOB_COLUMNS}
+    missing = [name for name, column in found.items() if column is None]
+    if missing:
+        raise ValueError(f"none of the columns {rows.columns} stands for {missing}")
+    return rows.select(*found.values()).toDF(*found)
+
+
 _REQUIRED_COLUMNS = [
     f"coalesce({name}, raise_error('{name} of a job must not be null')) AS {name}"
     for name in schemas.LISTING_COLUMNS

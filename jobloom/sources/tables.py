@@ -7,6 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from jobloom import schemas
 
 
+def read_table(spark: SparkSession, name: str, path: str) -> DataFrame:
+    """The Parquet at ``path`` with the schema of the table ``name``."""
+    return spark.read.schema(schemas.TABLES[name]).parquet(path)
+
+
 def stream_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Stream a Parquet folder or a single file, which the file source accepts only as a glob."""
     parent, slash, name = path.rstrip("/").rpartition("/")
@@ -24,7 +29,7 @@ class Tables:
         return f"{self.folder}/{name}.parquet"
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.schema(schemas.TABLES[name]).parquet(self.path(name))
+        return read_table(self.spark, name, self.path(name))
 
     def stream(self, name: str) -> DataFrame:
         return stream_parquet(self.spark, self.path(name), schemas.TABLES[name])

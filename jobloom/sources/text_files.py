@@ -11,7 +11,7 @@ import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 
 from jobloom.operators.sizing import spread
-from jobloom.session import setting
+from jobloom.session import default_settings
 from jobloom.sources.filesystem import Location
 
 LISTING_SUFFIX = ".csv"
@@ -23,8 +23,7 @@ _UNREADABLE = re.compile(r"[%:\\]|(?<![^/])[._]")
 
 def read_listing_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every line of every listing file below ``folder`` as ``value``, without its line end."""
-    with batched_listing(spark):
-        return spark.read.options(**_READ_OPTIONS).text(folder)
+    return spark.read.options(**_READ_OPTIONS).text(folder)
 
 
 def stream_listing_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,10 +32,18 @@ def stream_listing_lines(spark: SparkSession, folder: str) -> DataFrame:
     return spark.readStream.options(maxFileAge="36500d", **_READ_OPTIONS).text(folder)
 
 
-def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
-    """List files in one task per core instead of Spark's one task per folder or file."""
-    tasks = str(spark.sparkContext.defaultParallelism)
-    return setting(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", tasks)
+def many_small_files(spark: SparkSession) -> AbstractContextManager[None]:
+    """Settings for a job that reads listing files, which have a few kilobytes each.
+
+    By default Spark lists each file in a task of its own and reads only 32 of them per task.
+    """
+    listing_tasks = str(spark.sparkContext.defaultParallelism)
+    settings = {
+        "spark.sql.files.openCostInBytes": "64k",
+        "spark.sql.sources.ignoreDataLocality": "true",
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks,
+    }
+    return default_settings(spark, settings)
 
 
 def write_text_files(files: DataFrame, folder: str) -> None:

@@ -13,6 +13,18 @@ from jobloom.sources.filesystem import Location, Series
 from jobloom.sources.tables import stream_parquet
 
 DEFAULT_SEGMENT_RECORDS = 1_000_000
+_SMALL_SEGMENT_RECORDS = 10_000
+_SEGMENTS_PER_BATCH = 16
+
+
+def segment_size_for(max_records: int) -> int:
+    """A ``segment_records`` for a topic that is read in batches of ``max_records``.
+
+    A batch is a number of segments, and each writing task ends with one that is not full. Many
+    segments per batch keep batches nearly full all the same.
+    """
+    segments = max(1, min(max_records // _SMALL_SEGMENT_RECORDS, _SEGMENTS_PER_BATCH))
+    return min(max_records // segments, DEFAULT_SEGMENT_RECORDS)
 
 
 class TopicSource(Protocol):

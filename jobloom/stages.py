@@ -1,7 +1,7 @@
-"""The collector's five stages, wired from settings::
+"""The collector's stages, wired from settings::
 
-    result pages -scrape-> listing files -publish-> listing topic -ingest-> jobs table
-    jobs table -queue-> work topic -fetch-> jobs table
+    searches -crawl-> result pages -scrape-> listing files -publish-> listing topic
+    listing topic -ingest-> jobs table -queue-> work topic -fetch-> jobs table
 
 Stages share nothing but what is stored, so each can be run, stopped and repeated by itself.
 """
@@ -10,19 +10,24 @@ import logging
 from collections.abc import Sequence
 from dataclasses import replace
 from typing import Any
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jobloom import schemas
+from jobloom.plans.consumers import CommitLog, tail_topic
+from jobloom.plans.crawler import crawl_searches
 from jobloom.plans.listing_files import publish_files
 from jobloom.plans.scrape import listing_files, write_listing_files
 from jobloom.settings import Config, Settings
+from jobloom.sources.batches import TextOutput
 from jobloom.sources.jobs_table import JobsTable
 from jobloom.sources.kafka import KafkaTopic
 from jobloom.sources.pages import archived_pages, live_pages
+from jobloom.sources.tables import read_table
 from jobloom.sources.topics import CapturedTopic, FileTopic, Topic, TopicSource
 from jobloom.streaming.fetch import start_fetch
 from jobloom.streaming.ingest import start_ingest
+from jobloom.streaming.publish import publish_new_files
 from jobloom.streaming.queue import start_queue
 from jobloom.streaming.runner import RunOptions
 
@@ -45,17 +50,30 @@ def open_jobs(spark: SparkSession, settings: Settings) -> JobsTable:
     return JobsTable(spark, settings.locate(settings.jobs_table))
 
 
+def crawl(spark: SparkSession, settings: Settings) -> None:
+    """Load the result pages of every saved search until it shows nothing new."""
+    if not settings.fetcher:
+        raise ValueError("crawling needs the setting fetcher")
+    searches = read_table(spark, "searches", settings.locate(settings.searches))
+    crawls, pages = settings.locate(settings.crawls), settings.locate(settings.result_pages)
+    crawl_searches(searches, settings.fetcher, crawls, pages, settings.origin)
+
+
 def scrape(spark: SparkSession, settings: Settings) -> None:
     """Turn stored result pages into one listing file per page."""
-    pages = _read(spark, "result_pages", settings.locate(settings.result_pages))
+    pages = read_table(spark, "result_pages", settings.locate(settings.result_pages))
     files = listing_files(pages, settings.origin)
     write_listing_files(files, settings.locate(settings.listing_files))
 
 
 def publish(spark: SparkSession, settings: Settings) -> None:
-    """Empty the listing topic and send it every line of the listing files, in scraping order."""
+    """Empty the listing topic and send it every line of the listing files, or add new files."""
     topic = open_topic(spark, settings, settings.listing_topic)
-    publish_files(settings.locate(settings.listing_files), topic, in_order=True)
+    folder = settings.locate(settings.listing_files)
+    if settings.new_files_only:
+        publish_new_files(folder, topic, _run_options(settings, "publish"))
+    else:
+        publish_files(folder, topic, in_order=True)
 
 
 def ingest(spark: SparkSession, settings: Settings) -> None:
@@ -80,15 +98,16 @@ def fetch(spark: SparkSession, settings: Settings) -> None:
         pages = live_pages(settings.fetcher, settings.locate(settings.fetch_log))
     else:
         archive = settings.locate(settings.posting_pages)
-        pages = archived_pages(_read(spark, "posting_pages", archive))
+        pages = archived_pages(read_table(spark, "posting_pages", archive))
     start_fetch(topic, table, pages, _run_options(settings, "fetch")).wait()
 
 
-STAGES = {"scrape": scrape, "publish": publish, "ingest": ingest, "queue": queue, "fetch": fetch}
+STAGES = {stage.__name__: stage for stage in (crawl, scrape, publish, ingest, queue, fetch)}
+FROM_STORED_PAGES = ("scrape", "publish", "ingest", "queue", "fetch")
 
 
 def run_stages(
-    spark: SparkSession, config: Config, names: Sequence[str] = tuple(STAGES), **overrides: Any
+    spark: SparkSession, config: Config, names: Sequence[str] = FROM_STORED_PAGES, **overrides: Any
 ) -> None:
     """Run the named stages one after the other. A failed stage raises, and the rest do not run."""
     unknown = sorted({*names, *config.stages} - set(STAGES))
@@ -103,8 +122,19 @@ def run_stages(
         STAGES[name](spark, settings)
 
 
-def _read(spark: SparkSession, table: str, path: str) -> DataFrame:
-    return spark.read.schema(schemas.TABLES[table]).parquet(path)
+def tail(
+    spark: SparkSession, settings: Settings, group: str, topic: str
+) -> tuple[DataFrame, int | None]:
+    """Store what a group has not yet read as text; commit the position reached and return both."""
+    commits = CommitLog(spark, settings.locate(settings.group_commits))
+    folder = f"{settings.locate(settings.messages)}/topic={topic}/group={quote(group, safe='')}"
+    records = open_source(spark, settings, topic).read()
+    messages, position = tail_topic(
+        records, topic, commits.read(), group, TextOutput(spark, folder), settings.reset
+    )
+    if position is not None:
+        commits.commit(group, topic, position)
+    return messages, position
 
 
 def _run_options(settings: Settings, stage: str) -> RunOptions:

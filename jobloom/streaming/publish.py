@@ -6,26 +6,26 @@ from jobloom.functions.lines import format_line
 from jobloom.functions.urls import DEFAULT_ORIGIN
 from jobloom.operators.dedup import first_per_key
 from jobloom.operators.joins import absent_from
+from jobloom.operators.records import line_messages
 from jobloom.plans.scrape import cards_of
-from jobloom.sources.text_files import batched_listing, stream_listing_lines
+from jobloom.sources.text_files import many_small_files, stream_listing_lines
 from jobloom.sources.topics import Topic
 from jobloom.streaming.runner import Checkpoint, RunningJob, RunOptions
 
 _SENT_CARD = "crawl_id bigint, fingerprint string, page_id bigint, line string"
 
 
-def start_file_publisher(folder: str, topic: Topic, options: RunOptions) -> RunningJob:
-    """Send the lines of each listing file below ``folder`` once, as records without key.
+def publish_new_files(folder: str, topic: Topic, options: RunOptions) -> None:
+    """Send the lines of each listing file below ``folder`` once, and return when none is left.
 
     Files have to appear complete. A reset empties the topic and sends all files anew.
     """
     checkpoint = Checkpoint(topic.spark, options.checkpoint, options.reset)
     if options.reset:
         topic.recreate()
-    with batched_listing(topic.spark):
-        lines = stream_listing_lines(topic.spark, folder)
-        messages = lines.selectExpr("CAST(NULL AS string) AS msg_key", "value AS msg_value")
-        return RunningJob(messages, topic.send, options, checkpoint)
+    with many_small_files(topic.spark):
+        messages = line_messages(stream_listing_lines(topic.spark, folder))
+        RunningJob(messages, topic.send, options, checkpoint).wait()
 
 
 def start_page_publisher(
