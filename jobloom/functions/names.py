@@ -31,14 +31,15 @@ def fold(text: Column | str) -> Column:
     plain = F.translate(
         F.lower(F.upper(text)), "".join(_PLAIN_LETTERS), "".join(_PLAIN_LETTERS.values())
     )
-    joined = F.regexp_replace(plain, r"[̀-ͯ.]", "")
+    joined = F.regexp_replace(plain, r"[\u0300-\u036f.]", "")
     return F.trim(F.regexp_replace(joined, r"[^\p{L}\p{M}\p{N}&+#]+", " "))
 
 
 def company_key(company: Column | str) -> Column:
-    """The folded name without a leading article and without its legal form."""
+    """The folded name without a leading article and legal form. A name of signs alone stays."""
     spelled_out = F.trim(F.regexp_replace(fold(company), " ?& ?", " and "))
-    return F.regexp_replace(spelled_out, rf"^the |(?: (?:and )?(?:{'|'.join(LEGAL_FORMS)}))+$", "")
+    key = F.regexp_replace(spelled_out, rf"^the |(?: (?:and )?(?:{'|'.join(LEGAL_FORMS)}))+$", "")
+    return F.when(F.rlike(company, F.lit(r"[\p{L}\p{N}]")), key).otherwise(F.trim(company))
 
 
 def title_core(title: Column | str) -> Column:

@@ -68,3 +68,7 @@ class BrowserClient:
             yield load
         finally:
             browser.quit()
+
+
+# Waits two to five seconds before each page, so that a task does not strain the board.
+POLITE_BROWSER = BrowserClient(pause_seconds=(2.0, 5.0))

@@ -4,6 +4,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.odd_tables import OddTables, write_tables
 from tests.support import local_session, session_settings
 
 
@@ -18,6 +19,29 @@ def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
 
 
+@pytest.fixture(scope="session")
+def captured_dir(data_root) -> str:
+    return f"{data_root}/sf0.01"
+
+
+@pytest.fixture(scope="session")
+def odd_dir(spark, tmp_path_factory) -> str:
+    return write_tables(spark, tmp_path_factory.mktemp("odd"), OddTables(seed=4).all())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory) -> str:
+    return write_tables(spark, tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(params=["captured", "odd", "empty"])
+def data_dir(request) -> str:
+    """Each set of tables in turn. The odd ones also take the plans meant for large inputs."""
+    if request.param == "odd":
+        request.getfixturevalue("without_broadcasts")
+    return request.getfixturevalue(f"{request.param}_dir")
+
+
 @pytest.fixture
 def without_broadcasts(spark) -> Iterator[None]:
     """Makes small inputs take the plans that are meant for large ones."""

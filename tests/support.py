@@ -135,6 +135,10 @@ def duckdb_on(data_dir: str) -> duckdb.DuckDBPyConnection:
     return database
 
 
+def sql_rows(sql: str, data_dir: str) -> list[tuple]:
+    return _tuples(duckdb_on(data_dir).sql(sql).to_arrow_table())
+
+
 def assert_equals_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     expected = duckdb_on(data_dir).sql(sql).to_arrow_table()
     assert result.columns == expected.column_names

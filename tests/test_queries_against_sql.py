@@ -5,16 +5,18 @@ import inspect
 import pytest
 
 from jobloom.queries.catalog import all_queries
-from tests.support import assert_equals_sql
+from tests.support import assert_equals_sql, plan_of
 
 STATED_QUERIES = [
     pytest.param(query, sql, id=name)
     for name, query in all_queries().items()
     if (sql := getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None))
 ]
+UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
 @pytest.mark.parametrize(("query", "sql"), STATED_QUERIES)
-def test_on_captured_tables(spark, data_root, query, sql):
-    data_dir = f"{data_root}/sf0.01"
-    assert_equals_sql(query(spark, data_dir), sql, data_dir)
+def test_query_equals_its_sql(spark, data_dir, query, sql):
+    result = query(spark, data_dir)
+    assert [step for step in UNSCALABLE_STEPS if step in plan_of(result)] == []
+    assert_equals_sql(result, sql, data_dir)
