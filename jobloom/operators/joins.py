@@ -2,40 +2,57 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobloom.operators.sizing import fits_broadcast
+from jobloom.operators.sizing import broadcast_limit, estimated_bytes, is_tiny
+from jobloom.session import materialize
 
-SALTS = 4096
+# Hot keys are cut into pieces of one such part of all rows, so there are no more of them than that.
+_SALTED_PARTS = 16_384
+_MIN_ROWS_PER_SALT = 500
+# Narrowing reads the batch once more, which pays for a table of this many times its size.
+_NARROWING_RATIO = 4
+_HASH_BYTES = 8
 
 
 def lookup(
     rows: DataFrame, values: DataFrame, key: str, *, spread_by: str, how: str = "left"
 ) -> DataFrame:
-    """Join ``rows``, in which one key may dominate, with ``values``, which has one row per key.
+    """Join ``rows``, in which some keys may dominate, with ``values``, which has one row per key.
 
-    Values too large to broadcast are joined on the key and a salt. The salt is a hash of
-    ``spread_by``, a column that varies within a key, so a retried task sends every row the same
-    way. A value is copied only to the salts that its rows use: once for a rare key.
+    Unless the values are tiny, the keys are counted first. The rows of a hot key are spread over
+    salts in proportion to their number, and its value is copied to each salt. The salt is a hash of
+    ``spread_by``, a column that varies within a key, so a retried task sends each row the same way.
     """
-    if fits_broadcast(values):
-        return rows.join(F.broadcast(values), key, how)
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(SALTS)))
-    copies = values.join(salted.select(key, "_salt").distinct(), key)
-    return salted.join(copies, [key, "_salt"], how).drop("_salt")
+    hot_keys = None if is_tiny(values) else _hot_keys(rows, key)
+    if hot_keys is None:
+        return rows.join(values, key, how)
+
+    def salted(side: DataFrame, salt: str) -> DataFrame:
+        hashed = side.withColumn("_hash", _key_hash([key], like=rows))
+        sized = hashed.join(F.broadcast(hot_keys), "_hash", "left").fillna({"_salts": 1})
+        return sized.selectExpr("* EXCEPT (_hash, _salts)", f"{salt} AS _salt")
+
+    spread = salted(rows, f"pmod(xxhash64({spread_by}), _salts)")
+    copies = salted(values, "explode(sequence(0, _salts - 1))")
+    return spread.join(copies, [key, "_salt"], how).drop("_salt")
 
 
 def narrowed(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
-    """``stored``, cut down to the keys of ``batch`` where that saves shuffling it.
+    """``stored``, cut down to about the keys of ``batch`` where that saves shuffling it.
 
-    A batch whose keys can be broadcast filters the large side during its scan. In any other case
-    ``stored`` comes back whole, so the caller still has to join.
+    The hashes of the batch's keys are counted, and if they fit the session's broadcast limit they
+    filter the large side during its scan. Otherwise ``stored`` comes back whole. Either way the
+    caller still has to join.
     """
-    keys = batch.select(*key)
-    if fits_broadcast(stored) or not fits_broadcast(keys):
+    keys, limit = batch.select(*key), broadcast_limit(stored.sparkSession)
+    if estimated_bytes(stored) <= max(limit, _NARROWING_RATIO * estimated_bytes(keys)):
         return stored
-    return stored.join(F.broadcast(keys), list(key), "left_semi")
+    hashes = materialize(keys.select(_key_hash(key, like=stored).alias("_hash")).distinct())
+    if hashes.count() * _HASH_BYTES > limit:
+        return stored
+    return stored.join(F.broadcast(hashes), F.xxhash64(*key) == F.col("_hash"), "left_semi")
 
 
 def absent_from(batch: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -46,3 +63,17 @@ def absent_from(batch: DataFrame, stored: DataFrame, key: Sequence[str]) -> Data
 def present_in(batch: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows of ``batch`` whose key ``stored`` has. Only the key of ``stored`` is read."""
     return batch.join(narrowed(stored.select(*key), batch, key), list(key), "left_semi")
+
+
+def _hot_keys(rows: DataFrame, key: str) -> DataFrame | None:
+    """The ``_hash`` of each key that needs several ``_salts``; None if no key does."""
+    counts = rows.groupBy(F.xxhash64(key).alias("_hash")).count()
+    per_salt = counts.selectExpr(f"greatest(sum(count) / {_SALTED_PARTS}, {_MIN_ROWS_PER_SALT})")
+    salts = F.floor(F.col("count") / per_salt.scalar()).alias("_salts")
+    hot = counts.select("_hash", salts).where("_salts > 1").toArrow()
+    return rows.sparkSession.createDataFrame(hot) if hot.num_rows else None
+
+
+def _key_hash(key: Sequence[str], like: DataFrame) -> Column:
+    """Equal values of different types hash differently, so the types are taken from ``like``."""
+    return F.xxhash64(*(F.col(name).try_cast(like.schema[name].dataType) for name in key))

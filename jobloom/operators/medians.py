@@ -7,18 +7,9 @@ from jobloom.operators.joins import lookup
 from jobloom.operators.running import with_preceding
 
 
-def exact_medians(histogram: DataFrame, key: str, value: str, band_width: float) -> DataFrame:
-    """The ``median`` per key, from one row per key and non-null value with its ``count``.
-
-    Values are ranked in bands of ``band_width``, each of which may run in a task of its own.
-    """
-    ranked = with_preceding(
-        histogram,
-        {"below": (F.sum, F.col("count"))},
-        key=[key],
-        order=[value],
-        slice_by=F.expr(f"rint({value} / {band_width})"),
-    )
+def exact_medians(histogram: DataFrame, key: str, value: str) -> DataFrame:
+    """The ``median`` per key, from one row per key and non-null value with its ``count``."""
+    ranked = with_preceding(histogram, {"below": (F.sum, F.col("count"))}, key=[key], order=[value])
     sizes = histogram.groupBy(key).agg(F.expr("sum(count) AS size"))
     in_the_middle = "size BETWEEN 2 * coalesce(below, 0) AND 2 * (coalesce(below, 0) + count)"
     middles = lookup(ranked, sizes, key, spread_by=value).where(in_the_middle)

@@ -5,6 +5,9 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from jobloom.operators.sizing import is_tiny
+from jobloom.session import materialize
+
 Aggregate = Callable[[str], Column]
 
 
@@ -14,17 +17,16 @@ def with_preceding(
     *,
     key: Sequence[str],
     order: Sequence[Column | str],
-    slice_by: Column,
 ) -> DataFrame:
-    """Add aggregates over the rows of the same key that come strictly earlier in ``order``.
+    """Add aggregates over the rows of the same key that come earlier in ``order``, free of ties.
 
     ``aggregates`` maps each new column to ``F.sum``, ``F.min`` or ``F.max`` and its input. The
     maximum of a struct that starts with the order columns is the previous row. Without an earlier
     value the result is null.
 
-    ``slice_by`` cuts a key's rows into consecutive slices, such as hours, and must ascend with
-    ``order``. One window runs over the slices' totals and hands each slice what came before it;
-    another runs inside each slice.
+    Range partitioning cuts all rows into consecutive slices of equal size, however they are spread
+    over keys and time. One window runs over the slices' totals and hands each slice what came
+    before it; another runs inside each slice.
     """
 
     def before(partition: Sequence[str], *by: Column | str) -> dict[str, Column]:
@@ -33,7 +35,12 @@ def with_preceding(
         return {name: combine(name).over(window) for name, (combine, _) in aggregates.items()}
 
     inputs = {name: value for name, (_, value) in aggregates.items()}
-    sliced = rows.withColumns({**inputs, "_slice": slice_by, "_is_row": F.lit(True)})
+    if is_tiny(rows):
+        return rows.withColumns(inputs).withColumns(before(key, *order))
+
+    # Two evaluations would choose different ranges, so the slices are stored.
+    ranged = rows.repartitionByRange(*key, *order).withColumn("_slice", F.spark_partition_id())
+    sliced = materialize(ranged).withColumns({**inputs, "_is_row": F.lit(True)})
     totals = sliced.groupBy(*key, "_slice").agg(
         *(combine(name).alias(name) for name, (combine, _) in aggregates.items())
     )

@@ -1,6 +1,8 @@
-"""Choices that depend on how large a DataFrame is, made from Spark's own estimate without a job."""
+"""Choices that depend on how large a DataFrame is, made from Spark's estimate without a job."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+_COMPRESSION_RATIO = 16
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -13,9 +15,14 @@ def has_known_size(rows: DataFrame) -> bool:
     return estimated_bytes(rows) < rows.sparkSession._jconf.defaultSizeInBytes()
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether ``rows`` lies within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+def broadcast_limit(spark: SparkSession) -> int:
+    """The session's ``spark.sql.autoBroadcastJoinThreshold`` in bytes."""
+    return spark._jconf.autoBroadcastJoinThreshold()
+
+
+def is_tiny(rows: DataFrame) -> bool:
+    """Whether ``rows`` lies within the broadcast limit even if its files are highly compressed."""
+    return estimated_bytes(rows) * _COMPRESSION_RATIO <= broadcast_limit(rows.sparkSession)
 
 
 def spread(rows: DataFrame) -> DataFrame:

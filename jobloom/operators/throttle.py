@@ -8,7 +8,6 @@ time than it, so its successor is simply the lowest offset among the records a f
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobloom.functions.times import HOUR_US
 from jobloom.operators.chains import reachable
 from jobloom.operators.joins import lookup
 from jobloom.operators.running import with_preceding
@@ -63,8 +62,7 @@ def _chained(records: DataFrame, wait_us: int) -> DataFrame:
         timeline,
         {"msg_offset": (F.min, F.expr("if(asks, NULL, node.msg_offset)"))},
         key=["msg_key"],
-        order=["countdown", "asks"],
-        slice_by=F.expr(f"countdown DIV {HOUR_US}"),
+        order=["countdown", "asks", "node"],
     )
     links = answered.where("asks AND msg_offset IS NOT NULL").selectExpr(
         "node AS source", "struct(msg_key, msg_offset) AS target"

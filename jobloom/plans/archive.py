@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from jobloom.functions.fingerprints import content_fingerprint
 from jobloom.functions.prettify import pretty_html
-from jobloom.functions.times import HOUR_US, period_number, utc_date
+from jobloom.functions.times import DAY_US, utc_date
 from jobloom.functions.urls import host
 from jobloom.operators.chains import chain_ends
 from jobloom.operators.dedup import last_per_key
@@ -21,22 +21,23 @@ from jobloom.session import materialize
 # Statuses by which a server says that a page is gone.
 GONE_STATUSES = (404, 410)
 
+_ORDER = ("fetched_at", "fetch_id")
 
-def version_history(attempts: DataFrame) -> DataFrame:
-    """Every run of attempts with equal html as a version of its url, with the time it held."""
-    timeline = {
-        "key": ["url"],
-        "order": ["fetched_at", "fetch_id"],
-        "slice_by": period_number("fetched_at", HOUR_US),
-    }
-    pages = attempts.where("html IS NOT NULL").select(
-        "url", "fetched_at", "fetch_id", content_fingerprint("html").alias("content")
-    )
-    previous = {"previous": (F.max, F.struct("fetched_at", "fetch_id", "content"))}
-    marked = with_preceding(pages.distinct(), previous, **timeline).selectExpr(
+
+def _version_starts(attempts: DataFrame) -> DataFrame:
+    """The attempts with html: its hash as ``content``, and ``starts`` as 1 where that is new."""
+    content = content_fingerprint("html").alias("content")
+    pages = attempts.where("html IS NOT NULL").select("url", *_ORDER, content).distinct()
+    previous = {"previous": (F.max, F.struct(*_ORDER, "content"))}
+    return with_preceding(pages, previous, key=["url"], order=_ORDER).selectExpr(
         "* EXCEPT (previous)", "if(content <=> previous.content, 0, 1) AS starts"
     )
-    numbered = with_preceding(materialize(marked), {"before": (F.sum, F.col("starts"))}, **timeline)
+
+
+def version_history(attempts: DataFrame) -> DataFrame:
+    """Every run of attempts with equal html as a version of its url, with the time it held."""
+    before = {"before": (F.sum, F.col("starts"))}
+    numbered = with_preceding(_version_starts(attempts), before, key=["url"], order=_ORDER)
     # An attempt that starts a version also takes part in the one before, as its end.
     members = numbered.selectExpr(
         "*", "explode(if(starts = 1 AND before > 0, array(0, 1), array(0))) AS ends"
@@ -50,6 +51,32 @@ def version_history(attempts: DataFrame) -> DataFrame:
     )
 
 
+def change_rates(attempts: DataFrame) -> DataFrame:
+    """How often each posting changes, and the chance that it has done so since its last fetch.
+
+    Two fetches show at most one change however many lay between them. The estimator of Cho and
+    Garcia-Molina (ACM TOIT 2003) corrects for that. It needs pages from two different instants.
+    """
+    days = f"(unix_micros(max(fetched_at)) - unix_micros(min(fetched_at))) / {DAY_US} AS days"
+    observed = (
+        _version_starts(attempts)
+        .groupBy("url")
+        .agg(
+            F.expr("count(*) AS fetches"),
+            F.expr("sum(starts) - 1 AS changes"),
+            F.expr("max(fetched_at) AS last_fetched"),
+            F.expr(days),
+        )
+    )
+    newest = attempts.selectExpr("unix_micros(max(fetched_at))").scalar()
+    aged = observed.withColumn("age", (newest - F.unix_micros("last_fetched")) / DAY_US)
+    return aged.where("days > 0").selectExpr(
+        "* EXCEPT (days, age)",
+        "ln((fetches - 0.5D) / (fetches - changes - 0.5D)) * (fetches - 1) / days AS changes_per_day",
+        "1 - exp(-changes_per_day * age) AS stale_chance",
+    )
+
+
 def dead_urls(attempts: DataFrame, jobs: DataFrame, min_failures: int = 3) -> DataFrame:
     """Urls whose last attempts all failed, often enough or for good, and the jobs that wait."""
     attempts = attempts.selectExpr(
@@ -77,7 +104,7 @@ def dead_urls(attempts: DataFrame, jobs: DataFrame, min_failures: int = 3) -> Da
 def resolve_redirects(attempts: DataFrame) -> DataFrame:
     """Where each url ends if the redirects of the latest attempts are followed, and how."""
     narrow = attempts.selectExpr("* EXCEPT (html)", "html IS NOT NULL AS has_page")
-    latest = last_per_key(narrow, ["url"], ["fetched_at", "fetch_id"])
+    latest = last_per_key(narrow, ["url"], _ORDER)
     latest = materialize(
         latest.selectExpr("url", "redirect_url", "if(has_page, 'page', 'failed') AS outcome")
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobloom.functions.cards import result_list
-from jobloom.functions.times import HOUR_US, period_number, utc_date
+from jobloom.functions.times import utc_date
 from jobloom.functions.urls import LAST_PAGE_START, PAGE_STEP
 from jobloom.operators.joins import lookup
 from jobloom.operators.running import with_preceding
@@ -129,12 +129,12 @@ def crawl_changes(crawls: DataFrame, pages: DataFrame) -> DataFrame:
         {"previous": (F.max, F.struct("started_at", "crawl_id"))},
         key=["search_id"],
         order=["started_at", "crawl_id"],
-        slice_by=period_number("started_at", HOUR_US),
     ).selectExpr("crawl_id", "search_id", "previous.crawl_id AS previous_crawl_id")
     # Each crawl's listings count for the crawl itself and, as the old state, for its successor.
     audiences = (
-        history.selectExpr("crawl_id AS judged", "explode(array(crawl_id, previous_crawl_id)) AS id")
-        .groupBy(F.col("id").alias("crawl_id"))
+        history.selectExpr("crawl_id AS judged", "array(crawl_id, previous_crawl_id) AS compared")
+        .selectExpr("judged", "explode(array_compact(compared)) AS crawl_id")
+        .groupBy("crawl_id")
         .agg(F.expr("collect_list(judged) AS judged_crawls"))
     )
     presence = (

@@ -6,15 +6,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobloom.functions.fingerprints import listing_fingerprint, looks_like_fingerprint
-from jobloom.functions.times import utc_date, utc_week
+from jobloom.functions.times import DAY_US, utc_date, utc_week
 from jobloom.operators.dedup import first_per_key
 from jobloom.operators.joins import lookup
 from jobloom.operators.records import valid_listings, value_text, with_listing
 from jobloom.plans.listing_files import archived_lines
 from jobloom.plans.scrape import cards_of
 from jobloom.schemas import LISTING_COLUMNS, LISTING_FIELDS
+from jobloom.session import materialize
 from jobloom.sources.batches import store
 
+# A whole value from its first quote to a last field that has the form of a fingerprint.
+_FRAMED_LINE = r'(?s)\A"(.*)","([0-9a-fA-F]{64})"[\r\n]*\z'
+
 
 def parse_records(records: DataFrame) -> DataFrame:
     """Every record's five fields: empty strings if it holds no line, nulls if it has no value."""
@@ -46,6 +50,31 @@ def quarantine_records(records: DataFrame, accepted_path: str, quarantine_path:
     return store(rejected, quarantine_path)
 
 
+def repair_records(records: DataFrame) -> DataFrame:
+    """The listings that can be recovered from rejected records, with the fingerprint as a checksum.
+
+    The line pattern loses listings with an empty field or a line break, and shifts those with
+    ``","`` in a field. Each of the four fields is tried as the one that holds the surplus
+    separators, and a reading is accepted only if its hash is the line's fingerprint.
+    """
+    body, key = (F.regexp_extract(value_text(), _FRAMED_LINE, group) for group in (1, 2))
+    rejected = judge_records(records).where("reason IS NOT NULL")
+    framed = rejected.select(
+        "msg_offset", F.split(body, '","').alias("pieces"), F.lower(key).alias("fingerprint")
+    )
+    readings = """
+        transform(sequence(1, 4), wide -> concat(
+            slice(pieces, 1, wide - 1),
+            array(array_join(slice(pieces, wide, size(pieces) - 3), '","')),
+            slice(pieces, wide + size(pieces) - 3, 4)))"""
+    sound = f"filter({readings}, fields -> sha2(array_join(fields, ''), 256) = fingerprint)"
+    repaired = framed.where("size(pieces) >= 4").selectExpr(
+        "*", f"explode(slice({sound}, 1, 1)) AS fields"
+    )
+    fields = (f"fields[{position}] AS {name}" for position, name in enumerate(LISTING_FIELDS))
+    return repaired.selectExpr("msg_offset", *fields, "fingerprint")
+
+
 def sightings(records: DataFrame) -> DataFrame:
     """One row per listing, as first sent, with how often and when it was seen."""
     seen = (
@@ -66,16 +95,12 @@ def sightings(records: DataFrame) -> DataFrame:
 
 def fingerprint_conflicts(records: DataFrame) -> DataFrame:
     """The different listings behind each fingerprint that stands for more than one."""
-    variants = (
+    variants = materialize(
         valid_listings(records)
         .groupBy(*LISTING_COLUMNS)
         .agg(F.expr("min(msg_offset) AS first_offset"), F.expr("count(*) AS records"))
     )
-    # Using both aggregates keeps this branch on the same shuffle as the variants: one scan.
-    contested = variants.groupBy("fingerprint").agg(
-        F.expr("count_if(first_offset IS NOT NULL AND records > 0) AS variants")
-    )
-    contested = contested.where("variants > 1")
+    contested = variants.groupBy("fingerprint").count().where("count > 1")
     return lookup(variants, contested, "fingerprint", spread_by="first_offset", how="inner").select(
         "first_offset",
         "fingerprint",
@@ -124,6 +149,31 @@ def weekly_new_listings(records: DataFrame) -> DataFrame:
     return weekly.withColumn("week_change", F.col("new_listings") - F.zeroifnull(earlier))
 
 
+def lifetime_curve(records: DataFrame, quiet_days: int = 7) -> DataFrame:
+    """The share of listings that are ``still_listed`` after each number of days (Kaplan-Meier).
+
+    A listing has ended if the topic's last ``quiet_days`` do not show it. The others count only for
+    as long as they have been seen, so that young listings do not shorten the curve.
+    """
+    newest = records.selectExpr("unix_micros(max(msg_time))").scalar()
+    spans = (
+        valid_listings(records)
+        .selectExpr("fingerprint", "unix_micros(msg_time) AS seen")
+        .groupBy("fingerprint")
+        .agg(F.expr("min(seen) AS first_seen"), F.expr("max(seen) AS last_seen"))
+        .withColumn("has_ended", newest - F.col("last_seen") > quiet_days * DAY_US)
+    )
+    days = spans.groupBy(F.expr(f"int((last_seen - first_seen) DIV {DAY_US}) AS days_listed")).agg(
+        F.expr("count(*) AS listings"), F.expr("count_if(has_ended) AS ended")
+    )
+    # The windows see one row per day of the calendar, whatever the size of the input.
+    reached = days.selectExpr(
+        "days_listed", "sum(listings) OVER (ORDER BY days_listed DESC) AS reached", "ended"
+    )
+    survival = "exp(sum(ln(1 - ended / reached)) OVER (ORDER BY days_listed))"
+    return reached.selectExpr("*", f"if(ended = reached, 0, {survival}) AS still_listed")
+
+
 def trace_stages(
     pages: DataFrame, files: DataFrame, records: DataFrame, jobs: DataFrame
 ) -> DataFrame:

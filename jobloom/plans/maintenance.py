@@ -187,7 +187,7 @@ def rebuild_as_of(
     """Write the jobs table that the listing records and attempts before ``cutoff`` amount to."""
     if cutoff.tzinfo is None:
         raise ValueError("the cut-off needs a time zone")
-    listings = first_listings(records.where(F.col("msg_time") < cutoff))
+    listings = materialize(first_listings(records.where(F.col("msg_time") < cutoff)))
     pages = latest_pages(attempts.where(F.col("fetched_at") < cutoff))
     jobs = _with_pages(listings, pages.selectExpr("url", "html AS posting"), "left")
     jobs = jobs.withColumn("posting_fingerprint", content_fingerprint("posting"))

@@ -10,8 +10,6 @@ from jobloom.operators.sets import co_occurrence, weighted_sets
 from jobloom.operators.sizing import spread
 from jobloom.session import materialize
 
-_PAY_BAND = 1000
-
 
 def with_details(jobs: DataFrame) -> DataFrame:
     """Add ``job_type``, ``pay_text``, ``skills`` and ``yearly_pay``, all null without a posting."""
@@ -39,7 +37,7 @@ def pay_by_location(jobs: DataFrame) -> DataFrame:
         F.expr(f"try_divide(sum(yearly_pay * count), {with_pay}) AS mean_pay"),
     )
     stated = histogram.where("yearly_pay IS NOT NULL")
-    medians = exact_medians(stated, "job_location", "yearly_pay", _PAY_BAND)
+    medians = exact_medians(stated, "job_location", "yearly_pay")
     return totals.join(medians.withColumnRenamed("median", "median_pay"), "job_location", "left")
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobloom.functions.fingerprints import content_fingerprint
-from jobloom.functions.times import HOUR_US, period_number, utc_date, utc_hour
+from jobloom.functions.times import utc_date, utc_hour
 from jobloom.operators.dedup import last_per_key
 from jobloom.operators.fetch import Fetcher, with_fetched_html
 from jobloom.operators.joins import lookup
@@ -112,8 +112,7 @@ def fetch_latency(records: DataFrame, attempts: DataFrame) -> DataFrame:
         requests.unionByName(answers, allowMissingColumns=True),
         {"answer": (F.min, F.expr("if(fetch_id IS NULL, NULL, struct(msg_time, fetch_id))"))},
         key=["url"],
-        order=[F.desc("msg_time"), F.desc_nulls_last("fetch_id")],
-        slice_by=-period_number("msg_time", HOUR_US),
+        order=[F.desc("msg_time"), F.desc_nulls_last("fetch_id"), "msg_offset"],
     )
     return timeline.where("fetch_id IS NULL").selectExpr(
         "msg_offset",

@@ -78,23 +78,13 @@ def walk_crawls(pages: DataFrame, origin: str = DEFAULT_ORIGIN) -> DataFrame:
 
 
 def listing_files(pages: DataFrame, origin: str = DEFAULT_ORIGIN) -> DataFrame:
-    """One file for each page up to and including the one that stops its crawl.
-
-    A fingerprint that a page repeats gets one line: at its first card's place, with the fields of
-    its last card.
-    """
-    once_each = F.expr(
-        """coalesce(transform(
-               array_distinct(cards.fingerprint),
-               key -> element_at(filter(cards, card -> card.fingerprint = key), -1)
-           ), array())"""
-    )
+    """One file for each page up to and including the one that stops its crawl."""
     lines = F.transform(
         "cards",
         lambda card: F.concat(format_line(*(card[name] for name in LISTING_COLUMNS)), F.lit("\n")),
     )
     walked = walk_crawls(pages, origin).where("page_start <= last_start")
-    return walked.withColumn("cards", once_each).select(
+    return _once_per_fingerprint(walked).select(
         "crawl_id",
         "page_start",
         F.expr(f"concat(page_start, '{LISTING_SUFFIX}') AS file_name"),
@@ -103,6 +93,24 @@ def listing_files(pages: DataFrame, origin: str = DEFAULT_ORIGIN) -> DataFrame:
     )
 
 
+def _once_per_fingerprint(pages: DataFrame) -> DataFrame:
+    """Of a page's ``cards`` with one fingerprint keep the last, at the place of the first."""
+
+    def run_ends(side: str) -> str:
+        neighbour = f"get(runs, place {side} 1).fingerprint"
+        return f"filter(runs, (entry, place) -> NOT entry.fingerprint <=> {neighbour})"
+
+    entries = "transform(coalesce(cards, array()), card -> struct(card.fingerprint, card))"
+    placed = f"""
+        zip_with({run_ends("-")}, {run_ends("+")},
+            (head, tail) -> struct(head.card.item_no, tail.card))"""
+    return (
+        pages.withColumn("runs", F.expr(f"sort_array({entries})"))
+        .withColumn("cards", F.expr(f"sort_array({placed}).card"))
+        .drop("runs")
+    )
+
+
 def write_listing_files(files: DataFrame, folder: str) -> None:
     """Write the result of :func:`listing_files` as ``run-<crawl_id>/<file_name>``."""
     located = files.selectExpr("concat('run-', crawl_id, '/', file_name) AS file_path", "file_text")

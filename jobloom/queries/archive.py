@@ -30,6 +30,28 @@ SELECT url, n::INT AS version_no, sha256(html) AS posting_fingerprint, min(fetch
 FROM numbered GROUP BY url, n, html"""
 
 
+def posting_change_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each posting changes and how likely it is stale, to choose what to fetch again."""
+    return archive.change_rates(Tables(spark, data_dir).read("posting_pages"))
+
+
+POSTING_CHANGE_RATES_SQL = f"""
+WITH {ATTEMPTS},
+compared AS (
+    SELECT *, html <> lag(html) OVER (PARTITION BY url ORDER BY fetched_at, fetch_id) AS changed
+    FROM attempts WHERE html IS NOT NULL),
+observed AS (
+    SELECT url, count(*) AS fetches, count(*) FILTER (changed) AS changes,
+        max(fetched_at) AS last_fetched, count(changed) AS gaps,
+        (epoch_us(last_fetched) - epoch_us(min(fetched_at))) / 864e8 / gaps AS gap_days,
+        ((SELECT epoch_us(max(fetched_at)) FROM attempts) - epoch_us(last_fetched)) / 864e8 AS age
+    FROM compared GROUP BY url HAVING min(fetched_at) < last_fetched)
+SELECT url, fetches, changes, last_fetched,
+    -ln((gaps - changes + 0.5) / (gaps + 0.5)) / gap_days AS changes_per_day,
+    1 - exp(-changes_per_day * age) AS stale_chance
+FROM observed"""
+
+
 def stream_posting_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the attempts and alert whenever a url's page differs from its last known one."""
     work = Workspace(spark, data_dir, "posting-changes")

@@ -44,6 +44,27 @@ SELECT msg_offset,
 FROM parsed WHERE reason IS NOT NULL"""
 
 
+def listing_line_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The listings of rejected records that their fingerprint proves to be recoverable."""
+    return listings.repair_records(Tables(spark, data_dir).read("listing_topic"))
+
+
+LISTING_LINE_REPAIR_SQL = rf"""
+WITH quarantine AS ({LISTING_LINE_REJECTS_SQL}),
+split_values AS (
+    SELECT msg_offset, unnest([1, 2, 3, 4]) AS wide,
+        string_split(regexp_extract(raw_value, '(?s)^"(.*)"[\r\n]*$', 1), '","') AS pieces
+    FROM quarantine),
+readings AS (
+    SELECT *, pieces[:wide - 1] || [array_to_string(pieces[wide:wide + len(pieces) - 5], '","')]
+        || pieces[wide + len(pieces) - 4:] AS fields
+    FROM split_values WHERE len(pieces) >= 5)
+SELECT DISTINCT ON (msg_offset) msg_offset, fields[1] AS job_title, fields[2] AS company,
+    fields[3] AS job_location, fields[4] AS url, lower(fields[5]) AS fingerprint
+FROM readings WHERE fingerprint = sha256(job_title || company || job_location || url)
+ORDER BY wide"""
+
+
 def listing_sightings(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per listing, with how often and when it was seen."""
     return listings.sightings(Tables(spark, data_dir).read("listing_topic"))
@@ -111,6 +132,24 @@ FROM weekly this
 LEFT JOIN weekly past ON past.company = this.company AND past.week_start = this.week_start - 7"""
 
 
+def listing_lifetime_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long listings stay on the board, and so how often to crawl and when to expire a job."""
+    return listings.lifetime_curve(Tables(spark, data_dir).read("listing_topic"))
+
+
+LISTING_LIFETIME_CURVE_SQL = f"""
+WITH {VALID_RECORDS},
+spans AS (
+    SELECT ((epoch_us(max(msg_time)) - epoch_us(min(msg_time))) // 86400000000)::INT AS days_listed,
+        max(msg_time) + INTERVAL 168 HOURS < (SELECT max(msg_time) FROM listing_topic) AS has_ended
+    FROM valid GROUP BY fingerprint),
+days AS (
+    SELECT days_listed, (SELECT count(*) FROM spans WHERE days_listed >= s.days_listed) AS reached,
+        count(*) FILTER (has_ended) AS ended
+    FROM spans s GROUP BY days_listed)
+SELECT *, product(1 - ended / reached) OVER (ORDER BY days_listed) AS still_listed FROM days"""
+
+
 def listing_stage_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every fingerprint, whether pages, files, topic and table have it."""
     stages = ("result_pages", "listing_files", "listing_topic", "jobs")

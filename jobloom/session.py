@@ -10,6 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from jobloom.sources.filesystem import Location, unique_name
+from jobloom.sources.tables import write_true_to_size
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -49,7 +50,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     strategies stay sound in loops.
     """
     folder = temporary_folder(rows.sparkSession)
-    rows.write.mode("append").parquet(folder)
+    write_true_to_size(rows, folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

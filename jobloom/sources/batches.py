@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from jobloom.operators.dedup import last_per_key
 from jobloom.sources.filesystem import Location, Series, unique_name
+from jobloom.sources.tables import write_true_to_size
 
 _REPLACEMENT = "all-"
 
@@ -59,7 +60,7 @@ class BatchTable:
 
     def append(self, rows: DataFrame, name: str | None = None) -> DataFrame:
         """Add ``rows`` unless a batch called ``name`` exists, and return the stored batch."""
-        return self.append_with(lambda folder: rows.write.parquet(folder.path), name)
+        return self.append_with(lambda folder: write_true_to_size(rows, folder.path), name)
 
     def append_with(self, write: Callable[[Location], None], name: str | None = None) -> DataFrame:
         """Like :meth:`append`, for callers that write the batch's Parquet files themselves."""

@@ -1,4 +1,4 @@
-"""Captured tables: Parquet files or folders that are read with a fixed schema and never changed."""
+"""Plain Parquet files and folders, read with a fixed schema."""
 
 from dataclasses import dataclass
 
@@ -12,6 +12,15 @@ def read_table(spark: SparkSession, name: str, path: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[name]).parquet(path)
 
 
+def write_true_to_size(rows: DataFrame, path: str) -> None:
+    """Add ``rows`` to a Parquet folder whose size Spark will use to decide on broadcasts.
+
+    A dictionary would let a page that a million rows repeat pass for a few kilobytes.
+    """
+    options = {"parquet.enable.dictionary": "false", "compression": "snappy"}
+    rows.write.mode("append").options(**options).parquet(path)
+
+
 def stream_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Stream a Parquet folder or a single file, which the file source accepts only as a glob."""
     parent, slash, name = path.rstrip("/").rpartition("/")

@@ -20,8 +20,6 @@ _CHANGE = (
     "new_posting_fingerprint string"
 )
 _VERSION = "url string, fetched_at timestamp, fetch_id bigint, content string"
-# At most this many attempts of one url are ordered in the same window.
-_FETCH_IDS_PER_SLICE = 65_536
 
 
 class SearchAlerts:
@@ -101,7 +99,6 @@ def _changes(versions: DataFrame) -> DataFrame:
         {"in_force": (F.max, F.struct("fetched_at", "fetch_id", "content"))},
         key=["url"],
         order=["fetch_id"],
-        slice_by=F.expr(f"fetch_id DIV {_FETCH_IDS_PER_SLICE}"),
     )
     changed = compared.where("fetched_at >= in_force.fetched_at AND content != in_force.content")
     return changed.selectExpr(

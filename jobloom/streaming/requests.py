@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from jobloom import schemas
 from jobloom.functions.times import HOUR_US, period_number
-from jobloom.operators.joins import narrowed
+from jobloom.operators.joins import lookup, narrowed
 from jobloom.operators.records import work_items
 from jobloom.operators.throttle import throttle
 from jobloom.sources.batches import BatchTable
@@ -61,11 +61,11 @@ class UnansweredRequests:
         def update(events: DataFrame, batch_name: str) -> None:
             newly_served = served.append(self._reduced(events.where("is_fetch")), batch_name)
             if self._flagged.batch_paths():
-                answered = self._join(self.read(), newly_served, "left_semi")
+                answered = self._select(self.read(), newly_served, answered=True)
                 self._withdrawn.append(answered, batch_name)
             requests = events.where("NOT is_fetch")
             all_served = narrowed(served.read(), requests, ["url"])
-            self._flagged.append(self._join(requests, all_served, "left_anti"), batch_name)
+            self._flagged.append(self._select(requests, all_served, answered=False), batch_name)
 
         requests = work_items(topic.read_stream(options.max_records)).where("url IS NOT NULL")
         fetches = attempts.where("html IS NOT NULL")
@@ -85,14 +85,21 @@ class UnansweredRequests:
             F.expr("unix_micros(max(msg_time)) AS last_us"),
         )
 
-    def _join(self, requests: DataFrame, served: DataFrame, how: str) -> DataFrame:
-        """A period's fetches span less than a wait, so an overlap holds the first or the last."""
-        answers = served.selectExpr(
-            "url AS served_url", "explode(array(period - 1, period)) AS serves", "first_us", "last_us"
+    def _select(self, requests: DataFrame, served: DataFrame, answered: bool) -> DataFrame:
+        """A wait is one period long, so its period's last fetch or the next one's first decides."""
+        slots = (
+            served.selectExpr("*", "explode(array(0, 1)) AS ahead")
+            .groupBy(F.expr("struct(url, period - ahead AS period) AS slot"))
+            .agg(
+                F.expr("max(last_us) FILTER (WHERE ahead = 0) AS last_here"),
+                F.expr("min(first_us) FILTER (WHERE ahead = 1) AS first_ahead"),
+            )
         )
-        overlap = F.expr(
-            "url = served_url AND period = serves AND "
-            f"unix_micros(msg_time) BETWEEN first_us - {self._patience_us} AND last_us"
+        slot = F.struct("url", period_number("msg_time", self._patience_us).alias("period"))
+        asked = F.unix_micros("msg_time")
+        in_time = (asked <= F.col("last_here")) | (asked + self._patience_us >= F.col("first_ahead"))
+        return (
+            lookup(requests.withColumn("slot", slot), slots, "slot", spread_by="msg_offset")
+            .where(F.coalesce(in_time, F.lit(False)) == answered)
+            .select("msg_offset", "msg_time", "url")
         )
-        waiting = requests.withColumn("period", period_number("msg_time", self._patience_us))
-        return waiting.join(answers, overlap, how).select("msg_offset", "msg_time", "url")

@@ -16,6 +16,7 @@ from jobloom.sources.filesystem import Location, Series
 log = logging.getLogger(__name__)
 
 _POLL_SECONDS = 0.1
+_MAX_MEMORY_BATCHES = 32
 
 
 @dataclass(frozen=True)
@@ -70,8 +71,11 @@ class Checkpoint:
         return f"{self._folder.name.rpartition('-')[2]}-{batch_id}"
 
     def memory(self, name: str, schema: str) -> BatchTable:
-        """A table for what the job has to remember about earlier batches."""
-        return BatchTable(self._folder.spark, f"{self.path}/memory/{name}", schema)
+        """A table for what the job remembers of earlier batches; consolidated if it has many."""
+        table = BatchTable(self._folder.spark, f"{self.path}/memory/{name}", schema)
+        if len(table.batch_paths()) > _MAX_MEMORY_BATCHES:
+            table.replace(table.read().hint("rebalance"))
+        return table
 
 
 class RunningJob:

@@ -38,18 +38,22 @@ def empty_dir(spark, tmp_path_factory) -> str:
 def data_dir(request) -> str:
     """Each set of tables in turn. The odd ones also take the plans meant for large inputs."""
     if request.param == "odd":
-        request.getfixturevalue("without_broadcasts")
+        request.getfixturevalue("as_if_large")
     return request.getfixturevalue(f"{request.param}_dir")
 
 
 @pytest.fixture
-def without_broadcasts(spark) -> Iterator[None]:
+def as_if_large(spark) -> Iterator[None]:
     """Makes small inputs take the plans that are meant for large ones."""
-    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with session_settings(spark, settings):
         yield
 
 
-@pytest.fixture(params=["broadcast", "shuffle"])
-def either_join(request) -> None:
-    if request.param == "shuffle":
-        request.getfixturevalue("without_broadcasts")
+@pytest.fixture(params=["small", "large"])
+def at_either_size(request) -> None:
+    if request.param == "large":
+        request.getfixturevalue("as_if_large")

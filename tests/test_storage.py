@@ -104,7 +104,7 @@ class TestJobsTable:
             JobsTable.open_or_create(spark, str(tmp_path))
         assert list(tmp_path.iterdir()) == [tmp_path / "notes.txt"]
 
-    def test_inserting_never_changes_a_stored_row(self, spark, table, either_join):
+    def test_inserting_never_changes_a_stored_row(self, spark, table, at_either_size):
         altered = ("Chef", *self.COOK[1:5])
         for _ in range(2):
             table.insert_new(frame(spark, [altered, listing("Clerk")], schemas.LISTING))
@@ -116,7 +116,7 @@ class TestJobsTable:
             table.insert_new(frame(spark, listings, schemas.LISTING))
         assert rows_of(table.read()) == [self.COOK, self.NURSE]
 
-    def test_updates_overwrite_and_clear_but_never_insert(self, spark, table, either_join):
+    def test_updates_overwrite_and_clear_but_never_insert(self, spark, table, at_either_size):
         table.update_postings(frame(spark, [(self.NURSE[4], "first"), ("unknown", "x")], POSTING))
         table.update_postings(frame(spark, [(self.NURSE[4], ""), (self.COOK[4], None)], POSTING))
         assert rows_of(table.read()) == [job("Cook"), job("Nurse", "")]

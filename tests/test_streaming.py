@@ -200,6 +200,11 @@ def test_thinning(work, odd_dir):
     assert_equals_sql(work_items(thinned.read()), requests.STREAM_WORK_DEDUP_SQL, odd_dir)
 
 
+def test_memory_can_be_consolidated_between_a_crash_and_its_restart(work, odd_dir, monkeypatch):
+    monkeypatch.setattr("jobloom.streaming.runner._MAX_MEMORY_BATCHES", 1)
+    test_thinning(work, odd_dir)
+
+
 def test_unanswered_requests(spark, work, odd_dir):
     unanswered, options = UnansweredRequests(spark, work.path("unanswered")), work.options("join")
     topics, streams = filling_topic(work, "work_topic"), filling_table(work, "posting_pages", "fetch_id")
