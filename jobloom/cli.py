@@ -29,9 +29,9 @@ def _run(spark: SparkSession, args: Namespace) -> None:
 
 
 def _tail(spark: SparkSession, args: Namespace) -> None:
-    """Print what a consumer group has not yet read in a topic, and the position reached."""
+    """Write what a consumer group has not yet read as text, and print the position reached."""
     messages, position = stages.tail(spark, _settings(args), args.group, args.topic)
-    if not args.quiet:
+    if args.console:
         for row in messages.orderBy("msg_offset").toLocalIterator():
             print(row.message)
     print(position)
@@ -106,7 +106,7 @@ def _parser() -> ArgumentParser:
     tail = command("tail", _tail)
     tail.add_argument("--group", required=True)
     tail.add_argument("--topic", required=True)
-    tail.add_argument("--quiet", action="store_true", help="only store the messages")
+    tail.add_argument("--console", action="store_true", help="also print the messages")
     command("init-topic", _init_topic).add_argument("--topic", required=True)
 
     for transfer in (command("import-jobs", _import_jobs), command("export-jobs", _export_jobs)):

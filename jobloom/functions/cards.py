@@ -42,10 +42,11 @@ def read_result_lists(pages: Elements) -> pa.Array:
             "href": heading.first(LINK).attribute("href"),
         }
     ).drop_null()
+    on_page = cards["page"].to_numpy()
     parts = {
         "items": pa.array(np.bincount(page, minlength=len(pages)), pa.int32()),
         "skipped": pa.array(np.bincount(page[~tables.found], minlength=len(pages)), pa.int32()),
-        "cards": pages.lists(cards.drop_columns("page").to_struct_array(), cards["page"].to_numpy()),
+        "cards": pages.lists(cards.drop_columns("page").to_struct_array(), on_page),
     }
     return pa.StructArray.from_arrays(parts.values(), list(parts), mask=pa.array(~results.found))
 

@@ -66,7 +66,7 @@ def read_html(html: Column | str, read: Callable[[Elements], pa.Array], returns:
 
 
 class Elements:
-    """A column of elements, each the pieces from ``start`` up to ``end``; -1 marks a missing one."""
+    """A column of elements, each the pieces from ``start`` up to ``end``; -1 if missing."""
 
     def __init__(self, pieces: _Pieces, start: np.ndarray, end: np.ndarray):
         self._pieces, self._start, self._end = pieces, start, end

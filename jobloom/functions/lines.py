@@ -50,7 +50,8 @@ def line_fields(text: Column | str) -> Column:
     filled = ~F.array_contains(F.array(*fields), "")
     is_plain = reduce(and_, [F.array_size(pieces) == 11, *commas, filled, *unbroken])
     groups = [F.regexp_extract(text, _ANY_LINE, group) for group in range(1, 6)]
-    return F.when(is_plain, F.array(*fields)).when(F.rlike(text, F.lit(_ANY_LINE)), F.array(*groups))
+    has_match = F.rlike(text, F.lit(_ANY_LINE))
+    return F.when(is_plain, F.array(*fields)).when(has_match, F.array(*groups))
 
 
 def split_lines(text: Column | str) -> Column:

@@ -43,7 +43,7 @@ def company_key(company: Column | str) -> Column:
 
 
 def title_core(title: Column | str) -> Column:
-    """The folded title without remarks and level: ``Senior Line Cook (Nights)`` is ``line cook``."""
+    """The folded title without remarks and level: ``Senior Cook (Nights)`` is ``cook``."""
     words = F.split(fold(F.regexp_replace(title, _REMARKS, " ")), " ")
     core = F.array_join(F.array_except(words, F.split(F.lit(" ".join(LEVEL_WORDS)), " ")), " ")
     return F.coalesce(F.nullif(core, F.lit("")), fold(title))

@@ -24,7 +24,7 @@ def short_spans(events: DataFrame, instant: str, gap_us: int) -> DataFrame:
 def merge_spans(spans: DataFrame, gap_us: int) -> DataFrame:
     """Join the results of :func:`short_spans` for any number of batches into bursts.
 
-    Days are merged in parallel. Only the bursts next to a midnight, a few per day, meet in one task.
+    Days are merged in parallel. Only the few bursts next to each midnight meet in one task.
     """
     daily = _merged(spans.withColumn("part", period_number("first_time", DAY_US)), gap_us)
     near_midnight = (

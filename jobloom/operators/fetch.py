@@ -6,7 +6,7 @@ from typing import Protocol
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StructType
 
 from jobloom.operators.sizing import spread
 
@@ -37,7 +37,7 @@ def with_fetched_html(rows: DataFrame, fetcher: Fetcher) -> DataFrame:
     Unlike a UDF column, which the optimizer may copy into every expression that uses it, this runs
     once per row and action.
     """
-    schema = StructType(list(rows.schema)).add("html", StringType()).add("fetch_error", StringType())
+    schema = StructType(list(rows.schema)).add("html", "string").add("fetch_error", "string")
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with ExitStack() as clients:

@@ -21,11 +21,11 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows``, in which some keys may dominate, with ``values``, which has one row per key.
 
-    Unless the values are tiny, the keys are counted first. The rows of a hot key are spread over
+    Unless one side is tiny, the keys are counted first. The rows of a hot key are spread over
     salts in proportion to their number, and its value is copied to each salt. The salt is a hash of
     ``spread_by``, a column that varies within a key, so a retried task sends each row the same way.
     """
-    hot_keys = None if is_tiny(values) else _hot_keys(rows, key)
+    hot_keys = None if is_tiny(values) or is_tiny(rows) else _hot_keys(rows, key)
     if hot_keys is None:
         return rows.join(values, key, how)
 

@@ -48,6 +48,7 @@ def with_preceding(
     carried = carried.where(" OR ".join(f"{name} IS NOT NULL" for name in aggregates))
     return (
         sliced.unionByName(carried, allowMissingColumns=True)
+        .repartitionById(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), "_slice")
         .withColumns(before([*key, "_slice"], "_is_row", *order))
         .where("_is_row")
         .drop("_slice", "_is_row")

@@ -70,9 +70,10 @@ def change_rates(attempts: DataFrame) -> DataFrame:
     )
     newest = attempts.selectExpr("unix_micros(max(fetched_at))").scalar()
     aged = observed.withColumn("age", (newest - F.unix_micros("last_fetched")) / DAY_US)
+    changes_per_gap = "ln((fetches - 0.5D) / (fetches - changes - 0.5D))"
     return aged.where("days > 0").selectExpr(
         "* EXCEPT (days, age)",
-        "ln((fetches - 0.5D) / (fetches - changes - 0.5D)) * (fetches - 1) / days AS changes_per_day",
+        f"{changes_per_gap} * (fetches - 1) / days AS changes_per_day",
         "1 - exp(-changes_per_day * age) AS stale_chance",
     )
 
@@ -135,7 +136,10 @@ def prettified_pages(attempts: DataFrame) -> DataFrame:
 def load_time_quantiles(attempts: DataFrame, accuracy: int = 2000) -> DataFrame:
     """Typical and slow load times per host and day, each within ``1 / accuracy`` in rank."""
     timed = attempts.where("elapsed_ms IS NOT NULL").select(
-        "fetch_id", host("url").alias("host"), utc_date("fetched_at").alias("fetch_date"), "elapsed_ms"
+        "fetch_id",
+        host("url").alias("host"),
+        utc_date("fetched_at").alias("fetch_date"),
+        "elapsed_ms",
     )
     return (
         timed.distinct()

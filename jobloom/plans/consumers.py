@@ -65,9 +65,7 @@ def tail_topic(
     start = commit and commit.next_offset
     unread = records if start is None else records.where(F.col("msg_offset") >= start)
 
-    key, value = (
-        F.expr(f"coalesce(CAST({part} AS string), '{MISSING}')") for part in ("msg_key", "msg_value")
-    )
+    key, value = (F.expr(f"nvl(string({part}), '{MISSING}')") for part in ("msg_key", "msg_value"))
     messages = unread.withColumn("topic_name", F.lit(topic_name)).select(
         "topic_name",
         "msg_offset",

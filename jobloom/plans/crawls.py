@@ -114,7 +114,10 @@ def yield_by_depth(crawls: DataFrame, pages: DataFrame) -> DataFrame:
     yields = (
         shown.withColumn("discovery", F.min("first_page").over(Window.partitionBy("fingerprint")))
         .groupBy(*depth)
-        .agg(F.expr("count(*) AS listings"), F.expr("count_if(first_page = discovery) AS discovered"))
+        .agg(
+            F.expr("count(*) AS listings"),
+            F.expr("count_if(first_page = discovery) AS discovered"),
+        )
     )
     page_ids = pages.select("page_id", "crawl_id", "page_start").distinct()
     loaded = lookup(page_ids, crawls, "crawl_id", spread_by="page_id", how="inner")

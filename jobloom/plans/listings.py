@@ -68,8 +68,8 @@ def repair_records(records: DataFrame) -> DataFrame:
             array(array_join(slice(pieces, wide, size(pieces) - 3), '","')),
             slice(pieces, wide + size(pieces) - 3, 4)))"""
     sound = f"filter({readings}, fields -> sha2(array_join(fields, ''), 256) = fingerprint)"
-    repaired = framed.where("size(pieces) >= 4").selectExpr(
-        "*", f"explode(slice({sound}, 1, 1)) AS fields"
+    repaired = framed.selectExpr(
+        "*", f"explode(if(size(pieces) < 4, NULL, slice({sound}, 1, 1))) AS fields"
     )
     fields = (f"fields[{position}] AS {name}" for position, name in enumerate(LISTING_FIELDS))
     return repaired.selectExpr("msg_offset", *fields, "fingerprint")

@@ -58,7 +58,8 @@ def top_companies(jobs: DataFrame, count: int = 5) -> DataFrame:
     """The companies with the most jobs in each location, and their share of its jobs."""
     counts = jobs.groupBy("job_location", "company").agg(F.expr("count(*) AS job_count"))
     totals = counts.groupBy("job_location").agg(F.expr("sum(job_count) AS total"))
-    leaders = top_per_key(counts, ["job_location"], [F.desc("job_count"), "company"], count, "rank_no")
+    most_first = [F.desc("job_count"), "company"]
+    leaders = top_per_key(counts, ["job_location"], most_first, count, "rank_no")
     return leaders.join(totals, "job_location").selectExpr(
         "job_location", "rank_no", "company", "job_count", "job_count / total AS share"
     )

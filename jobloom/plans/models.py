@@ -41,13 +41,15 @@ def _tagged(kind: str, values: Column) -> Column:
 def _vectorizer(
     examples: DataFrame, size: int, min_examples: int = 1
 ) -> Callable[[DataFrame], DataFrame] | None:
-    """Turns ``tokens`` into ``features`` by the examples' commonest tokens; None without examples."""
-    counts = examples.selectExpr("explode(array_distinct(tokens)) AS token").groupBy("token").count()
-    common = counts.orderBy(F.desc("count"), "token").take(size)
+    """Turns ``tokens`` into ``features`` by the commonest tokens; None without examples."""
+    tokens = examples.selectExpr("explode(array_distinct(tokens)) AS token")
+    common = dict(tokens.groupBy("token").count().orderBy(F.desc("count"), "token").take(size))
     if not common:
         return None
-    vocabulary = [token for token, count in common if count >= min(min_examples, common[0][1])]
-    return CountVectorizerModel.from_vocabulary(vocabulary, "tokens", "features", binary=True).transform
+    enough = min(min_examples, max(common.values()))
+    vocabulary = [token for token, count in common.items() if count >= enough]
+    model = CountVectorizerModel.from_vocabulary(vocabulary, "tokens", "features", binary=True)
+    return model.transform
 
 
 def classify_families(jobs: DataFrame, labels: DataFrame) -> FamilyPredictions:
@@ -70,7 +72,9 @@ def classify_families(jobs: DataFrame, labels: DataFrame) -> FamilyPredictions:
         return FamilyPredictions(unknown, None)
     families = StringIndexer(inputCol="job_family", outputCol="label").fit(examples)
     model = NaiveBayes(smoothing=0.1).fit(families.transform(vectorize(examples)))
-    names = IndexToString(inputCol="prediction", outputCol="predicted_family", labels=families.labels)
+    names = IndexToString(
+        inputCol="prediction", outputCol="predicted_family", labels=families.labels
+    )
 
     predicted = names.transform(model.transform(vectorize(described)))
     score = predicted.where("held_out").selectExpr("avg(int(predicted_family = job_family))")

@@ -51,7 +51,7 @@ def fetch_records(records: DataFrame, fetcher: Fetcher) -> DataFrame:
     The result is stored, so using it in several actions does not fetch again.
     """
     fetched = with_fetched_html(work_items(records).drop("msg_time"), fetcher)
-    outcome = "CASE WHEN url IS NULL THEN 'skipped' WHEN html IS NULL THEN 'failed' ELSE 'fetched' END"
+    outcome = "if(url IS NULL, 'skipped', if(html IS NULL, 'failed', 'fetched'))"
     return materialize(
         fetched.selectExpr(
             "msg_offset", "fingerprint", "url", f"{outcome} AS outcome", "html AS posting"

@@ -47,8 +47,10 @@ def walk_crawls(pages: DataFrame, origin: str = DEFAULT_ORIGIN) -> DataFrame:
     served = F.expr(f"page_start BETWEEN 0 AND {LAST_PAGE_START} AND page_start % {PAGE_STEP} = 0")
     # Pages at other offsets only prove that their crawl exists, and so stand for a missing page 0.
     loads = with_cards(pages, origin).withColumn("served", served)
-    loads = loads.withColumns(
-        {"page_start": F.expr("if(served, page_start, 0)"), "cards": F.expr("if(served, cards, NULL)")}
+    loads = loads.selectExpr(
+        "* EXCEPT (page_start, cards)",
+        "if(served, page_start, 0) AS page_start",
+        "if(served, cards, NULL) AS cards",
     )
     latest = last_per_key(loads, ["crawl_id", "page_start"], ["served", "fetched_at", "page_id"])
 

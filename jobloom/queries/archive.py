@@ -25,8 +25,9 @@ marked AS (
 numbered AS (
     SELECT *, count(*) FILTER (starts) OVER (PARTITION BY url ORDER BY fetched_at, fetch_id) AS n
     FROM marked)
-SELECT url, n::INT AS version_no, sha256(html) AS posting_fingerprint, min(fetched_at) AS valid_from,
-    lead(valid_from) OVER (PARTITION BY url ORDER BY n) AS valid_to, count(*) AS fetches
+SELECT url, n::INT AS version_no, sha256(html) AS posting_fingerprint,
+    min(fetched_at) AS valid_from, lead(valid_from) OVER (PARTITION BY url ORDER BY n) AS valid_to,
+    count(*) AS fetches
 FROM numbered GROUP BY url, n, html"""
 
 

@@ -172,7 +172,7 @@ UNION ALL SELECT fingerprint, url, 2 FROM new_listings"""
 
 
 def fetch_postings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Serve the work topic from the page archive, at most half of it per batch; return the table."""
+    """Serve the work topic from the page archive, at most half per batch; return the table."""
     work = Workspace(spark, data_dir, "fetch")
     table, pages = work.jobs_table(), archived_pages(work.tables.read("posting_pages"))
     topic, limit = work.topic_in_portions("work_topic", 2)
@@ -215,7 +215,8 @@ WITH {INGESTED_JOBS}, {LATEST_PAGES}
 SELECT ingested.* REPLACE (
     coalesce(html, posting) AS posting,
     coalesce(sha256(html), posting_fingerprint) AS posting_fingerprint)
-FROM ingested LEFT JOIN latest_pages ON latest_pages.url = if(posting IS NULL, ingested.url, NULL)"""
+FROM ingested
+LEFT JOIN latest_pages ON latest_pages.url = if(posting IS NULL, ingested.url, NULL)"""
 
 
 def pages_to_enriched_jobs(spark: SparkSession, data_dir: str) -> DataFrame:

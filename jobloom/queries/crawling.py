@@ -109,7 +109,8 @@ latest_loads AS (
 SELECT crawl_id, page_start, search_id,
     CASE WHEN page_id IS NULL THEN 'missing' WHEN failed THEN 'failed' ELSE 'no_list' END AS reason,
     coalesce(n, 0) AS loads
-FROM expected LEFT JOIN latest_loads USING (crawl_id, page_start) ANTI JOIN lists ON doc = page_id"""
+FROM expected LEFT JOIN latest_loads USING (crawl_id, page_start)
+ANTI JOIN lists ON doc = page_id"""
 
 
 def crawl_yield_by_depth(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -205,9 +205,9 @@ FROM numbered GROUP BY burst"""
 def stream_search_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic and alert once for each saved search and new listing that matches it."""
     work = Workspace(spark, data_dir, "search-alerts")
-    alerts = SearchAlerts(spark, work.path("alerts"))
+    topic, alerts = work.captured_topic("listing_topic"), SearchAlerts(spark, work.path("alerts"))
     jobs, searches = work.tables.read("jobs"), work.tables.read("searches")
-    alerts.start(work.captured_topic("listing_topic"), jobs, searches, work.options("alerts")).wait()
+    alerts.start(topic, jobs, searches, work.options("alerts")).wait()
     return alerts.read()
 
 

@@ -135,7 +135,8 @@ offsets AS (
     FROM (SELECT DISTINCT crawl_id FROM stored_pages)),
 walk_cards AS (
     SELECT *, min(page_start) OVER (PARTITION BY crawl_id, fingerprint) AS first_start
-    FROM offsets LEFT JOIN latest_loads USING (crawl_id, page_start) LEFT JOIN cards USING (page_id)),
+    FROM offsets LEFT JOIN latest_loads USING (crawl_id, page_start)
+    LEFT JOIN cards USING (page_id)),
 walk_pages AS (
     SELECT crawl_id, page_start, page_id, count(DISTINCT fingerprint) AS listings,
         count(DISTINCT fingerprint) FILTER (page_start = first_start) AS unseen
@@ -158,9 +159,11 @@ _TRIMMED = r"regexp_replace(text, '^[\t-\r ]+|[\t-\r ]+$', '', 'g')"
 _AMOUNT = r"\$((?:\d{1,3}(?:,\d{3})+|\d+)(?:\.\d+)?)"
 
 POSTING_DETAILS = f"""{_elements("SELECT fingerprint AS doc, posting AS html FROM jobs")},
-bodies AS (SELECT fingerprint AS doc, 0 AS item_no, 0 AS opens, length(posting) AS closes FROM jobs),
+bodies AS (
+    SELECT fingerprint AS doc, 0 AS item_no, 0 AS opens, length(posting) AS closes FROM jobs),
 job_types AS (
-    SELECT doc, {_TRIMMED} AS job_type FROM {_texts(_first_inside("bodies", _is("span", "jobType")))}),
+    SELECT doc, {_TRIMMED} AS job_type
+    FROM {_texts(_first_inside("bodies", _is("span", "jobType")))}),
 pays AS (
     SELECT doc, {_TRIMMED} AS pay_text,
         regexp_extract(pay_text, '^{_AMOUNT}(?: - {_AMOUNT})? (an hour|a month|a year)$',

@@ -9,7 +9,6 @@ from jobloom.plans.listing_files import export_lines
 from jobloom.queries.shared_sql import ATTEMPTS, LATEST_PAGES, LINE_REGEX, LISTING, VALID_RECORDS
 from jobloom.queries.workspace import Workspace
 from jobloom.sources.batches import TextOutput
-from jobloom.sources.jobs_table import JobsTable
 from jobloom.sources.tables import Tables
 
 REBUILD_CUTOFF = datetime(2024, 4, 1, tzinfo=UTC)
@@ -113,7 +112,8 @@ def fetch_retry_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
 FETCH_RETRY_ROUNDS_SQL = f"""
 WITH {ATTEMPTS},
 numbered AS (
-    SELECT *, row_number() OVER (PARTITION BY url ORDER BY fetched_at, fetch_id) AS n FROM attempts),
+    SELECT *, row_number() OVER (PARTITION BY url ORDER BY fetched_at, fetch_id) AS n
+    FROM attempts),
 successes AS (SELECT DISTINCT ON (url) * FROM numbered WHERE n <= 5 AND html IS NOT NULL ORDER BY n)
 SELECT fingerprint, coalesce(n, 5)::INT AS rounds, if(n IS NULL, 'given_up', 'fetched') AS outcome,
     sha256(html) AS posting_fingerprint

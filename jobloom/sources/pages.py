@@ -3,6 +3,7 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from jobloom.operators.dedup import last_per_key
 from jobloom.operators.fetch import Fetcher, with_fetched_html
@@ -38,7 +39,7 @@ def live_pages(fetcher: Fetcher, log_path: str) -> PageSource:
     """
 
     def pages(urls: DataFrame, batch_name: str) -> DataFrame:
-        attempts = with_fetched_html(urls.distinct(), fetcher).selectExpr("*", "now() AS fetched_at")
+        attempts = with_fetched_html(urls.distinct(), fetcher).withColumn("fetched_at", F.now())
         stored = BatchTable(urls.sparkSession, log_path, FETCH_LOG).append(attempts, batch_name)
         return stored.where("html IS NOT NULL").select("url", "html")
 

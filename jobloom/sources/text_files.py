@@ -11,7 +11,7 @@ import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 
 from jobloom.operators.sizing import spread
-from jobloom.session import default_settings
+from jobloom.session import session_settings
 from jobloom.sources.filesystem import Location
 
 LISTING_SUFFIX = ".csv"
@@ -33,9 +33,9 @@ def stream_listing_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def many_small_files(spark: SparkSession) -> AbstractContextManager[None]:
-    """Settings for a job that reads listing files, which have a few kilobytes each.
+    """Defaults for a job that reads listing files, which have a few kilobytes each.
 
-    By default Spark lists each file in a task of its own and reads only 32 of them per task.
+    Left alone, Spark lists each file in a task of its own and reads only 32 of them per task.
     """
     listing_tasks = str(spark.sparkContext.defaultParallelism)
     settings = {
@@ -43,7 +43,8 @@ def many_small_files(spark: SparkSession) -> AbstractContextManager[None]:
         "spark.sql.sources.ignoreDataLocality": "true",
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks,
     }
-    return default_settings(spark, settings)
+    unset = {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
+    return session_settings(spark, unset)
 
 
 def write_text_files(files: DataFrame, folder: str) -> None:

@@ -96,7 +96,9 @@ class FileTopic:
         self._versions = Series(Location(spark, path), "version")
 
     def recreate(self) -> None:
-        settings = {"segment_records": self._segment_records}
+        """Offsets go on where they stopped, so positions that readers have saved stay valid."""
+        first_offset = self.end_position() if self._versions.entries() else 0
+        settings = {"segment_records": self._segment_records, "first_offset": first_offset}
         self._versions.add(lambda folder: (folder / "_topic.json").write_json(settings))
 
     def read(self) -> DataFrame:
@@ -106,7 +108,7 @@ class FileTopic:
         log = self._log()
         if max_records is None:
             return _from_offset(log.read_stream(), start)
-        segment_records = self._segment_size(log)
+        segment_records = self._setting(log, "segment_records")
         if max_records < segment_records:
             raise ValueError(
                 f"batches of {max_records} records need a topic with segment_records <= "
@@ -117,7 +119,7 @@ class FileTopic:
     def end_position(self) -> int:
         log = self._log()
         ends = (_offset_after(log.read_batches([path])) for path in reversed(log.batch_paths()))
-        return next((end for end in ends if end is not None), 0)
+        return next((end for end in ends if end is not None), self._setting(log, "first_offset"))
 
     def send(
         self, messages: DataFrame, name: str | None = None, order_by: Sequence[str] = ()
@@ -143,14 +145,15 @@ class FileTopic:
             self.recreate()
         return BatchTable(self.spark, self._versions.latest().path, schemas.RECORD)
 
-    def _segment_size(self, log: BatchTable) -> int:
-        return Location(self.spark, f"{log.path}/_topic.json").read_json()["segment_records"]
+    def _setting(self, log: BatchTable, name: str) -> int:
+        return Location(self.spark, f"{log.path}/_topic.json").read_json()[name]
 
     def _append(self, records: DataFrame, name: str | None) -> None:
         log = self._log()
+        segment_records = self._setting(log, "segment_records")
 
         def write(folder: Location) -> None:
-            records.write.option("maxRecordsPerFile", self._segment_size(log)).parquet(folder.path)
+            records.write.option("maxRecordsPerFile", segment_records).parquet(folder.path)
             # File streams take files by age, so ages have to follow the offsets.
             instant = time.time_ns() // 1_000_000
             for path in log.batch_paths()[-1:]:

@@ -9,6 +9,7 @@ from jobloom.operators.joins import absent_from, narrowed
 from jobloom.operators.records import first_listings
 from jobloom.operators.running import with_preceding
 from jobloom.operators.substrings import join_on_substring
+from jobloom.session import materialize
 from jobloom.sources.batches import BatchTable
 from jobloom.sources.topics import TopicSource
 from jobloom.streaming.runner import Checkpoint, RunningJob, RunOptions
@@ -73,7 +74,8 @@ class PostingChanges:
             self._alerts.clear()
         known = checkpoint.memory("versions", _VERSION)
 
-        def alert(versions: DataFrame, batch_name: str) -> None:
+        def alert(batch: DataFrame, batch_name: str) -> None:
+            versions = materialize(batch)
             remembered = _newest(narrowed(known.read(), versions, ["url"]))
             # Alerts go first: a repeated batch skips them if the memory already holds that batch.
             self._alerts.append(_changes(versions.unionByName(remembered)), batch_name)

@@ -9,13 +9,15 @@ from jobloom.functions.lines import is_line
 from jobloom.functions.times import SECOND_US, utc_hour
 from jobloom.operators.bursts import SPAN, merge_spans, short_spans
 from jobloom.operators.records import value_text
-from jobloom.session import report_table
+from jobloom.session import report_table, session_settings
 from jobloom.sources.batches import BatchTable
 from jobloom.sources.topics import TopicSource
 from jobloom.streaming.runner import RunningJob, RunOptions
 
 _HOUR = "hour_start timestamp, records bigint, invalid_records bigint, value_bytes bigint"
 _BATCH = "batch_no bigint, first_offset bigint, last_offset bigint, input_rows bigint"
+# A state of one row per hour needs few state stores, however wide the cluster's shuffles are.
+_SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
 
 
 class HourlyIntake:
@@ -34,7 +36,8 @@ class HourlyIntake:
             F.count_if(~is_line(value_text())).alias("invalid_records"),
             F.expr("coalesce(sum(octet_length(msg_value)), 0) AS value_bytes"),
         )
-        return RunningJob(hours, self._store, options)
+        with session_settings(topic.spark, _SMALL_STATE):
+            return RunningJob(hours, self._store, options)
 
     def read(self) -> DataFrame:
         return self._hours.read_latest(["hour_start"])

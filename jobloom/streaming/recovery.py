@@ -1,4 +1,4 @@
-"""A drill that shows, on a real topic and table, that the ingest job recovers without duplicates."""
+"""A drill on a real topic and table, to show that the ingest job recovers without duplicates."""
 
 from dataclasses import replace
 

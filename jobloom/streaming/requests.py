@@ -97,7 +97,8 @@ class UnansweredRequests:
         )
         slot = F.struct("url", period_number("msg_time", self._patience_us).alias("period"))
         asked = F.unix_micros("msg_time")
-        in_time = (asked <= F.col("last_here")) | (asked + self._patience_us >= F.col("first_ahead"))
+        deadline = asked + self._patience_us
+        in_time = (F.col("last_here") >= asked) | (F.col("first_ahead") <= deadline)
         return (
             lookup(requests.withColumn("slot", slot), slots, "slot", spread_by="msg_offset")
             .where(F.coalesce(in_time, F.lit(False)) == answered)

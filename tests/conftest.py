@@ -4,8 +4,9 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from jobloom.session import session_settings
 from tests.odd_tables import OddTables, write_tables
-from tests.support import local_session, session_settings
+from tests.support import local_session
 
 
 @pytest.fixture(scope="session")

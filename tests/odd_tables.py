@@ -2,21 +2,27 @@
 
 import random
 from collections.abc import Mapping
+from datetime import datetime
 from pathlib import Path
 
 from pyspark.sql import SparkSession
 
 from jobloom import schemas
-from tests.support import at, card, frame, line, listing, record, result_page, session_settings, sha256
+from jobloom.session import session_settings
+from tests.support import at, card, frame, line, listing, record, result_page, sha256
 
-TITLES = ["Cook", "CookA", "cook", "newNurse", "news editor", 'Say "hi"', 'A","B', "Two\nlines", ""]
-TITLES += ["ÉCOLE aide", "🙂 host", "～ host", " Cook\t"]
-# "CookA" at "cme" and "Cook" at "Acme" have the same fingerprint.
-COMPANIES = ["Acme", "Acme", "cme", "ACME", "", "Bolt", "Île", "Dart", "🙂", "～"]
+TITLES = ["Cook", "cook", " Cook\t", "newNurse", "news editor", "ÉCOLE aide", "🙂 host", "～ host"]
+TITLES += ['Say "hi"', 'A","B', "Two\nlines", ""]
+COMPANIES = ["Acme", "Acme", "ACME", "", "Bolt", "Île", "Dart", "🙂", "～"]
 PLACES = ["Remote", "Remote", "remote ", "North, Île", ""]
 LINKS = ["/view?ad=hot"] * 5 + ["/view?ad=1", "/view?x=1&ad=1#top", "/view?ad=", "/view?load=1"]
 LINKS += [f"/view?ad={number}" for number in range(2, 14)]
-URLS = [f"https://jobs.example{link}" for link in LINKS] + ["", "HTTPS://Jobs.example/é"]
+URLS = ["", "HTTPS://Jobs.example/é", *(f"https://jobs.example{link}" for link in LINKS)]
+TRIED_URLS = URLS[:-2]
+COLLIDING_CARDS = [("Cook", "Acme", "Remote", LINKS[0]), ("CookA", "cme", "Remote", LINKS[0])]
+OTHER_ITEMS = ["<li>banner</li>", "<!-- <li> -->", card("No link").replace("href", "name")]
+FOLDERS = ["run-1", "run-2/deep", "_é x", ".a"]
+SUFFIXES = [".csv"] * 4 + [".CSV", ".csv.bak"]
 PAYS = ["$20 an hour", "$19.50 - $22 an hour", "$4,000 a month", "$52,000 a year", "Good", ""]
 SKILLS = ["SQL", " sql\n", "Excel", "c++ &amp; c", "École", ""]
 # Hours that meet the limits of an hour, a day, a week, thirty days and the rebuild's cut-off.
@@ -34,12 +40,16 @@ def write_tables(spark: SparkSession, folder: Path, tables: Mapping[str, list[tu
 
 
 class OddTables:
+    """Draws the rows of each table from few values, so that they often meet."""
+
     def __init__(self, seed: int):
         self._chance = random.Random(seed)
         self._pick = self._chance.choice
-        self._cards = [tuple(map(self._pick, (TITLES, COMPANIES, PLACES, LINKS))) for _ in range(90)]
-        self._cards[:2] = [("Cook", "Acme", "Remote", LINKS[0]), ("CookA", "cme", "Remote", LINKS[0])]
-        self._listings = [listing(*c[:3], f"https://jobs.example{c[3]}") for c in self._cards]
+        drawn = [tuple(map(self._pick, (TITLES, COMPANIES, PLACES, LINKS))) for _ in range(90)]
+        self._cards = COLLIDING_CARDS + drawn
+        self._listings = [
+            listing(*texts, f"https://jobs.example{link}") for *texts, link in self._cards
+        ]
 
     def all(self) -> dict[str, list[tuple]]:
         return {name: getattr(self, name)() for name in schemas.TABLES}
@@ -64,8 +74,7 @@ class OddTables:
             lines = [self._value() or "" for _ in range(self._pick(range(8)))]
             return self._pick(["\n", "\r\n", "\r"]).join(lines)
 
-        folders, suffixes = ["run-1", "run-2/deep", "_é x", ".a"], [".csv"] * 4 + [".CSV", ".csv.bak"]
-        paths = [f"{self._pick(folders)}/{number}{self._pick(suffixes)}" for number in range(45)]
+        paths = [f"{self._pick(FOLDERS)}/{number}{self._pick(SUFFIXES)}" for number in range(45)]
         return [(path, self._time(), text()) for path in paths]
 
     def listing_topic(self) -> list[tuple]:
@@ -73,10 +82,10 @@ class OddTables:
         return [record(n, self._value(), self._pick(keys), self._time()) for n in self._ids(300)]
 
     def jobs(self) -> list[tuple]:
-        listings = [*self._listings[::2], ("", "", "", "", ""), ("A", "B", "Acme", "Remote", URLS[0])]
-        listings += [(*fields[:4], fields[4].upper()) for fields in self._listings[:12]]
+        damaged = [("", "", "", "", ""), ("A", "B", "Acme", "Remote", URLS[2])]
+        damaged += [(*fields[:4], fields[4].upper()) for fields in self._listings[:12]]
         jobs = {}
-        for fields in listings:
+        for fields in self._listings[::2] + damaged:
             posting = self._pick([None, None, "<p>Closed</p>", self._posting(), self._posting()])
             hashed = self._pick([None, "wrong", *[posting and sha256(posting)] * 4])
             jobs[fields[4]] = (*fields, posting, hashed)
@@ -86,7 +95,8 @@ class OddTables:
         def request(offset: int) -> tuple:
             *_, url, key = self._hot_pick(self._listings)
             key = self._pick([key] * 6 + [None, "", key.upper()])
-            return record(offset, self._pick([url] * 4 + [None, self._pick(URLS)]), key, self._time())
+            url = self._pick([url] * 4 + [None, self._pick(URLS)])
+            return record(offset, url, key, self._time())
 
         return [request(offset) for offset in self._ids(300)]
 
@@ -95,7 +105,7 @@ class OddTables:
             html = self._pick([None] * 4 + ["", "<p>Closed</p>", self._posting()])
             status, elapsed = self._pick([200, 404, 410, 500, None]), self._pick([None, 0, 5, 900])
             redirect = self._pick([None] * 4 + [self._pick(URLS), self._pick(URLS), "elsewhere"])
-            return fetch_id, self._pick(URLS[:-4] + URLS[-2:]), self._time(), status, elapsed, redirect, html
+            return fetch_id, self._pick(TRIED_URLS), self._time(), status, elapsed, redirect, html
 
         attempts = [attempt(fetch_id) for fetch_id in self._ids(160)]
         return attempts + self._chance.choices(attempts, k=40)
@@ -109,20 +119,23 @@ class OddTables:
 
     def job_labels(self) -> list[tuple]:
         keys = sorted({fields[4] for fields in self._listings})
-        return [(key, self._pick(["food", "care", "", None]), self._pick([True, False])) for key in keys]
+        families = ["food", "care", "", None]
+        return [(key, self._pick(families), self._pick([True, False])) for key in keys]
 
     def _ids(self, count: int) -> list[int]:
-        return [(n - 10) * 2**17 + 2**40 * (n // 200) for n in self._chance.sample(range(400), count)]
+        """Distinct ids with gaps; some are negative and some need more than 32 bits."""
+        numbers = self._chance.sample(range(-10, 390), count)
+        return [number * 2**17 + (2**40 if number > 200 else 0) for number in numbers]
 
-    def _time(self):
+    def _time(self) -> datetime:
         return at(hours=self._pick(HOURS), seconds=self._pick(SECONDS))
 
-    def _hot_pick(self, values: list):
+    def _hot_pick(self, values: list[tuple]) -> tuple:
         return self._pick(values[:2] if self._chance.random() < 0.4 else values)
 
     def _page(self) -> str | None:
         items = [card(*self._hot_pick(self._cards)) for _ in range(self._pick(range(7)))]
-        items += self._chance.sample(["<li>ad</li>", "<!-- <li> -->", card("X").replace("href", "x")], 2)
+        items += self._chance.sample(OTHER_ITEMS, 2)
         self._chance.shuffle(items)
         return self._pick([result_page(*items)] * 12 + [None, "", "<p>Blocked</p>"])
 
@@ -135,5 +148,6 @@ class OddTables:
     def _posting(self) -> str:
         skills = self._chance.choices(SKILLS, k=self._pick(range(5)))
         parts = [f'<li class="skill">{skill}</li>' for skill in skills]
-        parts += [f'<span class="pay"> {self._pick(PAYS)}</span>', '<span class="x jobType">Full</span>']
+        parts.append(f'<span class="pay"> {self._pick(PAYS)}</span>')
+        parts.append('<span class="wide jobType">Full-time</span>')
         return "".join(part for part in parts if self._chance.random() < 0.8)

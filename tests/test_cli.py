@@ -62,8 +62,10 @@ def test_from_searches_to_postings(spark, tmp_path):
 
 
 def test_running_everything_again_and_compacting_change_no_row(spark, jobloom, tmp_path, odd_dir):
-    inputs = (f"--set {name}={odd_dir}/{name}.parquet" for name in ("result_pages", "posting_pages"))
-    run = f"run {' '.join(inputs)}"
+    run = (
+        f"run --set result_pages={odd_dir}/result_pages.parquet"
+        f" --set posting_pages={odd_dir}/posting_pages.parquet"
+    )
     jobloom(run)
     requests = rows_of(FileTopic(spark, f"{tmp_path}/topics/work_topic").read())
     jobloom("compact")
@@ -103,7 +105,7 @@ def test_publishing_only_new_files(spark, jobloom, tmp_path):
 
 def test_tail_continues_from_the_position_of_its_group(spark, jobloom, tmp_path, capsys):
     def printed(arguments: str) -> list[str]:
-        jobloom(f"tail --topic news {arguments}")
+        jobloom(f"tail --console --topic news {arguments}")
         return capsys.readouterr().out.splitlines()
 
     first = "Consumed message from news, key = None, value = one"

@@ -10,7 +10,6 @@ from pyspark.errors import StreamingQueryException
 
 from jobloom.operators.fetch import with_fetched_html
 from jobloom.plans.crawler import crawl_searches
-from jobloom.plans.crawls import stop_points
 from jobloom.plans.requests import fetch_records
 from jobloom.sources.batches import BatchTable
 from jobloom.sources.clients import BrowserClient, HttpClient
@@ -54,8 +53,8 @@ def test_a_task_opens_one_browser_and_closes_it(spark, journal):
         ("file:///etc/hosts", None, "ValueError"),
         (None, None, None),
     }
-    notes = journal.notes()
-    assert 1 <= notes.count("started") == notes.count("quit") <= spark.sparkContext.defaultParallelism
+    notes, tasks = journal.notes(), spark.sparkContext.defaultParallelism
+    assert 1 <= notes.count("started") == notes.count("quit") <= tasks
 
 
 def test_the_http_client_decodes_by_the_stated_charset(monkeypatch):
@@ -83,8 +82,8 @@ def test_a_repeated_batch_loads_no_page_again(spark, tmp_path, journal):
 
     assert rows_of(table.read()) == [job("Cook", "<p>Cook</p>"), nurse]
     assert journal.notes() == [nurse[3], cook[3]]
-    log = BatchTable(spark, f"{tmp_path}/log", FETCH_LOG).read()
-    assert rows_of(log.where("html IS NULL"), "url", "fetch_error") == [("/broken", "KeyError('ad')")]
+    failures = BatchTable(spark, f"{tmp_path}/log", FETCH_LOG).read().where("html IS NULL")
+    assert rows_of(failures, "url", "fetch_error") == [("/broken", "KeyError('ad')")]
 
 
 def test_each_crawl_ends_by_the_stop_rule(spark, tmp_path, journal):
@@ -106,6 +105,7 @@ def test_each_crawl_ends_by_the_stop_rule(spark, tmp_path, journal):
     stored = read_table(spark, "result_pages", pages_path)
     assert stored.select("page_id").distinct().count() == len(journal.notes()) == 3 + 2 + 1 + 4 + 4
     crawls = read_table(spark, "crawls", crawls_path).join(searches, "search_id")
-    ends = rows_of(stop_points(stored).join(crawls, "crawl_id"), "crawl_id", "term", "last_start")
-    assert len(ends) == 8
-    assert dict(row[1:] for row in ends[:4]) == {"repeats": 20, "runs dry": 10, "fails": 0, "endless": 40}
+    deepest = stored.join(crawls, "crawl_id").groupBy("crawl_id", "term").max("page_start")
+    ends = [row[1:] for row in rows_of(deepest)]
+    assert dict(ends[:4]) == {"repeats": 20, "runs dry": 10, "fails": 0, "endless": 30}
+    assert dict(ends[4:]) == dict.fromkeys(results, 0)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from jobloom.functions.names import company_key, title_core
 from jobloom.functions.times import utc_date, utc_hour, utc_week
 from jobloom.functions.urls import ad_key, host, search_url
-from tests.support import frame, rows_of
+from tests.support import at, frame, rows_of
 
 
 def applied(spark, function, texts) -> dict:
@@ -33,7 +33,7 @@ def test_host(spark):
 
 
 def test_calendar_units_ignore_the_session_time_zone(spark):
-    instants = [datetime(1969, 12, 31, 23, 59, tzinfo=UTC), datetime(2024, 3, 11, 0, 10, tzinfo=UTC)]
+    instants = [datetime(1969, 12, 31, 23, 59, tzinfo=UTC), at(days=7, minutes=10)]
     rows = frame(spark, [(instant,) for instant in instants], "t timestamp")
     assert rows_of(rows.select(utc_hour("t"), utc_date("t"), utc_week("t"))) == [
         (datetime(1969, 12, 31, 23, tzinfo=UTC), date(1969, 12, 31), date(1969, 12, 29)),

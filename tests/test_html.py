@@ -70,7 +70,8 @@ LEAVES = (
 ATTRIBUTES = (
     "", "", ' class="x"', " class='y x'", " CLASS=x", ' class = "x\ty"', ' class="xx"', ' hidden',
     ' data-class="x"', ' title="a > b" class="x"', " title=' class=\"x\"'", ' title="</div><li>"',
-    ' data-href="#" href="/v?a=1&amp;b=2"', " href=/v?a=1 class=x", " href=''", ' id="k"', ' id="kk"',
+    ' data-href="#" href="/v?a=1&amp;b=2"', " href=/v?a=1 class=x", " href=''",
+    ' id="k"', ' id="kk"',
 )
 
 
@@ -149,7 +150,7 @@ def test_items_are_counted_by_how_far_extraction_gets():
     pages = pages_of(
         None,
         "<p>Are you a robot?</p>",
-        f'<div id="mosaic-provider-jobcards"></div><ul class="jobsearch-ResultsList">{card("A")}</ul>',
+        result_page(card("After the container")).replace("<ul", "</div><div><ul"),
         result_page(),
         result_page("<li>banner</li>", card("Cook"), incomplete, nested) + card("Outside"),
     )
@@ -167,7 +168,7 @@ def test_items_without_end_tags_end_at_the_next():
 
 
 def test_cards_become_listings(spark):
-    titles = {"<span>new</span>Cook": "Cook", "newnews editor": "news editor", "New hire": "New hire"}
+    titles = {"<span>new</span>Cook": "Cook", "newnewsboy": "newsboy", "New hire": "New hire"}
     page = result_page(*(card(title, "A &amp; B", "", "/v?a=1&b=2") for title in titles))
     pages = frame(spark, [(page,), (None,)], "html string")
     assert rows_of(pages.select(F.inline(page_cards("html", "https://board.example")))) == [
@@ -178,7 +179,7 @@ def test_cards_become_listings(spark):
 
 def test_very_long_pages_are_read_to_their_end(spark):
     page = result_page(*(card(f"Job {number}") for number in range(20_000)))
-    pages = frame(spark, [(page,), (result_page(card("Cook")),), (page,)], "html string").coalesce(1)
+    pages = frame(spark, zip([page, result_page(card("Cook")), page]), "html string").coalesce(1)
     assert rows_of(pages.select(F.size(page_cards("html")))) == [(1,), (20_000,), (20_000,)]
 
 
@@ -214,7 +215,9 @@ def test_yearly_pay(spark):
 
 
 def test_indented_form():
-    page = "<!doctype html><DIV id=a class=' x  y'>A &amp;\n B<br><pre> k\n<b>e</b></pre><p>open</div>"
+    page = (
+        "<!doctype html><DIV id=a class=' x  y'>A &amp;\n B<br><pre> k\n<b>e</b></pre><p>open</div>"
+    )
     assert prettify(page).splitlines() == [
         "<!DOCTYPE html>",
         '<div class="x y" id="a">',

@@ -10,7 +10,11 @@ from jobloom.sources import kafka
 from jobloom.sources.kafka import KafkaTopic, to_records
 from tests.support import START, frame, record, rows_of
 
-CLIENT = {"bootstrap.servers": "broker:9092", "group.id": "readers", "auto.offset.reset": "earliest"}
+CLIENT = {
+    "bootstrap.servers": "broker:9092",
+    "group.id": "readers",
+    "auto.offset.reset": "earliest",
+}
 
 
 def test_stream_options(spark):
@@ -25,8 +29,8 @@ def test_stream_options(spark):
 
 
 def test_connector_rows_become_records(spark):
-    schema = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
-    records = to_records(frame(spark, [(b"k", b"v", "work", 0, 7, START)], schema))
+    schema = "key binary, value binary, partition int, offset bigint, timestamp timestamp"
+    records = to_records(frame(spark, [(b"k", b"v", 0, 7, START)], schema))
     assert records.dtypes == frame(spark, [], "work_topic").dtypes
     assert rows_of(records) == [record(7, "v", "k")]
 

@@ -72,7 +72,8 @@ def test_a_long_line_that_never_matches_is_rejected_quickly(spark):
     assert time.monotonic() - started < 20
 
 
-FIELD = st.text(st.characters(codec="utf-8", exclude_characters='"\n\r\x85\u2028\u2029'), min_size=1)
+CHARACTER = st.characters(codec="utf-8", exclude_characters='"\n\r\x85\u2028\u2029')
+FIELD = st.text(CHARACTER, min_size=1)
 
 
 @settings(max_examples=5, deadline=None)

@@ -24,7 +24,8 @@ def test_backfill(work):
     runs = []
     for _ in range(2):
         listing_files.backfill(files, table, work.path("rejects"))
-        runs.append((rows_of(table.read()), stored(work, "rejects", "file_path string, line string")))
+        rejects = stored(work, "rejects", "file_path string, line string")
+        runs.append((rows_of(table.read()), rejects))
     assert runs[0] == runs[1]
     assert {path.rpartition(".")[2] for path, _ in runs[0][1]} == {"csv"}
 
@@ -32,7 +33,8 @@ def test_backfill(work):
 def test_accepted_and_rejected_records_are_the_whole_topic(work):
     records = work.tables.read("listing_topic")
     listings.quarantine_records(records, work.path("accepted"), work.path("quarantine"))
-    accepted, rejected = (stored(work, name, "msg_offset bigint") for name in ("accepted", "quarantine"))
+    accepted = stored(work, "accepted", "msg_offset bigint")
+    rejected = stored(work, "quarantine", "msg_offset bigint")
     assert accepted and rejected
     assert sorted(accepted + rejected) == rows_of(records, "msg_offset")
 

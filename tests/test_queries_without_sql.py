@@ -107,7 +107,8 @@ def test_approx_frequent_listings(spark, data_dir):
 
 
 def test_approx_known_listing_filter(spark, data_dir):
-    known = dict(valid_records("fingerprint, fingerprint IN (SELECT fingerprint FROM jobs)", data_dir))
+    is_known = "fingerprint IN (SELECT fingerprint FROM jobs)"
+    known = dict(valid_records(f"fingerprint, {is_known}", data_dir))
     screened = rows_of(listings.approx_known_listing_filter(spark, data_dir))
     assert [key for key, _ in screened] == sorted(known)
     verdicts = Counter((known[key], maybe_known) for key, maybe_known in screened)
@@ -164,7 +165,7 @@ def test_every_job_gets_a_family_of_the_examples(spark, data_dir):
 @pytest.mark.parametrize(("scale", "most_error"), [("sf0.01", 0.8), ("sf0.1", 0.55)])
 def test_pay_estimates_beat_the_median(spark, data_root, scale, most_error):
     stated = market.pay_estimate(spark, f"{data_root}/{scale}").where("stated_pay IS NOT NULL")
-    median = statistics.median(pay for (pay,) in rows_of(stated.where("NOT held_out"), "stated_pay"))
+    ((median,),) = rows_of(stated.where("NOT held_out"), "median(stated_pay)")
     held_out = rows_of(stated.where("held_out"), "stated_pay", "estimated_pay")
     error = sum(abs(pay - estimate) for pay, estimate in held_out)
     assert error <= most_error * sum(abs(pay - median) for pay, _ in held_out)
@@ -212,7 +213,8 @@ def test_spellings_of_one_employer_are_merged(spark):
 
 
 def test_titles_are_grouped_by_role(spark):
-    titles = ["Ward Nurse"] * 3 + ["Newly Qualified Ward Nurse", "Senior School Nurse", "Cook (Days)"]
+    titles = ["Ward Nurse"] * 3
+    titles += ["Newly Qualified Ward Nurse", "Senior School Nurse", "Cook (Days)"]
     groups = names.title_groups(frame(spark, map(job, titles), "jobs"))
     assert rows_of(groups, "job_title", "role", "title_group", "group_jobs") == [
         ("Cook (Days)", "cook", "cook", 1),

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from jobloom.operators.joins import absent_from, lookup, narrowed
 from jobloom.operators.records import first_listings
 from jobloom.plans import jobs, market, requests, scrape
-from jobloom.session import materialize
+from jobloom.session import materialize, session_settings
 from jobloom.sources.tables import Tables
-from tests.support import START, card, frame, plan_of, result_page, rows_of, session_settings
+from tests.support import START, card, frame, plan_of, result_page, rows_of
 
 ROWS = 60_000
 TASKS = 32
@@ -60,7 +60,7 @@ def test_requests_of_one_url_and_instant_are_spread(spark, many_tasks):
         "id AS fetch_id", "'hot' AS url", "timestamp_seconds(id * 11) AS fetched_at", "'' AS html"
     )
     waits = requests.fetch_latency(records, attempts)
-    assert largest_task_share(waits) < 0.25
+    assert largest_task_share(waits) < 0.1
     assert rows_of(waits.groupBy("fetch_id", "wait_us").count()) == [(1, 1_000_000, ROWS)]
 
 

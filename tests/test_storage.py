@@ -7,12 +7,12 @@ from pyspark.errors import PySparkException
 
 from jobloom import schemas
 from jobloom.plans.listing_files import publish_files
-from jobloom.session import default_settings, materialize, shared_folder
+from jobloom.session import materialize, session_settings, shared_folder
 from jobloom.sources.batches import BatchTable, TextOutput
 from jobloom.sources.jobs_table import JobsTable, NotATableError, TableNotFoundError, as_jobs
-from jobloom.sources.text_files import write_text_files
+from jobloom.sources.text_files import many_small_files, write_text_files
 from jobloom.sources.topics import FileTopic, segment_size_for
-from tests.support import frame, job, listing, rows_of, session_settings, sha256
+from tests.support import frame, job, listing, rows_of
 
 PAIR = "key string, value int"
 POSTING = "fingerprint string, posting string"
@@ -30,11 +30,12 @@ def test_materialized_rows_lie_in_the_shared_folder(spark):
     assert stored.count() == 5
 
 
-def test_default_settings_yield_to_the_user_and_are_undone(spark):
-    with session_settings(spark, {"test.chosen": "user"}):
-        with default_settings(spark, {"test.chosen": "ours", "test.free": "ours"}):
-            assert (spark.conf.get("test.chosen"), spark.conf.get("test.free")) == ("user", "ours")
-        assert (spark.conf.get("test.chosen"), spark.conf.get("test.free", None)) == ("user", None)
+def test_small_file_settings_yield_to_the_user_and_are_undone(spark):
+    chosen, free = "spark.sql.files.openCostInBytes", "spark.sql.sources.ignoreDataLocality"
+    with session_settings(spark, {chosen: "1m"}):
+        with many_small_files(spark):
+            assert (spark.conf.get(chosen), spark.conf.get(free)) == ("1m", "true")
+        assert (spark.conf.get(chosen), spark.conf.get(free, None)) == ("1m", None)
 
 
 class TestBatchTable:
@@ -62,7 +63,8 @@ class TestBatchTable:
         assert rows_of(table.read()) == []
 
     def test_a_failed_batch_leaves_nothing(self, spark, table, tmp_path):
-        rows = spark.range(4).selectExpr("'a' AS key", "int(if(id = 3, raise_error('no'), id)) AS value")
+        failing = "int(if(id = 3, raise_error('no'), id)) AS value"
+        rows = spark.range(4).selectExpr("'a' AS key", failing)
         with pytest.raises(PySparkException):
             table.append(rows, "first")
         assert rows_of(table.read()) == []
@@ -137,8 +139,9 @@ class TestJobsTable:
         assert rows_of(table.read()) == rows_of(spark.read.parquet(only_file)) == before
 
     def test_an_interrupted_rewrite_leaves_the_old_content(self, spark, table):
+        failing = spark.range(1).selectExpr("string(raise_error(string(id))) AS fingerprint")
         with pytest.raises(PySparkException):
-            table.delete(spark.range(1).selectExpr("string(raise_error(string(id))) AS fingerprint"))
+            table.delete(failing)
         assert rows_of(JobsTable(spark, table.path).read()) == [self.COOK, self.NURSE]
 
     def test_adopted_files_are_only_read(self, spark, tmp_path):
@@ -180,6 +183,14 @@ class TestFileTopic:
         topic.recreate()
         assert values_in_order(topic) == []
 
+    def test_a_saved_position_skips_nothing_of_a_recreated_topic(self, spark, topic):
+        topic.send(frame(spark, [("key", "old")], MESSAGE))
+        position = topic.end_position()
+        topic.recreate()
+        topic.recreate()
+        topic.send(frame(spark, [("key", "new")], MESSAGE))
+        assert rows_of(topic.read(), f"msg_offset >= {position}") == [(True,)]
+
     def test_a_limit_below_the_segment_size_is_refused(self, topic):
         with pytest.raises(ValueError, match="segment_records"):
             topic.read_stream(max_records=5)
@@ -205,13 +216,13 @@ class TestListingFiles:
             "a/0.csv.bak": "no",
             "a/mark.csv": "\ufeffmarked\n",
         }
-        assert sorted(self.publish(spark, tmp_path, files)) == ["", "one", "one", "two", "\ufeffmarked"]
+        lines = self.publish(spark, tmp_path, files)
+        assert sorted(lines) == ["", "one", "one", "two", "\ufeffmarked"]
 
     def test_odd_paths_are_read_and_stay_inside_the_folder(self, spark, tmp_path):
         paths = ["_a/.b.csv", "../up.csv", "c:d/é f.csv", "x=1/[0]*{a,b}?.csv", "%5F.csv", "_.csv"]
-        assert sorted(self.publish(spark, tmp_path, {p: sha256(p) for p in paths})) == sorted(
-            map(sha256, paths)
-        )
+        lines = self.publish(spark, tmp_path, {path: path for path in paths})
+        assert sorted(lines) == sorted(paths)
         assert sorted(path.name for path in tmp_path.iterdir()) == ["files", "topic"]
 
     def test_a_rerun_overwrites_files_and_keeps_the_scraping_order(self, spark, tmp_path):

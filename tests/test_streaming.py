@@ -207,7 +207,8 @@ def test_memory_can_be_consolidated_between_a_crash_and_its_restart(work, odd_di
 
 def test_unanswered_requests(spark, work, odd_dir):
     unanswered, options = UnansweredRequests(spark, work.path("unanswered")), work.options("join")
-    topics, streams = filling_topic(work, "work_topic"), filling_table(work, "posting_pages", "fetch_id")
+    topics = filling_topic(work, "work_topic")
+    streams = filling_table(work, "posting_pages", "fetch_id")
     for topic, attempts in zip(topics, streams):
         crash_and_restart(lambda options: unanswered.start(topic, attempts, options), options)
     assert_equals_sql(unanswered.read(), requests.STREAM_UNANSWERED_REQUESTS_SQL, odd_dir)
