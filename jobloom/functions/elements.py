@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from jobloom.functions.markup import CODE_TAGS, MARKUP, TAG_NAME, VOID_TAGS, decode_value
 
 # Pages are indexed in portions of about this size, which bounds the memory of a task.
-_PORTION_BYTES = 4 << 20
+_PORTION_BYTES = 16 << 20
 
 _QUOTED = r"""=\s*(?:"[^"]*"|'[^']*')"""
 _BARE = r"""=\s*[^\s>"'][^\s>]*"""

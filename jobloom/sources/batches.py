@@ -38,9 +38,10 @@ class BatchTable:
         return self.read_batches(self.batch_paths())
 
     def read_batches(self, paths: Sequence[str]) -> DataFrame:
-        rows = self.spark.read.schema(self.schema).parquet(*paths)
+        if paths:
+            return self.spark.read.schema(self.schema).parquet(*paths)
         # A limit of zero tells the optimizer to drop joins and unions with an empty table.
-        return rows if paths else rows.limit(0)
+        return self.spark.sql(f"SELECT inline(CAST(NULL AS array<struct<{self.schema}>>)) LIMIT 0")
 
     def read_latest(self, key: Sequence[str]) -> DataFrame:
         """Each key's row from the newest batch that has it. Keys must be unique within a batch."""

@@ -8,6 +8,12 @@ from jobloom.session import session_settings
 from tests.odd_tables import OddTables, write_tables
 from tests.support import local_session
 
+# Makes small inputs take the plans that are meant for large ones.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
@@ -35,22 +41,16 @@ def empty_dir(spark, tmp_path_factory) -> str:
     return write_tables(spark, tmp_path_factory.mktemp("empty"), {})
 
 
-@pytest.fixture(params=["captured", "odd", "empty"])
-def data_dir(request) -> str:
+@pytest.fixture(scope="module", params=["captured", "odd", "empty"])
+def data_dir(request, spark) -> Iterator[str]:
     """Each set of tables in turn. The odd ones also take the plans meant for large inputs."""
-    if request.param == "odd":
-        request.getfixturevalue("as_if_large")
-    return request.getfixturevalue(f"{request.param}_dir")
+    with session_settings(spark, AS_IF_LARGE if request.param == "odd" else {}):
+        yield request.getfixturevalue(f"{request.param}_dir")
 
 
 @pytest.fixture
 def as_if_large(spark) -> Iterator[None]:
-    """Makes small inputs take the plans that are meant for large ones."""
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with session_settings(spark, settings):
+    with session_settings(spark, AS_IF_LARGE):
         yield
 
 

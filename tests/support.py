@@ -21,6 +21,7 @@ def local_session(shared_folder: str) -> SparkSession:
     settings = {
         "spark.checkpoint.dir": shared_folder,
         "spark.driver.memory": "6g",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.warehouse.dir": f"{shared_folder}/warehouse",
         # Off by half an hour, and with summer time, so that any use of local time shows.

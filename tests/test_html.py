@@ -178,9 +178,9 @@ def test_cards_become_listings(spark):
 
 
 def test_very_long_pages_are_read_to_their_end(spark):
-    page = result_page(*(card(f"Job {number}") for number in range(20_000)))
+    page = result_page(*(card(f"Job {number}") for number in range(40_000)))
     pages = frame(spark, zip([page, result_page(card("Cook")), page]), "html string").coalesce(1)
-    assert rows_of(pages.select(F.size(page_cards("html")))) == [(1,), (20_000,), (20_000,)]
+    assert rows_of(pages.select(F.size(page_cards("html")))) == [(1,), (40_000,), (40_000,)]
 
 
 def test_posting_facts(spark):

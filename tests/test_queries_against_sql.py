@@ -1,22 +1,39 @@
 """Every query that has a DuckDB statement beside it returns what that statement returns."""
 
 import inspect
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
 from jobloom.queries.catalog import all_queries
 from tests.support import assert_equals_sql, plan_of
 
-STATED_QUERIES = [
-    pytest.param(query, sql, id=name)
-    for name, query in all_queries().items()
+QUERIES = all_queries()
+STATEMENTS = {
+    name: sql
+    for name, query in QUERIES.items()
     if (sql := getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None))
-]
+}
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
-@pytest.mark.parametrize(("query", "sql"), STATED_QUERIES)
-def test_query_equals_its_sql(spark, data_dir, query, sql):
-    result = query(spark, data_dir)
-    assert [step for step in UNSCALABLE_STEPS if step in plan_of(result)] == []
-    assert_equals_sql(result, sql, data_dir)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_dir) -> Iterator[dict[str, Future]]:
+    """The selected comparisons, run side by side because small queries leave most cores idle."""
+
+    def compare(name: str) -> None:
+        result = QUERIES[name](spark, data_dir)
+        plan = plan_of(result)
+        assert [step for step in UNSCALABLE_STEPS if step in plan] == []
+        assert_equals_sql(result, STATEMENTS[name], data_dir)
+
+    own_tests = (item for item in request.session.items if item.module is request.module)
+    selected = dict.fromkeys(item.callspec.params["name"] for item in own_tests)
+    with ThreadPoolExecutor(5) as pool:
+        yield {name: pool.submit(compare, name) for name in selected}
+
+
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_query_equals_its_sql(comparisons, name):
+    comparisons[name].result()
