@@ -31,7 +31,7 @@ def fold(text: Column | str) -> Column:
     plain = F.translate(
         F.lower(F.upper(text)), "".join(_PLAIN_LETTERS), "".join(_PLAIN_LETTERS.values())
     )
-    joined = F.regexp_replace(plain, r"[\u0300-\u036f.]", "")
+    joined = F.regexp_replace(plain, r"[\u0300-\u036f.'’]", "")
     return F.trim(F.regexp_replace(joined, r"[^\p{L}\p{M}\p{N}&+#]+", " "))
 
 

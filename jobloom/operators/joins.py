@@ -39,20 +39,27 @@ def lookup(
     return spread.join(copies, [key, "_salt"], how).drop("_salt")
 
 
-def narrowed(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
-    """``stored``, cut down to about the keys of ``batch`` where that saves shuffling it.
-
-    The hashes of the batch's keys are counted, and if they fit the session's broadcast limit they
-    filter the large side during its scan. Otherwise ``stored`` comes back whole. Either way the
-    caller still has to join.
+def split_by_keys(
+    stored: DataFrame, batch: DataFrame, key: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``stored`` that may have a key of ``batch``, and those that surely have none.
+
+    The hashes of the batch's keys are counted. If they fit the session's broadcast limit they
+    filter the large side during its scan, and only the first part has to be shuffled for a join.
+    Otherwise the first part is all of ``stored``.
     """
     keys, limit = batch.select(*key), broadcast_limit(stored.sparkSession)
-    if estimated_bytes(stored) <= max(limit, _NARROWING_RATIO * estimated_bytes(keys)):
-        return stored
-    hashes = materialize(keys.select(_key_hash(key, like=stored).alias("_hash")).distinct())
-    if hashes.count() * _HASH_BYTES > limit:
-        return stored
-    return stored.join(F.broadcast(hashes), F.xxhash64(*key) == F.col("_hash"), "left_semi")
+    if estimated_bytes(stored) > max(limit, _NARROWING_RATIO * estimated_bytes(keys)):
+        hashes = materialize(keys.select(_key_hash(key, like=stored).alias("_hash")).distinct())
+        if hashes.count() * _HASH_BYTES <= limit:
+            hashes, match = F.broadcast(hashes), F.xxhash64(*key) == F.col("_hash")
+            return stored.join(hashes, match, "left_semi"), stored.join(hashes, match, "left_anti")
+    return stored, stored.where(F.lit(False))
+
+
+def narrowed(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+    """``stored``, cut down to about the keys of ``batch`` where that saves shuffling it."""
+    return split_by_keys(stored, batch, key)[0]
 
 
 def absent_from(batch: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -40,8 +40,8 @@ class BatchTable:
     def read_batches(self, paths: Sequence[str]) -> DataFrame:
         if paths:
             return self.spark.read.schema(self.schema).parquet(*paths)
-        # A limit of zero tells the optimizer to drop joins and unions with an empty table.
-        return self.spark.sql(f"SELECT inline(CAST(NULL AS array<struct<{self.schema}>>)) LIMIT 0")
+        # The filter tells the optimizer to drop joins and unions with the empty table.
+        return self.spark.createDataFrame([], self.schema).where("false")
 
     def read_latest(self, key: Sequence[str]) -> DataFrame:
         """Each key's row from the newest batch that has it. Keys must be unique within a batch."""

@@ -7,6 +7,7 @@ import re
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from typing import Any
 
 from pyspark.sql import SparkSession
 
@@ -23,7 +24,7 @@ class Location:
         self.spark = spark
         self.path = path.rstrip("/")
         self.name = self.path.rpartition("/")[2]
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+        self._path = self._hadoop("fs.Path")(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> Location:
@@ -44,7 +45,10 @@ class Location:
         """The sorted names of the folder's entries; none if the folder is missing."""
         if not self.exists():
             return []
-        return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
+        # Joined in the JVM, as asking it for each entry takes seconds in a folder of thousands.
+        paths = self._hadoop("fs.FileUtil").stat2Paths(self._fs.listStatus(self._path))
+        joined = getattr(self.spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        return sorted(path.rpartition("/")[2] for path in joined.split("\0") if path)
 
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
@@ -91,6 +95,9 @@ class Location:
             self._fs.delete(staging._path, True)
             raise
 
+    def _hadoop(self, class_name: str) -> Any:
+        return getattr(self.spark._jvm, f"org.apache.hadoop.{class_name}")
+
 
 class Series:
     """Numbered subfolders ``<label>=<number>-<name>``, each added whole and never removed."""

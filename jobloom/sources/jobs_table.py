@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from jobloom import schemas
 from jobloom.functions.fingerprints import content_fingerprint
-from jobloom.operators.joins import absent_from, narrowed, present_in
+from jobloom.operators.joins import absent_from, narrowed, present_in, split_by_keys
 from jobloom.sources.batches import BatchTable
 from jobloom.sources.filesystem import Location, Series
 from jobloom.sources.tables import stream_parquet
@@ -217,6 +217,9 @@ class _Version:
         return base.unionByName(self.inserts.read(), allowMissingColumns=True)
 
     def jobs(self) -> DataFrame:
+        added = self.added_rows()
+        if not self.updates.batch_paths():
+            return added
         updates = self.updates.read_latest(["fingerprint"]).selectExpr(
             "fingerprint", "struct(posting, posting_fingerprint) AS newest"
         )
@@ -224,5 +227,6 @@ class _Version:
             f"if(newest IS NULL, {name}, newest.{name}) AS {name}"
             for name in schemas.POSTING_COLUMNS
         ]
-        joined = self.added_rows().join(updates, "fingerprint", "left")
-        return joined.selectExpr(*schemas.LISTING_COLUMNS, *postings)
+        touched, untouched = split_by_keys(added, self.updates.read(), ["fingerprint"])
+        joined = touched.join(updates, "fingerprint", "left")
+        return joined.selectExpr(*schemas.LISTING_COLUMNS, *postings).unionByName(untouched)

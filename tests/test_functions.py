@@ -47,6 +47,7 @@ def test_company_key(spark):
         "Cafe\u0301\xa0Bleu Ltée": "cafe bleu",
         "Smith & Co.": "smith",
         "Smith&Jones L.L.C.": "smith and jones",
+        "Smith’s Depot": "smiths depot",
         "Limited": "limited",
     }
     assert applied(spark, company_key, expected) == expected

@@ -11,8 +11,9 @@ from jobloom.operators.joins import absent_from, lookup, narrowed
 from jobloom.operators.records import first_listings
 from jobloom.plans import jobs, market, requests, scrape
 from jobloom.session import materialize, session_settings
+from jobloom.sources.jobs_table import JobsTable
 from jobloom.sources.tables import Tables
-from tests.support import START, card, frame, plan_of, result_page, rows_of
+from tests.support import START, card, frame, plan_of, result_page, rows_of, sha256
 
 ROWS = 60_000
 TASKS = 32
@@ -72,6 +73,18 @@ def test_a_batch_narrows_the_table_only_if_its_keys_fit_a_broadcast(spark, limit
         assert rows_of(absent_from(batch, stored, ["id"])) == list(zip(range(ROWS, ROWS + 50)))
 
 
+def test_reading_a_table_with_few_updates_does_not_shuffle_the_others(spark, tables, tmp_path):
+    table = JobsTable.adopt(spark, f"{tmp_path}/jobs", tables.path("jobs"))
+    expected = rows_of(table.read())
+    expected[7] = (*expected[7][:5], "new", sha256("new"))
+    table.update_postings(frame(spark, [expected[7]], "jobs"))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "8"}):
+        updated = table.read()
+        untouched_branch = plan_of(updated).rpartition("\n   +- ")[2]
+        assert "LeftAnti" in untouched_branch and "hashpartitioning" not in untouched_branch
+        assert rows_of(updated) == expected
+
+
 def test_repeated_listings_are_dropped_before_the_only_shuffle(tables):
     plan = plan_of(first_listings(tables.read("listing_topic")))
     _, before_shuffle = plan.split("Exchange")
