@@ -23,14 +23,17 @@ from jobloom.functions.markup import CODE_TAGS, MARKUP, TAG_NAME, VOID_TAGS, dec
 # Pages are indexed in portions of about this size, which bounds the memory of a task.
 _PORTION_BYTES = 16 << 20
 
+# Patterns for Arrow's RE2, which takes linear time on any input.
 _QUOTED = r"""=\s*(?:"[^"]*"|'[^']*')"""
 _BARE = r"""=\s*[^\s>"'][^\s>]*"""
 _ATTRIBUTES = rf"(?:[^>=]|{_QUOTED}|{_BARE}\s)*?"
 _TAG = rf"^<{_ATTRIBUTES}(?:{_BARE}|=\s*)?>"
+
 _WHOLE_PIECE = re.compile(f"{MARKUP}(?P<text>[^<]*)".encode())
 
 
 def _up_to_value(tag: str, attribute: str) -> str:
+    """Matches a start tag up to where the attribute's value begins."""
     return rf"^<(?i:{tag})[\s/](?:{_ATTRIBUTES}(?:\s|{_QUOTED}|{_BARE}\s))??(?i:{attribute})\s*=\s*"
 
 
@@ -101,6 +104,7 @@ class Elements:
         """Like :meth:`every`, for direct children. One that is left open ends at the next."""
         inside, owner = _expand(self._start + 1, self._end)
         ends = self._pieces.ends[inside]
+        # A piece is outermost if no closed element that starts before it reaches that far.
         reach = np.maximum.accumulate(np.where(ends < self._end[owner], ends, inside))
         outermost = inside > np.append(-1, reach)[:-1]
         chosen = outermost & np.isin(inside, self._pieces.matching(selector), kind="table")
@@ -188,12 +192,14 @@ class _Pieces:
         step = np.select([empty, self._test("^</")], [0, -1], 1)[self._codes]
         name = np.asarray(names.dictionary_encode().indices)[self._codes]
 
+        # A start tag gets the level that it rises to, an end tag the level that it falls from.
         tags = np.flatnonzero(step)
         tags = tags[_stable_order(name[tags])]
         level = np.cumsum(step[tags]) + (step[tags] < 0)
         order = _stable_order(level)
         tags, level = tags[order], level[order]
         paired = (np.diff(level) == 0) & (np.diff(name[tags]) == 0)
+        # Without an end tag an element takes all the rest; any other piece ends where it starts.
         ends = np.where(step > 0, len(step), np.arange(len(step)))
         starts = np.flatnonzero(paired & (step[tags[:-1]] > 0))
         ends[tags[starts]] = tags[starts + 1]
@@ -201,6 +207,7 @@ class _Pieces:
 
 
 def _plain_piece(piece: re.Match) -> bytes:
+    """A complete tag stays; other markup becomes ``<!>`` and whatever of it counts as text."""
     if piece["tag"] is not None:
         is_whole = piece.end("attributes") < piece.start("text")
         return piece[0] if is_whole else b"<!>"

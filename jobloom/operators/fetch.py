@@ -10,6 +10,9 @@ from pyspark.sql.types import StructType
 
 from jobloom.operators.sizing import spread
 
+# Pages are far larger than urls, so they are handed on in small portions.
+_PORTION_ROWS = 512
+
 FetchFunction = Callable[[str], str]
 
 
@@ -35,7 +38,7 @@ def with_fetched_html(rows: DataFrame, fetcher: Fetcher) -> DataFrame:
 
     A null url is not fetched. Each task opens a client at its first url and closes it at the end.
     Unlike a UDF column, which the optimizer may copy into every expression that uses it, this runs
-    once per row and action.
+    once per row and action. A fetcher with ``max_tasks`` is used by no more tasks than that.
     """
     schema = StructType(list(rows.schema)).add("html", "string").add("fetch_error", "string")
 
@@ -43,9 +46,8 @@ def with_fetched_html(rows: DataFrame, fetcher: Fetcher) -> DataFrame:
         with ExitStack() as clients:
             load = None if hasattr(fetcher, "open") else fetcher
             for batch in batches:
-                # Pages are far larger than urls, so they are handed on in small portions.
-                for start in range(0, batch.num_rows, 512):
-                    portion = batch.slice(start, 512)
+                for start in range(0, batch.num_rows, _PORTION_ROWS):
+                    portion = batch.slice(start, _PORTION_ROWS)
                     urls = portion["url"].to_pylist()
                     if load is None and any(url is not None for url in urls):
                         load = clients.enter_context(fetcher.open())
@@ -54,4 +56,6 @@ def with_fetched_html(rows: DataFrame, fetcher: Fetcher) -> DataFrame:
                         portion = portion.append_column(name, pa.array(values, pa.string()))
                     yield portion
 
-    return spread(rows).mapInArrow(fetch, schema)
+    max_tasks = getattr(fetcher, "max_tasks", None)
+    shares = rows.repartition(max_tasks) if max_tasks else spread(rows)
+    return shares.mapInArrow(fetch, schema)

@@ -50,7 +50,7 @@ def refresh_postings(table: JobsTable, attempts: DataFrame, change_log_path: str
         )
     )
     logged = BatchTable(table.spark, change_log_path, CHANGE).append(changes)
-    table.update_postings(logged)
+    table.update_postings(logged, all_known=True)
     return logged.drop("posting")
 
 
@@ -60,7 +60,7 @@ def replay_attempts(table: JobsTable, attempts: DataFrame, batches: int) -> None
     urls = table.read().select("fingerprint", "url")
     for batch in _id_ranges(pages, "fetch_id", batches):
         newest = last_per_key(batch, ["url"], ["fetch_id"]).selectExpr("url", "html AS posting")
-        table.update_postings(_with_pages(urls, newest))
+        table.update_postings(_with_pages(urls, newest), all_known=True)
 
 
 def _id_ranges(rows: DataFrame, column: str, count: int) -> Iterator[DataFrame]:
@@ -99,7 +99,7 @@ def retry_pending(
     results = materialize(_with_pages(pending, in_time, "left"))
 
     store(results.where("posting IS NULL").select(*schemas.LISTING_COLUMNS), dead_letter_path)
-    table.update_postings(results.where("posting IS NOT NULL"))
+    table.update_postings(results.where("posting IS NOT NULL"), all_known=True)
     return results.select(
         "fingerprint",
         F.expr(f"coalesce(rounds, {max_rounds}) AS rounds"),
@@ -124,7 +124,7 @@ def clear_placeholders(table: JobsTable, work_topic: Topic, min_companies: int =
     cleared = materialize(cleared.select("fingerprint", "url", "companies"))
 
     work_topic.send(work_messages(cleared))
-    table.update_postings(cleared.selectExpr("fingerprint", "CAST(NULL AS string) AS posting"))
+    table.update_postings(cleared.selectExpr("*", "string(NULL) AS posting"), all_known=True)
     return cleared
 
 

@@ -1,4 +1,8 @@
-"""Clients that load pages from the web. Each task opens one and uses it for all of its urls."""
+"""Clients that load pages from the web. Each task opens one and uses it for all of its urls.
+
+A cluster can overwhelm a site. ``max_tasks`` bounds how many pages are loaded at the same time, and
+each load waits for a random time within ``pause_seconds``.
+"""
 
 import random
 import time
@@ -20,10 +24,11 @@ def _require_web_address(url: str) -> None:
 
 @dataclass(frozen=True)
 class HttpClient:
-    """Loads pages as the server sends them, pausing for a random time within ``pause_seconds``."""
+    """Loads pages as the server sends them."""
 
     timeout_seconds: float = 30.0
     pause_seconds: tuple[float, float] = (0.0, 0.0)
+    max_tasks: int | None = None
 
     def __call__(self, url: str) -> str:
         _require_web_address(url)
@@ -50,6 +55,7 @@ class BrowserClient:
 
     timeout_seconds: float = 30.0
     pause_seconds: tuple[float, float] = (0.0, 0.0)
+    max_tasks: int | None = None
     indent: bool = True
     start_browser: Callable[[], Any] = headless_chrome
 
@@ -70,5 +76,5 @@ class BrowserClient:
             browser.quit()
 
 
-# Waits two to five seconds before each page, so that a task does not strain the board.
-POLITE_BROWSER = BrowserClient(pause_seconds=(2.0, 5.0))
+# For settings files: four browsers, each waiting two to five seconds before a page.
+POLITE_BROWSER = BrowserClient(pause_seconds=(2.0, 5.0), max_tasks=4)

@@ -135,10 +135,18 @@ class JobsTable:
         version.inserts.append_with(write, name)
         self._require_current(version)
 
-    def update_postings(self, postings: DataFrame, name: str | None = None) -> None:
-        """Set ``posting`` and its hash for known fingerprints (one row each); null clears both."""
+    def update_postings(
+        self, postings: DataFrame, name: str | None = None, *, all_known: bool = False
+    ) -> None:
+        """Set ``posting`` and its hash, from one row per fingerprint; null clears both.
+
+        Rows for unknown fingerprints are dropped. A caller that took the fingerprints from this
+        table saves that join with ``all_known``. A merge called ``name`` happens once.
+        """
         version = self._current()
-        updates = present_in(postings, version.added_rows(), ["fingerprint"]).select(
+        if not all_known:
+            postings = present_in(postings, version.added_rows(), ["fingerprint"])
+        updates = postings.select(
             "fingerprint", "posting", content_fingerprint("posting").alias("posting_fingerprint")
         )
         version.updates.append(updates, name)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from jobloom.operators.dedup import last_per_key
 from jobloom.operators.joins import lookup, present_in
 from jobloom.operators.records import work_items
+from jobloom.session import materialize
 from jobloom.sources.jobs_table import JobsTable
 from jobloom.sources.pages import PageSource
 from jobloom.sources.topics import TopicSource
@@ -30,10 +31,11 @@ def start_fetch(
             .groupBy("fingerprint", "url")
             .agg(F.expr("max(msg_offset) AS msg_offset"))
         )
-        wanted = present_in(requests, table.fingerprints(), ["fingerprint"]).select("url")
-        found = pages(wanted, batch_name).selectExpr("url", "html AS posting")
-        answered = lookup(requests, found, "url", spread_by="fingerprint", how="inner")
-        table.update_postings(last_per_key(answered, ["fingerprint"], ["msg_offset"]), batch_name)
+        wanted = materialize(present_in(requests, table.fingerprints(), ["fingerprint"]))
+        found = pages(wanted.select("url"), batch_name).selectExpr("url", "html AS posting")
+        answered = lookup(wanted, found, "url", spread_by="fingerprint", how="inner")
+        postings = last_per_key(answered, ["fingerprint"], ["msg_offset"])
+        table.update_postings(postings, batch_name, all_known=True)
 
     records = topic.read_stream(options.max_records, checkpoint.start)
     return RunningJob(records, merge, options, checkpoint)

@@ -1,12 +1,13 @@
-"""Stand-ins for the job board and the browser. Everything they serve is made up for the tests."""
+"""Stand-ins for the job board, the browser and a lost executor. All pages are made up."""
 
 import sys
 import uuid
+from collections.abc import Iterator
 from dataclasses import dataclass
 from pathlib import Path
 from urllib.parse import parse_qs, urlsplit
 
-from pyspark import cloudpickle
+from pyspark import TaskContext, cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -58,3 +59,10 @@ class Browser:
 
     def quit(self) -> None:
         self._journal.note("quit")
+
+
+def fail_first_attempt(batches: Iterator) -> Iterator:
+    """Passes a task's rows on, and then fails unless the task is being tried again."""
+    yield from batches
+    if TaskContext.get().attemptNumber() == 0:
+        raise ConnectionError("executor lost")

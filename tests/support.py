@@ -30,7 +30,8 @@ def local_session(shared_folder: str) -> SparkSession:
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
-    spark = SparkSession.builder.master("local[4]").config(map=settings).getOrCreate()
+    # Four cores, and a second attempt for a task that fails.
+    spark = SparkSession.builder.master("local[4,2]").config(map=settings).getOrCreate()
     spark.sparkContext.setLogLevel("OFF")
     return spark
 

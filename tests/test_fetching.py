@@ -44,7 +44,7 @@ def test_the_function_is_called_once_per_record_however_the_result_is_used(spark
 
 def test_a_task_opens_one_browser_and_closes_it(spark, journal):
     urls = ["https://a.example/1", "https://a.example/slow", "file:///etc/hosts", None] * 10
-    client = BrowserClient(start_browser=partial(Browser, journal))
+    client = BrowserClient(max_tasks=2, start_browser=partial(Browser, journal))
     fetched = with_fetched_html(frame(spark, zip(urls), "url string"), client)
     outcomes = set(rows_of(fetched, "url", "html", "substring_index(fetch_error, '(', 1)"))
     assert outcomes == {
@@ -53,8 +53,7 @@ def test_a_task_opens_one_browser_and_closes_it(spark, journal):
         ("file:///etc/hosts", None, "ValueError"),
         (None, None, None),
     }
-    notes, tasks = journal.notes(), spark.sparkContext.defaultParallelism
-    assert 1 <= notes.count("started") == notes.count("quit") <= tasks
+    assert journal.notes() == ["quit", "quit", "started", "started"]
 
 
 def test_the_http_client_decodes_by_the_stated_charset(monkeypatch):

@@ -1,4 +1,4 @@
-"""What has to hold for large inputs: hot keys are spread, and scans read only what is needed."""
+"""What has to hold on a cluster: hot keys are spread, scans are narrow, and tasks may fail."""
 
 import re
 import time
@@ -13,10 +13,15 @@ from jobloom.plans import jobs, market, requests, scrape
 from jobloom.session import materialize, session_settings
 from jobloom.sources.jobs_table import JobsTable
 from jobloom.sources.tables import Tables
+from jobloom.sources.text_files import read_listing_lines, write_text_files
+from jobloom.sources.topics import FileTopic
+from tests.fakes import fail_first_attempt
 from tests.support import START, card, frame, plan_of, result_page, rows_of, sha256
 
 ROWS = 60_000
 TASKS = 32
+# Keeps a small input from being spread over the cores by a shuffle that a large one does not get.
+UNSPREAD = {"spark.sql.files.openCostInBytes": "1"}
 
 
 @pytest.fixture
@@ -85,6 +90,17 @@ def test_reading_a_table_with_few_updates_does_not_shuffle_the_others(spark, tab
         assert rows_of(updated) == expected
 
 
+def test_tasks_that_fail_after_writing_leave_no_duplicates(spark, tmp_path):
+    files = spark.range(40).selectExpr("id || '.csv' AS file_path", "string(id) AS file_text")
+    flaky = files.mapInArrow(fail_first_attempt, files.schema)
+    with session_settings(spark, UNSPREAD):
+        write_text_files(flaky, f"{tmp_path}/files")
+    topic = FileTopic(spark, f"{tmp_path}/topic", segment_records=3)
+    topic.send(flaky.toDF("msg_key", "msg_value"))
+    assert rows_of(read_listing_lines(spark, f"{tmp_path}/files")) == rows_of(files, "file_text")
+    assert rows_of(topic.read(), "string(msg_value)") == rows_of(files, "file_text")
+
+
 def test_repeated_listings_are_dropped_before_the_only_shuffle(tables):
     plan = plan_of(first_listings(tables.read("listing_topic")))
     _, before_shuffle = plan.split("Exchange")
@@ -92,7 +108,7 @@ def test_repeated_listings_are_dropped_before_the_only_shuffle(tables):
 
 
 def test_pages_are_parsed_once_and_html_is_not_shuffled(spark, tables):
-    with session_settings(spark, {"spark.sql.files.openCostInBytes": "1"}):
+    with session_settings(spark, UNSPREAD):
         plan = plan_of(scrape.listing_files(tables.read("result_pages")))
     after_parsing, before_parsing = plan.split("ArrowEvalPython")
     assert "html" not in after_parsing

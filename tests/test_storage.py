@@ -4,12 +4,19 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrameWriter
 
 from jobloom import schemas
 from jobloom.plans.listing_files import publish_files
 from jobloom.session import materialize, session_settings, shared_folder
 from jobloom.sources.batches import BatchTable, TextOutput
-from jobloom.sources.jobs_table import JobsTable, NotATableError, TableNotFoundError, as_jobs
+from jobloom.sources.jobs_table import (
+    ConcurrentWriteError,
+    JobsTable,
+    NotATableError,
+    TableNotFoundError,
+    as_jobs,
+)
 from jobloom.sources.text_files import many_small_files, write_text_files
 from jobloom.sources.topics import FileTopic, segment_size_for
 from tests.support import frame, job, listing, rows_of
@@ -144,6 +151,23 @@ class TestJobsTable:
             table.delete(failing)
         assert rows_of(JobsTable(spark, table.path).read()) == [self.COOK, self.NURSE]
 
+    @pytest.mark.parametrize("slow_write", ["insert", "compaction"])
+    def test_a_write_that_an_insert_overtakes_is_refused(
+        self, spark, table, monkeypatch, slow_write
+    ):
+        clerk = frame(spark, [listing("Clerk")], schemas.LISTING)
+
+        def overtaken(writer: DataFrameWriter, path: str) -> None:
+            monkeypatch.undo()
+            writer.parquet(path)
+            table.insert_new(clerk)
+
+        monkeypatch.setattr(DataFrameWriter, "parquet", overtaken)
+        write = {"insert": lambda: table.insert_new(clerk), "compaction": table.compact}[slow_write]
+        with pytest.raises(ConcurrentWriteError):
+            write()
+        assert rows_of(table.read()) == [job("Clerk"), self.COOK, self.NURSE]
+
     def test_adopted_files_are_only_read(self, spark, tmp_path):
         source = tmp_path / "source"
         frame(spark, [self.COOK, self.NURSE], "jobs").write.parquet(str(source))
