@@ -5,11 +5,12 @@ from collections.abc import Mapping
 from datetime import UTC, datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from jobloom import schemas
 from jobloom.operators.dedup import last_per_key
+from jobloom.operators.joins import lookup
 from jobloom.session import report_table
 from jobloom.sources.batches import TextOutput
 from jobloom.sources.filesystem import Location
@@ -83,17 +84,14 @@ def group_lag(commits: DataFrame, topics: Mapping[str, DataFrame]) -> DataFrame:
     positions and into fixed blocks, counted once per piece, and the pieces are summed backwards.
     """
     positions = group_positions(commits)
-    cuts = positions.groupBy(
-        "topic_name", F.expr(f"next_offset DIV {_OFFSETS_PER_BLOCK} AS block")
-    ).agg(F.expr("collect_set(next_offset) AS cuts"))
+    cuts = positions.groupBy(_block("next_offset")).agg(F.expr("collect_set(next_offset) AS cuts"))
     records = reduce(
         DataFrame.unionByName,
         (rows.withColumn("topic_name", F.lit(name)) for name, rows in topics.items()),
     )
     pieces = (
-        records.withColumn("block", F.expr(f"msg_offset DIV {_OFFSETS_PER_BLOCK}"))
-        .join(cuts, ["topic_name", "block"], "left")
-        .groupBy("topic_name", "block", F.expr("size(filter(cuts, cut -> cut <= msg_offset))"))
+        lookup(records.select("*", _block("msg_offset")), cuts, "block", spread_by="msg_offset")
+        .groupBy("topic_name", "block.no", F.expr("size(filter(cuts, cut -> cut <= msg_offset))"))
         .agg(
             F.expr("min(msg_offset) AS next_offset"),
             F.expr("count(*) AS records"),
@@ -109,3 +107,7 @@ def group_lag(commits: DataFrame, topics: Mapping[str, DataFrame]) -> DataFrame:
         .where("records IS NULL")
         .drop("records", "oldest")
     )
+
+
+def _block(offset: str) -> Column:
+    return F.expr(f"struct(topic_name, {offset} DIV {_OFFSETS_PER_BLOCK} AS no) AS block")

@@ -7,7 +7,7 @@ from jobloom.settings import Config
 from jobloom.sources.filesystem import Location
 from jobloom.sources.jobs_table import JobsTable
 from jobloom.sources.tables import Tables
-from jobloom.sources.topics import CapturedTopic, FileTopic, segment_size_for
+from jobloom.sources.topics import CapturedTopic, FileTopic
 from jobloom.streaming.runner import RunOptions
 
 
@@ -39,9 +39,7 @@ class Workspace:
         """
         records = self.tables.read(name)
         limit = max(1, -(-records.count() // portions))
-        topic = FileTopic(self.spark, self.path(f"topics/{name}"), segment_size_for(limit))
-        topic.forward(records)
-        return topic, limit
+        return FileTopic.for_batches(records, self.path(f"topics/{name}"), limit), limit
 
     def options(self, job: str, **options) -> RunOptions:
         return RunOptions(self.path(f"checkpoints/{job}"), **options)

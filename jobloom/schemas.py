@@ -4,6 +4,7 @@ LISTING_FIELDS = ("job_title", "company", "job_location", "url")
 LISTING_COLUMNS = (*LISTING_FIELDS, "fingerprint")
 POSTING_COLUMNS = ("posting", "posting_fingerprint")
 JOB_COLUMNS = (*LISTING_COLUMNS, *POSTING_COLUMNS)
+RECORD_COLUMNS = ("msg_offset", "msg_time", "msg_key", "msg_value")
 
 LISTING = ", ".join(f"{name} string" for name in LISTING_COLUMNS)
 JOB = ", ".join(f"{name} string" for name in JOB_COLUMNS)

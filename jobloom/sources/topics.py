@@ -2,7 +2,7 @@
 
 import time
 from collections.abc import Sequence
-from typing import Protocol
+from typing import Protocol, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,16 +15,7 @@ from jobloom.sources.tables import stream_parquet
 DEFAULT_SEGMENT_RECORDS = 1_000_000
 _SMALL_SEGMENT_RECORDS = 10_000
 _SEGMENTS_PER_BATCH = 16
-
-
-def segment_size_for(max_records: int) -> int:
-    """A ``segment_records`` for a topic that is read in batches of ``max_records``.
-
-    A batch is a number of segments, and each writing task ends with one that is not full. Many
-    segments per batch keep batches nearly full all the same.
-    """
-    segments = max(1, min(max_records // _SMALL_SEGMENT_RECORDS, _SEGMENTS_PER_BATCH))
-    return min(max_records // segments, DEFAULT_SEGMENT_RECORDS)
+_SEGMENTS_PER_TASK = 5
 
 
 class TopicSource(Protocol):
@@ -72,7 +63,7 @@ class CapturedTopic:
 
     def read_stream(self, max_records: int | None = None, start: int | None = None) -> DataFrame:
         if max_records is not None:
-            raise ValueError("a dump cannot be cut into batches; forward it to a FileTopic first")
+            raise ValueError("a dump cannot be cut into batches; see FileTopic.for_batches")
         return _from_offset(stream_parquet(self.spark, self.path, schemas.RECORD), start)
 
     def end_position(self) -> int:
@@ -95,6 +86,22 @@ class FileTopic:
         self._segment_records = segment_records
         self._versions = Series(Location(spark, path), "version")
 
+    @classmethod
+    def for_batches(cls, records: DataFrame, path: str, max_records: int) -> Self:
+        """Store ``records`` as a new topic whose batches of ``max_records`` come out nearly full.
+
+        A batch is a number of segments, and each writing task ends with one that is not full. So
+        segments are made a fraction of a batch, and each task gets several of them.
+        """
+        segments = max(1, min(max_records // _SMALL_SEGMENT_RECORDS, _SEGMENTS_PER_BATCH))
+        segment_records = min(max_records // segments, DEFAULT_SEGMENT_RECORDS)
+        tasks = max(1, records.count() // (segment_records * _SEGMENTS_PER_TASK))
+        ranges = records.select(*schemas.RECORD_COLUMNS).repartitionByRange(tasks, "msg_offset")
+        topic = cls(records.sparkSession, path, segment_records)
+        topic.recreate()
+        topic._append(ranges.sortWithinPartitions("msg_offset"), None)
+        return topic
+
     def recreate(self) -> None:
         """Offsets go on where they stopped, so positions that readers have saved stay valid."""
         first_offset = self.end_position() if self._versions.entries() else 0
@@ -137,8 +144,7 @@ class FileTopic:
 
     def forward(self, records: DataFrame, name: str | None = None) -> None:
         """Append whole records, keeping their times and offsets, which must lie beyond the end."""
-        columns = ("msg_offset", "msg_time", "msg_key", "msg_value")
-        self._append(records.select(*columns).orderBy("msg_offset"), name)
+        self._append(records.select(*schemas.RECORD_COLUMNS).orderBy("msg_offset"), name)
 
     def _log(self) -> BatchTable:
         if not self._versions.entries():

@@ -15,6 +15,8 @@ from jobloom.sources.jobs_table import JobsTable
 from jobloom.sources.tables import Tables
 from jobloom.sources.text_files import read_listing_lines, write_text_files
 from jobloom.sources.topics import FileTopic
+from jobloom.streaming.monitors import drain_in_batches
+from jobloom.streaming.runner import RunOptions
 from tests.fakes import fail_first_attempt
 from tests.support import START, card, frame, plan_of, result_page, rows_of, sha256
 
@@ -35,6 +37,16 @@ def tables(spark, captured_dir) -> Tables:
     return Tables(spark, captured_dir)
 
 
+@pytest.fixture
+def equal_requests(spark) -> DataFrame:
+    return spark.range(ROWS).selectExpr(
+        "id AS msg_offset",
+        "timestamp_seconds(10) AS msg_time",
+        "binary(NULL) AS msg_key",
+        "binary('hot') AS msg_value",
+    )
+
+
 def largest_task_share(rows: DataFrame) -> float:
     tasks = materialize(rows.withColumn("task", F.spark_partition_id())).groupBy("task").count()
     return tasks.selectExpr("max(count) / sum(count)").first()[0]
@@ -55,17 +67,11 @@ def test_a_lookup_spreads_a_hot_key_and_keeps_every_row(spark, many_tasks, hot_k
     assert rows_of(joined, "count(*)", "count(DISTINCT id)", right) == [(ROWS, ROWS, ROWS)]
 
 
-def test_requests_of_one_url_and_instant_are_spread(spark, many_tasks):
-    records = spark.range(ROWS).selectExpr(
-        "id AS msg_offset",
-        "timestamp_seconds(10) AS msg_time",
-        "binary(NULL) AS msg_key",
-        "binary('hot') AS msg_value",
-    )
+def test_requests_of_one_url_and_instant_are_spread(spark, equal_requests, many_tasks):
     attempts = spark.range(3).selectExpr(
         "id AS fetch_id", "'hot' AS url", "timestamp_seconds(id * 11) AS fetched_at", "'' AS html"
     )
-    waits = requests.fetch_latency(records, attempts)
+    waits = requests.fetch_latency(equal_requests, attempts)
     assert largest_task_share(waits) < 0.1
     assert rows_of(waits.groupBy("fetch_id", "wait_us").count()) == [(1, 1_000_000, ROWS)]
 
@@ -101,6 +107,13 @@ def test_tasks_that_fail_after_writing_leave_no_duplicates(spark, tmp_path):
     assert rows_of(topic.read(), "string(msg_value)") == rows_of(files, "file_text")
 
 
+def test_the_number_of_batches_does_not_follow_the_tasks(equal_requests, many_tasks, tmp_path):
+    limit = ROWS // 2
+    topic = FileTopic.for_batches(equal_requests, f"{tmp_path}/topic", limit)
+    batches = drain_in_batches(topic, RunOptions(f"{tmp_path}/progress", max_records=limit))
+    assert rows_of(batches) == [(0, 0, limit - 1, limit), (1, limit, ROWS - 1, limit)]
+
+
 def test_repeated_listings_are_dropped_before_the_only_shuffle(tables):
     plan = plan_of(first_listings(tables.read("listing_topic")))
     _, before_shuffle = plan.split("Exchange")
