@@ -30,11 +30,11 @@ def _run(spark: SparkSession, args: Namespace) -> None:
 
 def _tail(spark: SparkSession, args: Namespace) -> None:
     """Write what a consumer group has not yet read as text, and print the position reached."""
-    messages, position = stages.tail(spark, _settings(args), args.group, args.topic)
-    if args.console:
-        for row in messages.orderBy("msg_offset").toLocalIterator():
-            print(row.message)
-    print(position)
+    for messages, position in stages.tail(spark, _settings(args), args.group, args.topic):
+        if args.console:
+            for row in messages.orderBy("msg_offset").toLocalIterator():
+                print(row.message)
+        print(position)
 
 
 def _init_topic(spark: SparkSession, args: Namespace) -> None:

@@ -16,6 +16,10 @@ from pyspark.sql import functions as F
 from jobloom.functions.markup import MARKUP, VOID_TAGS, read_attributes
 
 _VERBATIM_TAGS = ("pre", "textarea")
+# Elements whose end tag may be left out before the next of their kind.
+_SELF_ENDING_TAGS = ("dd", "dt", "li", "option", "p", "td", "th", "tr")
+# Deeper levels are not indented further, which keeps the output linear in the input.
+_DEEPEST_INDENT = 100
 _WHITE_SPACE = re.compile(r"\s+", re.ASCII)
 _TEXT_AND_MARKUP = re.compile(rf"(?P<text>[^<]*+)(?:{MARKUP}|\Z)", re.ASCII)
 
@@ -28,9 +32,9 @@ def prettify(html: str) -> str:
             output.append(escape(text, quote=False) + written)
         else:
             if text and (text := _squeeze(text)):
-                output.append(f"\n{' ' * depth}{escape(text, quote=False)}")
+                output.append(_new_line(depth) + escape(text, quote=False))
             if written:
-                output.append(f"\n{' ' * (depth - (step < 0))}{written}")
+                output.append(_new_line(min(depth, depth + step)) + written)
         depth += step
         if tag in _VERBATIM_TAGS:
             verbatim += step
@@ -76,6 +80,9 @@ def _balanced(html: str) -> Iterator[tuple[str, str, int, str]]:
         elif tag in VOID_TAGS:
             yield text, tag, 0, f"<{tag}{_attributes(found['attributes'])}/>"
         elif tag:
+            if tag in _SELF_ENDING_TAGS and open_tags[-1:] == [tag]:
+                yield text, open_tags.pop(), -1, f"</{tag}>"
+                text = ""
             yield text, tag, 1, f"<{tag}{_attributes(found['attributes'])}>"
             if f" {found['attributes']}".endswith((" /", '"/', "'/")):
                 yield "", tag, -1, f"</{tag}>"
@@ -86,6 +93,10 @@ def _balanced(html: str) -> Iterator[tuple[str, str, int, str]]:
         text = ""
 
 
+def _new_line(depth: int) -> str:
+    return "\n" + " " * min(depth, _DEEPEST_INDENT)
+
+
 def _squeeze(text: str) -> str:
     is_tidy = text.isprintable() and "  " not in text
     return (text if is_tidy else _WHITE_SPACE.sub(" ", text)).strip(" ")

@@ -83,4 +83,5 @@ def _hot_keys(rows: DataFrame, key: str) -> DataFrame | None:
 
 def _key_hash(key: Sequence[str], like: DataFrame) -> Column:
     """Equal values of different types hash differently, so the types are taken from ``like``."""
-    return F.xxhash64(*(F.col(name).try_cast(like.schema[name].dataType) for name in key))
+    types = dict(like.dtypes)
+    return F.xxhash64(*(F.col(name).try_cast(types[name]) for name in key))

@@ -64,6 +64,7 @@ def greedy_cover(sets: DataFrame, percent: int, contenders: int = CONTENDERS) ->
         "weight",
     )
     gains = credited.groupBy("pick_no", "member").agg(F.expr("sum(weight) AS gained"))
+    # The running total sees one row per pick.
     return (
         gains.where("pick_no IS NOT NULL")
         .withColumn("covered", F.sum("gained").over(Window.orderBy("pick_no")))

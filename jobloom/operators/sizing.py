@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+# How much smaller than in memory a column of html can be expected to be in Parquet.
 _COMPRESSION_RATIO = 16
 
 

@@ -65,6 +65,9 @@ def tail_topic(
     commit = None if reset else group_positions(own).first()
     start = commit and commit.next_offset
     unread = records if start is None else records.where(F.col("msg_offset") >= start)
+    # The end is fixed first, so that a record which arrives meanwhile is left for the next run.
+    reached = unread.selectExpr("max(msg_offset) + 1").first()[0]
+    unread = unread.where(F.col("msg_offset") < F.lit(reached))
 
     key, value = (F.expr(f"nvl(string({part}), '{MISSING}')") for part in ("msg_key", "msg_value"))
     messages = unread.withColumn("topic_name", F.lit(topic_name)).select(
@@ -73,7 +76,6 @@ def tail_topic(
         F.format_string(MESSAGE_FORMAT, "topic_name", key, value).alias("message"),
     )
     output.replace(messages.select("message"))
-    reached = unread.selectExpr("max(msg_offset) + 1").first()[0]
     return messages, start if reached is None else reached
 
 

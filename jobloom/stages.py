@@ -7,7 +7,8 @@ Stages share nothing but what is stored, so each can be run, stopped and repeate
 """
 
 import logging
-from collections.abc import Sequence
+import time
+from collections.abc import Iterator, Sequence
 from dataclasses import replace
 from typing import Any
 from urllib.parse import quote
@@ -33,6 +34,8 @@ from jobloom.streaming.runner import RunOptions
 
 log = logging.getLogger(__name__)
 
+_POLL_SECONDS = 1.0
+
 
 def open_topic(spark: SparkSession, settings: Settings, name: str) -> Topic:
     if settings.kafka:
@@ -124,17 +127,33 @@ def run_stages(
 
 def tail(
     spark: SparkSession, settings: Settings, group: str, topic: str
-) -> tuple[DataFrame, int | None]:
-    """Store what a group has not yet read as text; commit the position reached and return both."""
+) -> Iterator[tuple[DataFrame, int | None]]:
+    """Store what a group has not yet read as text; commit the position reached and yield both.
+
+    With ``idle_seconds`` this is repeated for as long as new records keep arriving.
+    """
+    source = open_source(spark, settings, topic)
     commits = CommitLog(spark, settings.locate(settings.group_commits))
     folder = f"{settings.locate(settings.messages)}/topic={topic}/group={quote(group, safe='')}"
-    records = open_source(spark, settings, topic).read()
-    messages, position = tail_topic(
-        records, topic, commits.read(), group, TextOutput(spark, folder), settings.reset
-    )
-    if position is not None:
-        commits.commit(group, topic, position)
-    return messages, position
+    output, reset = TextOutput(spark, folder), settings.reset
+    while True:
+        messages, position = tail_topic(source.read(), topic, commits.read(), group, output, reset)
+        if position is not None:
+            commits.commit(group, topic, position)
+        yield messages, position
+        if not _more_arrives(source, position, settings.idle_seconds or 0):
+            return
+        reset = reset and position is None
+
+
+def _more_arrives(source: TopicSource, position: int | None, seconds: float) -> bool:
+    unread = "true" if position is None else f"msg_offset >= {position}"
+    deadline = time.monotonic() + seconds
+    while time.monotonic() < deadline:
+        time.sleep(min(seconds, _POLL_SECONDS))
+        if not source.read().where(unread).isEmpty():
+            return True
+    return False
 
 
 def _run_options(settings: Settings, stage: str) -> RunOptions:

@@ -1,5 +1,6 @@
 import os
 from collections.abc import Iterator
+from contextlib import contextmanager, nullcontext
 
 import pytest
 from pyspark.sql import SparkSession
@@ -8,11 +9,17 @@ from jobloom.session import session_settings
 from tests.odd_tables import OddTables, write_tables
 from tests.support import local_session
 
-# Makes small inputs take the plans that are meant for large ones.
-AS_IF_LARGE = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-}
+
+@contextmanager
+def plans_for_large_inputs(spark: SparkSession) -> Iterator[None]:
+    """Nothing is broadcast, shuffles keep their partitions, and a few rows make a key hot."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with session_settings(spark, settings), pytest.MonkeyPatch.context() as patch:
+        patch.setattr("jobloom.operators.joins._MIN_ROWS_PER_SALT", 1)
+        yield
 
 
 @pytest.fixture(scope="session")
@@ -44,13 +51,13 @@ def empty_dir(spark, tmp_path_factory) -> str:
 @pytest.fixture(scope="module", params=["captured", "odd", "empty"])
 def data_dir(request, spark) -> Iterator[str]:
     """Each set of tables in turn. The odd ones also take the plans meant for large inputs."""
-    with session_settings(spark, AS_IF_LARGE if request.param == "odd" else {}):
+    with plans_for_large_inputs(spark) if request.param == "odd" else nullcontext():
         yield request.getfixturevalue(f"{request.param}_dir")
 
 
 @pytest.fixture
 def as_if_large(spark) -> Iterator[None]:
-    with session_settings(spark, AS_IF_LARGE):
+    with plans_for_large_inputs(spark):
         yield
 
 

@@ -7,11 +7,11 @@ from pyspark.errors import AnalysisException
 
 from jobloom.cli import main
 from jobloom.queries.collecting import PAGES_TO_ENRICHED_JOBS_SQL
-from jobloom.settings import Config, parse_settings
+from jobloom.settings import Config, Settings, parse_settings
 from jobloom.sources.clients import HttpClient
 from jobloom.sources.jobs_table import JobsTable, TableNotFoundError
 from jobloom.sources.topics import FileTopic
-from jobloom.stages import STAGES, run_stages
+from jobloom.stages import STAGES, run_stages, tail
 from tests.fakes import Board, Journal
 from tests.support import assert_equals_sql, card, frame, job, record, result_page, rows_of
 
@@ -119,6 +119,15 @@ def test_tail_continues_from_the_position_of_its_group(spark, jobloom, tmp_path,
     assert printed("--group b") == printed("--group a --reset") == [first, second, "10"]
 
 
+def test_tail_follows_a_topic_until_it_is_idle(spark, tmp_path):
+    topic, positions = FileTopic(spark, f"{tmp_path}/topics/news"), []
+    for _, position in tail(spark, Settings(str(tmp_path), idle_seconds=0.2), "a", "news"):
+        if not positions:
+            topic.forward(frame(spark, [record(4, "one")], "work_topic"))
+        positions.append(position)
+    assert positions == [None, 5]
+
+
 def test_an_existing_table_is_imported(spark, jobloom, tmp_path):
     jobs = frame(spark, [job("Cook", "page")], "jobs")
     jobs.withColumnRenamed("job_location", "Location").write.orc(f"{tmp_path}/old")

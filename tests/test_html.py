@@ -245,6 +245,16 @@ def test_formatting_does_not_change_the_indented_form_but_content_does(spark):
     assert pretty[3] is None
 
 
+def test_end_tags_that_may_be_left_out_are_mere_formatting():
+    assert prettify("<ul><li>a<li>b</ul>") == prettify("<ul><li>a</li><li>b</li></ul>")
+
+
+def test_endless_nesting_is_kept_whole_without_endless_indentation():
+    pretty = prettify("<b>x" * 20_000)
+    assert pretty.count("x") == pretty.count("</b>") == 20_000
+    assert max(map(len, pretty.splitlines())) < 110
+
+
 def test_indenting_keeps_elements_and_text_and_is_stable(random_pages):
     def essence(html: str) -> tuple:
         root = Tree(html).root

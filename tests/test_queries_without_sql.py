@@ -4,10 +4,12 @@ import statistics
 from bisect import bisect_left, bisect_right
 from collections import Counter
 from datetime import date, timedelta
+from functools import partial
 
 import pytest
 
 from jobloom.functions.prettify import prettify
+from jobloom.operators.components import connected_components
 from jobloom.plans import models, names, sketches
 from jobloom.queries import archive, collecting, crawling, listings, market, requests, upkeep
 from jobloom.queries.shared_sql import CARDS, LATEST_PAGES, VALID_RECORDS, WORK_ITEMS
@@ -43,6 +45,12 @@ def test_repost_clusters(spark, data_dir):
     assert rows_of(upkeep.repost_clusters(spark, data_dir)) == sorted(expected)
 
 
+def test_repost_clusters_by_contraction_alone(spark, odd_dir, as_if_large, monkeypatch):
+    contraction = partial(connected_components, last_step_edges=0)
+    monkeypatch.setattr("jobloom.plans.jobs.connected_components", contraction)
+    test_repost_clusters(spark, odd_dir)
+
+
 def test_rate_limited_read(spark, data_dir):
     offsets = [n for (n,) in sql_rows("SELECT msg_offset FROM work_topic ORDER BY 1", data_dir)]
     limit, done = -(-len(offsets) // 8), 0
