@@ -40,6 +40,13 @@ def work(spark, odd_dir) -> Workspace:
     return Workspace(spark, odd_dir, "test")
 
 
+@pytest.fixture(autouse=True)
+def small_batches_against_large_tables(monkeypatch) -> None:
+    """Every batch narrows the stored rows before joining them, as it would in production."""
+    monkeypatch.setattr("jobloom.operators.joins.estimated_bytes", lambda rows: 10**12)
+    monkeypatch.setattr("jobloom.operators.joins._NARROWING_RATIO", 0)
+
+
 def crash(*_) -> None:
     raise RuntimeError("planned failure")
 
