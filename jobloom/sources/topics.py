@@ -1,5 +1,6 @@
 """Topics: ordered logs of binary key and value records, with the columns of ``schemas.RECORD``."""
 
+import math
 import time
 from collections.abc import Sequence
 from typing import Protocol, Self
@@ -8,14 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobloom import schemas
+from jobloom.operators.running import with_preceding
 from jobloom.sources.batches import BatchTable
 from jobloom.sources.filesystem import Location, Series
 from jobloom.sources.tables import stream_parquet
 
 DEFAULT_SEGMENT_RECORDS = 1_000_000
+# A large batch is cut into several segments, so that several tasks can read it.
 _SMALL_SEGMENT_RECORDS = 10_000
 _SEGMENTS_PER_BATCH = 16
-_SEGMENTS_PER_TASK = 5
 
 
 class TopicSource(Protocol):
@@ -90,16 +92,22 @@ class FileTopic:
     def for_batches(cls, records: DataFrame, path: str, max_records: int) -> Self:
         """Store ``records`` as a new topic whose batches of ``max_records`` come out nearly full.
 
-        A batch is a number of segments, and each writing task ends with one that is not full. So
-        segments are made a fraction of a batch, and each task gets several of them.
+        A batch is a number of segments, and a task that writes an arbitrary share ends with one
+        that is not full. So the records are numbered, and each task gets exactly one segment.
         """
         segments = max(1, min(max_records // _SMALL_SEGMENT_RECORDS, _SEGMENTS_PER_BATCH))
         segment_records = min(max_records // segments, DEFAULT_SEGMENT_RECORDS)
-        tasks = max(1, records.count() // (segment_records * _SEGMENTS_PER_TASK))
-        ranges = records.select(*schemas.RECORD_COLUMNS).repartitionByRange(tasks, "msg_offset")
+        tasks = max(1, math.ceil(records.count() / segment_records))
+        earlier = {"earlier": (F.sum, F.lit(1))}
+        segmented = (
+            with_preceding(records, earlier, key=[], order=["msg_offset"])
+            .repartitionById(tasks, F.expr(f"int(coalesce(earlier, 0) DIV {segment_records})"))
+            .select(*schemas.RECORD_COLUMNS)
+            .sortWithinPartitions("msg_offset")
+        )
         topic = cls(records.sparkSession, path, segment_records)
         topic.recreate()
-        topic._append(ranges.sortWithinPartitions("msg_offset"), None)
+        topic._append(segmented, None)
         return topic
 
     def recreate(self) -> None:
