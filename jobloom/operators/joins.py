@@ -77,8 +77,8 @@ def _hot_keys(rows: DataFrame, key: str) -> DataFrame | None:
     counts = rows.groupBy(F.xxhash64(key).alias("_hash")).count()
     per_salt = counts.selectExpr(f"greatest(sum(count) / {_SALTED_PARTS}, {_MIN_ROWS_PER_SALT})")
     salts = F.floor(F.col("count") / per_salt.scalar()).alias("_salts")
-    hot = counts.select("_hash", salts).where("_salts > 1").toArrow()
-    return rows.sparkSession.createDataFrame(hot) if hot.num_rows else None
+    hot = materialize(counts.select("_hash", salts).where("_salts > 1"))
+    return None if hot.isEmpty() else hot
 
 
 def _key_hash(key: Sequence[str], like: DataFrame) -> Column:

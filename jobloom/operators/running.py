@@ -5,7 +5,6 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobloom.operators.sizing import is_tiny
 from jobloom.session import materialize
 
 Aggregate = Callable[[str], Column]
@@ -35,9 +34,6 @@ def with_preceding(
         return {name: combine(name).over(window) for name, (combine, _) in aggregates.items()}
 
     inputs = {name: value for name, (_, value) in aggregates.items()}
-    if is_tiny(rows):
-        return rows.withColumns(inputs).withColumns(before(key, *order))
-
     # Two evaluations would choose different ranges, so the slices are stored.
     ranged = rows.repartitionByRange(*key, *order).withColumn("_slice", F.spark_partition_id())
     sliced = materialize(ranged).withColumns({**inputs, "_is_row": F.lit(True)})
