@@ -22,7 +22,7 @@ from jobloom.session import materialize
 WORD = r"[^\x20\x09-\x0D]+"
 
 # Array code needs some twenty times the size of its texts, so tasks take this much at a time.
-PORTION_BYTES = 4 << 20
+PORTION_BYTES = 2 << 20
 BROADCAST_BYTES = 32 << 20
 _FIELD_BYTES = 24
 
@@ -50,6 +50,14 @@ def text_portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for batch in batches:
         for portion in portions(pc.binary_length(batch["text"]).to_numpy(), PORTION_BYTES):
             yield batch[portion]
+        del batch
+        release_memory()
+
+
+def release_memory() -> None:
+    """Arrow keeps what it has freed, which adds up over the idle workers of an executor."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def map_texts(rows: DataFrame, compute: Callable[[pa.Array], Sequence], added: str) -> DataFrame:

@@ -31,7 +31,7 @@ from jobloom.llm.arrays import (
     portions,
     sorted_distinct,
 )
-from jobloom.llm.documents import attach, keyed_texts, map_texts, text_portions
+from jobloom.llm.documents import attach, keyed_texts, map_texts, release_memory, text_portions
 from jobloom.operators.sizing import spread
 from jobloom.session import materialize
 
@@ -45,7 +45,7 @@ SHARD_ENTRIES = 1_000_000
 BLOCK_BYTES = 64 << 20
 _ROW_BYTES = 64
 _PORTION_BYTES = 1 << 20
-_COUNTS_PER_TASK = 1_500_000
+_COUNTS_PER_TASK = 1_200_000
 _SPARK_HASH_SEED = 42
 
 
@@ -205,12 +205,13 @@ def _unpacked(block: pa.Table, order: int) -> Iterator[tuple[np.ndarray, int, tu
     """A block in portions of one language: their row numbers, language and :func:`_ngrams`."""
     decompress = zstandard.ZstdDecompressor().decompress
     languages, sizes = block["language"].to_numpy(), block["size"].to_numpy()
-    packed = block["packed"].combine_chunks()
+    packed = [text for chunk in block["packed"].chunks for text in chunk]
     for language in np.unique(languages):
         rows = np.flatnonzero(languages == language)
         for portion in portions(sizes[rows] + order, _PORTION_BYTES):
-            texts = list(map(decompress, packed.take(rows[portion]).to_pylist()))
+            texts = [decompress(packed[row].as_buffer()) for row in rows[portion]]
             yield rows[portion], int(language), _ngrams(texts, order)
+    release_memory()
 
 
 def _lookups(language: int, grams: np.ndarray, order: int) -> Iterator[tuple[np.ndarray, ...]]:
