@@ -9,13 +9,20 @@ Nothing is pruned, and no machine holds the whole model. It is stored as shards,
 of n-gram hashes beside their two values. To score, a block of documents sends its distinct hashes
 to the shards, which answer by binary search.
 
-An n-gram is a number: a 1 followed by its bytes. Dropping the last byte gives its context.
+A model would find its own corpus too likely: noise consists of n-grams that occur only there, and
+so predicts itself. A *leave-one-out* model therefore scores each byte as if that one occurrence had
+not been counted.
+
+An n-gram is a number: a 1 followed by its bytes. Dropping the last byte gives its context. Its
+negative stands for its share and its context's backoff when one occurrence is left out.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
@@ -33,7 +40,7 @@ from jobloom.llm.arrays import (
 )
 from jobloom.llm.documents import attach, keyed_texts, map_texts, release_memory, text_portions
 from jobloom.operators.sizing import spread
-from jobloom.session import materialize
+from jobloom.session import materialize, session_settings
 
 # Two bytes that UTF-8 never uses mark the start and the end of a text.
 START, END = b"\xfe", b"\xff"
@@ -47,19 +54,31 @@ _ROW_BYTES = 64
 _PORTION_BYTES = 1 << 20
 _COUNTS_PER_TASK = 1_200_000
 _SPARK_HASH_SEED = 42
+# Every step of counting is stored, so its shuffle files need not wait for the garbage collector.
+_FREE_SHUFFLES_EARLY = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+
+class Layout(NamedTuple):
+    """What a task has to know of a model in order to ask it."""
+
+    order: int
+    leave_one_out: bool
+    shard_count: int
 
 
 @dataclass(frozen=True)
 class NgramModel:
     """``shards`` has one row per shard: ``shard`` and the arrays ``hashes, shares, backoffs``."""
 
-    order: int
-    shard_count: int
+    layout: Layout
     shards: DataFrame
 
 
-def fit_ngram_model(docs: DataFrame, order: int = 5) -> NgramModel:
-    """Count every n-gram of every ``text`` by ``lang``; null is a language, and an empty text."""
+def fit_ngram_model(docs: DataFrame, order: int = 5, leave_one_out: bool = False) -> NgramModel:
+    """Count every n-gram of every ``text`` by ``lang``; null is a language, and an empty text.
+
+    A ``leave_one_out`` model is for scoring these same documents, and no others.
+    """
     if not 2 <= order <= 7:
         raise ValueError("the order must be from 2 to 7")
     texts = keyed_texts(docs, "lang").select(F.xxhash64("lang").alias("language"), "text")
@@ -67,18 +86,18 @@ def fit_ngram_model(docs: DataFrame, order: int = 5) -> NgramModel:
         lambda batches: _count(batches, order), "language long, gram long, count long"
     )
     longest = partial_counts.groupBy("language", "gram").agg(F.sum("count").alias("count"))
-    counts = materialize(_with_continuation_counts(materialize(longest), order))
-
     cores = docs.sparkSession.sparkContext.defaultParallelism
-    shard_count = max(cores, -(-counts.count() // SHARD_ENTRIES))
-    shards = (
-        _smoothed(counts)
-        .groupBy(F.pmod("hash", F.lit(shard_count)).alias("shard"))
-        .agg(F.expr("sort_array(collect_list(struct(hash, share, backoff))) AS entries"))
-        .select("shard", "entries.hash", "entries.share", "entries.backoff")
-        .toDF("shard", "hashes", "shares", "backoffs")
-    )
-    return NgramModel(order, shard_count, materialize(shards))
+    with session_settings(docs.sparkSession, _FREE_SHUFFLES_EARLY):
+        counts = materialize(_with_continuation_counts(materialize(longest), order))
+        shard_count = max(cores, -(-counts.count() // SHARD_ENTRIES))
+        shards = materialize(
+            _smoothed(counts, order, leave_one_out)
+            .groupBy(F.pmod("hash", F.lit(shard_count)).alias("shard"))
+            .agg(F.expr("sort_array(collect_list(struct(hash, share, backoff))) AS entries"))
+            .select("shard", "entries.hash", "entries.share", "entries.backoff")
+            .toDF("shard", "hashes", "shares", "backoffs")
+        )
+    return NgramModel(Layout(order, leave_one_out, shard_count), shards)
 
 
 def log_probabilities(docs: DataFrame, model: NgramModel) -> DataFrame:
@@ -86,31 +105,28 @@ def log_probabilities(docs: DataFrame, model: NgramModel) -> DataFrame:
 
     In a language that the model has not seen, all bytes are equally likely.
     """
-    order, shard_count = model.order, model.shard_count
+    layout, shard_count = model.layout, model.layout.shard_count
     texts = keyed_texts(docs, "lang").selectExpr("doc_key", "xxhash64(lang) AS language", "text")
-    total_bytes = texts.select(F.sum(F.octet_length("text") + _ROW_BYTES)).first()[0] or 0
-    cores = docs.sparkSession.sparkContext.defaultParallelism
-    block_count = max(cores, -(-total_bytes // BLOCK_BYTES))
-    texts = texts.withColumn("block", F.pmod(F.xxhash64("doc_key"), F.lit(block_count)))
+    texts, block_count = _in_blocks(texts)
     blocks = map_texts(texts, _compressed, "size int, packed binary").repartition("block")
 
     def ask(block: pa.Table) -> pa.Table:
-        hashes = _wanted_hashes(block, order, shard_count)
+        hashes = _wanted_hashes(block, layout)
         shards, sizes = np.unique(hashes % shard_count, return_counts=True)
         asker = np.full(len(shards), block["block"][0].as_py())
         wanted = list_array(hashes, offsets_of(sizes))
         return pa.table({"asker": asker, "shard": shards, "wanted": wanted})
 
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
-        return _score(block, answers.sort_by("shard"), order, shard_count)
+        return _score(block, answers.sort_by("shard"), layout)
 
-    # Each copy of a shard serves so many blocks that it gets about two blocks' worth of hashes.
-    copies = -(-block_count // (2 * shard_count))
+    # Each copy of a shard serves so many blocks that it gets about four blocks' worth of hashes.
+    copies = -(-block_count // (4 * shard_count))
     shards = model.shards.withColumn("copy", F.expr(f"explode(sequence(0L, {copies - 1}))"))
     answers = (
         blocks.groupBy("block")
         .applyInArrow(ask, "asker long, shard long, wanted array<long>")
-        .withColumn("copy", F.col("asker") % copies)
+        .withColumn("copy", F.pmod("asker", F.lit(copies)))
         .groupBy("shard", "copy")
         .cogroup(shards.groupBy("shard", "copy"))
         .applyInArrow(_answer, "asker long, shard long, shares array<float>, backoffs array<float>")
@@ -120,6 +136,17 @@ def log_probabilities(docs: DataFrame, model: NgramModel) -> DataFrame:
     return answered.applyInArrow(score, f"doc_key {key_type}, log_probability double")
 
 
+def _in_blocks(texts: DataFrame) -> tuple[DataFrame, int]:
+    """Add ``block``, and estimate their number. Texts of one language have much to ask together."""
+    size = F.sum(F.octet_length("text") + _ROW_BYTES).alias("bytes")
+    sizes = materialize(texts.groupBy("language").agg(size))
+    total = sizes.select(F.sum("bytes")).first()[0] or 1
+    count = max(texts.sparkSession.sparkContext.defaultParallelism, -(-total // BLOCK_BYTES))
+    number = F.pmod(F.xxhash64("doc_key"), F.ceil(F.col("bytes") * (count / total)))
+    placed = attach(texts, sizes, "language").withColumn("block", F.xxhash64("language", number))
+    return placed.drop("bytes"), count
+
+
 def _with_continuation_counts(longest: DataFrame, order: int) -> DataFrame:
     """All n-grams with their length ``n``. A shorter one counts the distinct bytes before it."""
 
@@ -132,28 +159,40 @@ def _with_continuation_counts(longest: DataFrame, order: int) -> DataFrame:
     return longest.withColumn("n", F.lit(order)).unionByName(shorter)
 
 
-def _smoothed(counts: DataFrame) -> DataFrame:
+def _smoothed(counts: DataFrame, order: int, leave_one_out: bool) -> DataFrame:
     """``hash``, ``share`` and ``backoff`` of everything that is an n-gram, a context or both."""
     counts = counts.withColumn("level", F.struct("language", "n"))
     seen = counts.groupBy("level").agg(*(F.expr(f"count_if(count = {k}) n{k}") for k in "1234"))
     estimate = "{0} - {1} * try_divide(n1, n1 + 2 * n2) * try_divide(n{1}, n{0})"
     estimates = F.array(*(F.expr(estimate.format(k, k + 1)) for k in (1, 2, 3)))
-    usable = F.forall(estimates, lambda discount: discount > 0)
+    in_range = F.transform(estimates, lambda discount, k: (discount > 0) & (discount < k + 1))
+    usable = F.forall(in_range, lambda holds: holds)
     discounts = F.when(usable, estimates).otherwise(F.lit(list(FALLBACK_DISCOUNTS)))
     counts = attach(counts, materialize(seen.select("level", discounts.alias("by_count"))), "level")
-    counts = counts.selectExpr("*", "by_count[int(least(count, 3)) - 1] AS discount")
 
     # A context has at most 256 continuations.
-    context = "PARTITION BY language, context"
-    discounted = counts.withColumn("context", F.shiftright("gram", 8)).selectExpr(
-        "xxhash64(language, gram) AS hash",
-        "xxhash64(language, context) AS context_hash",
-        f"float((count - discount) / sum(count) OVER ({context})) AS share",
-        f"float(sum(discount) OVER ({context}) / sum(count) OVER ({context})) AS backoff",
-    )
-    roles = "stack(2, hash, share, NULL, context_hash, NULL, backoff) AS (hash, share, backoff)"
+    in_context = "OVER (PARTITION BY language, shiftright(gram, 8))"
+    counts = counts.selectExpr(
+        "* EXCEPT (level, by_count)",
+        "by_count[int(least(count, 3)) - 1] AS cut",
+        "coalesce(get(by_count, int(least(count - 1, 3)) - 1), 0) AS lesser_cut",
+    ).selectExpr("*", f"sum(count) {in_context} AS total", f"sum(cut) {in_context} AS spared")
+
+    def entry(gram: str, share: str, backoff: str) -> Column:
+        values = f"float({share}) AS share, float({backoff}) AS backoff"
+        return F.expr(f"struct(xxhash64(language, {gram}) AS hash, {values})")
+
+    entries = [
+        entry("gram", "(count - cut) / total", "NULL"),
+        entry("shiftright(gram, 8)", "NULL", "spared / total"),
+    ]
+    if leave_one_out:
+        share, backoff = "count - 1 - lesser_cut", "spared - cut + lesser_cut"
+        entries = [F.when(F.col("n") < order, whole) for whole in entries]
+        entries.append(entry("-gram", *(f"try_divide({x}, total - 1)" for x in (share, backoff))))
     return (
-        discounted.selectExpr(roles)
+        counts.select(F.inline(F.array(*entries)))
+        .where("hash IS NOT NULL")
         .groupBy("hash")
         .agg(F.max("share").alias("share"), F.max("backoff").alias("backoff"))
         .fillna({"share": 0.0, "backoff": 1.0})
@@ -214,22 +253,32 @@ def _unpacked(block: pa.Table, order: int) -> Iterator[tuple[np.ndarray, int, tu
     release_memory()
 
 
-def _lookups(language: int, grams: np.ndarray, order: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """``xxhash64(language, gram)`` of the suffixes of ``grams`` and their contexts, short first."""
-    seed = int(hash64(np.array([language]), _SPARK_HASH_SEED)[0])
-    for n in range(1, order + 1):
-        suffixes = 256**n | (grams & (256**n - 1))
-        yield tuple(hash64(part, seed).view(np.int64) for part in (suffixes, suffixes >> 8))
+def _lookups(language: int, grams: np.ndarray, layout: Layout) -> Iterator[tuple[np.ndarray, ...]]:
+    """For each length, longest first: which distinct suffix each gram has, and that one's hashes.
 
-
-def _wanted_hashes(block: pa.Table, order: int, shard_count: int) -> np.ndarray:
+    These are Spark's ``xxhash64(language, ...)`` of the suffix, of its context, and in a
+    leave-one-out model of its negative, which at full length takes the place of the other two.
+    """
+    seed = int(hash64(np.array([language]), _SPARK_HASH_SEED)[0])
+    codes, suffixes = np.arange(len(grams)), grams
+    for n in range(layout.order, 0, -1):
+        if n < layout.order:
+            shorter, suffixes = factorize(256**n | (suffixes & (256**n - 1)))
+            codes = shorter[codes]
+        keys = [suffixes, suffixes >> 8]
+        if layout.leave_one_out:
+            keys = [*keys, -suffixes] if n < layout.order else [-suffixes]
+        yield codes, hash64(np.stack(keys), seed).view(np.int64)
+
+
+def _wanted_hashes(block: pa.Table, layout: Layout) -> np.ndarray:
     """All that a block has to look up, by shard and then by hash. Answers come in this order."""
     seen: dict[int, np.ndarray] = {}
-    for _, language, (grams, _) in _unpacked(block, order):
+    for _, language, (grams, _) in _unpacked(block, layout.order):
         seen[language] = sorted_distinct(np.concatenate([seen.get(language, grams[:0]), grams]))
-    lookups = (pair for language in seen for pair in _lookups(language, seen[language], order))
-    hashes = sorted_distinct(np.concatenate([sorted_distinct(np.hstack(pair)) for pair in lookups]))
-    return hashes[np.argsort(hashes % shard_count, kind="stable")]
+    wanted = [hashes.ravel() for item in seen.items() for _, hashes in _lookups(*item, layout)]
+    hashes = sorted_distinct(np.concatenate(wanted))
+    return hashes[np.argsort(hashes % layout.shard_count, kind="stable")]
 
 
 def _answer(questions: pa.Table, shard: pa.Table) -> pa.Table:
@@ -245,22 +294,23 @@ def _answer(questions: pa.Table, shard: pa.Table) -> pa.Table:
     return pa.table(answers)
 
 
-def _score(block: pa.Table, answers: pa.Table, order: int, shard_count: int) -> pa.Table:
-    hashes = _wanted_hashes(block, order, shard_count)
-    by_hash = np.argsort(hashes)
-    hashes = hashes[by_hash]
-    shares = pc.list_flatten(answers["shares"]).to_numpy()[by_hash]
-    backoffs = pc.list_flatten(answers["backoffs"]).to_numpy()[by_hash]
-
-    def places(wanted: np.ndarray) -> np.ndarray:
-        codes, distinct = factorize(wanted)
-        return np.searchsorted(hashes, distinct)[codes]
-
+def _score(block: pa.Table, answers: pa.Table, layout: Layout) -> pa.Table:
+    asked = pd.Index(_wanted_hashes(block, layout))
+    shares = pc.list_flatten(answers["shares"]).to_numpy()
+    backoffs = pc.list_flatten(answers["backoffs"]).to_numpy()
     totals = np.zeros(len(block))
-    for rows, language, (grams, offsets) in _unpacked(block, order):
-        codes, grams = factorize(grams)
-        probability = np.full(len(grams), 1 / _ALPHABET)
-        for suffixes, contexts in _lookups(language, grams, order):
-            probability = shares[places(suffixes)] + backoffs[places(contexts)] * probability
-        totals[rows] = np.add.reduceat(np.log(probability)[codes], offsets[:-1])
+    for rows, language, (grams, offsets) in _unpacked(block, layout.order):
+        occurrences, grams = factorize(grams)
+        probability, weight = np.zeros(len(grams)), np.ones(len(grams))
+        left_out = np.full(len(grams), layout.leave_one_out)
+        for codes, hashes in _lookups(language, grams, layout):
+            places = asked.get_indexer(hashes.ravel()).reshape(hashes.shape)[:, codes]
+            chosen = np.where(left_out, places[-1], places[:2])
+            own, context = chosen[0], chosen[-1]
+            probability += weight * shares[own]
+            weight *= backoffs[context]
+            # The suffix loses a continuation only if no occurrence of this n-gram remains.
+            left_out &= shares[own] == 0
+        probability += weight / _ALPHABET
+        totals[rows] = np.add.reduceat(np.log(probability)[occurrences], offsets[:-1])
     return pa.table({"doc_key": block["doc_key"], "log_probability": totals})

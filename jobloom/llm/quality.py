@@ -59,12 +59,13 @@ def assess_quality(
     """One row per row of ``docs`` (``doc_id``, ``text``, ``lang``) with its measures and verdict.
 
     Columns: doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed, kept,
-    lang, log_perplexity, band_lower, band_upper and doc_key. Without a ``model`` one is counted on
-    all of ``docs``. Bands rest on all documents of the language that pass the basic rules, and are
-    null if there is none. A null text is empty and fails those rules, and null is a language of its
-    own. Repeated rows get the same verdict, and no documents give no rows.
+    lang, log_perplexity, band_lower, band_upper and doc_key. Without the ``model`` of another
+    corpus, a leave-one-out model is counted on all of ``docs``. Bands rest on all documents of the
+    language that pass the basic rules, and are null if there is none. A null text is empty and
+    fails those rules, and null is a language of its own. Repeated rows get the same verdict, and no
+    documents give no rows.
     """
-    scores = log_probabilities(docs, model or fit_ngram_model(docs))
+    scores = log_probabilities(docs, model or fit_ngram_model(docs, leave_one_out=True))
     scores = scores.groupBy("doc_key").agg(F.max("log_probability").alias("log_probability"))
     counts = ", ".join(f"{name} long" for name in _MEASURES)
     measures = map_texts(keyed_texts(docs, "lang"), _measure, counts)
