@@ -14,7 +14,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from jobloom.llm.arrays import binary_array, bytes_of, joined_lists, offsets_of, portions
 from jobloom.llm.bpe_automaton import Automaton, compile_merges
-from jobloom.llm.chunks import ID_LISTS, ChunkEncoder, read_tokenizer, respects_chunks
+from jobloom.llm.chunks import ID_LISTS, ChunkEncoder, per_worker, read_tokenizer, respects_chunks
 from jobloom.llm.documents import clean_text, map_texts
 
 _IDS_PER_PORTION = 1 << 20
@@ -59,9 +59,7 @@ class BpeCodec:
         A null text has no ids. The spelling of a special token becomes its id, and none is added.
         Every row is encoded by itself, whatever its id and however often it is repeated.
         """
-        tables = docs.sparkSession.sparkContext.broadcast(tuple(self.automaton))
-        added = self.added
-        encoder = ChunkEncoder(lambda new: encode_chunks(new, Automaton(*tables.value), added))
+        encoder = per_worker(docs.sparkSession, _text_encoder, tuple(self.automaton), self.added)
 
         def encode(texts: pa.Array) -> tuple:
             ids = encoder(texts)
@@ -117,6 +115,10 @@ def encode_chunks(chunks: pa.Array, automaton: Automaton, added: dict[str, int])
     return joined_lists(ids.take(places.take(words.indices)), np.array(offsets))
 
 
+def _text_encoder(tables: tuple[np.ndarray, ...], added: dict[str, int]) -> ChunkEncoder:
+    return ChunkEncoder(lambda chunks: encode_chunks(chunks, Automaton(*tables), added))
+
+
 def _flat_ids(ids: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     if pa.types.is_list(ids.type):
         lengths = ids.value_lengths().fill_null(0).to_numpy()

@@ -12,13 +12,16 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
-from jobloom.llm.arrays import binary_array, bytes_of, joined_lists
+from jobloom.llm.arrays import binary_array, bytes_of, hash_strings, joined_lists
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 ID_LISTS = pa.list_(pa.int32())
+Encoder = Callable[[pa.Array], pa.ListArray]
 
-REMEMBERED_BYTES = 12 << 20
+REMEMBERED_BYTES = 24 << 20
+_SLOTS = 1 << 23
 _CHUNKS_PER_CALL = 10_000
 
 
@@ -45,9 +48,12 @@ def respects_chunks(spec: dict) -> bool:
 
 
 class ChunkEncoder:
-    """Turns texts into lists of ids, and asks ``encode`` only for chunks it does not remember."""
+    """Turns texts into lists of ids, and asks ``encode`` only for chunks it does not remember.
 
-    def __init__(self, encode: Callable[[pa.Array], pa.ListArray]):
+    A chunk's hash leads to one remembered chunk, which counts only if it really is the same.
+    """
+
+    def __init__(self, encode: Encoder):
         self._encode = encode
         self._forget()
 
@@ -56,17 +62,36 @@ class ChunkEncoder:
             self._forget()
         chunks, offsets = _split(texts)
         coded = chunks.dictionary_encode()
-        places = pc.index_in(coded.dictionary, self._chunks).fill_null(-1).to_numpy().copy()
-        new = coded.dictionary.filter(places < 0)
-        places[places < 0] = len(self._chunks) + np.arange(len(new))
+        slots = hash_strings(coded.dictionary) % _SLOTS
+        places = self._places[slots]
+        differs = pc.not_equal(self._chunks.take(places), coded.dictionary)
+        new, is_new = coded.dictionary.filter(differs), differs.to_numpy(zero_copy_only=False)
+        self._places[slots[is_new]] = places[is_new] = len(self._chunks) + np.arange(len(new))
         calls = (new[at : at + _CHUNKS_PER_CALL] for at in range(0, len(new), _CHUNKS_PER_CALL))
         encoded = [self._encode(part.cast(pa.string())) for part in calls]
         self._chunks = pa.concat_arrays([self._chunks, new])
         self._ids = pa.concat_arrays([self._ids, *encoded])
-        return joined_lists(self._ids.take(places[coded.indices.to_numpy()]), offsets)
+        ids = self._ids.take(places).take(coded.indices)
+        return joined_lists(ids, offsets)
 
     def _forget(self) -> None:
-        self._chunks, self._ids = pa.array([], pa.binary()), pa.array([], ID_LISTS)
+        self._chunks, self._ids = pa.array([b""]), pa.array([[]], ID_LISTS)
+        self._places = np.zeros(_SLOTS, np.int32)
+
+
+def per_worker(spark: SparkSession, make: Callable[..., Encoder], *given) -> Encoder:
+    """The encoder that ``make`` builds from the broadcast ``given``, once in each Python worker.
+
+    A worker keeps a broadcast between tasks, and with it the encoder and what that remembers.
+    """
+    shared = spark.sparkContext.broadcast({"given": given})
+
+    def encode(texts: pa.Array) -> pa.ListArray:
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = make(*shared.value["given"])
+        return shared.value["encoder"](texts)
+
+    return encode
 
 
 def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:

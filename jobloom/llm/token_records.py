@@ -14,7 +14,7 @@ import json
 import os
 import struct
 from bisect import bisect_right
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from itertools import groupby
 
 import numpy as np
@@ -27,7 +27,14 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from jobloom.llm.arrays import binary_array, list_array, offsets_of, portions
-from jobloom.llm.chunks import ID_LISTS, ChunkEncoder, read_tokenizer, respects_chunks
+from jobloom.llm.chunks import (
+    ID_LISTS,
+    ChunkEncoder,
+    Encoder,
+    per_worker,
+    read_tokenizer,
+    respects_chunks,
+)
 from jobloom.llm.crc32c import masked_crc32c
 from jobloom.llm.documents import PORTION_BYTES, attach, keyed_texts, text_portions
 from jobloom.llm.files import TaskFolder
@@ -144,19 +151,17 @@ def _first_ids_of_files(docs: DataFrame, docs_per_file: int) -> list[int]:
 
 
 def _payloads(texts: DataFrame, tokenizer_json: str, end_id: int, firsts: list[int]) -> DataFrame:
-    shared = texts.sparkSession.sparkContext.broadcast((tokenizer_json, firsts))
     by_chunks = respects_chunks(json.loads(tokenizer_json))
+    encode = per_worker(texts.sparkSession, _library_encoder, tokenizer_json, by_chunks)
 
     def serialize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        spec, bounds = shared.value
-        encode = ChunkEncoder(_library_encoder(spec)) if by_chunks else _library_encoder(spec)
         for batch in text_portions(batches):
             lists = encode(batch["text"])
             ends = lists.offsets.to_numpy()[1:]
             ids = np.insert(lists.values.to_numpy(), ends, end_id)
             sequences = np.split(ids, ends[:-1] + np.arange(1, len(ends)))
             doc_ids = batch["doc_key"].field("doc_id").to_pylist()
-            parts = [0 if doc_id is None else bisect_right(bounds, doc_id) for doc_id in doc_ids]
+            parts = [0 if doc_id is None else bisect_right(firsts, doc_id) for doc_id in doc_ids]
             yield pa.record_batch(
                 {
                     "doc_key": batch["doc_key"],
@@ -171,7 +176,7 @@ def _payloads(texts: DataFrame, tokenizer_json: str, end_id: int, firsts: list[i
     return spread(texts).mapInArrow(serialize, schema)
 
 
-def _library_encoder(tokenizer_json: str) -> Callable[[pa.Array], pa.ListArray]:
+def _library_encoder(tokenizer_json: str, by_chunks: bool) -> Encoder:
     # A task has one core, and the library would start a thread for each core of the machine.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(tokenizer_json)
@@ -182,7 +187,7 @@ def _library_encoder(tokenizer_json: str) -> Callable[[pa.Array], pa.ListArray]:
         encodings = tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
         return pa.array([encoding.ids for encoding in encodings], ID_LISTS)
 
-    return encode
+    return ChunkEncoder(encode) if by_chunks else encode
 
 
 def _payload(doc_id: int | None, ids: np.ndarray) -> bytes:
