@@ -24,7 +24,7 @@ from jobloom.session import materialize
 
 # A tile holds about this many shingles. Each member counts for some more, to bound their number.
 TILE_SHINGLES = 500_000
-_MEMBER_COST = 500
+_MEMBER_COST = 2500
 
 # Of several documents, the one with the smallest id comes first, and one without an id last.
 _PRECEDENCE = "struct(doc_key.doc_id IS NULL AS nameless, doc_key)"
