@@ -110,7 +110,9 @@ class Adam:
 
 
 def _projected(weights: Weights, direction: int, inputs: np.ndarray) -> np.ndarray:
-    return inputs @ weights["input"][direction] + weights["gate_bias"][direction]
+    projected = inputs @ weights["input"][direction]
+    projected += weights["gate_bias"][direction]
+    return projected
 
 
 def _steps(

@@ -11,6 +11,7 @@ from dataclasses import asdict, dataclass
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
@@ -27,14 +28,14 @@ from jobloom.llm.arrays import (
     sorted_distinct,
     split_words,
 )
-from jobloom.llm.documents import clean_text, map_texts
+from jobloom.llm.documents import clean_text, map_texts, release_memory
 
 WINDOW_WORDS, WINDOW_STRIDE = 48, 36
 
 _NGRAM_BYTES = (3, 5, 7)
-_BUCKET_BITS = 19
 _EMBEDDING_SIZE, _HIDDEN_SIZE = 4, 16
-_FIBONACCI = 0x9E3779B97F4A7C15
+# An embedding is learnt for what the sample uses this often; all else reads as unknown.
+_MIN_USES = 3
 
 
 @dataclass(frozen=True)
@@ -54,12 +55,12 @@ class Training:
     steps_per_pass: int = 60
     batch_size: int = 96
     rate: float = 0.02
-    embedding_rate: float = 0.3
+    embedding_rate: float = 0.1
     seed: int = 0
 
 
 class _Reading(NamedTuple):
-    """Texts as the network sees them: buckets of their distinct words, and windows over these."""
+    """Texts as the network sees them: their distinct words and n-grams, and windows of words."""
 
     words: np.ndarray
     ngrams: np.ndarray
@@ -70,20 +71,31 @@ class _Reading(NamedTuple):
 
 @dataclass
 class ToxicityModel:
-    """Hashed embeddings of words and character n-grams, and the network's weights: always 17 MB."""
+    """Embeddings of words and character n-grams, and the network's weights.
 
+    Each table has a row per key, and a last one for the unknown. The sample bounds their size.
+    """
+
+    word_keys: pd.Index
+    ngram_keys: pd.Index
     words: np.ndarray
     ngrams: np.ndarray
     weights: gru.Weights
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         """The probability of each text's most toxic window; 0 for a text without words."""
-        reading = _read(texts)
+        reading = self.located(_read(texts))
         scores, has_words = np.zeros(len(texts)), np.diff(reading.window_offsets) > 0
         worst = np.maximum.reduceat(self.logits(reading), reading.window_offsets[:-1][has_words])
         scores[has_words] = gru.sigmoid(worst.astype(np.float64))
         return scores
 
+    def located(self, reading: _Reading) -> _Reading:
+        """The reading with rows of the embeddings in the place of keys."""
+        words = self.word_keys.get_indexer(reading.words)
+        ngrams = self.ngram_keys.get_indexer(reading.ngrams).astype(np.int32)
+        return reading._replace(words=words, ngrams=ngrams)
+
     def logits(self, reading: _Reading) -> np.ndarray:
         inputs = self.embed(reading.words, reading.ngrams, reading.ngram_offsets)
         return gru.logits(self.weights, inputs, reading.windows)
@@ -108,7 +120,8 @@ def fit_toxicity_model(
     The same rows and settings give the same model.
     """
     sample = _labelled_sample(docs, labels, training)
-    return train(sample["text"].combine_chunks(), sample["toxic"].to_numpy(), training)
+    toxic_share = _usable(labels).selectExpr("avg(int(toxic))").first()[0]
+    return train(sample["text"].combine_chunks(), sample["toxic"].to_numpy(), toxic_share, training)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -126,22 +139,26 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return map_texts(texts, score, "score double")
 
 
-def train(texts: pa.Array, toxic: np.ndarray, training: Training = Training()) -> ToxicityModel:
+def train(
+    texts: pa.Array, toxic: np.ndarray, toxic_share: float, training: Training = Training()
+) -> ToxicityModel:
     """Fit a model to texts, each of which has a word, and to their boolean labels.
 
     Labels belong to documents, so each step draws documents and then one window of each. At first
     any window will do. Later the draw favours those that score highest: in a toxic text they are
-    the likely reason for its label, and in a clean one the likeliest false alarm.
+    the likely reason for its label, and in a clean one the likeliest false alarm. At the end the
+    scores are calibrated for documents of which ``toxic_share`` are toxic.
     """
     random = np.random.default_rng(training.seed)
-    tables = np.zeros((2, 1 << _BUCKET_BITS, _EMBEDDING_SIZE), np.float32)
-    model = ToxicityModel(*tables, gru.initial_weights(2 * _EMBEDDING_SIZE, _HIDDEN_SIZE, random))
+    reading = _read(texts)
+    release_memory()
+    weights = gru.initial_weights(2 * _EMBEDDING_SIZE, _HIDDEN_SIZE, random)
+    model = ToxicityModel(*_counted_embeddings(reading, toxic), weights)
     if toxic.all() or not toxic.any():
         model.weights["bias"][:] = -10
         return model
 
-    reading = _read(texts)
-    _start_from_counts(model, reading, toxic)
+    reading = model.located(reading)
     optimizer = gru.Adam(model.weights)
     offsets, owners = reading.window_offsets, owners_of(reading.window_offsets)
     classes = np.flatnonzero(toxic), np.flatnonzero(~toxic)
@@ -163,14 +180,31 @@ def train(texts: pa.Array, toxic: np.ndarray, training: Training = Training()) -
         by_word, by_spelling = np.hsplit(-decay * training.embedding_rate * by_input[1:], 2)
         np.add.at(model.words, batch.words, by_word)
         np.add.at(model.ngrams, batch.ngrams, by_spelling[owners_of(batch.ngram_offsets)])
+
+    worst = np.maximum.reduceat(model.logits(reading), offsets[:-1]).astype(np.float64)
+    model.weights["bias"] += _calibration(worst, toxic, toxic_share)
     return model
 
 
+def _calibration(logits: np.ndarray, toxic: np.ndarray, toxic_share: float) -> float:
+    """The shift of the documents' logits after which their mean score is the ``toxic_share``.
+
+    Training on single windows of equally many toxic and clean texts leaves the scores too high.
+    """
+    weights = np.where(toxic, toxic_share / toxic.sum(), (1 - toxic_share) / (~toxic).sum())
+    low, high = -30.0, 30.0
+    while high - low > 1e-3:
+        shift = (low + high) / 2
+        too_high = weights @ gru.sigmoid(logits + shift) > toxic_share
+        low, high = (low, shift) if too_high else (shift, high)
+    return low
+
+
 def _read(texts: pa.Array) -> _Reading:
     vocabulary, codes, offsets = split_words(texts)
     plain = pc.utf8_trim(pc.utf8_lower(vocabulary), string.punctuation).dictionary_encode()
     rows = np.append(plain.indices.to_numpy()[codes] + 1, np.int32(0))
-    words = _buckets(hash_strings(plain.dictionary))
+    words = hash_strings(plain.dictionary)
 
     # The last window ends with its text, so only a text that is shorter than a window is padded.
     lengths = np.diff(offsets)
@@ -199,31 +233,32 @@ def _excerpt(reading: _Reading, chosen: np.ndarray) -> _Reading:
 
 
 def _character_ngrams(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets of the n-grams of each word between two blanks, and the words' offsets."""
+    """The n-grams of each word between two blanks, as numbers, and the words' offsets."""
     data, offsets = bytes_of(pc.binary_join_element_wise(" ", words.cast(pa.string()), " ", ""))
     padded = np.append(data, np.zeros(8, np.uint8))
     next_eight = np.ndarray(len(data), "<u8", padded, strides=(1,)).copy()
-    room = np.repeat(offsets[1:], np.diff(offsets)) - np.arange(len(data))
-    buckets = np.stack([_buckets(next_eight & (256**n - 1)) for n in _NGRAM_BYTES], axis=1)
-    counts = sum(np.maximum(np.diff(offsets) - n + 1, 0) for n in _NGRAM_BYTES)
-    return buckets[np.stack([room >= n for n in _NGRAM_BYTES], axis=1)], offsets_of(counts)
-
-
-def _buckets(values: np.ndarray) -> np.ndarray:
-    mixed = values * _FIBONACCI
-    return (((mixed ^ mixed >> 32) * _FIBONACCI) >> (64 - _BUCKET_BITS)).astype(np.int32)
+    counts = [np.maximum(np.diff(offsets) - n + 1, 0) for n in _NGRAM_BYTES]
+    by_word = offsets_of(sum(counts))
+    ngrams, free = np.zeros(by_word[-1], np.uint64), by_word[:-1]
+    for n, count in zip(_NGRAM_BYTES, counts):
+        ngrams[ranges(free, count)] = next_eight[ranges(offsets[:-1], count)] & (256**n - 1)
+        free = free + count
+    return ngrams, by_word
 
 
-def _labelled_sample(docs: DataFrame, labels: DataFrame, training: Training) -> pa.Table:
-    texts = docs.select(F.col("doc_id").cast("long"), clean_text().alias("text"))
-    known = (
+def _usable(labels: DataFrame) -> DataFrame:
+    return (
         labels.select(F.col("doc_id").cast("long"), F.col("toxic").cast("int"))
-        .where("toxic IN (0, 1)")
+        .where("toxic IN (0, 1) AND doc_id IS NOT NULL")
         .groupBy("doc_id")
         .agg(F.expr("max(toxic) = 1 AS toxic"))
-        .join(texts.select("doc_id").distinct(), "doc_id")
-        .withColumn("draw", F.xxhash64(F.lit(training.seed), "doc_id"))
     )
+
+
+def _labelled_sample(docs: DataFrame, labels: DataFrame, training: Training) -> pa.Table:
+    texts = docs.select(F.col("doc_id").cast("long"), clean_text().alias("text"))
+    known = _usable(labels).join(texts.select("doc_id").distinct(), "doc_id")
+    known = known.withColumn("draw", F.xxhash64(F.lit(training.seed), "doc_id"))
     toxic, clean = (
         known.where(condition).orderBy("draw").limit(training.docs_per_class)
         for condition in ("toxic", "NOT toxic")
@@ -236,19 +271,24 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, training: Training) ->
     return fitting.toArrow().sort_by([("toxic", "ascending"), ("so_far", "ascending")])
 
 
-def _start_from_counts(model: ToxicityModel, reading: _Reading, toxic: np.ndarray) -> None:
-    """Start one dimension of each embedding at how much more often toxic documents use it."""
+def _counted_embeddings(reading: _Reading, toxic: np.ndarray) -> list:
+    """The keys and the tables. One dimension starts at how much more toxic texts use the key."""
     rows = len(reading.words) + 1
     uses = owners_of(reading.window_offsets)[:, None] * rows + reading.windows
     holders, held = np.divmod(sorted_distinct(uses.ravel()), rows)
     by_word = [np.bincount(held[toxic[holders] == label], minlength=rows)[1:] for label in (1, 0)]
-    by_ngram = (np.repeat(counts, np.diff(reading.ngram_offsets)) for counts in by_word)
-    for table, buckets, counts, scale in (
-        (model.words, reading.words, by_word, 0.5),
-        (model.ngrams, reading.ngrams, by_ngram, 0.2),
+    keys, tables = [], []
+    for used, per_word, scale in (
+        (reading.words, 1, 0.5),
+        (reading.ngrams, np.diff(reading.ngram_offsets), 0.2),
     ):
-        in_toxic, in_clean = (np.bincount(buckets, each, len(table)) for each in counts)
-        table[:, 0] = scale * _evidence(in_toxic, in_clean)
+        codes, distinct = pd.factorize(used, size_hint=rows)
+        counts = [np.bincount(codes, np.repeat(each * 1.0, per_word)) for each in by_word]
+        common = sum(counts) >= _MIN_USES
+        keys.append(pd.Index(distinct[common]))
+        tables.append(np.zeros((common.sum() + 1, _EMBEDDING_SIZE), np.float32))
+        tables[-1][:-1, 0] = scale * _evidence(*counts)[common]
+    return keys + tables
 
 
 def _evidence(in_toxic: np.ndarray, in_clean: np.ndarray) -> np.ndarray:
