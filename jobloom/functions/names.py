@@ -1,5 +1,6 @@
 """Company names and job titles reduced to the words that identify them."""
 
+import re
 import unicodedata
 
 from pyspark.sql import Column
@@ -15,15 +16,20 @@ LEVEL_WORDS = (
     "apprentice", "graduate", "i", "ii", "iii", "intermediate", "iv", "jr", "junior", "lead",
     "senior", "sr", "trainee",
 )
+# Words that give the conditions of a job, wherever in the title they stand.
+CONDITION_WORDS = (
+    "bilingual", "casual", "days", "evenings", "full time", "fulltime", "hiring", "hybrid",
+    "nights", "on site", "onsite", "part time", "parttime", "permanent", "remote", "seasonal",
+    "start now", "temporary", "urgent", "weekends",
+)
 
-# Latin letters with accents, and the plain letter that each is built on.
+# Latin letters with accents, strokes or hooks, and the plain letter that each is built on.
 _PLAIN_LETTERS = {
-    letter: unicodedata.normalize("NFD", letter)[0]
+    letter: base[1].lower()
     for letter in map(chr, [*range(0x00C0, 0x0250), *range(0x1E00, 0x1F00)])
-    if letter.islower() and not unicodedata.is_normalized("NFD", letter)
+    if (base := re.match("LATIN SMALL LETTER ([A-Z]) WITH", unicodedata.name(letter)))
 }
-# Remarks in brackets, and all that follows a comma, a quote or a free-standing dash or slash.
-_REMARKS = r'(?s)\([^()]*\)|\[[^\[\]]*\]|<[^<>]*>|(?<=\S)(?:,|\h"|\h[-–—/|]\h).*'
+_LIGATURES = {"æ": "ae", "œ": "oe", "ð": "d", "þ": "th"}
 
 
 def fold(text: Column | str) -> Column:
@@ -31,6 +37,8 @@ def fold(text: Column | str) -> Column:
     plain = F.translate(
         F.lower(F.upper(text)), "".join(_PLAIN_LETTERS), "".join(_PLAIN_LETTERS.values())
     )
+    for letter, spelled_out in _LIGATURES.items():
+        plain = F.replace(plain, F.lit(letter), F.lit(spelled_out))
     joined = F.regexp_replace(plain, r"[\u0300-\u036f.'’]", "")
     return F.trim(F.regexp_replace(joined, r"[^\p{L}\p{M}\p{N}&+#]+", " "))
 
@@ -43,7 +51,7 @@ def company_key(company: Column | str) -> Column:
 
 
 def title_core(title: Column | str) -> Column:
-    """The folded title without remarks and level: ``Senior Cook (Nights)`` is ``cook``."""
-    words = F.split(fold(F.regexp_replace(title, _REMARKS, " ")), " ")
-    core = F.array_join(F.array_except(words, F.split(F.lit(" ".join(LEVEL_WORDS)), " ")), " ")
+    """The whole folded title but its level and conditions: ``Urgent - Senior Cook`` is ``cook``."""
+    incidental = rf"(?:^| )(?:{'|'.join([*LEVEL_WORDS, *CONDITION_WORDS])})(?= |$)"
+    core = F.trim(F.regexp_replace(fold(title), incidental, ""))
     return F.coalesce(F.nullif(core, F.lit("")), fold(title))

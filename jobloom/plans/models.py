@@ -1,23 +1,22 @@
-"""Models learnt from the jobs: a job's family, and the pay to expect."""
+"""Models learnt from the jobs: a job's family, and the pay to expect.
+
+Both are tables with one row per token that are joined to the jobs, so every token counts.
+"""
 
-from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizerModel, IndexToString, StringIndexer
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobloom.functions.names import fold, title_core
+from jobloom.operators.joins import lookup
+from jobloom.operators.ridge import token_effects
 from jobloom.plans.market import with_details
 from jobloom.session import materialize
 
-_FAMILY_VOCABULARY = 50_000
-# Few enough for the regression to be solved exactly in one pass over the examples.
-_PAY_VOCABULARY = 2_000
-_PAY_MIN_EXAMPLES = 3
-_PAY_RIDGE = 0.01
+_FAMILY_SMOOTHING = 0.1
+# A token's effect on pay is shrunk as if this many more examples showed none.
+_PAY_PENALTY = 2.0
 
 
 class FamilyPredictions(NamedTuple):
@@ -38,22 +37,8 @@ def _tagged(kind: str, values: Column) -> Column:
     return F.transform(values, lambda value: F.concat(F.lit(f"{kind}:"), value))
 
 
-def _vectorizer(
-    examples: DataFrame, size: int, min_examples: int = 1
-) -> Callable[[DataFrame], DataFrame] | None:
-    """Turns ``tokens`` into ``features`` by the commonest tokens; None without examples."""
-    tokens = examples.selectExpr("explode(array_distinct(tokens)) AS token")
-    common = dict(tokens.groupBy("token").count().orderBy(F.desc("count"), "token").take(size))
-    if not common:
-        return None
-    enough = min(min_examples, max(common.values()))
-    vocabulary = [token for token, count in common.items() if count >= enough]
-    model = CountVectorizerModel.from_vocabulary(vocabulary, "tokens", "features", binary=True)
-    return model.transform
-
-
 def classify_families(jobs: DataFrame, labels: DataFrame) -> FamilyPredictions:
-    """Assign every job a family by naive Bayes on its title and the skills of its posting.
+    """Assign every job a family by naive Bayes on its whole title and the skills of its posting.
 
     Labels marked ``held_out`` are used only to measure the accuracy.
     """
@@ -62,21 +47,33 @@ def classify_families(jobs: DataFrame, labels: DataFrame) -> FamilyPredictions:
         _tagged("skill", F.coalesce("skills", F.array())),
     )
     described = with_details(jobs).withColumn("core", title_core("job_title"))
-    described = described.select("fingerprint", tokens.alias("tokens"))
+    described = described.select("fingerprint", F.array_distinct(tokens).alias("tokens"))
     described = materialize(described.join(labels, "fingerprint", "left"))
     examples = described.where("job_family IS NOT NULL AND NOT held_out")
 
-    vectorize = _vectorizer(examples, _FAMILY_VOCABULARY)
-    if vectorize is None:
+    # Families are few, as people assign them by hand.
+    families = examples.groupBy("job_family").agg(F.count("*"), F.sum(F.size("tokens")))
+    families = sorted(families.collect())
+    if not families:
         unknown = jobs.selectExpr("fingerprint", "CAST(NULL AS string) AS predicted_family")
         return FamilyPredictions(unknown, None)
-    families = StringIndexer(inputCol="job_family", outputCol="label").fit(examples)
-    model = NaiveBayes(smoothing=0.1).fit(families.transform(vectorize(examples)))
-    names = IndexToString(
-        inputCol="prediction", outputCol="predicted_family", labels=families.labels
+    by_family = F.array(*(F.count_if(F.col("job_family") == name) for name, *_ in families))
+    uses = examples.select("job_family", F.explode("tokens").alias("token"))
+    counts = materialize(uses.groupBy("token").agg(by_family.alias("counts")))
+    unseen = _FAMILY_SMOOTHING * counts.count()
+
+    def scored(number: int, name: str, size: int, token_uses: int) -> Column:
+        likelihood = (F.col("counts")[number] + _FAMILY_SMOOTHING) / (token_uses + unseen)
+        score = F.log(F.lit(size)) + F.zeroifnull(F.sum(F.log(likelihood)))
+        return F.struct(F.round(score, 9).alias("score"), F.lit(name).alias("name"))
+
+    best = F.array_max(F.array(*(scored(n, *family) for n, family in enumerate(families))))
+    uses = described.withColumn("token", F.explode("tokens")).drop("tokens")
+    predicted = materialize(
+        lookup(uses, counts, "token", spread_by="fingerprint")
+        .groupBy("fingerprint", "job_family", "held_out")
+        .agg(best["name"].alias("predicted_family"))
     )
-
-    predicted = names.transform(model.transform(vectorize(described)))
     score = predicted.where("held_out").selectExpr("avg(int(predicted_family = job_family))")
     return FamilyPredictions(predicted.select("fingerprint", "predicted_family"), score.first()[0])
 
@@ -97,20 +94,24 @@ def estimate_pay(jobs: DataFrame, held_out: Column) -> PayEstimates:
         "fingerprint",
         F.col("yearly_pay").alias("stated_pay"),
         held_out.alias("held_out"),
-        tokens.alias("tokens"),
+        F.array_distinct(tokens).alias("tokens"),
     )
     described = materialize(described)
     examples = described.where("stated_pay < double('infinity') AND NOT held_out")
-
-    vectorize = _vectorizer(examples, _PAY_VOCABULARY, _PAY_MIN_EXAMPLES)
-    if vectorize is None:
-        predicted = described.withColumn("prediction", F.lit(None).cast("double"))
-    else:
-        regression = LinearRegression(solver="normal", regParam=_PAY_RIDGE)
-        model = regression.fit(vectorize(examples).withColumn("label", F.log1p("stated_pay")))
-        predicted = model.transform(vectorize(described))
-    estimates = predicted.selectExpr(
-        "fingerprint", "stated_pay", "held_out", "round(expm1(prediction), 2) AS estimated_pay"
+    usual = F.lit(examples.select(F.avg(F.log1p("stated_pay"))).first()[0]).cast("double")
+    uses = examples.select(
+        F.col("fingerprint").alias("example"),
+        F.explode("tokens").alias("token"),
+        (F.log1p("stated_pay") - usual).alias("target"),
+    )
+    effects = token_effects(materialize(uses), _PAY_PENALTY)
+
+    estimate = F.round(F.expm1(usual + F.greatest(F.zeroifnull(F.sum("effect")), -usual)), 2)
+    uses = described.withColumn("token", F.explode("tokens")).drop("tokens")
+    estimates = materialize(
+        lookup(uses, effects, "token", spread_by="fingerprint")
+        .groupBy("fingerprint", "stated_pay", "held_out")
+        .agg(estimate.alias("estimated_pay"))
     )
     error = estimates.where("held_out").selectExpr("avg(abs(estimated_pay - stated_pay))")
     return PayEstimates(estimates, error.first()[0])

@@ -4,16 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobloom.functions.names import company_key, title_core
+from jobloom.functions.urls import ad_key
 from jobloom.operators.joins import lookup
 from jobloom.session import materialize
 
-# An ending such as "Holdings" or "& Sons" has at most this many words, and counts as generic if
-# this many different names end in it.
-_ENDING_WORDS = 3
-_GENERIC_ENDING_NAMES = 3
-# A role such as "data entry clerk" has at most this many words. It absorbs a longer title that
-# contains it if it has this many times the title's jobs.
-_ROLE_WORDS = 4
+# A title absorbs a longer one that has all its words if it has this many times that one's jobs.
 _ROLE_DOMINANCE = 3
 
 
@@ -21,12 +16,13 @@ def resolve_companies(jobs: DataFrame) -> DataFrame:
     """For each spelling in ``company`` the employer's key and its most used spelling.
 
     Spellings are one employer if they differ only in case, spacing, accents, punctuation or legal
-    form. A bare name also joins a longer one that adds a generic ending ("Acme", "Acme Holdings"),
-    provided there is no second longer one that it could stand for.
+    form. A short name also joins a longer one that begins with it ("Acme", "Acme Holdings") if one
+    ad has appeared under both, and under no second longer one that it could stand for.
     """
     spellings = jobs.groupBy("company").agg(F.expr("count(*) AS job_count"))
-    spellings = materialize(spellings.withColumn("name", company_key("company")))
-    keyed = lookup(spellings, _full_names(spellings), "name", spread_by="company")
+    spellings = spellings.withColumn("words", F.split(company_key("company"), " "))
+    spellings = materialize(spellings.withColumn("name", F.array_join("words", "")))
+    keyed = lookup(spellings, materialize(_full_names(jobs, spellings)), "name", spread_by="company")
     keyed = materialize(
         keyed.selectExpr("company", "coalesce(full_name, name) AS company_key", "job_count")
     )
@@ -45,65 +41,79 @@ def resolve_companies(jobs: DataFrame) -> DataFrame:
     )
 
 
-def _full_names(spellings: DataFrame) -> DataFrame:
-    """Each short ``name`` that exactly one ``full_name`` extends, and by a generic ending."""
-    cuts = (
-        spellings.selectExpr("name AS full_name", "split(name, ' ') AS words")
-        .distinct()
-        .selectExpr("*", f"explode(sequence(1, {_ENDING_WORDS})) AS cut")
-        .where("cut < size(words)")
-        .selectExpr(
-            "full_name",
-            "array_join(slice(words, 1, size(words) - cut), ' ') AS name",
-            "array_join(slice(words, -cut, cut), ' ') AS ending",
-        )
+def _full_names(jobs: DataFrame, spellings: DataFrame) -> DataFrame:
+    """Each short ``name`` that shares an ad with exactly one ``full_name`` that extends it."""
+    ads = jobs.select("company", ad_key("url").alias("ad")).dropna().distinct()
+    named = materialize(lookup(ads, spellings, "company", spread_by="ad"))
+    beginnings = (
+        named.where("size(words) > 1")
+        .selectExpr("*", "explode(sequence(1, size(words) - 1)) AS length")
+        .selectExpr("ad", "name AS full_name", "array_join(slice(words, 1, length), '') AS name")
     )
-    endings = cuts.groupBy("ending").agg(F.expr("count(*) AS names"))
     return (
-        lookup(cuts, endings, "ending", spread_by="name")
+        beginnings.join(named, ["ad", "name"], "left_semi")
         .groupBy("name")
-        .agg(
-            F.expr("min(full_name) AS full_name"),
-            F.expr(f"count(*) = 1 AND min(names) >= {_GENERIC_ENDING_NAMES} AS certain"),
-        )
-        .where("certain")
-        .drop("certain")
+        .agg(F.expr("min(full_name) AS full_name"), F.expr("max(full_name) AS other"))
+        .where("full_name = other")
+        .drop("other")
     )
 
 
 def title_groups(jobs: DataFrame) -> DataFrame:
-    """For each distinct title its ``role`` and the ``title_group`` of related roles.
+    """For each distinct title its ``role``, without level and conditions, and its ``title_group``.
 
-    Roles are learnt from the titles: a title's core is a role unless it contains a much more common
-    core, so "newly qualified ward nurse" has the role "ward nurse". Roles that end in the same word
-    form a group, and that word ("nurse") is the search term that finds them all.
+    Groups are learnt from whole titles, whatever the order of their words. A role heads a group
+    unless it contains a much more common one. Every other role joins the head that it contains with
+    the most jobs and the rarest words: "newly qualified ward nurse" joins "ward nurse". Sharing a
+    word is not enough, so "software engineer" and "train engineer" stay apart.
     """
     titles = jobs.groupBy("job_title").agg(F.expr("count(*) AS job_count"))
-    titles = materialize(titles.withColumn("core", title_core("job_title")))
-    cores = titles.groupBy("core").agg(F.expr("sum(job_count) AS core_jobs"))
+    titles = titles.withColumn("role", title_core("job_title"))
+    words = F.sort_array(F.array_distinct(F.split("role", " ")))
+    titles = materialize(titles.withColumn("words", words))
+    roles = materialize(_weighted_roles(titles))
 
-    phrases = (
-        cores.selectExpr("*", "split(core, ' ') AS words")
-        .selectExpr("*", f"explode(sequence(1, least(size(words), {_ROLE_WORDS}))) AS length")
-        .selectExpr("*", "explode(sequence(1, size(words) - length + 1)) AS start")
-        .selectExpr("core", "core_jobs", "array_join(slice(words, start, length), ' ') AS role")
+    # A contained role is found through its rarest word, which few other roles have.
+    common = roles.where(f"jobs >= {_ROLE_DOMINANCE}").selectExpr(
+        "rarest AS word", "struct(jobs * weight AS strength, name, words, jobs) AS head"
     )
-    roles = (
-        lookup(phrases, cores.toDF("role", "role_jobs"), "role", spread_by="core", how="inner")
-        .where(f"role_jobs >= {_ROLE_DOMINANCE} * core_jobs")
-        .groupBy("core")
-        .agg(F.expr("max(struct(role_jobs, role)).role AS role"))
+    contained = materialize(
+        roles.selectExpr("words", "jobs", "explode(words) AS word")
+        .join(common, "word")
+        .where(f"head.jobs >= {_ROLE_DOMINANCE} * jobs")
+        .where("size(array_except(head.words, words)) = 0")
+        .selectExpr("words", "head", "head.words AS head_words")
     )
-    assigned = lookup(titles, roles, "core", spread_by="job_title").selectExpr(
-        "job_title",
-        "coalesce(role, core) AS role",
-        "substring_index(coalesce(role, core), ' ', -1) AS title_group",
-        "job_count",
+    heads = (
+        contained.join(contained.selectExpr("words AS head_words"), "head_words", "left_anti")
+        .groupBy("words")
+        .agg(F.expr("max(head).name AS head"))
     )
-    assigned = materialize(assigned)
+    grouped = roles.join(heads, "words", "left")
+    grouped = grouped.selectExpr("words", "coalesce(head, name) AS title_group")
+    assigned = materialize(lookup(titles, grouped, "words", spread_by="job_title"))
     groups = assigned.groupBy("title_group").agg(
         F.expr("count(*) AS group_titles"), F.expr("sum(job_count) AS group_jobs")
     )
     return lookup(assigned, groups, "title_group", spread_by="job_title").select(
         "job_title", "role", "title_group", "job_count", "group_titles", "group_jobs"
     )
+
+
+def _weighted_roles(titles: DataFrame) -> DataFrame:
+    """Each set of ``words``: usual ``name``, ``jobs``, ``rarest`` word, and summed rarity."""
+    roles = titles.groupBy("words").agg(
+        F.expr("max(struct(job_count, role)).role AS name"), F.expr("sum(job_count) AS jobs")
+    )
+    uses = materialize(roles.withColumn("word", F.explode("words")))
+    counts = uses.groupBy("word").agg(F.expr("sum(jobs) AS word_jobs"))
+    rarity = F.log1p(titles.selectExpr("sum(job_count)").scalar() / F.col("word_jobs"))
+    return (
+        lookup(uses, counts, "word", spread_by="name")
+        .withColumn("rarity", rarity)
+        .groupBy("words", "name", "jobs")
+        .agg(
+            F.expr("round(sum(rarity), 6) AS weight"),
+            F.expr("min(struct(word_jobs, word)).word AS rarest"),
+        )
+    )

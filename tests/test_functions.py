@@ -49,6 +49,7 @@ def test_company_key(spark):
         "Smith&Jones L.L.C.": "smith and jones",
         "Smith’s Depot": "smiths depot",
         "Limited": "limited",
+        "Ørsted Łódź Æther": "orsted lodz aether",
     }
     assert applied(spark, company_key, expected) == expected
 
@@ -57,7 +58,8 @@ def test_title_core(spark):
     expected = {
         "Senior Line Cook (Nights)": "line cook",
         "C++ Developer II - Start Now": "c++ developer",
-        "Part-time Nurse, Ward 3": "part time nurse",
+        "Part-time Nurse, Ward 3": "nurse ward 3",
+        "Urgent - Ward Nurse": "ward nurse",
         "Trainee": "trainee",
     }
     assert applied(spark, title_core, expected) == expected
