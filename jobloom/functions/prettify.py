@@ -6,6 +6,7 @@ Where white space has meaning (``pre``, ``textarea``, inside scripts) it is kept
 """
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import escape, unescape
 
@@ -16,8 +17,13 @@ from pyspark.sql import functions as F
 from jobloom.functions.markup import MARKUP, VOID_TAGS, read_attributes
 
 _VERBATIM_TAGS = ("pre", "textarea")
-# Elements whose end tag may be left out before the next of their kind.
-_SELF_ENDING_TAGS = ("dd", "dt", "li", "option", "p", "td", "th", "tr")
+# Start tags, and the open elements whose end tags may be left out before them.
+_ENDED_BY = {
+    **{tag: (tag, "p") for tag in ("li", "option", "p")},
+    **dict.fromkeys(("dd", "dt"), ("dd", "dt", "p")),
+    **dict.fromkeys(("td", "th"), ("td", "th", "p")),
+    "tr": ("tr", "td", "th", "p"),
+}
 # Deeper levels are not indented further, which keeps the output linear in the input.
 _DEEPEST_INDENT = 100
 _WHITE_SPACE = re.compile(r"\s+", re.ASCII)
@@ -58,20 +64,25 @@ def _balanced(html: str) -> Iterator[tuple[str, str, int, str]]:
 
     End tags that close nothing are left out, and missing ones are added.
     """
-    open_tags, text = [], ""
+    open_tags, open_counts, text = [], Counter(), ""
+
+    def close(text_before: str) -> tuple[str, str, int, str]:
+        closed = open_tags.pop()
+        open_counts[closed] -= 1
+        return text_before, closed, -1, f"</{closed}>"
+
     for found in _TEXT_AND_MARKUP.finditer(html):
         text += unescape(found["text"])
         kind, tag = found.lastgroup, (found["tag"] or found["code_tag"] or "").lower()
         is_end_tag = tag.startswith("/")
-        if kind == "less_than" or (is_end_tag and tag[1:] not in open_tags):
+        if kind == "less_than" or (is_end_tag and not open_counts[tag[1:]]):
             text += "" if is_end_tag else "<"
             continue
         if is_end_tag or kind == "text":
             yield text, "", 0, ""
             while open_tags:
-                closed = open_tags.pop()
-                yield "", closed, -1, f"</{closed}>"
-                if closed == tag[1:]:
+                yield (end := close(""))
+                if end[1] == tag[1:]:
                     break
         elif kind == "code":
             yield text, tag, 1, f"<{tag}{_attributes(found['code_attributes'])}>"
@@ -80,14 +91,15 @@ def _balanced(html: str) -> Iterator[tuple[str, str, int, str]]:
         elif tag in VOID_TAGS:
             yield text, tag, 0, f"<{tag}{_attributes(found['attributes'])}/>"
         elif tag:
-            if tag in _SELF_ENDING_TAGS and open_tags[-1:] == [tag]:
-                yield text, open_tags.pop(), -1, f"</{tag}>"
+            while open_tags and open_tags[-1] in _ENDED_BY.get(tag, ()):
+                yield close(text)
                 text = ""
             yield text, tag, 1, f"<{tag}{_attributes(found['attributes'])}>"
             if f" {found['attributes']}".endswith((" /", '"/', "'/")):
                 yield "", tag, -1, f"</{tag}>"
             else:
                 open_tags.append(tag)
+                open_counts[tag] += 1
         else:
             yield text, "", 0, _remark(found)
         text = ""

@@ -1,6 +1,7 @@
 """Reading cards and posting facts out of html, and the indented form. All pages are made up."""
 
 import random
+import time
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
@@ -247,6 +248,14 @@ def test_formatting_does_not_change_the_indented_form_but_content_does(spark):
 
 def test_end_tags_that_may_be_left_out_are_mere_formatting():
     assert prettify("<ul><li>a<li>b</ul>") == prettify("<ul><li>a</li><li>b</li></ul>")
+    assert prettify("<ul><li><p>a<li>b</ul>") == prettify("<ul><li><p>a</p></li><li>b</li></ul>")
+    assert prettify("<tr><th>a<td>b<tr>") == prettify("<tr><th>a</th><td>b</td></tr><tr></tr>")
+
+
+def test_stray_end_tags_take_no_quadratic_time():
+    started = time.process_time()
+    assert "</i>" not in prettify("<b>" * 40_000 + "</i>" * 40_000)
+    assert time.process_time() - started < 5
 
 
 def test_endless_nesting_is_kept_whole_without_endless_indentation():
