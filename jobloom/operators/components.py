@@ -1,20 +1,13 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobloom.operators.joins import lookup
 from jobloom.session import materialize
 
-# A graph of at most this many edges takes one task less time than another pass takes a cluster.
-LAST_STEP_EDGES = 250_000
-
 
-def connected_components(edges: DataFrame, last_step_edges: int = LAST_STEP_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """A ``component`` label, one of its members, for each ``node`` linked to another one.
 
     ``edges`` has the columns ``a`` and ``b``. In each pass every node moves to the neighbour with
@@ -22,19 +15,19 @@ def connected_components(edges: DataFrame, last_step_edges: int = LAST_STEP_EDGE
     """
     edges = _simplified(edges)
     moves = []
-    while edges.count() > last_step_edges:
+    while not edges.isEmpty():
         move = materialize(_least_neighbours(edges, seed=len(moves)))
         moves.append(move)
         edges = lookup(edges, move.toDF("a", "new_a"), "a", spread_by="b")
         edges = lookup(edges, move.toDF("b", "new_b"), "b", spread_by="a")
         edges = _simplified(edges.selectExpr("new_a AS a", "new_b AS b"))
 
-    labels = edges.coalesce(1).mapInArrow(_label_rest, edges.toDF("node", "component").schema)
+    labels = (moves.pop() if moves else edges).toDF("node", "component")
     for move in reversed(moves):
         labelled = lookup(move, labels.toDF("moved_to", "component"), "moved_to", spread_by="node")
         labels = labelled.selectExpr("node", "coalesce(component, moved_to) AS component")
         labels = materialize(labels)
-    return labels if moves else materialize(labels)
+    return labels
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
@@ -49,17 +42,3 @@ def _least_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     )
     least = F.expr(f"min_by(offer, xxhash64({seed}, offer)) AS moved_to")
     return offers.groupBy("node").agg(least)
-
-
-def _label_rest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    batches = list(batches)
-    if not batches:
-        return
-    ends = pa.concat_arrays([batch[end] for end in "ab" for batch in batches]).dictionary_encode()
-    a, b = ends.indices.to_numpy().reshape(2, -1)
-    root = np.arange(len(ends.dictionary))
-    while (root[a] != root[b]).any():
-        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-        while (root != root[root]).any():
-            root = root[root]
-    yield pa.record_batch({"node": ends.dictionary, "component": ends.dictionary.take(root)})

@@ -1,42 +1,26 @@
-"""Frequent values in one pass, by mergeable Misra-Gries summaries (Agarwal et al., PODS 2012)."""
+"""Frequent values in one pass, by Spark's mergeable frequent-items sketch."""
 
 import math
-from collections.abc import Iterator
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from jobloom.session import materialize
+# The sketch errs by at most this many rows per row and counter (Anderson et al., IMC 2017).
+_ERROR_FACTOR = 3.5
 
 
 def frequent_values(rows: DataFrame, column: str, share: float) -> DataFrame:
     """The ``value``s that make up at least ``share`` of a string column, with an ``estimate``.
 
-    An estimate is too low by at most a quarter of that share, and values that close to the share
-    may be reported too. Each task keeps and sends ``4 / share`` counters. Nulls are left out.
+    An estimate is off by at most a quarter of that share, and values that close to the share may be
+    reported too. Each task keeps and sends some ``14 / share`` counters. Nulls are left out.
     """
     error = share / 4
-    capacity = math.ceil(1 / error)
-
-    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kept, seen = [], 0
-        for batch in batches:
-            seen += batch.num_rows
-            ones = pa.table({"value": batch[0], "n": np.ones(batch.num_rows, np.int64)})
-            merged = pa.concat_tables([*kept, ones]).group_by("value", use_threads=False)
-            merged = merged.aggregate([("n", "sum")])
-            counts = merged["n_sum"].to_numpy()
-            if len(counts) > capacity:
-                counts = counts - np.partition(counts, -capacity - 1)[-capacity - 1]
-            kept = [pa.table({"value": merged["value"], "n": counts}).filter(counts > 0)]
-        for summary in kept:
-            yield from summary.to_batches()
-            # The row without a value carries the task's number of rows.
-            yield pa.record_batch([[None], [seen]], schema=summary.schema)
-
-    summaries = rows.select(column).dropna().mapInArrow(summarise, "value string, n bigint")
-    counters = materialize(summaries.groupBy("value").agg(F.expr("sum(n) AS estimate")))
-    total = counters.where("value IS NULL").select("estimate").scalar()
-    return counters.dropna().where(F.col("estimate") >= total * (share - error))
+    most_values, counters = math.ceil(1 / error), math.ceil(_ERROR_FACTOR / error)
+    return (
+        rows.select(column)
+        .dropna()
+        .selectExpr(f"approx_top_k({column}, {most_values}, {counters}) AS top", "count(*) AS n")
+        .selectExpr("inline(top) AS (value, estimate)", "n")
+        .where(f"estimate >= n * {share - error}D")
+        .drop("n")
+    )

@@ -10,6 +10,20 @@ from jobloom.session import materialize
 Aggregate = Callable[[str], Column]
 
 
+def in_slices(rows: DataFrame, *order: Column | str) -> DataFrame:
+    """Add ``_slice``, which numbers consecutive and equally large ranges of the ordered rows.
+
+    Two evaluations would choose different ranges, so what is read twice has to be stored first.
+    """
+    return rows.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id())
+
+
+def slice_per_task(rows: DataFrame) -> DataFrame:
+    """Give each ``_slice`` a task of its own, for windows that are partitioned by it."""
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartitionById(tasks, "_slice")
+
+
 def with_preceding(
     rows: DataFrame,
     aggregates: Mapping[str, tuple[Aggregate, Column]],
@@ -34,17 +48,15 @@ def with_preceding(
         return {name: combine(name).over(window) for name, (combine, _) in aggregates.items()}
 
     inputs = {name: value for name, (_, value) in aggregates.items()}
-    # Two evaluations would choose different ranges, so the slices are stored.
-    ranged = rows.repartitionByRange(*key, *order).withColumn("_slice", F.spark_partition_id())
-    sliced = materialize(ranged).withColumns({**inputs, "_is_row": F.lit(True)})
+    sliced = materialize(in_slices(rows, *key, *order))
+    sliced = sliced.withColumns({**inputs, "_is_row": F.lit(True)})
     totals = sliced.groupBy(*key, "_slice").agg(
         *(combine(name).alias(name) for name, (combine, _) in aggregates.items())
     )
     carried = totals.withColumns({**before(key, "_slice"), "_is_row": F.lit(False)})
     carried = carried.where(" OR ".join(f"{name} IS NOT NULL" for name in aggregates))
     return (
-        sliced.unionByName(carried, allowMissingColumns=True)
-        .repartitionById(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), "_slice")
+        slice_per_task(sliced.unionByName(carried, allowMissingColumns=True))
         .withColumns(before([*key, "_slice"], "_is_row", *order))
         .where("_is_row")
         .drop("_slice", "_is_row")

@@ -14,6 +14,7 @@ from jobloom.session import materialize
 
 # How many of the best members one pass of the greedy cover compares with each other.
 CONTENDERS = 100
+_PAIRS_PER_STRIPE = 20_000
 
 
 def weighted_sets(rows: DataFrame, members: str) -> DataFrame:
@@ -28,18 +29,32 @@ def member_weights(sets: DataFrame) -> DataFrame:
     return members.groupBy("member").agg(F.expr("sum(weight) AS weight"))
 
 
-def _pair_weights(sets: DataFrame) -> DataFrame:
-    firsts = sets.selectExpr("posexplode(members) AS (position, a)", "members", "weight")
-    pairs = firsts.selectExpr(
-        "a", "explode(slice(members, position + 2, size(members))) AS b", "weight"
+def member_pairs(sets: DataFrame) -> DataFrame:
+    """Each set's members ``a < b`` with its ``weight``. A large set is cut into stripes first."""
+    stripes = f"least(size(members), int(pow(size(members), 2) / {2 * _PAIRS_PER_STRIPE}) + 1)"
+    tasks = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        sets.where("size(members) > 1")
+        .selectExpr("members", "weight", f"{stripes} AS stripes")
+        .selectExpr("*", "explode(sequence(0, stripes - 1)) AS stripe")
+        .repartition(tasks, "members", "stripe")
+        .selectExpr("*", "explode(sequence(stripe, size(members) - 1, stripes)) AS place")
+        .selectExpr(
+            "members[place] AS a",
+            "explode(slice(members, place + 2, size(members))) AS b",
+            "weight",
+        )
     )
-    return pairs.groupBy("a", "b").agg(F.expr("sum(weight) AS together"))
+
+
+def _pair_weights(sets: DataFrame) -> DataFrame:
+    return member_pairs(sets).groupBy("a", "b").agg(F.expr("sum(weight) AS together"))
 
 
 def co_occurrence(sets: DataFrame) -> DataFrame:
     """Members ``a < b`` that share a set: their weight ``together``, ``weight_a``, ``weight_b``."""
-    alone = member_weights(sets)
-    pairs = lookup(_pair_weights(sets), alone.toDF("a", "weight_a"), "a", spread_by="b")
+    alone, pairs = materialize(member_weights(sets)), materialize(_pair_weights(sets))
+    pairs = lookup(pairs, alone.toDF("a", "weight_a"), "a", spread_by="b")
     return lookup(pairs, alone.toDF("b", "weight_b"), "b", spread_by="a")
 
 

@@ -1,8 +1,8 @@
 """Letting a key's record through only when its last one that got through is old enough.
 
-Each decision depends on the one before, so an ordinary key is folded in offset order. A key with
-too many records for that is solved as a chain. All records before one that passes are earlier in
-time than it, so its successor is simply the lowest offset among the records a full wait later.
+Each decision depends on the one before, yet no task walks through a key's records. All records
+before one that passes are earlier in time than it, so its successor is simply the lowest offset
+among the records a full wait later. The chain of successors is followed by pointer doubling.
 """
 
 from pyspark.sql import DataFrame
@@ -13,40 +13,15 @@ from jobloom.operators.joins import lookup
 from jobloom.operators.running import with_preceding
 from jobloom.session import materialize
 
-MAX_FOLDED_RECORDS = 250_000
 
-
-def throttle(
-    records: DataFrame, history: DataFrame, wait_us: int, max_folded: int = MAX_FOLDED_RECORDS
-) -> DataFrame:
+def throttle(records: DataFrame, history: DataFrame, wait_us: int) -> DataFrame:
     """The topic records that pass. ``history`` has each ``msg_key``'s ``last_passed`` time."""
     due = (
         lookup(records, history, "msg_key", spread_by="msg_offset")
         .where(f"coalesce(unix_micros(msg_time) - unix_micros(last_passed) >= {wait_us}, true)")
         .select("msg_offset", "msg_time", "msg_key", "msg_value")
     )
-    hot_keys = records.groupBy("msg_key").count().where(f"count > {max_folded}")
-    if hot_keys.isEmpty():
-        return _folded(due, wait_us)
-    marked = lookup(due, materialize(hot_keys), "msg_key", spread_by="msg_offset")
-    ordinary = marked.where("count IS NULL").drop("count")
-    hot = marked.where("count IS NOT NULL").drop("count")
-    return _folded(ordinary, wait_us).unionByName(_chained(materialize(hot), wait_us))
-
-
-def _folded(records: DataFrame, wait_us: int) -> DataFrame:
-    in_order = F.expr("sort_array(collect_list(struct(msg_offset, msg_time, msg_value))) AS queue")
-    passed = f"""
-        aggregate(queue, slice(queue, 1, 1), (passed, next) -> if(
-            unix_micros(next.msg_time) - unix_micros(element_at(passed, -1).msg_time) >= {wait_us},
-            array_append(passed, next),
-            passed))"""
-    return (
-        records.groupBy("msg_key")
-        .agg(in_order)
-        .selectExpr("msg_key", f"inline({passed})")
-        .select("msg_offset", "msg_time", "msg_key", "msg_value")
-    )
+    return _chained(materialize(due), wait_us)
 
 
 def _chained(records: DataFrame, wait_us: int) -> DataFrame:

@@ -14,7 +14,7 @@ from jobloom.functions.urls import host
 from jobloom.operators.chains import chain_ends
 from jobloom.operators.dedup import last_per_key
 from jobloom.operators.joins import lookup
-from jobloom.operators.running import with_preceding
+from jobloom.operators.running import in_slices, slice_per_task
 from jobloom.operators.sizing import spread
 from jobloom.session import materialize
 
@@ -24,30 +24,63 @@ GONE_STATUSES = (404, 410)
 _ORDER = ("fetched_at", "fetch_id")
 
 
-def _version_starts(attempts: DataFrame) -> DataFrame:
-    """The attempts with html: its hash as ``content``, and ``starts`` as 1 where that is new."""
-    content = content_fingerprint("html").alias("content")
-    pages = attempts.where("html IS NOT NULL").select("url", *_ORDER, content).distinct()
-    previous = {"previous": (F.max, F.struct(*_ORDER, "content"))}
-    return with_preceding(pages, previous, key=["url"], order=_ORDER).selectExpr(
-        "* EXCEPT (previous)", "if(content <=> previous.content, 0, 1) AS starts"
-    )
-
-
 def version_history(attempts: DataFrame) -> DataFrame:
     """Every run of attempts with equal html as a version of its url, with the time it held."""
-    before = {"before": (F.sum, F.col("starts"))}
-    numbered = with_preceding(_version_starts(attempts), before, key=["url"], order=_ORDER)
-    # An attempt that starts a version also takes part in the one before, as its end.
-    members = numbered.selectExpr(
-        "*", "explode(if(starts = 1 AND before > 0, array(0, 1), array(0))) AS ends"
+    return _versions(attempts).drop("last_fetched")
+
+
+def _versions(attempts: DataFrame) -> DataFrame:
+    """Runs are found within slices. Only the slices' edges are then compared across a url."""
+    runs = materialize(_runs_within_slices(attempts))
+    by_slice = "OVER (PARTITION BY url ORDER BY _slice)"
+    edges = (
+        runs.groupBy("url", "_slice")
+        .agg(
+            F.expr("count(*) AS runs"),
+            F.expr("min(valid_from) AS opens"),
+            F.expr("min_by(content, run_no) AS head"),
+            F.expr("max_by(content, run_no) AS tail"),
+        )
+        .selectExpr("*", f"int(head <=> lag(tail) {by_slice}) AS continued")
+        .selectExpr(
+            "url",
+            "_slice",
+            f"sum(runs - continued) {by_slice} - runs AS versions_before",
+            f"lead(opens) {by_slice} AS next_opens",
+        )
+    )
+    return (
+        runs.join(edges, ["url", "_slice"])
+        .groupBy("url", F.expr("int(versions_before + run_no) AS version_no"))
+        .agg(
+            F.expr("min(content) AS posting_fingerprint"),
+            F.expr("min(valid_from) AS valid_from"),
+            F.expr("max_by(coalesce(valid_to, next_opens), _slice) AS valid_to"),
+            F.expr("sum(fetches) AS fetches"),
+            F.expr("max(last_fetched) AS last_fetched"),
+        )
     )
-    version_no = F.expr("CAST(coalesce(before, 0) + starts - ends AS int) AS version_no")
-    return members.groupBy("url", version_no).agg(
-        F.expr("min(content) FILTER (WHERE ends = 0) AS posting_fingerprint"),
-        F.expr("min(fetched_at) AS valid_from"),
-        F.expr("min(fetched_at) FILTER (WHERE ends = 1) AS valid_to"),
-        F.expr("count_if(ends = 0) AS fetches"),
+
+
+def _runs_within_slices(attempts: DataFrame) -> DataFrame:
+    content = content_fingerprint("html").alias("content")
+    pages = attempts.where("html IS NOT NULL").select("url", *_ORDER, content).distinct()
+    in_order = f"OVER (PARTITION BY _slice, url ORDER BY {', '.join(_ORDER)})"
+    return (
+        slice_per_task(in_slices(pages, "url", *_ORDER))
+        .selectExpr(
+            "*",
+            f"int(NOT content <=> lag(content) {in_order}) AS starts",
+            f"lead(fetched_at) {in_order} AS next_fetched",
+        )
+        .selectExpr("*", f"sum(starts) {in_order} AS run_no")
+        .groupBy("_slice", "url", "run_no", "content")
+        .agg(
+            F.expr("min(fetched_at) AS valid_from"),
+            F.expr("if(count(next_fetched) = count(*), max(next_fetched), NULL) AS valid_to"),
+            F.expr("max(fetched_at) AS last_fetched"),
+            F.expr("count(*) AS fetches"),
+        )
     )
 
 
@@ -55,25 +88,26 @@ def change_rates(attempts: DataFrame) -> DataFrame:
     """How often each posting changes, and the chance that it has done so since its last fetch.
 
     Two fetches show at most one change however many lay between them. The estimator of Cho and
-    Garcia-Molina (ACM TOIT 2003) corrects for that. It needs pages from two different instants.
+    Garcia-Molina (ACM TOIT 2003) corrects for that. It needs pages from two different instants;
+    a url that has none keeps its row, with null for both figures.
     """
-    days = f"(unix_micros(max(fetched_at)) - unix_micros(min(fetched_at))) / {DAY_US} AS days"
+    days = f"(unix_micros(max(last_fetched)) - unix_micros(min(valid_from))) / {DAY_US} AS days"
     observed = (
-        _version_starts(attempts)
+        _versions(attempts)
         .groupBy("url")
         .agg(
-            F.expr("count(*) AS fetches"),
-            F.expr("sum(starts) - 1 AS changes"),
-            F.expr("max(fetched_at) AS last_fetched"),
+            F.expr("sum(fetches) AS fetches"),
+            F.expr("count(*) - 1 AS changes"),
+            F.expr("max(last_fetched) AS last_fetched"),
             F.expr(days),
         )
     )
     newest = attempts.selectExpr("unix_micros(max(fetched_at))").scalar()
     aged = observed.withColumn("age", (newest - F.unix_micros("last_fetched")) / DAY_US)
     changes_per_gap = "ln((fetches - 0.5D) / (fetches - changes - 0.5D))"
-    return aged.where("days > 0").selectExpr(
+    return aged.selectExpr(
         "* EXCEPT (days, age)",
-        f"{changes_per_gap} * (fetches - 1) / days AS changes_per_day",
+        f"try_divide({changes_per_gap} * (fetches - 1), days) AS changes_per_day",
         "1 - exp(-changes_per_day * age) AS stale_chance",
     )
 

@@ -44,9 +44,9 @@ compared AS (
 observed AS (
     SELECT url, count(*) AS fetches, count(*) FILTER (changed) AS changes,
         max(fetched_at) AS last_fetched, count(changed) AS gaps,
-        (epoch_us(last_fetched) - epoch_us(min(fetched_at))) / 864e8 / gaps AS gap_days,
+        nullif(epoch_us(last_fetched) - epoch_us(min(fetched_at)), 0) / 864e8 / gaps AS gap_days,
         ((SELECT epoch_us(max(fetched_at)) FROM attempts) - epoch_us(last_fetched)) / 864e8 AS age
-    FROM compared GROUP BY url HAVING min(fetched_at) < last_fetched)
+    FROM compared GROUP BY url)
 SELECT url, fetches, changes, last_fetched,
     -ln((gaps - changes + 0.5) / (gaps + 0.5)) / gap_days AS changes_per_day,
     1 - exp(-changes_per_day * age) AS stale_chance
