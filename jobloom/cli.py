@@ -5,7 +5,7 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from jobloom import stages
 from jobloom.queries.catalog import all_queries
@@ -29,12 +29,15 @@ def _run(spark: SparkSession, args: Namespace) -> None:
 
 
 def _tail(spark: SparkSession, args: Namespace) -> None:
-    """Write what a consumer group has not yet read as text, and print the position reached."""
-    for messages, position in stages.tail(spark, _settings(args), args.group, args.topic):
-        if args.console:
-            for row in messages.orderBy("msg_offset").toLocalIterator():
-                print(row.message)
-        print(position)
+    """Write what a consumer group has not yet read as text; print each partition:position."""
+
+    def show(messages: DataFrame) -> None:
+        for row in messages.orderBy("msg_offset").toLocalIterator():
+            print(row.message)
+
+    shown = show if args.console else None
+    for positions in stages.tail(spark, _settings(args), args.group, args.topic, shown):
+        print(*(f"{partition}:{positions[partition]}" for partition in sorted(positions)))
 
 
 def _init_topic(spark: SparkSession, args: Namespace) -> None:

@@ -1,7 +1,7 @@
 """Reading topics on behalf of consumer groups."""
 
 import time
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from datetime import UTC, datetime
 from functools import reduce
 
@@ -11,20 +11,29 @@ from pyspark.sql import functions as F
 from jobloom import schemas
 from jobloom.operators.dedup import last_per_key
 from jobloom.operators.joins import lookup
-from jobloom.session import report_table
+from jobloom.operators.offsets import (
+    Positions,
+    before_positions,
+    end_positions,
+    from_positions,
+    offset_ranges,
+)
+from jobloom.session import report_table, scratch
 from jobloom.sources.batches import TextOutput
 from jobloom.sources.filesystem import Location
-from jobloom.sources.tables import read_table
 
 # How a record is shown: topic, key and value, with a word for a missing key or value.
 MESSAGE_FORMAT = "Consumed message from %s, key = %s, value = %s"
 MISSING = "None"
 
+_COMMIT = f"{schemas.TABLES['group_commits']}, partition_no int"
+_COMMIT_ORDER = ("committed_at", "commit_id")
+_BEGINNING = -(2**63)
 _OFFSETS_PER_BLOCK = 1 << 20
 
 
 class CommitLog:
-    """A Parquet folder of the positions that groups have saved, each one offset of a single log."""
+    """A Parquet folder of the positions that groups have saved, one row per partition."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -32,51 +41,99 @@ class CommitLog:
 
     def read(self) -> DataFrame:
         if not Location(self.spark, self.path).exists():
-            return self._rows()
-        return read_table(self.spark, "group_commits", self.path)
+            return report_table(self.spark, [], _COMMIT)
+        return self.spark.read.schema(_COMMIT).parquet(self.path)
 
-    def commit(self, group_name: str, topic_name: str, next_offset: int) -> None:
-        commit = (time.time_ns(), group_name, topic_name, next_offset, datetime.now(UTC))
-        self._rows(commit).write.mode("append").parquet(self.path)
-
-    def _rows(self, *commits: tuple) -> DataFrame:
-        return report_table(self.spark, commits, schemas.TABLES["group_commits"])
+    def commit(self, group_name: str, topic_name: str, positions: Positions) -> None:
+        """Save the positions in some partitions. They are one file, and so appear together."""
+        commit_id, now = time.time_ns(), datetime.now(UTC)
+        rows = [(commit_id, group_name, topic_name, at, now, n) for n, at in positions.items()]
+        if rows:
+            commit = report_table(self.spark, rows, _COMMIT).coalesce(1)
+            commit.write.mode("append").parquet(self.path)
 
 
 def group_positions(commits: DataFrame) -> DataFrame:
-    """Each group's ``next_offset`` per topic. The latest commit counts, so a group can rewind."""
-    latest = last_per_key(commits, ["group_name", "topic_name"], ["committed_at", "commit_id"])
+    """Each group's ``next_offset`` per single log. The latest commit counts, so one can rewind."""
+    latest = last_per_key(commits, ["group_name", "topic_name"], _COMMIT_ORDER)
     return latest.select("group_name", "topic_name", "next_offset")
 
 
-def tail_topic(
+def saved_positions(commits: DataFrame, group_name: str, topic_name: str) -> Positions:
+    """A group's latest commit in each partition. A commit that names none is for partition 0."""
+    own = commits.where((F.col("group_name") == group_name) & (F.col("topic_name") == topic_name))
+    named = F.col("partition_no") if "partition_no" in own.columns else F.lit(0)
+    own = own.withColumn("partition_no", F.zeroifnull(named))
+    latest = last_per_key(own, ["partition_no"], _COMMIT_ORDER)
+    return dict(latest.select("partition_no", "next_offset").collect())
+
+
+def consume(
     records: DataFrame,
     topic_name: str,
-    commits: DataFrame,
+    commits: CommitLog,
     group_name: str,
-    output: TextOutput,
+    handle: Callable[[DataFrame], None],
+    max_records: int | None = None,
     reset: bool = False,
-) -> tuple[DataFrame, int | None]:
-    """Write what the group has not yet read as messages; return them and the position reached.
+) -> Positions:
+    """Pass what the group has not yet read to ``handle``, and return the positions reached.
 
-    With ``reset`` or without a commit the topic is read from its beginning.
+    A batch has at most ``max_records`` records over all partitions, and each partition's batches
+    ascend. Positions are saved after each batch, so a failure, which is raised, repeats only that
+    batch. With ``reset`` every partition is read from its beginning.
     """
-    own = commits.where((F.col("group_name") == group_name) & (F.col("topic_name") == topic_name))
-    commit = None if reset else group_positions(own).first()
-    start = commit and commit.next_offset
-    unread = records if start is None else records.where(F.col("msg_offset") >= start)
-    # The end is fixed first, so that a record which arrives meanwhile is left for the next run.
-    reached = unread.selectExpr("max(msg_offset) + 1").first()[0]
-    unread = unread.where(F.col("msg_offset") < F.lit(reached))
-
+    positions = saved_positions(commits.read(), group_name, topic_name)
+    if reset:
+        commits.commit(group_name, topic_name, dict.fromkeys(positions, _BEGINNING))
+        positions = {}
+    unread, ends = _unread(records, positions)
+    if not ends:
+        return positions
+    with scratch():
+        ranges = [None] if max_records is None else offset_ranges(unread, max_records)
+        for part in ranges:
+            batch = part.of(unread) if part else unread
+            with scratch():
+                handle(batch)
+            commits.commit(group_name, topic_name, end_positions(batch) if part else ends)
+    return positions | ends
+
+
+def as_messages(records: DataFrame, topic_name: str) -> DataFrame:
+    """``topic_name``, ``msg_offset`` and a readable ``message`` for each record."""
     key, value = (F.expr(f"nvl(string({part}), '{MISSING}')") for part in ("msg_key", "msg_value"))
-    messages = unread.withColumn("topic_name", F.lit(topic_name)).select(
+    return records.withColumn("topic_name", F.lit(topic_name)).select(
         "topic_name",
         "msg_offset",
         F.format_string(MESSAGE_FORMAT, "topic_name", key, value).alias("message"),
     )
+
+
+def tail_topic(
+    records: DataFrame,
+    topic_name: str,
+    commits: DataFrame,
+    group_name: str,
+    output: TextOutput,
+    reset: bool = False,
+) -> tuple[DataFrame, Positions]:
+    """Write what the group has not yet read as messages; return them and the positions reached.
+
+    With ``reset`` or without a commit a partition is read from its beginning. Nothing is saved.
+    """
+    positions = {} if reset else saved_positions(commits, group_name, topic_name)
+    unread, ends = _unread(records, positions)
+    messages = as_messages(unread, topic_name)
     output.replace(messages.select("message"))
-    return messages, start if reached is None else reached
+    return messages, positions | ends
+
+
+def _unread(records: DataFrame, positions: Positions) -> tuple[DataFrame, Positions]:
+    """The ends are fixed first, so that a record which arrives meanwhile waits for the next run."""
+    unread = from_positions(records, positions)
+    ends = end_positions(unread)
+    return before_positions(unread, ends), ends
 
 
 def group_lag(commits: DataFrame, topics: Mapping[str, DataFrame]) -> DataFrame:

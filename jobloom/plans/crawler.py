@@ -1,62 +1,160 @@
-"""The crawl job: loading the result pages of saved searches from the board."""
+"""The crawl job: loading the result pages of saved searches, from the web or from a stored site."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import random
+import time
+from collections.abc import Callable
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
+from jobloom.functions.cards import page_cards
 from jobloom.functions.urls import DEFAULT_ORIGIN, LAST_PAGE_START, PAGE_STEP, search_url
+from jobloom.operators.dedup import first_per_key
 from jobloom.operators.fetch import Fetcher, with_fetched_html
-from jobloom.plans.scrape import cards_of
+from jobloom.operators.joins import lookup
+from jobloom.operators.running import with_preceding
+from jobloom.plans.scrape import with_files, write_listing_files
 from jobloom.session import materialize, temporary_folder
-from jobloom.sources.batches import BatchTable
 from jobloom.sources.filesystem import Location
-from jobloom.sources.tables import read_table
+from jobloom.sources.tables import read_table, write_true_to_size
+
+# Takes crawls with the ``url`` that each wants next, and that page's offset. Adds ``html``.
+Site = Callable[[DataFrame, int], DataFrame]
+Pause = tuple[float, float]
+
+LIVE_PAUSE_SECONDS = (2.0, 5.0)
+NO_PAUSE = (0.0, 0.0)
 
 _ID_LANES = 1024
 
 
+def walk_site(
+    crawls: DataFrame,
+    site: Site,
+    origin: str = DEFAULT_ORIGIN,
+    pause_seconds: Pause = NO_PAUSE,
+    last_page_start: int = LAST_PAGE_START,
+) -> DataFrame:
+    """Each page that the ``crawls`` load, with its ``cards`` and how many are ``new_listings``.
+
+    All crawls advance together, one offset per step, with a random pause between steps. Each drops
+    out after the first page that shows it nothing new, so a missing, failed or blocked page ends
+    only its own crawl. A step is stored before the next begins, so a lost executor costs no earlier
+    page. A crawl carries the fingerprints it has seen, which its ninety pages bound.
+    """
+    url = search_url("term", "place", "page_start", origin)
+    cards, new = page_cards("html", origin), F.array_except("cards.fingerprint", "seen")
+    progress = {"new_listings": F.size(new).cast("bigint"), "seen": F.concat("seen", new)}
+    running = crawls.selectExpr("*", "0 AS page_start", "CAST(array() AS array<string>) AS seen")
+    steps = []
+    for page_start in range(0, last_page_start + 1, PAGE_STEP):
+        if steps:
+            time.sleep(random.uniform(*pause_seconds))
+        loaded = site(running.withColumn("url", url), page_start)
+        # The generator keeps the optimizer from parsing a page again for each use of its cards.
+        pages = loaded.withColumn("cards", F.explode(F.array(cards))).drop("html")
+        tally = Observation()
+        pages = pages.withColumns(progress).observe(tally, F.sum("new_listings").alias("new"))
+        steps.append(materialize(pages))
+        if not tally.get.get("new"):
+            break
+        running = steps[-1].where("new_listings > 0").select(*running.columns)
+        running = running.withColumn("page_start", F.col("page_start") + PAGE_STEP)
+    return reduce(DataFrame.union, steps).drop("seen")
+
+
 def crawl_searches(
     searches: DataFrame,
     fetcher: Fetcher,
     crawls_path: str,
     pages_path: str,
     origin: str = DEFAULT_ORIGIN,
+    pause_seconds: Pause = LIVE_PAUSE_SECONDS,
     last_page_start: int = LAST_PAGE_START,
 ) -> None:
-    """Crawl every search once, and append the crawls and their pages to two Parquet folders.
+    """Crawl every search once on the web, and append the crawls and pages to two Parquet folders.
 
-    All crawls advance together, one offset per step, and each drops out after the first page that
-    shows it nothing new. A page that fails to load is stored without html and so ends its crawl.
-    A step is stored before the next begins, so a lost executor costs no earlier page.
+    A page that fails to load is stored without html.
     """
     spark = searches.sparkSession
     crawl_id = _new_ids("search_id", _next_id(spark, "crawls", crawls_path, "crawl_id"))
     crawls = materialize(searches.withColumns({"crawl_id": crawl_id, "started_at": F.now()}))
     crawls.select("crawl_id", "search_id", "started_at").write.mode("append").parquet(crawls_path)
+    page_id = _next_id(spark, "result_pages", pages_path, "page_id")
 
-    seen = BatchTable(spark, temporary_folder(spark), "crawl_id bigint, fingerprint string")
-    running, page_id = crawls, _next_id(spark, "result_pages", pages_path, "page_id")
-    for page_start in range(0, last_page_start + 1, PAGE_STEP):
-        pages = materialize(_load_pages(running, page_start, page_id, fetcher, origin))
-        pages.write.mode("append").parquet(pages_path)
-        shown = cards_of(pages, "crawl_id", origin=origin).select("crawl_id", "fingerprint")
-        new = seen.append(shown.subtract(seen.read()))
-        if new.isEmpty():
-            return
-        running = crawls.join(new, "crawl_id", "left_semi")
+    def load(wanted: DataFrame, page_start: int) -> DataFrame:
+        nonlocal page_id
+        stamps = {"page_id": _new_ids("crawl_id", page_id), "fetched_at": F.now()}
+        pages = materialize(with_fetched_html(wanted.withColumns(stamps), fetcher))
+        stored = pages.select("page_id", "crawl_id", "page_start", "url", "fetched_at", "html")
+        stored.write.mode("append").parquet(pages_path)
         page_id = pages.agg(F.max("page_id") + 1).first()[0]
+        return pages
+
+    walk_site(crawls, load, origin, pause_seconds, last_page_start)
 
 
-def _load_pages(
-    crawls: DataFrame, page_start: int, first_page_id: int, fetcher: Fetcher, origin: str
+def crawl_stored_site(
+    searches: DataFrame,
+    crawls: DataFrame,
+    site_pages: DataFrame,
+    folder: str,
+    origin: str = DEFAULT_ORIGIN,
+    pause_seconds: Pause = NO_PAUSE,
 ) -> DataFrame:
-    wanted = crawls.select(
-        _new_ids("crawl_id", first_page_id).alias("page_id"),
-        "crawl_id",
-        F.lit(page_start).alias("page_start"),
-        search_url("term", "place", F.lit(page_start), origin).alias("url"),
-        F.now().alias("fetched_at"),
+    """Run each crawl of a known search against the site as it was at the crawl's start.
+
+    Writes a listing file per loaded page, in the place of that crawl's earlier files. Returns
+    crawl_id, page_start, url, version_id, listings, new_listings and file_text of these pages.
+    """
+    crawls = materialize(lookup(crawls, searches, "search_id", spread_by="crawl_id", how="inner"))
+    pages = walk_site(crawls, _stored_site(site_pages, crawls, origin), origin, pause_seconds)
+    files = materialize(with_files(pages.hint("rebalance", "crawl_id")))
+    write_listing_files(files, folder)
+    return files.select(
+        "crawl_id", "page_start", "url", "version_id", "listings", "new_listings", "file_text"
+    )
+
+
+def _stored_site(site_pages: DataFrame, crawls: DataFrame, origin: str) -> Site:
+    """A site that serves each crawl the version of a url which was live when the crawl started.
+
+    That version is found for every address in one as-of pass, without any html. Versions and pages
+    are then laid out by offset, so that a step reads only its own.
+    """
+    offsets = F.explode(F.sequence(F.lit(0), F.lit(LAST_PAGE_START), F.lit(PAGE_STEP)))
+    url = search_url("term", "place", "page_start", origin).alias("url")
+    addresses = crawls.withColumn("page_start", offsets).select(
+        "crawl_id", "page_start", url, F.col("started_at").alias("live_from")
+    )
+    versions = site_pages.select("url", "live_from", "version_id").distinct()
+    timeline = with_preceding(
+        versions.unionByName(addresses, allowMissingColumns=True),
+        {"live": (F.max, F.expr("if(crawl_id IS NULL, struct(live_from, version_id), NULL)"))},
+        key=["url"],
+        order=["live_from", "crawl_id", "version_id"],
     )
-    return with_fetched_html(wanted, fetcher).drop("fetch_error")
+    served = timeline.where("crawl_id IS NOT NULL")
+    served = _by_offset(served.select("crawl_id", "live.version_id", "page_start"))
+    needed = served.select("version_id", "page_start").distinct()
+    pages = first_per_key(site_pages.select("version_id", "html"), ["version_id"], ["version_id"])
+    pages = _by_offset(pages.join(needed, "version_id"))
+
+    def load(wanted: DataFrame, page_start: int) -> DataFrame:
+        def at_offset(rows: DataFrame) -> DataFrame:
+            return rows.where(F.col("page_start") == page_start).drop("page_start")
+
+        located = wanted.join(at_offset(served), "crawl_id")
+        return located.join(at_offset(pages), "version_id", "left")
+
+    return load
+
+
+def _by_offset(rows: DataFrame) -> DataFrame:
+    folder = temporary_folder(rows.sparkSession)
+    write_true_to_size(rows.hint("rebalance", "page_start"), folder, partition_by=["page_start"])
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def _new_ids(unique: str, first: int) -> Column:

@@ -1,44 +1,32 @@
 """Getting listing files into the topic or straight into the jobs table, and jobs back to lines."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobloom.functions.lines import format_line, is_line, line_fields, split_lines
 from jobloom.operators.dedup import first_per_key
 from jobloom.operators.records import line_messages, with_listing
 from jobloom.schemas import LISTING_COLUMNS
+from jobloom.session import materialize
 from jobloom.sources.batches import TextOutput, store
 from jobloom.sources.jobs_table import JobsTable
-from jobloom.sources.text_files import LISTING_SUFFIX, many_small_files, read_listing_lines
+from jobloom.sources.text_files import LISTING_SUFFIX, list_listing_files, read_lines
 from jobloom.sources.topics import Topic
 
-_SCRAPED_PATH = r"/run-(-?\d+)/(\d+)\.csv$"
+_SCRAPED_PATH = r"(?:^|/)run-(-?\d+)/(\d+)\.csv$"
 
 
-def publish_files(folder: str, topic: Topic, in_order: bool = False) -> None:
-    """Empty the topic, then send every line of the listing files as a record without key.
-
-    ``in_order`` pays for a sort, so that offsets follow crawl, page offset and place in the file.
-    """
-    order = _scraping_order() if in_order else {}
-    with many_small_files(topic.spark):
-        messages = line_messages(read_listing_lines(topic.spark, folder).withColumns(order))
-        if in_order:
-            # A sort reads its input twice, and a shuffle is cheaper to read than the files.
-            messages = messages.repartition("file_path", "block_start")
-        topic.recreate()
-        topic.send(messages, order_by=list(order))
+def publish_files(folder: str, topic: Topic) -> None:
+    """Empty the topic, then send every line of the listing files as a record without key."""
+    files = materialize(list_listing_files(topic.spark, folder))
+    topic.recreate()
+    send_files(files, folder, topic)
 
 
-def _scraping_order() -> dict[str, Column]:
-    path = F.col("_metadata.file_path")
-    return {
-        "crawl_id": F.regexp_extract(path, _SCRAPED_PATH, 1).try_cast("bigint"),
-        "page_start": F.regexp_extract(path, _SCRAPED_PATH, 2).try_cast("int"),
-        "file_path": path,
-        "block_start": F.col("_metadata.file_block_start"),
-        "position": F.monotonically_increasing_id(),
-    }
+def send_files(files: DataFrame, folder: str, topic: Topic, name: str | None = None) -> None:
+    """Send the lines of listed files. Offsets follow crawl, page offset and place in the file."""
+    crawl, page = (F.regexp_extract("file_path", _SCRAPED_PATH, n).try_cast("long") for n in (1, 2))
+    topic.send(line_messages(read_lines(files, folder, [crawl, page, "file_path"])), name)
 
 
 def archived_lines(files: DataFrame) -> DataFrame:

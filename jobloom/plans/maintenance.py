@@ -112,6 +112,8 @@ def clear_placeholders(table: JobsTable, work_topic: Topic, min_companies: int =
     """Clear and queue again the postings that are empty or that many companies share.
 
     No two employers write the same page, so such a text is a block page or a closed-ad notice.
+    Requests go out only after the clearing, which would otherwise wipe a page that a running fetch
+    job has just stored. Until then they wait in the table's folder, where a rerun finds them.
     """
     fetched = table.read().where("posting IS NOT NULL")
     texts = fetched.select(
@@ -123,8 +125,11 @@ def clear_placeholders(table: JobsTable, work_topic: Topic, min_companies: int =
     cleared = lookup(texts, placeholders, "content", spread_by="fingerprint", how="inner")
     cleared = materialize(cleared.select("fingerprint", "url", "companies"))
 
-    work_topic.send(work_messages(cleared))
+    outbox = BatchTable(table.spark, f"{table.path}/outbox", "fingerprint string, url string")
+    outbox.append(cleared.select("fingerprint", "url"))
     table.update_postings(cleared.selectExpr("*", "string(NULL) AS posting"), all_known=True)
+    work_topic.send(work_messages(outbox.read().distinct()))
+    outbox.clear()
     return cleared
 
 

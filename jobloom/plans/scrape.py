@@ -9,7 +9,8 @@ from jobloom.functions.urls import DEFAULT_ORIGIN, LAST_PAGE_START, PAGE_STEP, s
 from jobloom.operators.dedup import last_per_key
 from jobloom.operators.sizing import spread
 from jobloom.schemas import LISTING_COLUMNS
-from jobloom.sources.text_files import LISTING_SUFFIX, write_text_files
+from jobloom.sources.filesystem import Location
+from jobloom.sources.text_files import LISTING_SUFFIX, supersede_other_files, write_text_files
 
 
 def page_addresses(searches: DataFrame, origin: str = DEFAULT_ORIGIN) -> DataFrame:
@@ -46,7 +47,8 @@ def walk_crawls(pages: DataFrame, origin: str = DEFAULT_ORIGIN) -> DataFrame:
     """
     served = F.expr(f"page_start BETWEEN 0 AND {LAST_PAGE_START} AND page_start % {PAGE_STEP} = 0")
     # Pages at other offsets only prove that their crawl exists, and so stand for a missing page 0.
-    loads = with_cards(pages, origin).withColumn("served", served)
+    loads = pages.withColumns({"served": served, "html": F.when(served, F.col("html"))})
+    loads = with_cards(loads, origin)
     loads = loads.selectExpr(
         "* EXCEPT (page_start, cards)",
         "if(served, page_start, 0) AS page_start",
@@ -81,18 +83,22 @@ def walk_crawls(pages: DataFrame, origin: str = DEFAULT_ORIGIN) -> DataFrame:
 
 def listing_files(pages: DataFrame, origin: str = DEFAULT_ORIGIN) -> DataFrame:
     """One file for each page up to and including the one that stops its crawl."""
+    walked = walk_crawls(pages, origin).where("page_start <= last_start")
+    return with_files(walked.select("crawl_id", "page_start", "cards"))
+
+
+def with_files(pages: DataFrame) -> DataFrame:
+    """Replace ``cards`` by the page's ``file_name``, ``file_text`` and number of ``listings``."""
     lines = F.transform(
         "cards",
         lambda card: F.concat(format_line(*(card[name] for name in LISTING_COLUMNS)), F.lit("\n")),
     )
-    walked = walk_crawls(pages, origin).where("page_start <= last_start")
-    return _once_per_fingerprint(walked).select(
-        "crawl_id",
-        "page_start",
-        F.expr(f"concat(page_start, '{LISTING_SUFFIX}') AS file_name"),
-        F.array_join(lines, "").alias("file_text"),
-        F.expr("CAST(size(cards) AS bigint) AS listings"),
-    )
+    file = {
+        "file_name": F.expr(f"concat(page_start, '{LISTING_SUFFIX}')"),
+        "file_text": F.array_join(lines, ""),
+        "listings": F.size("cards").cast("bigint"),
+    }
+    return _once_per_fingerprint(pages).withColumns(file).drop("cards")
 
 
 def _once_per_fingerprint(pages: DataFrame) -> DataFrame:
@@ -114,6 +120,13 @@ def _once_per_fingerprint(pages: DataFrame) -> DataFrame:
 
 
 def write_listing_files(files: DataFrame, folder: str) -> None:
-    """Write the result of :func:`listing_files` as ``run-<crawl_id>/<file_name>``."""
-    located = files.selectExpr("concat('run-', crawl_id, '/', file_name) AS file_path", "file_text")
-    write_text_files(located, folder)
+    """Write a stored result of :func:`listing_files` as ``run-<crawl_id>/<file_name>``.
+
+    If an earlier run took one of these crawls further, its surplus files are taken out of use.
+    """
+    is_rerun = Location(files.sparkSession, folder).exists()
+    files = files.withColumn("subfolder", F.expr("concat('run-', crawl_id)"))
+    write_text_files(files.withColumn("file_path", F.expr("subfolder || '/' || file_name")), folder)
+    if is_rerun:
+        names = files.groupBy("subfolder").agg(F.collect_list("file_name").alias("current"))
+        supersede_other_files(names, folder)

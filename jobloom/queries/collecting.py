@@ -1,11 +1,13 @@
 """The collector's own jobs: publish, ingest, queue and fetch, alone and together."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobloom.operators.records import first_listings
 from jobloom.plans.listing_files import backfill, publish_files
-from jobloom.plans.maintenance import refresh_postings
+from jobloom.plans.maintenance import expire_jobs, refresh_postings
 from jobloom.queries.shared_sql import (
     CARDS,
     FILE_LINES,
@@ -171,11 +173,59 @@ SELECT fingerprint AS msg_key, url AS msg_value, 1 AS run_no FROM jobs WHERE pos
 UNION ALL SELECT fingerprint, url, 2 FROM new_listings"""
 
 
+def queue_follows_rewrites(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep one queue job running while its table is compacted, pruned and extended under it.
+
+    Phase 1 leaves the table alone. Phase 2 compacts it and ingests the earlier half of the listing
+    topic. Phase 3 deletes the jobs that this half has not shown for a week, and ingests the rest.
+    Returns the work topic's records with the phase in which each arrived.
+    """
+    work = Workspace(spark, data_dir, "queue-rewrites")
+    table, topic = work.jobs_table(), work.empty_topic("work_topic")
+    earlier, later = work.halves_of("listing_topic")
+    job = start_queue(table, topic, work.options("queue", idle_seconds=math.inf))
+    try:
+        job.catch_up()
+        second_phase = topic.end_position()
+        table.compact()
+        table.insert_new(first_listings(earlier))
+        job.catch_up()
+        third_phase = topic.end_position()
+        expire_jobs(table, earlier, work.path("archive"), max_age_hours=168)
+        table.insert_new(first_listings(later))
+        job.catch_up()
+    finally:
+        job.query.stop()
+    phase_no = f"1 + int(msg_offset >= {second_phase}) + int(msg_offset >= {third_phase})"
+    return topic.read().selectExpr(f"{phase_no} AS phase_no", _KEY_TEXT, _VALUE_TEXT)
+
+
+QUEUE_FOLLOWS_REWRITES_SQL = f"""
+WITH {VALID_RECORDS},
+earlier AS (
+    SELECT msg_offset, msg_time FROM listing_topic
+    QUALIFY 2 * row_number() OVER (ORDER BY msg_offset) <= count(*) OVER ()),
+second AS (
+    SELECT fingerprint, url FROM first_records
+    SEMI JOIN earlier USING (msg_offset) ANTI JOIN jobs USING (fingerprint)),
+stale AS (
+    SELECT fingerprint FROM valid SEMI JOIN earlier USING (msg_offset) GROUP BY fingerprint
+    HAVING max(msg_time) + INTERVAL 168 HOURS < (SELECT max(msg_time) FROM earlier)),
+remaining AS (
+    (SELECT fingerprint FROM jobs UNION SELECT fingerprint FROM second) EXCEPT FROM stale),
+third AS (
+    SELECT DISTINCT ON (fingerprint) fingerprint, url FROM valid
+    ANTI JOIN earlier USING (msg_offset) ANTI JOIN remaining USING (fingerprint)
+    ORDER BY msg_offset)
+SELECT 1 AS phase_no, fingerprint AS msg_key, url AS msg_value FROM jobs WHERE posting IS NULL
+UNION ALL SELECT 2, * FROM second UNION ALL SELECT 3, * FROM third"""
+
+
 def fetch_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serve the work topic from the page archive, at most half per batch; return the table."""
     work = Workspace(spark, data_dir, "fetch")
     table, pages = work.jobs_table(), archived_pages(work.tables.read("posting_pages"))
-    topic, limit = work.topic_in_portions("work_topic", 2)
+    topic, limit = work.captured_topic("work_topic"), work.share_of("work_topic", 2)
     start_fetch(topic, table, pages, work.options("fetch", reset=True, max_records=limit)).wait()
     return table.read()
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jobloom.plans import crawls, scrape
+from jobloom.plans import crawler, crawls, scrape
 from jobloom.queries.shared_sql import CARDS, CRAWL_WALKS, SCRAPED_FILES
 from jobloom.queries.workspace import Workspace
 from jobloom.session import materialize
@@ -53,6 +53,27 @@ def scrape_to_listing_files(spark: SparkSession, data_dir: str) -> DataFrame:
 SCRAPE_TO_LISTING_FILES_SQL = f"WITH {SCRAPED_FILES} SELECT * FROM scraped_files"
 
 
+def crawl_searches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run every crawl against the stored site until nothing is new; write and return its files."""
+    work = Workspace(spark, data_dir, "crawl")
+    searches, runs, site = map(work.tables.read, ("searches", "crawls", "site_pages"))
+    return crawler.crawl_stored_site(searches, runs, site, work.path("listing_files"))
+
+
+CRAWL_SEARCHES_SQL = f"""
+WITH served AS (
+    SELECT DISTINCT ON (crawl_id, page_start)
+        crawl_id, page_start, wanted.url, started_at AS fetched_at, version_id, html
+    FROM crawls JOIN ({SEARCH_PAGE_URLS_SQL}) wanted USING (search_id)
+    LEFT JOIN site_pages site ON site.url = wanted.url AND live_from <= started_at
+    ORDER BY live_from DESC, version_id DESC),
+result_pages AS MATERIALIZED (SELECT row_number() OVER () AS page_id, * FROM served),
+{SCRAPED_FILES}
+SELECT crawl_id, page_start, url, version_id, walks.listings, unseen AS new_listings, file_text
+FROM scraped_files JOIN walks USING (crawl_id, page_start)
+JOIN result_pages USING (crawl_id, page_start)"""
+
+
 def crawl_stop_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where and why each crawl stops, and how many listings that leaves unread."""
     return crawls.stop_points(Tables(spark, data_dir).read("result_pages"))

@@ -1,6 +1,9 @@
 """The work topic and its readers."""
 
 import logging
+from collections.abc import Iterator
+from functools import partial
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,14 +11,19 @@ from jobloom.operators.records import work_items
 from jobloom.plans import consumers, requests
 from jobloom.queries.shared_sql import LATEST_PAGES, WORK_ITEMS
 from jobloom.queries.workspace import Workspace
-from jobloom.sources.batches import TextOutput
+from jobloom.sources.batches import BatchTable, TextOutput
 from jobloom.sources.tables import Tables
+from jobloom.sources.topics import PartitionedTopic
 from jobloom.streaming.monitors import drain_in_batches
 from jobloom.streaming.requests import UnansweredRequests, start_thinning
 
 log = logging.getLogger(__name__)
 
 _TOPICS = ("listing_topic", "work_topic")
+_RECEIVED = (
+    "partition_no int, partition_offset bigint, run_no int, batch_no bigint, msg_key string, "
+    "msg_value string"
+)
 _POSITIONS = """
 positions AS (
     SELECT DISTINCT ON (group_name, topic_name) group_name, topic_name, next_offset
@@ -32,8 +40,8 @@ def topic_tail(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def tail(name: str) -> DataFrame:
         records, output = work.tables.read(name), TextOutput(spark, work.path(name))
-        messages, position = consumers.tail_topic(records, name, commits, "console", output)
-        log.info("reached position %s in %s", position, name)
+        messages, positions = consumers.tail_topic(records, name, commits, "console", output)
+        log.info("reached the positions %s in %s", positions, name)
         return messages
 
     return DataFrame.union(*map(tail, _TOPICS))
@@ -66,10 +74,35 @@ GROUP BY group_name, p.topic_name, next_offset"""
 def rate_limited_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drain the work topic at most an eighth at a time, and report each batch."""
     work = Workspace(spark, data_dir, "rate-limit")
-    topic, limit = work.topic_in_portions("work_topic", 8)
+    topic, limit = work.captured_topic("work_topic"), work.share_of("work_topic", 8)
     return drain_in_batches(topic, work.options("drain", max_records=limit))
 
 
+def partitioned_topic_read(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Send the work topic to one of four partitions in two halves, and read after each as a group.
+
+    The first run takes at most a quarter of all records per batch, and the second, which goes on
+    from the saved positions, a sixth. Returns each record with the run and batch that read it.
+    """
+    work = Workspace(spark, data_dir, "partitions")
+    topic = PartitionedTopic(spark, work.path("topics/work_topic"), partitions=4)
+    commits = consumers.CommitLog(spark, work.path("group_commits"))
+    received = BatchTable(spark, work.path("received"), _RECEIVED)
+
+    def keep(run_no: int, batch_numbers: Iterator[int], batch: DataFrame) -> None:
+        numbers = f"{run_no} AS run_no", f"{next(batch_numbers)}L AS batch_no"
+        place = "msg_partition AS partition_no", "msg_offset AS partition_offset"
+        texts = "string(msg_key) AS msg_key", "string(msg_value) AS msg_value"
+        received.append(batch.selectExpr(*place, *numbers, *texts))
+
+    for run_no, records, parts in zip((1, 2), work.halves_of("work_topic"), (4, 6)):
+        topic.forward(records)
+        handle, limit = partial(keep, run_no, count()), work.share_of("work_topic", parts)
+        positions = consumers.consume(topic.read(), "work_topic", commits, "reader", handle, limit)
+        log.info("run %d reached the positions %s", run_no, positions)
+    return received.read()
+
+
 def echo_page(url: str) -> str:
     """A fetch function for dry runs: a page that shows its own address, for secure urls only."""
     if not url.startswith("https://"):

@@ -4,12 +4,16 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from jobloom import schemas
+from jobloom.operators.records import work_items
 from jobloom.plans import jobs, maintenance
 from jobloom.plans.listing_files import export_lines
+from jobloom.queries.collecting import INGEST_QUEUE_FETCH_CHAIN_SQL
 from jobloom.queries.shared_sql import ATTEMPTS, LATEST_PAGES, LINE_REGEX, LISTING, VALID_RECORDS
 from jobloom.queries.workspace import Workspace
-from jobloom.sources.batches import TextOutput
+from jobloom.sources.batches import BatchTable, TextOutput
 from jobloom.sources.tables import Tables
+from jobloom.stages import run_stages
 
 REBUILD_CUTOFF = datetime(2024, 4, 1, tzinfo=UTC)
 
@@ -181,3 +185,48 @@ WITH newest AS (SELECT url, arg_max(html, fetch_id) AS html FROM posting_pages G
 SELECT {LISTING}, coalesce(html, posting) AS posting,
     coalesce(sha256(html), posting_fingerprint) AS posting_fingerprint
 FROM jobs LEFT JOIN newest USING (url)"""
+
+
+def jobs_upkeep_in_place(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Let the collector build its table, then expire, refresh, clean and report on that very table.
+
+    Returns every job of the table and of the archive, and which of the steps have touched it.
+    """
+    work = Workspace(spark, data_dir, "upkeep")
+    table, topic = work.jobs_table(), work.empty_topic("work_topic")
+    config = work.config(captured_listings=True)
+    run_stages(spark, config, ["ingest", "queue", "fetch"])
+    upkeep_start = topic.end_position()
+    run_stages(spark, config, ["expire", "refresh", "clean", "report"])
+
+    archived = maintenance.archived_jobs(table, work.path("archive"))
+    refreshed = BatchTable(spark, work.path("change_log"), maintenance.CHANGE).read()
+    cleared = work_items(topic.read()).where(f"msg_offset >= {upkeep_start}")
+    flags = ["archived", "refreshed", "cleared"]
+    return (
+        table.read()
+        .unionByName(archived.selectExpr("*", "true AS archived"), allowMissingColumns=True)
+        .join(refreshed.selectExpr("fingerprint", "true AS refreshed"), "fingerprint", "left")
+        .join(cleared.selectExpr("fingerprint", "true AS cleared"), "fingerprint", "left")
+        .fillna(False, flags)
+        .select(*schemas.JOB_COLUMNS, *flags)
+    )
+
+
+JOBS_UPKEEP_IN_PLACE_SQL = f"""
+WITH built AS MATERIALIZED ({INGEST_QUEUE_FETCH_CHAIN_SQL}), {VALID_RECORDS}, {LATEST_PAGES},
+stale AS (
+    SELECT fingerprint FROM valid GROUP BY fingerprint
+    HAVING max(msg_time) + INTERVAL 720 HOURS < (SELECT max(msg_time) FROM listing_topic)),
+renewed AS (
+    SELECT {LISTING}, html IS NOT NULL AND html IS DISTINCT FROM posting AS refreshed,
+        coalesce(html, posting) AS page, if(refreshed, sha256(html), posting_fingerprint) AS hashed
+    FROM built ANTI JOIN stale USING (fingerprint) LEFT JOIN latest_pages USING (url)),
+judged AS (
+    SELECT *, page IS NOT NULL
+        AND (page = '' OR count(DISTINCT company) OVER (PARTITION BY page) >= 5) AS cleared
+    FROM renewed)
+SELECT {LISTING}, if(cleared, NULL, page) AS posting,
+    if(cleared, NULL, hashed) AS posting_fingerprint, false AS archived, refreshed, cleared
+FROM judged
+UNION ALL SELECT *, true, false, false FROM built SEMI JOIN stale USING (fingerprint)"""

@@ -1,7 +1,8 @@
 """A place for one run of a job on captured tables."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from jobloom.operators.offsets import offset_ranges
 from jobloom.session import new_workspace
 from jobloom.settings import Config
 from jobloom.sources.filesystem import Location
@@ -32,14 +33,17 @@ class Workspace:
     def empty_topic(self, name: str) -> FileTopic:
         return FileTopic(self.spark, self.path(f"topics/{name}"))
 
-    def topic_in_portions(self, name: str, portions: int) -> tuple[FileTopic, int]:
-        """A whole captured topic, stored so that a batch can be one of ``portions`` equal parts.
+    def share_of(self, name: str, parts: int) -> int:
+        """The batch limit that cuts a captured topic into this many parts."""
+        return max(1, -(-self.tables.read(name).count() // parts))
 
-        Returns the topic and the number of records in such a part.
-        """
+    def halves_of(self, name: str) -> tuple[DataFrame, DataFrame]:
+        """The earlier half of a captured topic's records, rounded down, and all later ones."""
         records = self.tables.read(name)
-        limit = max(1, -(-records.count() // portions))
-        return FileTopic.for_batches(records, self.path(f"topics/{name}"), limit), limit
+        if not (half := records.count() // 2):
+            return records.where("false"), records
+        earlier, *_ = offset_ranges(records, half)
+        return earlier.of(records), earlier.behind(records)
 
     def options(self, job: str, **options) -> RunOptions:
         return RunOptions(self.path(f"checkpoints/{job}"), **options)
@@ -50,9 +54,6 @@ class Workspace:
         def captured(name: str) -> str:
             return Location(self.spark, self.tables.path(name)).absolute()
 
-        stages = {
-            "scrape": {"result_pages": captured("result_pages")},
-            "ingest": {"topic_dump": captured("listing_topic") if captured_listings else ""},
-            "fetch": {"posting_pages": captured("posting_pages")},
-        }
-        return Config({"home": self.home}, stages)
+        pages = {name: captured(name) for name in ("result_pages", "posting_pages")}
+        listings = {"topic_dump": captured("listing_topic") if captured_listings else ""}
+        return Config({"home": self.home, **pages}, {"ingest": listings, "expire": listings})

@@ -30,4 +30,5 @@ TABLES = {
         "committed_at timestamp"
     ),
     "job_labels": "fingerprint string, job_family string, held_out boolean",
+    "site_pages": "version_id bigint, url string, live_from timestamp, html string",
 }

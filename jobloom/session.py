@@ -1,19 +1,24 @@
 """The session and the folder that all machines of the cluster share."""
 
+import re
 import tempfile
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from jobloom.sources.filesystem import Location, unique_name
+from jobloom.sources.filesystem import Location, OwnFolder, unique_name
 from jobloom.sources.tables import write_true_to_size
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scratch_folders: ContextVar[list[OwnFolder] | None] = ContextVar("scratch_folders", default=None)
+
 
 def get_session(app_name: str = "jobloom") -> SparkSession:
     """The running session, or a new one without web UI; resources come from ``spark-submit``."""
@@ -27,10 +32,15 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if not re.fullmatch(r"local(\[.*])?", context.master):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="jobloom-"))
-    return context.getCheckpointDir()
+    return f"file:{_local_folder().name}"
+
+
+@cache
+def _local_folder() -> tempfile.TemporaryDirectory:
+    """Stands in for the shared folder on a single machine, until the process ends."""
+    return tempfile.TemporaryDirectory(prefix="jobloom-", ignore_cleanup_errors=True)
 
 
 def new_workspace(spark: SparkSession, purpose: str) -> str:
@@ -38,18 +48,38 @@ def new_workspace(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/jobloom/{purpose}-{unique_name()}"
 
 
-def temporary_folder(spark: SparkSession) -> str:
-    """A new folder in the shared folder that is removed when the application ends."""
-    return Location(spark, f"{shared_folder(spark)}/jobloom").temporary_child().path
+def temporary_folder(spark: SparkSession, lasting: bool = False) -> str:
+    """A new folder in the shared folder that is removed when the application ends.
+
+    Inside a :func:`scratch` block it goes at the end of the block, unless it is ``lasting``.
+    """
+    parent = Location(spark, f"{shared_folder(spark)}/jobloom")
+    folder = OwnFolder(parent, "temporary", temporary=True)
+    if not lasting and (of_block := _scratch_folders.get()) is not None:
+        of_block.append(folder)
+    return folder.path
+
+
+@contextmanager
+def scratch() -> Iterator[None]:
+    """When the block ends, remove the temporary tables that this thread has made in it."""
+    folders: list[OwnFolder] = []
+    outer = _scratch_folders.set(folders)
+    try:
+        yield
+    finally:
+        _scratch_folders.reset(outer)
+        for folder in folders:
+            folder.remove()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a temporary table in the shared folder and return that table.
+def materialize(rows: DataFrame, lasting: bool = False) -> DataFrame:
+    """Compute ``rows`` once into a :func:`temporary_folder` and return that table.
 
     The result survives the loss of any executor. Unlike a checkpoint it has a true size, so join
     strategies stay sound in loops.
     """
-    folder = temporary_folder(rows.sparkSession)
+    folder = temporary_folder(rows.sparkSession, lasting)
     write_true_to_size(rows, folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 

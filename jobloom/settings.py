@@ -20,22 +20,29 @@ SHARED_SECTIONS = ("default", "consumer")
 class Settings:
     """What one stage runs with. Relative locations lie under ``home``.
 
-    Topics are folders under ``topics`` unless ``kafka`` holds client settings; a stage with a
-    ``topic_dump`` reads that Parquet dump in place of its topic. Postings come from the archive
-    ``posting_pages`` unless a ``fetcher`` is given. With ``new_files_only`` publishing keeps the
-    topic and sends each file once. For ``reset``, ``max_records`` and ``idle_seconds`` see
-    :class:`jobloom.streaming.runner.RunOptions`.
+    Topics are folders under ``topics``, each with ``partitions``, unless ``kafka`` holds client
+    settings; a stage with a ``topic_dump`` reads that Parquet dump in place of its topic. Postings
+    come from the archive ``posting_pages`` unless a ``fetcher`` is given, and result pages from the
+    ``fetcher`` unless ``site_pages`` is. A crawl waits ``pause_seconds`` between its loads: by
+    default two to five on the web, and none on a stored site. With ``new_files_only`` publishing
+    keeps the topic and sends each file once. For ``reset``, ``max_records`` and ``idle_seconds``
+    see :class:`jobloom.streaming.runner.RunOptions`.
     """
 
     home: str
     searches: str = "searches"
     crawls: str = "crawls"
     result_pages: str = "result_pages"
+    site_pages: str = ""
     posting_pages: str = "posting_pages"
     listing_files: str = "listing_files"
     jobs_table: str = "jobs"
     rejects: str = "rejects"
     fetch_log: str = "fetch_log"
+    archive: str = "archive"
+    change_log: str = "change_log"
+    report_folder: str = "reports"
+    reports: str = "posting_coverage_rollup jobs_integrity_audit"
     group_commits: str = "group_commits"
     messages: str = "messages"
     checkpoints: str = "checkpoints"
@@ -44,9 +51,12 @@ class Settings:
     work_topic: str = "work_topic"
     topic_dump: str = ""
     kafka: Mapping[str, str] = field(default_factory=dict)
+    partitions: int = 1
     segment_records: int = DEFAULT_SEGMENT_RECORDS
     origin: str = DEFAULT_ORIGIN
     fetcher: Fetcher | None = None
+    pause_seconds: tuple[float, float] | None = None
+    max_age_hours: int = 720
     new_files_only: bool = False
     reset: bool = False
     max_records: int | None = None
@@ -109,6 +119,11 @@ def _read_flag(text: str) -> bool:
     return ConfigParser.BOOLEAN_STATES[text.lower()]
 
 
+def _read_range(text: str) -> tuple[float, float]:
+    least, _, most = text.partition("-")
+    return float(least), float(most or least)
+
+
 def _load_fetcher(dotted_name: str) -> Fetcher:
     named = resolve_name(dotted_name)
     return named() if isinstance(named, type) else named
@@ -120,5 +135,6 @@ _READERS = {
     "int": int,
     "int | None": int,
     "float | None": float,
+    "tuple[float, float] | None": _read_range,
     "Fetcher | None": _load_fetcher,
 }

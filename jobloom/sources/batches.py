@@ -9,6 +9,7 @@ from jobloom.sources.filesystem import Location, Series, unique_name
 from jobloom.sources.tables import write_true_to_size
 
 _REPLACEMENT = "all-"
+_MAX_BATCHES = 32
 
 
 class BatchTable:
@@ -52,12 +53,9 @@ class BatchTable:
         rows = reader.option("basePath", self.path).parquet(*paths)
         return last_per_key(rows, key, ["batch"]).drop("batch")
 
-    def read_stream(self, files_per_batch: int | None = None) -> DataFrame:
+    def read_stream(self) -> DataFrame:
         """Every batch ever written, as a stream."""
-        reader = self.spark.readStream.schema(self.schema)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return reader.parquet(f"{self.path}/batch=*")
+        return self.spark.readStream.schema(self.schema).parquet(f"{self.path}/batch=*")
 
     def append(self, rows: DataFrame, name: str | None = None) -> DataFrame:
         """Add ``rows`` unless a batch called ``name`` exists, and return the stored batch."""
@@ -72,6 +70,11 @@ class BatchTable:
         """Make ``rows`` the whole content and return it as stored."""
         return self.append(rows, _REPLACEMENT + unique_name())
 
+    def consolidate(self) -> None:
+        """Replace the batches by one if there are many. Not for tables that are read by key."""
+        if len(self.batch_paths()) > _MAX_BATCHES:
+            self.replace(self.read().hint("rebalance"))
+
     def clear(self) -> None:
         self._batches.add(Location.make_folder, _REPLACEMENT + unique_name())
 

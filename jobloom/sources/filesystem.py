@@ -67,19 +67,6 @@ class Location:
         finally:
             stream.close()
 
-    def modified_ms(self) -> int:
-        return self._fs.getFileStatus(self._path).getModificationTime()
-
-    def set_modified_ms(self, instant: int) -> None:
-        self._fs.setTimes(self._path, instant, -1)
-
-    def temporary_child(self) -> Location:
-        """A new path in this folder that is removed when the application ends."""
-        child = self / f"temporary-{unique_name()}"
-        child.make_folder()
-        self._fs.deleteOnExit(child._path)
-        return child
-
     @contextmanager
     def staged(self) -> Iterator[Location]:
         """Yield a hidden path to fill; it is renamed to this one only if the block succeeds."""
@@ -99,6 +86,23 @@ class Location:
         return getattr(self.spark._jvm, f"org.apache.hadoop.{class_name}")
 
 
+class OwnFolder(Location):
+    """A new folder in ``parent``. Only what a run has made in this way can be removed again.
+
+    A ``temporary`` one is removed when the application ends, at the latest.
+    """
+
+    def __init__(self, parent: Location, prefix: str, temporary: bool = False):
+        super().__init__(parent.spark, f"{parent.path}/{prefix}-{unique_name()}")
+        self.make_folder()
+        if temporary:
+            self._fs.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        self._fs.cancelDeleteOnExit(self._path)
+        self._fs.delete(self._path, True)
+
+
 class Series:
     """Numbered subfolders ``<label>=<number>-<name>``, each added whole and never removed."""
 

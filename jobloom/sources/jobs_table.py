@@ -95,28 +95,45 @@ class JobsTable:
     def fingerprints(self) -> DataFrame:
         return self._current().added_rows().select("fingerprint")
 
+    def version_names(self) -> list[str]:
+        """The versions that are stored, oldest first; none if the table is gone."""
+        return list(self._versions.entries().values())
+
     def read_stream(self) -> DataFrame:
-        """Every row once, as it was added. Updates neither appear in the stream nor stop it.
+        """Every row once, as it was added to a ``version``. Updates do not appear in the stream.
 
-        ``carried_over`` marks rows that a version started with. A stream that is restarted after a
-        compaction sees those again.
+        The stream goes on through compactions and deletions, with the inserts into later versions.
+        ``carried_over`` marks the rows that the version at its start began with. A stream that is
+        restarted after a compaction sees those again.
         """
         version = self._current()
         base = stream_parquet(self.spark, version.base_path, schemas.JOB)
-        return base.withColumn("carried_over", F.lit(True)).unionByName(
-            version.inserts.read_stream().withColumn("carried_over", F.lit(False)),
-            allowMissingColumns=True,
+        base = base.withColumns({"carried_over": F.lit(True), "version": F.lit(version.name)})
+        inserts = (
+            self.spark.readStream.schema(schemas.LISTING)
+            .parquet(f"{self.path}/version=*/inserts/batch=*")
+            .withColumn("version", F.expr("element_at(split(_metadata.file_path, '/'), -4)"))
+            .where(F.col("version") >= version.name)
+            .withColumn("carried_over", F.lit(False))
         )
+        return base.unionByName(inserts, allowMissingColumns=True)
+
+    def has_cleared_postings(self) -> bool:
+        """Whether a row may be pending although it was added with a posting."""
+        return not self._current().updates.read().where("posting_fingerprint IS NULL").isEmpty()
+
+    def still_pending(self, added: DataFrame, since: str) -> DataFrame:
+        """Those rows of a stream that began with the version ``since`` which lack a posting now.
 
-    def still_pending(self, added: DataFrame) -> DataFrame:
-        """Those rows that lack a posting now, given whether each ``was_pending`` when added."""
-        updates = self._current().updates.read_latest(["fingerprint"])
+        Each row tells its ``version``, and whether it ``was_pending`` when it was added.
+        """
+        version = self._current()
+        if version.name != since and not added.where(F.col("version") != version.name).isEmpty():
+            return present_in(added, version.jobs().where("posting IS NULL"), ["fingerprint"])
+        updates = version.updates.read_latest(["fingerprint"])
         updates = updates.selectExpr("fingerprint", "posting_fingerprint IS NULL AS cleared")
-        return (
-            added.join(narrowed(updates, added, ["fingerprint"]), "fingerprint", "left")
-            .where("coalesce(cleared, was_pending)")
-            .drop("cleared", "was_pending")
-        )
+        updates = narrowed(updates, added, ["fingerprint"])
+        return added.join(updates, "fingerprint", "left").where("coalesce(cleared, was_pending)")
 
     def insert_new(self, listings: DataFrame, name: str | None = None) -> None:
         """Insert the listings (one per fingerprint) that the table lacks, without a posting.
@@ -213,6 +230,7 @@ class _Version:
     def __init__(self, folder: Location):
         self.spark = folder.spark
         self.path = folder.path
+        self.name = folder.name
         self.base_path = (folder / _DESCRIPTION).read_json().get("base", f"{folder.path}/base")
         self.inserts = BatchTable(self.spark, f"{folder.path}/inserts", schemas.LISTING)
         self.updates = BatchTable(self.spark, f"{folder.path}/updates", _UPDATE)

@@ -4,6 +4,7 @@ import time
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Kafka's marker for "the end of the log".
 LATEST = -1
@@ -15,10 +16,20 @@ _ADMIN_TIMEOUT_SECONDS = 60
 def to_records(kafka_rows: DataFrame) -> DataFrame:
     """The connector's rows under the column names that all topics share."""
     return kafka_rows.selectExpr(
-        "offset AS msg_offset", "timestamp AS msg_time", "key AS msg_key", "value AS msg_value"
+        "offset AS msg_offset",
+        "timestamp AS msg_time",
+        "key AS msg_key",
+        "value AS msg_value",
+        "partition AS msg_partition",
     )
 
 
+def in_key_order(messages: DataFrame, order_by: Sequence[str]) -> DataFrame:
+    """Each key's messages in one task and in order, as a broker keeps only one sender's order."""
+    sender = F.when(F.isnull("msg_key"), F.xxhash64(*order_by)).otherwise(F.xxhash64("msg_key"))
+    return messages.repartition(sender).sortWithinPartitions(*order_by)
+
+
 class KafkaTopic:
     """A Kafka topic. ``client`` holds client settings such as ``bootstrap.servers``.
 
@@ -26,6 +37,8 @@ class KafkaTopic:
     merges into the jobs table absorb.
     """
 
+    limits_batches = True
+
     def __init__(self, spark: SparkSession, name: str, client: Mapping[str, str]):
         self.spark = spark
         self.name = name
@@ -58,9 +71,9 @@ class KafkaTopic:
     def send(
         self, messages: DataFrame, name: str | None = None, order_by: Sequence[str] = ()
     ) -> None:
-        """Send from all tasks at once; ``order_by`` therefore holds only within a task."""
+        """Send from all tasks at once; ``order_by`` holds among the messages of one key."""
         if order_by:
-            messages = messages.orderBy(*order_by)
+            messages = in_key_order(messages, order_by)
         rows = messages.selectExpr(
             "CAST(msg_key AS binary) AS key", "CAST(msg_value AS binary) AS value"
         )

@@ -1,6 +1,8 @@
 """Where the fetch job gets its pages: from an archive of earlier attempts, or from the web."""
 
 from collections.abc import Callable
+from functools import cache
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +10,10 @@ from pyspark.sql import functions as F
 from jobloom.operators.dedup import last_per_key
 from jobloom.operators.fetch import Fetcher, with_fetched_html
 from jobloom.operators.joins import narrowed
+from jobloom.operators.sizing import estimated_bytes
+from jobloom.session import temporary_folder
 from jobloom.sources.batches import BatchTable
+from jobloom.sources.tables import write_true_to_size
 
 # Takes the wanted ``url``s and the name of the batch that wants them. Returns ``url`` and ``html``,
 # one row per url that has a page; rows for other urls do no harm.
@@ -16,6 +21,9 @@ PageSource = Callable[[DataFrame, str], DataFrame]
 
 FETCH_LOG = "url string, html string, fetch_error string, fetched_at timestamp"
 
+_BUCKET_BYTES = 16 << 20
+_MAX_BUCKETS = 65_536
+
 
 def latest_pages(attempts: DataFrame) -> DataFrame:
     """Each url's latest attempt that brought html, whatever its status."""
@@ -23,10 +31,30 @@ def latest_pages(attempts: DataFrame) -> DataFrame:
 
 
 def archived_pages(attempts: DataFrame) -> PageSource:
-    """Answer with the latest page of each url among stored attempts."""
+    """Answer with the latest page of each url among stored attempts.
+
+    The first batch scans the archive. If more follow, the archive is reduced to its latest pages
+    once, in buckets by url, and each batch reads only the buckets of its urls.
+    """
+    spark = attempts.sparkSession
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # With the hash that shuffles use and a multiple of their width, each bucket lies in one task.
+    buckets = tasks * max(1, min(estimated_bytes(attempts) // _BUCKET_BYTES, _MAX_BUCKETS) // tasks)
+    bucket = F.pmod(F.hash("url"), F.lit(buckets)).alias("bucket")
+    batches = count()
+
+    @cache
+    def reduced() -> DataFrame:
+        folder = temporary_folder(spark, lasting=True)
+        latest = latest_pages(attempts).select("url", "html", bucket)
+        write_true_to_size(latest, folder, partition_by=["bucket"])
+        return spark.read.schema(latest.schema).parquet(folder)
 
     def pages(urls: DataFrame, batch_name: str) -> DataFrame:
-        return latest_pages(narrowed(attempts, urls, ["url"])).select("url", "html")
+        if next(batches) == 0:
+            return latest_pages(narrowed(attempts, urls, ["url"])).select("url", "html")
+        wanted = F.col("bucket").isin(urls.select(F.collect_set(bucket)).first()[0])
+        return narrowed(reduced().where(wanted), urls, ["url"]).select("url", "html")
 
     return pages
 

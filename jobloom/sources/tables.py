@@ -1,5 +1,6 @@
 """Plain Parquet files and folders, read with a fixed schema."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,13 +13,13 @@ def read_table(spark: SparkSession, name: str, path: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[name]).parquet(path)
 
 
-def write_true_to_size(rows: DataFrame, path: str) -> None:
+def write_true_to_size(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Add ``rows`` to a Parquet folder whose size Spark will use to decide on broadcasts.
 
     A dictionary would let a page that a million rows repeat pass for a few kilobytes.
     """
     options = {"parquet.enable.dictionary": "false", "compression": "snappy"}
-    rows.write.mode("append").options(**options).parquet(path)
+    rows.write.mode("append").options(**options).parquet(path, partitionBy=partition_by or None)
 
 
 def stream_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:

@@ -1,81 +1,138 @@
-"""Folders of UTF-8 text files, as the scraper leaves them."""
+"""Folders of UTF-8 text files, as the scraper leaves them.
 
+Spark's writers choose file names themselves, and its readers keep an entry per file in one process
+and skip names that start with "_" or ".". So tasks list, read and write these files, through
+``pyarrow.fs``: executors need libhdfs for HDFS, and their own credentials for an object store.
+"""
+
+import io
 import posixpath
 import re
 import uuid
-from collections.abc import Iterator
-from contextlib import AbstractContextManager
+from collections.abc import Callable, Iterable, Iterator
+from itertools import islice
 
 import pyarrow as pa
-import pyarrow.fs
+from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
 from jobloom.operators.sizing import spread
-from jobloom.session import session_settings
 from jobloom.sources.filesystem import Location
 
 LISTING_SUFFIX = ".csv"
+SUPERSEDED_SUFFIX = ".superseded"
+FILE = "file_path string, file_bytes bigint"
+
+# Hadoop paths cannot hold a colon, and a name of dots alone would lead out of the folder.
+_UNSAFE = re.compile(r"[%:\\]|(?<![^/])\.(?=\.?(?:/|$))")
+_ROWS_PER_BATCH = 4096
+_BYTES_PER_TASK = 64 << 20
+_OPENING_COST_BYTES = 16 << 10
+
 
-_READ_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": f"*{LISTING_SUFFIX}"}
-# Spark skips names that start with "." or "_", and Hadoop paths cannot hold a colon.
-_UNREADABLE = re.compile(r"[%:\\]|(?<![^/])[._]")
+def list_listing_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The relative ``file_path`` and the ``file_bytes`` of every listing file below ``folder``.
 
+    One task lists the top level, and the folders found there are shared out among all.
+    """
+    if not Location(spark, folder).exists():
+        raise FileNotFoundError(folder)
+
+    def described(root: str, entries: Iterable[FileInfo]) -> Iterator[tuple]:
+        for entry in entries:
+            path = entry.path.removeprefix(f"{root}/")
+            if entry.type == FileType.Directory:
+                yield path, None
+            elif entry.is_file and path.endswith(LISTING_SUFFIX):
+                yield path, entry.size
 
-def read_listing_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line of every listing file below ``folder`` as ``value``, without its line end."""
-    return spark.read.options(**_READ_OPTIONS).text(folder)
+    def top_level(filesystem: FileSystem, root: str, _: int) -> Iterator[tuple]:
+        return described(root, filesystem.get_file_info(FileSelector(root)))
 
+    def below(filesystem: FileSystem, root: str, path: str, size: int | None) -> Iterable[tuple]:
+        if size is not None:
+            return [(path, size)]
+        selector = FileSelector(f"{root}/{path}", recursive=True)
+        return described(root, filesystem.get_file_info(selector))
 
-def stream_listing_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Like :func:`read_listing_lines`, reading each file once, when it appears."""
-    # Folders that are moved in keep their old times, and would be ignored after a week by default.
-    return spark.readStream.options(maxFileAge="36500d", **_READ_OPTIONS).text(folder)
+    entries = _per_row(spark.range(1, numPartitions=1), folder, top_level, FILE)
+    entries = entries.repartition(spark.sparkContext.defaultParallelism, "file_path")
+    return _per_row(entries, folder, below, FILE).where("file_bytes IS NOT NULL")
 
 
-def many_small_files(spark: SparkSession) -> AbstractContextManager[None]:
-    """Defaults for a job that reads listing files, which have a few kilobytes each.
+def read_lines(files: DataFrame, folder: str, order: Iterable = ("file_path",)) -> DataFrame:
+    """Every line of a stored table of ``files`` as ``value``, without its line end.
 
-    Left alone, Spark lists each file in a task of its own and reads only 32 of them per task.
+    Only the names are sorted. Partitions and their rows follow ``order``, and then the file.
     """
-    listing_tasks = str(spark.sparkContext.defaultParallelism)
-    settings = {
-        "spark.sql.files.openCostInBytes": "64k",
-        "spark.sql.sources.ignoreDataLocality": "true",
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks,
-    }
-    unset = {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
-    return session_settings(spark, unset)
+
+    def lines(filesystem: FileSystem, root: str, path: str) -> Iterator[tuple]:
+        stream = filesystem.open_input_stream(f"{root}/{path}", compression=None)
+        with io.TextIOWrapper(stream, "utf-8-sig", errors="replace") as text:
+            yield from ((line.removesuffix("\n"),) for line in text)
+
+    cost = files.selectExpr(f"sum(file_bytes + {_OPENING_COST_BYTES})").first()[0] or 0
+    tasks = max(files.sparkSession.sparkContext.defaultParallelism, cost // _BYTES_PER_TASK)
+    paths = files.select("file_path").repartitionByRange(tasks, *order).sortWithinPartitions(*order)
+    return _per_row(paths, folder, lines, "value string")
 
 
 def write_text_files(files: DataFrame, folder: str) -> None:
     """Write each row's ``file_text`` to its relative ``file_path`` below ``folder``.
 
-    Spark's writers choose file names themselves, so the tasks write these files. Each appears
-    complete and takes the place of an earlier one, which makes a repeated task harmless.
-    Characters that would hide a file from Spark or lead out of ``folder`` are percent-encoded.
+    Each file appears complete and takes the place of an earlier one, which makes a repeated task
+    harmless. Characters that a path cannot hold or that lead out of ``folder`` are percent-encoded.
     """
-    target = Location(files.sparkSession, folder)
-    target.make_folder()
-    uri = re.sub(r"^s3[an]:", "s3:", target.uri())
-
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filesystem, root = pyarrow.fs.FileSystem.from_uri(uri)
-        for batch in batches:
-            for path, text in zip(*(column.to_pylist() for column in batch.columns)):
-                readable = _UNREADABLE.sub(lambda found: f"%{ord(found[0]):02X}", path)
-                _write_file(filesystem, f"{root}/{readable}", text)
-            yield pa.record_batch({"files": [batch.num_rows]})
-
-    written = spread(files.select("file_path", "file_text")).mapInArrow(write, "files bigint")
-    written.write.format("noop").mode("append").save()
-
-
-def _write_file(filesystem: pyarrow.fs.FileSystem, path: str, text: str) -> None:
-    parent = posixpath.dirname(path)
-    filesystem.create_dir(parent)
-    unfinished = f"{parent}/.{uuid.uuid4().hex}.tmp"
-    # Readers drop one byte order mark, so a text that starts with that character needs another.
-    encoding = "utf-8-sig" if text.startswith("\ufeff") else "utf-8"
-    with filesystem.open_output_stream(unfinished) as stream:
-        stream.write(text.encode(encoding))
-    filesystem.move(unfinished, path)
+
+    def write(filesystem: FileSystem, root: str, path: str, text: str) -> tuple:
+        path = f"{root}/" + _UNSAFE.sub(lambda found: f"%{ord(found[0]):02X}", path)
+        parent = posixpath.dirname(path)
+        filesystem.create_dir(parent)
+        unfinished = f"{parent}/.{uuid.uuid4().hex}.tmp"
+        # Readers drop one byte order mark, so a text that starts with that character needs another.
+        encoding = "utf-8-sig" if text.startswith("﻿") else "utf-8"
+        with filesystem.open_output_stream(unfinished) as stream:
+            stream.write(text.encode(encoding))
+        filesystem.move(unfinished, path)
+        return ()
+
+    Location(files.sparkSession, folder).make_folder()
+    _run(spread(files.select("file_path", "file_text")), folder, write)
+
+
+def supersede_other_files(folders: DataFrame, folder: str) -> None:
+    """In each ``subfolder``, take all listing files but the ``current`` names out of use.
+
+    They get ``SUPERSEDED_SUFFIX``, so that no reader takes them and yet nothing is lost.
+    """
+
+    def supersede(filesystem: FileSystem, root: str, subfolder: str, current: list[str]) -> tuple:
+        for entry in filesystem.get_file_info(FileSelector(f"{root}/{subfolder}")):
+            if entry.path.endswith(LISTING_SUFFIX) and entry.base_name not in current:
+                filesystem.move(entry.path, entry.path + SUPERSEDED_SUFFIX)
+        return ()
+
+    _run(folders.select("subfolder", "current"), folder, supersede)
+
+
+def _run(rows: DataFrame, folder: str, action: Callable[..., tuple]) -> None:
+    _per_row(rows, folder, action, "nothing int").write.format("noop").mode("append").save()
+
+
+def _per_row(
+    rows: DataFrame, folder: str, action: Callable[..., Iterable[tuple]], schema: str
+) -> DataFrame:
+    """The rows that ``action`` makes of the file system, the folder's path and a row's values."""
+    uri = re.sub(r"^s3[an]:", "s3:", Location(rows.sparkSession, folder).uri())
+    row_type = to_arrow_type(DataType.fromDDL(schema))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        filesystem, root = FileSystem.from_uri(uri)
+        given = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+        made = (result for row in given for result in action(filesystem, root, *row))
+        while portion := list(islice(made, _ROWS_PER_BATCH)):
+            yield pa.RecordBatch.from_struct_array(pa.array(portion, row_type))
+
+    return rows.mapInArrow(run, schema)

@@ -1,40 +1,42 @@
 """Topics: ordered logs of binary key and value records, with the columns of ``schemas.RECORD``."""
 
-import math
 import time
 from collections.abc import Sequence
-from typing import Protocol, Self
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobloom import schemas
+from jobloom.operators.offsets import end_positions, from_positions
 from jobloom.operators.running import with_preceding
 from jobloom.sources.batches import BatchTable
 from jobloom.sources.filesystem import Location, Series
 from jobloom.sources.tables import stream_parquet
 
 DEFAULT_SEGMENT_RECORDS = 1_000_000
-# A large batch is cut into several segments, so that several tasks can read it.
-_SMALL_SEGMENT_RECORDS = 10_000
-_SEGMENTS_PER_BATCH = 16
+
+# Where a stream begins: an offset, or one offset for each partition.
+Start = int | list[int]
 
 
 class TopicSource(Protocol):
     """A topic that can be read."""
 
     spark: SparkSession
+    # Whether the stream keeps to ``max_records`` itself. Streams of files are cut by their reader.
+    limits_batches: bool
 
     def read(self) -> DataFrame:
         """All records that the topic holds now."""
 
-    def read_stream(self, max_records: int | None = None, start: int | None = None) -> DataFrame:
+    def read_stream(self, max_records: int | None = None, start: Start | None = None) -> DataFrame:
         """The records from ``start`` (default: the earliest) on, in batches of ascending offsets.
 
-        A batch has at most ``max_records`` records. Rows inside a batch are in no order.
+        Rows inside a batch are in no order.
         """
 
-    def end_position(self) -> int:
+    def end_position(self) -> Start:
         """The ``start`` at which a new reader sees only records that are yet to come."""
 
 
@@ -54,7 +56,9 @@ class Topic(TopicSource, Protocol):
 
 
 class CapturedTopic:
-    """A finished dump of a topic in Parquet. As a stream it is one batch."""
+    """A finished dump of a topic in Parquet."""
+
+    limits_batches = False
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -63,22 +67,23 @@ class CapturedTopic:
     def read(self) -> DataFrame:
         return self.spark.read.schema(schemas.RECORD).parquet(self.path)
 
-    def read_stream(self, max_records: int | None = None, start: int | None = None) -> DataFrame:
-        if max_records is not None:
-            raise ValueError("a dump cannot be cut into batches; see FileTopic.for_batches")
-        return _from_offset(stream_parquet(self.spark, self.path, schemas.RECORD), start)
+    def read_stream(self, max_records: int | None = None, start: Start | None = None) -> DataFrame:
+        return _from_start(stream_parquet(self.spark, self.path, schemas.RECORD), start)
 
     def end_position(self) -> int:
-        return _offset_after(self.read()) or 0
+        return end_positions(self.read()).get(0, 0)
 
 
 class FileTopic:
-    """A topic in a folder of Parquet segments, for one writer and any number of readers.
+    """A single log in a folder of Parquet files, for one writer and any number of readers.
 
-    ``segment_records`` bounds the records per file, and with that the smallest batch that a reader
-    can ask for. It is fixed when the topic is created or recreated.
+    ``segment_records`` bounds the records per file that this writer adds. Readers need not know it.
     """
 
+    limits_batches = False
+    partitions = 1
+    _schema = schemas.RECORD
+
     def __init__(
         self, spark: SparkSession, path: str, segment_records: int = DEFAULT_SEGMENT_RECORDS
     ):
@@ -88,53 +93,22 @@ class FileTopic:
         self._segment_records = segment_records
         self._versions = Series(Location(spark, path), "version")
 
-    @classmethod
-    def for_batches(cls, records: DataFrame, path: str, max_records: int) -> Self:
-        """Store ``records`` as a new topic whose batches of ``max_records`` come out nearly full.
-
-        A batch is a number of segments, and a task that writes an arbitrary share ends with one
-        that is not full. So the records are numbered, and each task gets exactly one segment.
-        """
-        segments = max(1, min(max_records // _SMALL_SEGMENT_RECORDS, _SEGMENTS_PER_BATCH))
-        segment_records = min(max_records // segments, DEFAULT_SEGMENT_RECORDS)
-        tasks = max(1, math.ceil(records.count() / segment_records))
-        earlier = {"earlier": (F.sum, F.lit(1))}
-        segmented = (
-            with_preceding(records, earlier, key=[], order=["msg_offset"])
-            .repartitionById(tasks, F.expr(f"int(coalesce(earlier, 0) DIV {segment_records})"))
-            .select(*schemas.RECORD_COLUMNS)
-            .sortWithinPartitions("msg_offset")
-        )
-        topic = cls(records.sparkSession, path, segment_records)
-        topic.recreate()
-        topic._append(segmented, None)
-        return topic
-
     def recreate(self) -> None:
         """Offsets go on where they stopped, so positions that readers have saved stay valid."""
         first_offset = self.end_position() if self._versions.entries() else 0
-        settings = {"segment_records": self._segment_records, "first_offset": first_offset}
+        settings = {"partitions": self.partitions, "first_offset": first_offset}
         self._versions.add(lambda folder: (folder / "_topic.json").write_json(settings))
 
     def read(self) -> DataFrame:
         return self._log().read()
 
-    def read_stream(self, max_records: int | None = None, start: int | None = None) -> DataFrame:
-        log = self._log()
-        if max_records is None:
-            return _from_offset(log.read_stream(), start)
-        segment_records = self._setting(log, "segment_records")
-        if max_records < segment_records:
-            raise ValueError(
-                f"batches of {max_records} records need a topic with segment_records <= "
-                f"{max_records}, but this one has {segment_records}"
-            )
-        return _from_offset(log.read_stream(max_records // segment_records), start)
+    def read_stream(self, max_records: int | None = None, start: Start | None = None) -> DataFrame:
+        return _from_start(self._log().read_stream(), start)
 
-    def end_position(self) -> int:
+    def end_position(self) -> Start:
         log = self._log()
-        ends = (_offset_after(log.read_batches([path])) for path in reversed(log.batch_paths()))
-        return next((end for end in ends if end is not None), self._setting(log, "first_offset"))
+        ends = (end_positions(log.read_batches([path])) for path in reversed(log.batch_paths()))
+        return next((end[0] for end in ends if end), _settings(log)["first_offset"])
 
     def send(
         self, messages: DataFrame, name: str | None = None, order_by: Sequence[str] = ()
@@ -142,13 +116,8 @@ class FileTopic:
         """Append messages under new offsets, which ascend with gaps. A ``name`` is sent once."""
         if order_by:
             messages = messages.orderBy(*order_by)
-        records = messages.selectExpr(
-            f"monotonically_increasing_id() + {self.end_position()} AS msg_offset",
-            f"timestamp_micros({time.time_ns() // 1000}) AS msg_time",
-            "CAST(msg_key AS binary) AS msg_key",
-            "CAST(msg_value AS binary) AS msg_value",
-        )
-        self._append(records, name)
+        offset = f"monotonically_increasing_id() + {self.end_position()} AS msg_offset"
+        self._append(messages.selectExpr(offset, *_sent_now()), name)
 
     def forward(self, records: DataFrame, name: str | None = None) -> None:
         """Append whole records, keeping their times and offsets, which must lie beyond the end."""
@@ -157,41 +126,76 @@ class FileTopic:
     def _log(self) -> BatchTable:
         if not self._versions.entries():
             self.recreate()
-        return BatchTable(self.spark, self._versions.latest().path, schemas.RECORD)
-
-    def _setting(self, log: BatchTable, name: str) -> int:
-        return Location(self.spark, f"{log.path}/_topic.json").read_json()[name]
+        log = BatchTable(self.spark, self._versions.latest().path, self._schema)
+        if (found := _settings(log).get("partitions", 1)) != self.partitions:
+            raise ValueError(f"{log.path} has {found} partitions, not {self.partitions}")
+        return log
 
     def _append(self, records: DataFrame, name: str | None) -> None:
-        log = self._log()
-        segment_records = self._setting(log, "segment_records")
+        writer = records.write.option("maxRecordsPerFile", self._segment_records)
+        self._log().append_with(lambda folder: writer.parquet(folder.path), name)
 
-        def write(folder: Location) -> None:
-            records.write.option("maxRecordsPerFile", segment_records).parquet(folder.path)
-            # File streams take files by age, so ages have to follow the offsets.
-            instant = time.time_ns() // 1_000_000
-            for path in log.batch_paths()[-1:]:
-                instant = max(instant, _segments(Location(self.spark, path))[-1].modified_ms())
-            for position, segment in enumerate(_segments(folder), start=1):
-                segment.set_modified_ms(instant + position)
 
-        log.append_with(write, name)
+class PartitionedTopic(FileTopic):
+    """A folder topic whose records also have a ``msg_partition``, with offsets from 0 in each.
 
+    The first byte of a key's SHA-256 chooses the partition, so each key's records stay in order. A
+    null key counts as empty. The number of partitions is fixed when the topic is created.
+    """
+
+    _schema = f"{schemas.RECORD}, msg_partition int"
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        partitions: int,
+        segment_records: int = DEFAULT_SEGMENT_RECORDS,
+    ):
+        if not 2 <= partitions <= 256:
+            raise ValueError("a partitioned topic has from 2 to 256 partitions")
+        super().__init__(spark, path, segment_records)
+        self.partitions = partitions
+
+    def end_position(self) -> list[int]:
+        log = self._log()
+        firsts = _settings(log)["first_offset"] or [0] * self.partitions
+        ends = end_positions(log.read())
+        return [ends.get(partition, first) for partition, first in enumerate(firsts)]
 
-def _segments(batch: Location) -> list[Location]:
-    """The files of a batch in offset order; Spark names them ``part-<task>-<job>-c<count>.*``."""
+    def send(
+        self, messages: DataFrame, name: str | None = None, order_by: Sequence[str] = ()
+    ) -> None:
+        first_byte = "conv(left(sha2(coalesce(binary(msg_key), X''), 256), 2), 16, 10)"
+        placed = messages.selectExpr(
+            *dict.fromkeys(["msg_key", "msg_value", *order_by]),
+            f"int({first_byte}) % {self.partitions} AS msg_partition",
+            "monotonically_increasing_id() AS arrival",
+        )
+        earlier, order = {"earlier": (F.sum, F.lit(1))}, [*order_by, "arrival"]
+        numbered = with_preceding(placed, earlier, key=["msg_partition"], order=order)
+        ends = ", ".join(f"{end}L" for end in self.end_position())
+        offset = f"array({ends})[msg_partition] + coalesce(earlier, 0) AS msg_offset"
+        self._append(numbered.selectExpr(offset, *_sent_now(), "msg_partition"), name)
+
+    def forward(self, records: DataFrame, name: str | None = None) -> None:
+        """The records get new offsets and times."""
+        self.send(records, name, order_by=["msg_offset"])
 
-    def position(name: str) -> tuple[int, int]:
-        pieces = name.partition(".")[0].split("-")
-        return int(pieces[1]), int(pieces[-1].removeprefix("c"))
 
-    names = [name for name in batch.names() if name.startswith("part-")]
-    return [batch / name for name in sorted(names, key=position)]
+def _settings(log: BatchTable) -> dict:
+    return Location(log.spark, f"{log.path}/_topic.json").read_json()
 
 
-def _from_offset(records: DataFrame, start: int | None) -> DataFrame:
-    return records if start is None else records.where(F.col("msg_offset") >= start)
+def _sent_now() -> tuple[str, ...]:
+    return (
+        f"timestamp_micros({time.time_ns() // 1000}) AS msg_time",
+        "CAST(msg_key AS binary) AS msg_key",
+        "CAST(msg_value AS binary) AS msg_value",
+    )
 
 
-def _offset_after(records: DataFrame) -> int | None:
-    return records.selectExpr("max(msg_offset) + 1").first()[0]
+def _from_start(records: DataFrame, start: Start | None) -> DataFrame:
+    if start is None:
+        return records
+    return from_positions(records, dict(enumerate([start] if isinstance(start, int) else start)))

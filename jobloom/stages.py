@@ -3,29 +3,33 @@
     searches -crawl-> result pages -scrape-> listing files -publish-> listing topic
     listing topic -ingest-> jobs table -queue-> work topic -fetch-> jobs table
 
-Stages share nothing but what is stored, so each can be run, stopped and repeated by itself.
+Stages share nothing but what is stored, so each can be run, stopped and repeated by itself. The
+upkeep stages (expire, refresh, clean and report) work on the collector's own table, where it lies.
 """
 
 import logging
 import time
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import replace
 from typing import Any
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jobloom.plans.consumers import CommitLog, tail_topic
-from jobloom.plans.crawler import crawl_searches
+from jobloom.operators.offsets import Positions, from_positions
+from jobloom.plans import crawler, jobs, maintenance, market
+from jobloom.plans.consumers import CommitLog, as_messages, consume
 from jobloom.plans.listing_files import publish_files
+from jobloom.plans.names import resolve_companies, title_groups
 from jobloom.plans.scrape import listing_files, write_listing_files
+from jobloom.session import materialize, scratch
 from jobloom.settings import Config, Settings
-from jobloom.sources.batches import TextOutput
+from jobloom.sources.batches import TextOutput, store
 from jobloom.sources.jobs_table import JobsTable
 from jobloom.sources.kafka import KafkaTopic
 from jobloom.sources.pages import archived_pages, live_pages
 from jobloom.sources.tables import read_table
-from jobloom.sources.topics import CapturedTopic, FileTopic, Topic, TopicSource
+from jobloom.sources.topics import CapturedTopic, FileTopic, PartitionedTopic, Topic, TopicSource
 from jobloom.streaming.fetch import start_fetch
 from jobloom.streaming.ingest import start_ingest
 from jobloom.streaming.publish import publish_new_files
@@ -34,13 +38,30 @@ from jobloom.streaming.runner import RunOptions
 
 log = logging.getLogger(__name__)
 
+# What the report stage can write. Each needs nothing but the jobs.
+REPORTS = {
+    "posting_coverage_rollup": jobs.coverage_rollup,
+    "jobs_integrity_audit": jobs.integrity_problems,
+    "jobs_collapse_by_ad": jobs.collapse_by_ad,
+    "repost_clusters": jobs.repost_clusters,
+    "posting_details_extract": market.posting_details,
+    "pay_by_location": market.pay_by_location,
+    "skill_pairs": market.skill_pairs,
+    "top_companies_per_location": market.top_companies,
+    "company_name_resolution": resolve_companies,
+    "job_title_groups": title_groups,
+}
+
 _POLL_SECONDS = 1.0
 
 
 def open_topic(spark: SparkSession, settings: Settings, name: str) -> Topic:
     if settings.kafka:
         return KafkaTopic(spark, name, settings.kafka)
-    return FileTopic(spark, f"{settings.locate(settings.topics)}/{name}", settings.segment_records)
+    path = f"{settings.locate(settings.topics)}/{name}"
+    if settings.partitions == 1:
+        return FileTopic(spark, path, settings.segment_records)
+    return PartitionedTopic(spark, path, settings.partitions, settings.segment_records)
 
 
 def open_source(spark: SparkSession, settings: Settings, name: str) -> TopicSource:
@@ -54,18 +75,35 @@ def open_jobs(spark: SparkSession, settings: Settings) -> JobsTable:
 
 
 def crawl(spark: SparkSession, settings: Settings) -> None:
-    """Load the result pages of every saved search until it shows nothing new."""
-    if not settings.fetcher:
-        raise ValueError("crawling needs the setting fetcher")
+    """Load each search until it shows nothing new: on the web, or into files from a stored site."""
+    if not settings.fetcher and not settings.site_pages:
+        raise ValueError("crawling needs the setting fetcher or site_pages")
     searches = read_table(spark, "searches", settings.locate(settings.searches))
-    crawls, pages = settings.locate(settings.crawls), settings.locate(settings.result_pages)
-    crawl_searches(searches, settings.fetcher, crawls, pages, settings.origin)
+    crawls_path = settings.locate(settings.crawls)
+    if settings.site_pages:
+        crawler.crawl_stored_site(
+            searches,
+            read_table(spark, "crawls", crawls_path),
+            read_table(spark, "site_pages", settings.locate(settings.site_pages)),
+            settings.locate(settings.listing_files),
+            settings.origin,
+            settings.pause_seconds or crawler.NO_PAUSE,
+        )
+    else:
+        crawler.crawl_searches(
+            searches,
+            settings.fetcher,
+            crawls_path,
+            settings.locate(settings.result_pages),
+            settings.origin,
+            settings.pause_seconds or crawler.LIVE_PAUSE_SECONDS,
+        )
 
 
 def scrape(spark: SparkSession, settings: Settings) -> None:
     """Turn stored result pages into one listing file per page."""
     pages = read_table(spark, "result_pages", settings.locate(settings.result_pages))
-    files = listing_files(pages, settings.origin)
+    files = materialize(listing_files(pages, settings.origin))
     write_listing_files(files, settings.locate(settings.listing_files))
 
 
@@ -76,7 +114,7 @@ def publish(spark: SparkSession, settings: Settings) -> None:
     if settings.new_files_only:
         publish_new_files(folder, topic, _run_options(settings, "publish"))
     else:
-        publish_files(folder, topic, in_order=True)
+        publish_files(folder, topic)
 
 
 def ingest(spark: SparkSession, settings: Settings) -> None:
@@ -105,7 +143,40 @@ def fetch(spark: SparkSession, settings: Settings) -> None:
     start_fetch(topic, table, pages, _run_options(settings, "fetch")).wait()
 
 
-STAGES = {stage.__name__: stage for stage in (crawl, scrape, publish, ingest, queue, fetch)}
+def expire(spark: SparkSession, settings: Settings) -> None:
+    """Move the jobs that the listing topic has not shown for ``max_age_hours`` to the archive."""
+    table, archive = open_jobs(spark, settings), settings.locate(settings.archive)
+    records = open_source(spark, settings, settings.listing_topic).read()
+    maintenance.expire_jobs(table, records, archive, settings.max_age_hours)
+
+
+def refresh(spark: SparkSession, settings: Settings) -> None:
+    """Give every job the latest archived page of its url, and log the changes."""
+    table, change_log = open_jobs(spark, settings), settings.locate(settings.change_log)
+    attempts = read_table(spark, "posting_pages", settings.locate(settings.posting_pages))
+    maintenance.refresh_postings(table, attempts, change_log)
+
+
+def clean(spark: SparkSession, settings: Settings) -> None:
+    """Clear block pages and closed-ad pages that were stored as postings, and queue their jobs."""
+    table = open_jobs(spark, settings)
+    maintenance.clear_placeholders(table, open_topic(spark, settings, settings.work_topic))
+
+
+def report(spark: SparkSession, settings: Settings) -> None:
+    """Write the ``reports`` on the jobs table, each as the newest batch of its own subfolder."""
+    wanted = settings.reports.replace(",", " ").split()
+    if unknown := sorted(set(wanted) - set(REPORTS)):
+        raise ValueError(f"unknown reports {unknown}; choose from {list(REPORTS)}")
+    rows = open_jobs(spark, settings).read()
+    for name in wanted:
+        store(REPORTS[name](rows), f"{settings.locate(settings.report_folder)}/{name}")
+
+
+STAGES = {
+    stage.__name__: stage
+    for stage in (crawl, scrape, publish, ingest, queue, fetch, expire, refresh, clean, report)
+}
 FROM_STORED_PAGES = ("scrape", "publish", "ingest", "queue", "fetch")
 
 
@@ -122,36 +193,46 @@ def run_stages(
             # A first fetch would otherwise start behind the requests that were just queued.
             settings = replace(settings, reset=True)
         log.info("running the %s stage", name)
-        STAGES[name](spark, settings)
+        with scratch():
+            STAGES[name](spark, settings)
 
 
 def tail(
-    spark: SparkSession, settings: Settings, group: str, topic: str
-) -> Iterator[tuple[DataFrame, int | None]]:
-    """Store what a group has not yet read as text; commit the position reached and yield both.
-
-    With ``idle_seconds`` this is repeated for as long as new records keep arriving.
+    spark: SparkSession,
+    settings: Settings,
+    group: str,
+    topic: str,
+    show: Callable[[DataFrame], None] | None = None,
+) -> Iterator[Positions]:
+    """Store what a group has not yet read as text, ``show`` it, and yield the positions reached.
+
+    Each batch of ``max_records`` is stored and committed by itself. With ``idle_seconds`` all this
+    is repeated for as long as new records keep arriving.
     """
     source = open_source(spark, settings, topic)
     commits = CommitLog(spark, settings.locate(settings.group_commits))
     folder = f"{settings.locate(settings.messages)}/topic={topic}/group={quote(group, safe='')}"
-    output, reset = TextOutput(spark, folder), settings.reset
+    limit, reset = settings.max_records, settings.reset
+
+    def write(records: DataFrame) -> None:
+        messages = as_messages(records, topic)
+        TextOutput(spark, folder).replace(messages.select("message"))
+        if show:
+            show(messages)
+
     while True:
-        messages, position = tail_topic(source.read(), topic, commits.read(), group, output, reset)
-        if position is not None:
-            commits.commit(group, topic, position)
-        yield messages, position
-        if not _more_arrives(source, position, settings.idle_seconds or 0):
+        positions = consume(source.read(), topic, commits, group, write, limit, reset)
+        yield positions
+        if not _more_arrives(source, positions, settings.idle_seconds or 0):
             return
-        reset = reset and position is None
+        reset = False
 
 
-def _more_arrives(source: TopicSource, position: int | None, seconds: float) -> bool:
-    unread = "true" if position is None else f"msg_offset >= {position}"
+def _more_arrives(source: TopicSource, positions: Positions, seconds: float) -> bool:
     deadline = time.monotonic() + seconds
     while time.monotonic() < deadline:
         time.sleep(min(seconds, _POLL_SECONDS))
-        if not source.read().where(unread).isEmpty():
+        if not from_positions(source.read(), positions).isEmpty():
             return True
     return False
 

@@ -12,7 +12,7 @@ from jobloom.operators.substrings import join_on_substring
 from jobloom.session import materialize
 from jobloom.sources.batches import BatchTable
 from jobloom.sources.topics import TopicSource
-from jobloom.streaming.runner import Checkpoint, RunningJob, RunOptions
+from jobloom.streaming.runner import Checkpoint, RunningJob, RunOptions, TopicJob
 
 _MATCH = "search_id bigint, fingerprint string, msg_offset bigint, job_title string"
 _SEEN_LISTING = "fingerprint string, msg_offset bigint, job_title string, job_location string"
@@ -44,7 +44,7 @@ class SearchAlerts:
             new = new.select("fingerprint", "msg_offset", "job_title", "job_location")
             self._alerts.append(match_searches(seen.append(new, batch_name), searches), batch_name)
 
-        return RunningJob(topic.read_stream(options.max_records), alert, options, checkpoint)
+        return TopicJob(topic, alert, options, checkpoint)
 
     def read(self) -> DataFrame:
         return self._alerts.read()

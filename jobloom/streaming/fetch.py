@@ -10,7 +10,7 @@ from jobloom.session import materialize
 from jobloom.sources.jobs_table import JobsTable
 from jobloom.sources.pages import PageSource
 from jobloom.sources.topics import TopicSource
-from jobloom.streaming.runner import Checkpoint, RunningJob, RunOptions
+from jobloom.streaming.runner import Checkpoint, RunningJob, RunOptions, TopicJob
 
 
 def start_fetch(
@@ -33,9 +33,10 @@ def start_fetch(
         )
         wanted = materialize(present_in(requests, table.fingerprints(), ["fingerprint"]))
         found = pages(wanted.select("url"), batch_name).selectExpr("url", "html AS posting")
-        answered = lookup(wanted, found, "url", spread_by="fingerprint", how="inner")
-        postings = last_per_key(answered, ["fingerprint"], ["msg_offset"])
+        # Each job's request is chosen among the urls alone, so that pages are joined only once.
+        answered = lookup(wanted, found.select("url"), "url", spread_by="fingerprint", how="inner")
+        chosen = materialize(last_per_key(answered, ["fingerprint"], ["msg_offset"]))
+        postings = lookup(chosen, found, "url", spread_by="fingerprint", how="inner")
         table.update_postings(postings, batch_name, all_known=True)
 
-    records = topic.read_stream(options.max_records, checkpoint.start)
-    return RunningJob(records, merge, options, checkpoint)
+    return TopicJob(topic, merge, options, checkpoint)

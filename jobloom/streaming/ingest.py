@@ -8,7 +8,7 @@ from jobloom.operators.records import first_listings, value_text
 from jobloom.sources.batches import BatchTable
 from jobloom.sources.jobs_table import JobsTable
 from jobloom.sources.topics import TopicSource
-from jobloom.streaming.runner import RunningJob, RunOptions
+from jobloom.streaming.runner import RunningJob, RunOptions, TopicJob
 
 REJECT = "msg_offset bigint, msg_time timestamp, raw_value string"
 
@@ -29,6 +29,7 @@ def start_ingest(
         )
         # A recreated topic uses its offsets again, so the time is part of a record's identity.
         rejects.append(absent_from(invalid, rejects.read(), ["msg_offset", "msg_time"]), batch_name)
+        rejects.consolidate()
         table.insert_new(first_listings(records), batch_name)
 
-    return RunningJob(topic.read_stream(options.max_records), merge, options)
+    return TopicJob(topic, merge, options)

@@ -12,7 +12,7 @@ from jobloom.operators.records import value_text
 from jobloom.session import report_table, session_settings
 from jobloom.sources.batches import BatchTable
 from jobloom.sources.topics import TopicSource
-from jobloom.streaming.runner import RunningJob, RunOptions
+from jobloom.streaming.runner import RunningJob, RunOptions, TopicJob
 
 _HOUR = "hour_start timestamp, records bigint, invalid_records bigint, value_bytes bigint"
 _BATCH = "batch_no bigint, first_offset bigint, last_offset bigint, input_rows bigint"
@@ -27,7 +27,10 @@ class HourlyIntake:
         self._hours = BatchTable(spark, path, _HOUR)
 
     def start(self, topic: TopicSource, options: RunOptions) -> RunningJob:
-        """Keep one row of state per hour, and store the hours that each batch changes."""
+        """Keep one row of state per hour, and store the hours that each batch changes.
+
+        Records are counted as they are read, so all files that have arrived make one batch.
+        """
         if options.reset:
             self._hours.clear()
         records = topic.read_stream(options.max_records)
@@ -58,8 +61,7 @@ class TopicBursts:
         """Store each batch as spans of time, whose number does not grow with the records."""
         if options.reset:
             self._spans.clear()
-        times = topic.read_stream(options.max_records).select("msg_time")
-        return RunningJob(times, self._store, options)
+        return TopicJob(topic, self._store, options)
 
     def read(self) -> DataFrame:
         """The bursts so far; a late record may yet join two of them."""
@@ -82,5 +84,5 @@ def drain_in_batches(
                 handle(records)
             batches.append((len(batches), *figures))
 
-    RunningJob(topic.read_stream(options.max_records), note, options).wait()
+    TopicJob(topic, note, options).wait()
     return report_table(topic.spark, batches, _BATCH)

@@ -6,9 +6,11 @@ from jobloom.functions.lines import format_line
 from jobloom.functions.urls import DEFAULT_ORIGIN
 from jobloom.operators.dedup import first_per_key
 from jobloom.operators.joins import absent_from
-from jobloom.operators.records import line_messages
+from jobloom.plans.listing_files import send_files
 from jobloom.plans.scrape import cards_of
-from jobloom.sources.text_files import many_small_files, stream_listing_lines
+from jobloom.session import materialize, scratch
+from jobloom.sources.batches import BatchTable
+from jobloom.sources.text_files import FILE, list_listing_files
 from jobloom.sources.topics import Topic
 from jobloom.streaming.runner import Checkpoint, RunningJob, RunOptions
 
@@ -18,14 +20,27 @@ _SENT_CARD = "crawl_id bigint, fingerprint string, page_id bigint, line string"
 def publish_new_files(folder: str, topic: Topic, options: RunOptions) -> None:
     """Send the lines of each listing file below ``folder`` once, and return when none is left.
 
-    Files have to appear complete. A reset empties the topic and sends all files anew.
+    Tasks list the folder, and the names not seen before feed the stream. Files have to appear
+    complete. A reset empties the topic and sends all files anew.
     """
     checkpoint = Checkpoint(topic.spark, options.checkpoint, options.reset)
     if options.reset:
         topic.recreate()
-    with many_small_files(topic.spark):
-        messages = line_messages(stream_listing_lines(topic.spark, folder))
-        RunningJob(messages, topic.send, options, checkpoint).wait()
+    found = BatchTable(topic.spark, f"{checkpoint.path}/files", FILE)
+
+    def look_for_files() -> None:
+        listed = materialize(list_listing_files(topic.spark, folder))
+        new = absent_from(listed, found.read(), ["file_path"])
+        if not new.isEmpty():
+            found.append(new)
+
+    def send(files: DataFrame, batch_name: str) -> None:
+        send_files(files, folder, topic, batch_name)
+
+    with scratch():
+        look_for_files()
+    watch = None if options.idle_seconds is None else look_for_files
+    RunningJob(found.read_stream(), send, options, checkpoint, watch).wait()
 
 
 def start_page_publisher(

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from jobloom.operators.joins import absent_from
 from jobloom.operators.records import work_items, work_messages
-from jobloom.sources.jobs_table import JobsTable
+from jobloom.sources.jobs_table import JobsTable, TableNotFoundError
 from jobloom.sources.topics import Topic
 from jobloom.streaming.runner import Checkpoint, RunningJob, RunOptions
 
@@ -12,19 +12,32 @@ from jobloom.streaming.runner import Checkpoint, RunningJob, RunOptions
 def start_queue(table: JobsTable, topic: Topic, options: RunOptions) -> RunningJob:
     """Send each job that lacks its posting once, whatever else happens to the table.
 
-    A reset empties the topic and sends all pending jobs anew.
+    The job follows the table through compactions and deletions, and raises if the table is removed
+    or replaced under it. A reset empties the topic and sends all pending jobs anew.
     """
     checkpoint = Checkpoint(table.spark, options.checkpoint, options.reset)
     if options.reset:
         topic.recreate()
+    first_version = newest_version = table.version_names()[-1]
 
     def send(added: DataFrame, batch_name: str) -> None:
-        topic.send(work_messages(_not_yet_sent(table.still_pending(added), topic)), batch_name)
-
-    added_jobs = table.read_stream().selectExpr(
-        "fingerprint", "url", "posting IS NULL AS was_pending", "carried_over"
+        pending = table.still_pending(added, since=first_version)
+        topic.send(work_messages(_not_yet_sent(pending, topic)), batch_name)
+
+    def require_same_table() -> None:
+        nonlocal newest_version
+        versions = table.version_names()
+        if newest_version not in versions:
+            raise TableNotFoundError(f"the table at {table.path} can no longer be followed")
+        newest_version = versions[-1]
+
+    added_jobs = table.read_stream()
+    if not table.has_cleared_postings():
+        added_jobs = added_jobs.where("posting IS NULL")
+    added_jobs = added_jobs.selectExpr(
+        "fingerprint", "url", "posting IS NULL AS was_pending", "carried_over", "version"
     )
-    return RunningJob(added_jobs, send, options, checkpoint)
+    return RunningJob(added_jobs, send, options, checkpoint, require_same_table)
 
 
 def _not_yet_sent(pending: DataFrame, topic: Topic) -> DataFrame:

@@ -20,14 +20,14 @@ class _Meter:
 
     def __init__(self, crash: bool = False):
         self._crash = crash
-        self._records: dict[int, int] = {}
+        self._records: dict[str, int] = {}
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        if batch_id not in self._records:
-            self._records[batch_id] = batch.count()
+    def __call__(self, batch: DataFrame, name: str) -> None:
+        if name not in self._records:
+            self._records[name] = batch.count()
         if self._crash:
             self._crash = False
-            raise PlannedCrash(f"batch {batch_id} is written but not committed")
+            raise PlannedCrash(f"batch {name} is written but not committed")
 
     @property
     def records_read(self) -> int:

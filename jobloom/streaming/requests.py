@@ -10,7 +10,7 @@ from jobloom.operators.records import work_items
 from jobloom.operators.throttle import throttle
 from jobloom.sources.batches import BatchTable
 from jobloom.sources.topics import Topic, TopicSource
-from jobloom.streaming.runner import Checkpoint, RunningJob, RunOptions
+from jobloom.streaming.runner import Checkpoint, RunningJob, RunOptions, TopicJob
 
 _REQUEST = "msg_offset bigint, msg_time timestamp, url string"
 _SERVED = "url string, period bigint, first_us bigint, last_us bigint"
@@ -28,13 +28,13 @@ def start_thinning(
     forwarded = checkpoint.memory("forwarded", schemas.RECORD)
 
     def forward(records: DataFrame, batch_name: str) -> None:
+        records = records.dropna(subset=["msg_key", "msg_value"])
         earlier = narrowed(forwarded.read(), records, ["msg_key"])
         history = earlier.groupBy("msg_key").agg(F.expr("max(msg_time) AS last_passed"))
         passed = throttle(records, history, round(wait_hours * HOUR_US))
         target.forward(forwarded.append(passed, batch_name), batch_name)
 
-    usable = source.read_stream(options.max_records).dropna(subset=["msg_key", "msg_value"])
-    return RunningJob(usable, forward, options, checkpoint)
+    return TopicJob(source, forward, options, checkpoint)
 
 
 class UnansweredRequests:
@@ -51,7 +51,10 @@ class UnansweredRequests:
         self._patience_us = round(patience_hours * HOUR_US)
 
     def start(self, topic: TopicSource, attempts: DataFrame, options: RunOptions) -> RunningJob:
-        """Follow the work topic and a stream of attempts; either may be ahead by any time."""
+        """Follow the work topic and a stream of attempts; either may be ahead by any time.
+
+        All files that have arrived on either side make one batch.
+        """
         checkpoint = Checkpoint(topic.spark, options.checkpoint, options.reset)
         if options.reset:
             self._flagged.clear()

@@ -3,20 +3,27 @@
 from __future__ import annotations
 
 import logging
+import re
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import chain
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from jobloom.operators.offsets import OffsetRange, offset_ranges, partition_of
 from jobloom.operators.sizing import has_known_size
+from jobloom.session import scratch
 from jobloom.sources.batches import BatchTable
-from jobloom.sources.filesystem import Location, Series
+from jobloom.sources.filesystem import Location, OwnFolder, Series
+from jobloom.sources.topics import Start, TopicSource
 
 log = logging.getLogger(__name__)
 
 _POLL_SECONDS = 0.1
-_MAX_MEMORY_BATCHES = 32
+_WATCH_SECONDS = 1.0
 
 
 @dataclass(frozen=True)
@@ -29,14 +36,14 @@ class RunOptions:
         max_records: The most records that one batch takes from a topic.
         idle_seconds: Keep following the source until nothing has arrived for this long. By default
             the job handles what is there when it starts, and stops.
-        after_batch: Called with each batch and its id once it is written, before it is committed.
+        after_batch: Called with each batch and its name once it is written, before its commit.
     """
 
     checkpoint: str
     reset: bool = False
     max_records: int | None = None
     idle_seconds: float | None = None
-    after_batch: Callable[[DataFrame, int], None] | None = None
+    after_batch: Callable[[DataFrame, str], None] | None = None
 
 
 class Checkpoint:
@@ -50,7 +57,7 @@ class Checkpoint:
         spark: SparkSession,
         path: str,
         reset: bool = False,
-        first_position: Callable[[], int] | None = None,
+        first_position: Callable[[], Start] | None = None,
     ):
         def begin(folder: Location) -> None:
             folder.make_folder()
@@ -60,9 +67,10 @@ class Checkpoint:
         runs = Series(Location(spark, path), "run")
         self._folder = (None if reset else runs.latest()) or runs.add(begin)
         self.path = self._folder.path
+        self.memories: list[BatchTable] = []
 
     @property
-    def start(self) -> int | None:
+    def start(self) -> Start | None:
         note = self._folder / "start.json"
         return note.read_json()["start"] if note.exists() else None
 
@@ -71,15 +79,37 @@ class Checkpoint:
         return f"{self._folder.name.rpartition('-')[2]}-{batch_id}"
 
     def memory(self, name: str, schema: str) -> BatchTable:
-        """A table for what the job remembers of earlier batches; consolidated if it has many."""
-        table = BatchTable(self._folder.spark, f"{self.path}/memory/{name}", schema)
-        if len(table.batch_paths()) > _MAX_MEMORY_BATCHES:
-            table.replace(table.read().hint("rebalance"))
-        return table
+        """A table for what the job remembers of earlier batches; consolidated as they add up."""
+        self.memories.append(BatchTable(self._folder.spark, f"{self.path}/memory/{name}", schema))
+        return self.memories[-1]
+
+    def ranges(self, batch_id: int, records: DataFrame, max_records: int) -> Iterator[OffsetRange]:
+        """Cut what has arrived into ranges, and note each before it is worked on.
+
+        After a failure the noted range comes again as it was, and those before it do not.
+        """
+        notes = self._folder / f"ranges/{batch_id}"
+        first_number, resumed = 0, []
+        for name in notes.names()[-1:]:
+            first_number, *bounds = map(int, name.rpartition("-")[0].split("_"))
+            resumed = [OffsetRange(*bounds)]
+            records = resumed[0].behind(records)
+        earlier_note = None
+        remaining = chain(resumed, offset_ranges(records, max_records))
+        for number, part in enumerate(remaining, first_number):
+            note = OwnFolder(notes, "_".join([f"{number:015d}", *map(str, part)]))
+            if earlier_note:
+                earlier_note.remove()
+            earlier_note = note
+            yield part
 
 
 class RunningJob:
-    """A started stream that passes each micro-batch and its name to ``write``."""
+    """A started stream that passes each micro-batch and its name to ``write``.
+
+    Temporary tables that ``write`` makes end with their batch. While a job is waited for, ``watch``
+    is called about once a second; it may feed the source, or raise to end the job.
+    """
 
     def __init__(
         self,
@@ -87,18 +117,31 @@ class RunningJob:
         write: Callable[[DataFrame, str], None],
         options: RunOptions,
         checkpoint: Checkpoint | None = None,
+        watch: Callable[[], None] | None = None,
     ):
         self._write = write
         self._options = options
         self._checkpoint = checkpoint or Checkpoint(
             rows.sparkSession, options.checkpoint, options.reset
         )
-        self._last_batch_end = time.monotonic()
+        self._watch = watch
+        self._last_batch_end = self._last_watch = time.monotonic()
         writer = rows.writeStream.outputMode("update").foreachBatch(self._handle)
         if options.idle_seconds is None:
             writer = writer.trigger(availableNow=True)
         self.query = writer.option("checkpointLocation", self._checkpoint.path).start()
 
+    def catch_up(self) -> None:
+        """Return when all that is there now has been written; a following job stays active."""
+        self.watch(at_once=True)
+        self.query.processAllAvailable()
+
+    def watch(self, at_once: bool = False) -> None:
+        if self._watch and (at_once or time.monotonic() - self._last_watch >= _WATCH_SECONDS):
+            with scratch():
+                self._watch()
+            self._last_watch = time.monotonic()
+
     def wait(self) -> None:
         """Return when the source is drained; raise if a batch fails."""
         wait_for_all(self)
@@ -114,26 +157,73 @@ class RunningJob:
         )
 
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
+        self._write_batch(batch, self._checkpoint.batch_name(batch_id))
+
+    def _write_batch(self, batch: DataFrame, name: str) -> None:
         # Caching a batch of unknown size reads it once, and lets joins see whether it is small.
         cached = not has_known_size(batch)
         try:
             if cached:
                 batch.persist().count()
-            self._write(batch, self._checkpoint.batch_name(batch_id))
-            if self._options.after_batch:
-                self._options.after_batch(batch, batch_id)
+            for memory in self._checkpoint.memories:
+                memory.consolidate()
+            with scratch():
+                self._write(batch, name)
+                if self._options.after_batch:
+                    self._options.after_batch(batch, name)
         finally:
             if cached:
                 batch.unpersist()
         self._last_batch_end = time.monotonic()
-        log.info("wrote batch %d of %s", batch_id, self._checkpoint.path)
+        log.info("wrote batch %s of %s", name, self._checkpoint.path)
+
+
+class TopicJob(RunningJob):
+    """A job on a topic's records whose batches keep to ``max_records``, whatever the topic.
+
+    A stream of files can only hand out whole files. With a limit it just tells which records have
+    arrived in which file. These are cut into ranges of offsets, and each range is read by itself
+    from the files that hold it, so the topic need not be laid out for its readers.
+    """
+
+    def __init__(
+        self,
+        topic: TopicSource,
+        write: Callable[[DataFrame, str], None],
+        options: RunOptions,
+        checkpoint: Checkpoint | None = None,
+    ):
+        checkpoint = checkpoint or Checkpoint(topic.spark, options.checkpoint, options.reset)
+        records = topic.read_stream(options.max_records, checkpoint.start)
+        self._schema = records.schema
+        self._cuts = options.max_records is not None and not topic.limits_batches
+        if self._cuts:
+            partition = partition_of(records).alias("msg_partition")
+            records = records.select("msg_offset", partition, "_metadata.file_path")
+        super().__init__(records, write, options, checkpoint)
+
+    def _handle(self, batch: DataFrame, batch_id: int) -> None:
+        if not self._cuts:
+            return super()._handle(batch, batch_id)
+        files = batch.groupBy("file_path").agg(F.min("msg_offset"), F.max("msg_offset")).collect()
+        reader = batch.sparkSession.read.schema(self._schema)
+        with scratch():
+            for part in self._checkpoint.ranges(batch_id, batch, self._options.max_records):
+                paths = [
+                    re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(uri))
+                    for uri, lowest, highest in files
+                    if lowest <= part.last_offset and highest >= part.first_offset
+                ]
+                name = "_".join([self._checkpoint.batch_name(batch_id), *map(str, part[:2])])
+                self._write_batch(part.of(reader.parquet(*paths)), name)
 
 
 def wait_for_all(*jobs: RunningJob) -> None:
     """Wait for jobs that run side by side. The first failure stops the others and is raised."""
     try:
         while not all([job.query.awaitTermination(_POLL_SECONDS) or job.is_idle() for job in jobs]):
-            pass
+            for job in jobs:
+                job.watch()
     finally:
         for job in jobs:
             job.query.stop()

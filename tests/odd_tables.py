@@ -4,6 +4,7 @@ import random
 from collections.abc import Mapping
 from datetime import datetime
 from pathlib import Path
+from urllib.parse import urlencode
 
 from pyspark.sql import SparkSession
 
@@ -45,6 +46,7 @@ class OddTables:
     def __init__(self, seed: int):
         self._chance = random.Random(seed)
         self._pick = self._chance.choice
+        self._searches: list[tuple] = []
         drawn = [tuple(map(self._pick, (TITLES, COMPANIES, PLACES, LINKS))) for _ in range(90)]
         self._cards = COLLIDING_CARDS + drawn
         self._listings = [
@@ -56,7 +58,9 @@ class OddTables:
 
     def searches(self) -> list[tuple]:
         terms = ["cook", "cook", "COOK ", "", "é", "école", "🙂", ".", "c++ & more~"]
-        return [(n, term, self._pick([None, "", "ÎLE", "remote"])) for n, term in enumerate(terms)]
+        places = [self._pick([None, "", "ÎLE", "remote"]) for _ in terms]
+        self._searches = list(zip(range(len(terms)), terms, places))
+        return self._searches
 
     def crawls(self) -> list[tuple]:
         return [(crawl, self._pick([0, 0, 0, 1, 2, 3, 99]), self._time()) for crawl in range(1, 22)]
@@ -122,6 +126,16 @@ class OddTables:
         families = ["food", "care", "", None]
         return [(key, self._pick(families), self._pick([True, False])) for key in keys]
 
+    def site_pages(self) -> list[tuple]:
+        def version(version_id: int) -> tuple:
+            _, term, place = self._pick(self._searches[:4])
+            words = urlencode({"q": term, "l": place or "", "sort": "date", "filter": 0})
+            url = f"https://jobs.example/jobs?{words}&start={self._pick([0, 0, 10, 20, 30, 50])}"
+            return version_id, url, self._time(), self._page()
+
+        versions = [version(version_id) for version_id in self._ids(200)]
+        return versions + self._chance.choices(versions, k=30)
+
     def _ids(self, count: int) -> list[int]:
         """Distinct ids with gaps; some are negative and some need more than 32 bits."""
         numbers = self._chance.sample(range(-10, 390), count)

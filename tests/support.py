@@ -2,7 +2,8 @@
 
 import hashlib
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from html import escape
 from pathlib import Path
@@ -23,6 +24,7 @@ def local_session(shared_folder: str) -> SparkSession:
         "spark.driver.memory": "6g",
         "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.shuffle.partitions": "4",
+        "spark.sql.ui.retainedExecutions": "100000",
         "spark.sql.warehouse.dir": f"{shared_folder}/warehouse",
         # Off by half an hour, and with summer time, so that any use of local time shows.
         "spark.sql.session.timeZone": "America/St_Johns",
@@ -135,3 +137,18 @@ def assert_equals_sql(result: DataFrame, sql: str, data_dir: str) -> None:
 
 def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """After the block, the plan of everything that ran in it: stored steps and batches too."""
+    history, plans = spark._jsparkSession.sharedState().statusStore(), []
+
+    def finished() -> int:
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        return history.executionsCount()
+
+    before = finished()
+    yield plans
+    executions = history.executionsList(before, max(1, finished() - before))
+    plans += [executions.apply(n).physicalPlanDescription() for n in range(executions.size())]

@@ -3,7 +3,6 @@
 from pathlib import Path
 
 import pytest
-from pyspark.errors import AnalysisException
 
 from jobloom.cli import main
 from jobloom.queries.collecting import PAGES_TO_ENRICHED_JOBS_SQL
@@ -11,9 +10,21 @@ from jobloom.settings import Config, Settings, parse_settings
 from jobloom.sources.clients import HttpClient
 from jobloom.sources.jobs_table import JobsTable, TableNotFoundError
 from jobloom.sources.topics import FileTopic
-from jobloom.stages import STAGES, run_stages, tail
+from jobloom.stages import FROM_STORED_PAGES, STAGES, run_stages, tail
 from tests.fakes import Board, Journal
-from tests.support import assert_equals_sql, card, frame, job, record, result_page, rows_of
+from tests.support import (
+    assert_equals_sql,
+    at,
+    attempt,
+    card,
+    frame,
+    job,
+    line,
+    listing,
+    record,
+    result_page,
+    rows_of,
+)
 
 
 @pytest.fixture
@@ -54,7 +65,8 @@ def test_from_searches_to_postings(spark, tmp_path):
     frame(spark, [(1, "cook", None)], "searches").write.parquet(f"{tmp_path}/searches")
     results = {"cook": [result_page(card("Cook"), card("Chef")), result_page(card("Cook"))]}
     board = Board(results, Journal(tmp_path / "journal"))
-    run_stages(spark, Config({"home": str(tmp_path), "fetcher": board}), list(STAGES))
+    config = Config({"home": str(tmp_path), "fetcher": board, "pause_seconds": (0, 0)})
+    run_stages(spark, config, ["crawl", *FROM_STORED_PAGES])
     assert rows_of(JobsTable(spark, f"{tmp_path}/jobs").read()) == [
         job("Chef", "<p>Chef</p>"),
         job("Cook", "<p>Cook</p>"),
@@ -75,8 +87,37 @@ def test_running_everything_again_and_compacting_change_no_row(spark, jobloom, t
     assert rows_of(FileTopic(spark, f"{tmp_path}/topics/work_topic").read()) == requests
 
 
+@pytest.mark.parametrize(("limit", "partitions"), [(1, 1), (100, 3)])
+def test_collecting_with_a_batch_limit_and_upkeep_in_place(
+    spark, jobloom, tmp_path, limit, partitions
+):
+    days = {"Baker": 0, "Cook": 40, "Nurse": 41}
+    records = [record(n, line(listing(title)), time=at(days=n)) for title, n in days.items()]
+    frame(spark, records, "listing_topic").write.parquet(f"{tmp_path}/dump")
+    pages = [attempt(1, listing("Cook")[3], "page"), attempt(2, listing("Nurse")[3], "")]
+    frame(spark, pages, "posting_pages").write.parquet(f"{tmp_path}/posting_pages")
+    (tmp_path / "collector.ini").write_text(
+        f"[default]\nmax_records = {limit}\npartitions = {partitions}\n"
+        "[ingest]\ntopic_dump = dump\n[expire]\ntopic_dump = dump\n"
+    )
+
+    def table_after(stages: str) -> list[tuple]:
+        jobloom(f"run {stages} --config {tmp_path}/collector.ini")
+        return rows_of(JobsTable(spark, f"{tmp_path}/jobs").read())
+
+    cook = job("Cook", "page")
+    assert table_after("ingest queue fetch") == [job("Baker"), cook, job("Nurse", "")]
+    assert table_after("expire refresh clean report") == [cook, job("Nurse")]
+    coverage = spark.read.parquet(f"{tmp_path}/reports/posting_coverage_rollup")
+    assert rows_of(coverage.where("company IS NULL"), "job_count", "fetched") == [(2, 1)]
+
+    later = frame(spark, [attempt(3, listing("Nurse")[3], "at last")], "posting_pages")
+    later.write.mode("append").parquet(f"{tmp_path}/posting_pages")
+    assert table_after("ingest queue fetch") == [cook, job("Nurse", "at last")]
+
+
 def test_a_failed_stage_stops_the_rest(jobloom, tmp_path):
-    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+    with pytest.raises(FileNotFoundError, match="listing_files"):
         jobloom("run publish ingest")
     assert list(tmp_path.iterdir()) == []
 
@@ -112,20 +153,20 @@ def test_tail_continues_from_the_position_of_its_group(spark, jobloom, tmp_path,
     second = "Consumed message from news, key = k, value = None"
     topic = FileTopic(spark, f"{tmp_path}/topics/news")
     topic.forward(frame(spark, [record(4, "one")], "work_topic"))
-    assert printed("--group a") == [first, "5"]
+    assert printed("--group a") == [first, "0:5"]
     topic.forward(frame(spark, [record(9, None, "k")], "work_topic"))
-    assert printed("--group a") == [second, "10"]
-    assert printed("--group a") == ["10"]
-    assert printed("--group b") == printed("--group a --reset") == [first, second, "10"]
+    assert printed("--group a") == [second, "0:10"]
+    assert printed("--group a") == ["0:10"]
+    assert printed("--group b") == printed("--group a --reset") == [first, second, "0:10"]
 
 
 def test_tail_follows_a_topic_until_it_is_idle(spark, tmp_path):
     topic, positions = FileTopic(spark, f"{tmp_path}/topics/news"), []
-    for _, position in tail(spark, Settings(str(tmp_path), idle_seconds=0.2), "a", "news"):
+    for position in tail(spark, Settings(str(tmp_path), idle_seconds=0.2), "a", "news"):
         if not positions:
             topic.forward(frame(spark, [record(4, "one")], "work_topic"))
         positions.append(position)
-    assert positions == [None, 5]
+    assert positions == [{}, {0: 5}]
 
 
 def test_an_existing_table_is_imported(spark, jobloom, tmp_path):

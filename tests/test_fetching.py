@@ -99,7 +99,8 @@ def test_each_crawl_ends_by_the_stop_rule(spark, tmp_path, journal):
     crawls_path, pages_path = f"{tmp_path}/crawls", f"{tmp_path}/pages"
     for last_page_start in (30, 0):
         board = Board(results, journal)
-        crawl_searches(searches, board, crawls_path, pages_path, last_page_start=last_page_start)
+        limits = {"pause_seconds": (0, 0), "last_page_start": last_page_start}
+        crawl_searches(searches, board, crawls_path, pages_path, **limits)
 
     stored = read_table(spark, "result_pages", pages_path)
     assert stored.select("page_id").distinct().count() == len(journal.notes()) == 3 + 2 + 1 + 4 + 4

@@ -5,11 +5,14 @@ from types import SimpleNamespace
 from unittest.mock import MagicMock
 
 import pytest
+from pyspark.sql import functions as F
 
+from jobloom.plans.consumers import CommitLog, consume
 from jobloom.sources import kafka
-from jobloom.sources.kafka import KafkaTopic, to_records
+from jobloom.sources.kafka import KafkaTopic, in_key_order, to_records
 from tests.support import START, frame, record, rows_of
 
+CONNECTOR_ROW = "key binary, value binary, partition int, offset bigint, timestamp timestamp"
 CLIENT = {
     "bootstrap.servers": "broker:9092",
     "group.id": "readers",
@@ -29,10 +32,40 @@ def test_stream_options(spark):
 
 
 def test_connector_rows_become_records(spark):
-    schema = "key binary, value binary, partition int, offset bigint, timestamp timestamp"
-    records = to_records(frame(spark, [(b"k", b"v", 0, 7, START)], schema))
-    assert records.dtypes == frame(spark, [], "work_topic").dtypes
-    assert rows_of(records) == [record(7, "v", "k")]
+    records = to_records(frame(spark, [(b"k", b"v", 2, 7, START)], CONNECTOR_ROW))
+    assert records.dtypes == [*frame(spark, [], "work_topic").dtypes, ("msg_partition", "int")]
+    assert rows_of(records) == [(*record(7, "v", "k"), 2)]
+
+
+def test_a_group_keeps_a_position_in_each_partition(spark, tmp_path):
+    commits, batches = CommitLog(spark, f"{tmp_path}/commits"), []
+
+    def read(ends: list[int], fail_at: int = -1, **options) -> dict[int, int]:
+        def handle(records) -> None:
+            if len(batches) == fail_at:
+                raise ConnectionError
+            batches.append(rows_of(records, "msg_partition", "msg_offset"))
+
+        batches.clear()
+        rows = [(None, None, n, at, START) for n, end in enumerate(ends) for at in range(end)]
+        records = to_records(frame(spark, rows, CONNECTOR_ROW))
+        return consume(records, "work", commits, "readers", handle, **options)
+
+    assert read([5, 0]) == {0: 5}
+    assert (read([5, 2]), batches) == ({0: 5, 1: 2}, [[(1, 0), (1, 1)]])
+    with pytest.raises(ConnectionError):
+        read([5, 2], fail_at=1, max_records=1, reset=True)
+    assert read([5, 2], max_records=4) == {0: 5, 1: 2}
+    assert batches == [[(0, 1), (0, 2), (1, 0), (1, 1)], [(0, 3), (0, 4)]]
+
+
+def test_each_key_is_sent_in_order_by_one_task(spark, as_if_large):
+    messages = spark.range(300, 0, -1).selectExpr("id", "nullif(id % 5, 0) AS msg_key")
+    sent = in_key_order(messages, ["id"]).withColumn("task", F.spark_partition_id()).collect()
+    for key in range(1, 5):
+        assert [row.id for row in sent if row.msg_key == key] == list(range(key, 300, 5))
+        assert len({row.task for row in sent if row.msg_key == key}) == 1
+    assert len({row.task for row in sent if row.msg_key is None}) > 1
 
 
 @pytest.fixture

@@ -70,6 +70,21 @@ def test_clearing_placeholders(work):
     assert rows_of(topic.read(), "string(msg_key)", "string(msg_value)") == cleared
 
 
+def test_requests_follow_the_clearing_and_survive_a_failed_send(work, monkeypatch):
+    table, topic = work.jobs_table(), work.empty_topic("work")
+
+    def refuse(messages) -> None:
+        requested = messages.selectExpr("msg_key AS fingerprint")
+        assert table.read().join(requested, "fingerprint").where("posting IS NOT NULL").isEmpty()
+        raise ConnectionError(rows_of(requested))
+
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError) as failure:
+        patch.setattr(topic, "send", refuse)
+        maintenance.clear_placeholders(table, topic)
+    maintenance.clear_placeholders(table, topic)
+    assert rows_of(topic.read(), "string(msg_key)") == failure.value.args[0] != []
+
+
 def test_expiry(work):
     table, records, archive = work.jobs_table(), work.tables.read("listing_topic"), work.path("old")
     before = rows_of(table.read())

@@ -1,13 +1,12 @@
 """Every query that has a DuckDB statement beside it returns what that statement returns."""
 
 import inspect
-from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
 from jobloom.queries.catalog import all_queries
-from tests.support import assert_equals_sql, plan_of
+from tests.support import assert_equals_sql, executed_plans
 
 QUERIES = all_queries()
 STATEMENTS = {
@@ -19,21 +18,28 @@ UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPyt
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark, data_dir) -> Iterator[dict[str, Future]]:
-    """The selected comparisons, run side by side because small queries leave most cores idle."""
+def comparisons(request, spark, data_dir) -> tuple[dict[str, Future], list[str]]:
+    """The selected comparisons, and the plans of all that they have run.
+
+    They run side by side, because small queries leave most cores idle.
+    """
 
     def compare(name: str) -> None:
-        result = QUERIES[name](spark, data_dir)
-        plan = plan_of(result)
-        assert [step for step in UNSCALABLE_STEPS if step in plan] == []
-        assert_equals_sql(result, STATEMENTS[name], data_dir)
+        assert_equals_sql(QUERIES[name](spark, data_dir), STATEMENTS[name], data_dir)
 
     own_tests = (item for item in request.session.items if item.module is request.module)
-    selected = dict.fromkeys(item.callspec.params["name"] for item in own_tests)
-    with ThreadPoolExecutor(5) as pool:
-        yield {name: pool.submit(compare, name) for name in selected}
+    selected = dict.fromkeys(item.callspec.params.get("name") for item in own_tests)
+    with executed_plans(spark) as plans, ThreadPoolExecutor(5) as pool:
+        outcomes = {name: pool.submit(compare, name) for name in selected if name}
+    return outcomes, plans
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_query_equals_its_sql(comparisons, name):
-    comparisons[name].result()
+    outcomes, _ = comparisons
+    outcomes[name].result()
+
+
+def test_no_step_of_any_query_is_unscalable(comparisons):
+    _, plans = comparisons
+    assert [plan for plan in plans if any(step in plan for step in UNSCALABLE_STEPS)] == []

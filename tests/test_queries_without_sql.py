@@ -4,12 +4,10 @@ import statistics
 from bisect import bisect_left, bisect_right
 from collections import Counter
 from datetime import date, timedelta
-from functools import partial
 
 import pytest
 
 from jobloom.functions.prettify import prettify
-from jobloom.operators.components import connected_components
 from jobloom.plans import models, names, sketches
 from jobloom.queries import archive, collecting, crawling, listings, market, requests, upkeep
 from jobloom.queries.shared_sql import CARDS, LATEST_PAGES, VALID_RECORDS, WORK_ITEMS
@@ -45,10 +43,23 @@ def test_repost_clusters(spark, data_dir):
     assert rows_of(upkeep.repost_clusters(spark, data_dir)) == sorted(expected)
 
 
-def test_repost_clusters_by_contraction_alone(spark, odd_dir, as_if_large, monkeypatch):
-    contraction = partial(connected_components, last_step_edges=0)
-    monkeypatch.setattr("jobloom.plans.jobs.connected_components", contraction)
-    test_repost_clusters(spark, odd_dir)
+def test_partitioned_topic_read(spark, data_dir):
+    in_order = f"WITH {WORK_ITEMS} SELECT fingerprint, url FROM items ORDER BY msg_offset"
+    sent = sql_rows(in_order, data_dir)
+    ends, expected = Counter(), []
+    for number, (key, value) in enumerate(sent):
+        partition = int(sha256(key or "")[:2], 16) % 4
+        expected.append((partition, ends[partition], 1 + (number >= len(sent) // 2), key, value))
+        ends[partition] += 1
+    read = rows_of(requests.partitioned_topic_read(spark, data_dir))
+    assert [row[:3] + row[4:] for row in read] == sorted(expected)
+
+    batches = [(partition, run_no, batch_no) for partition, _, run_no, batch_no, *_ in read]
+    assert batches == sorted(batches)
+    sizes = Counter(batch[1:] for batch in batches)
+    for (run_no, batch_no), size in sizes.items():
+        assert size <= -(-len(sent) // {1: 4, 2: 6}[run_no])
+        assert batch_no == 0 or (run_no, batch_no - 1) in sizes
 
 
 def test_rate_limited_read(spark, data_dir):
@@ -194,6 +205,29 @@ def test_pay_is_estimated_from_as_little_as_one_example(spark, pay, estimate):
     assert rows_of(result.estimates, "estimated_pay") == [(estimate,), (estimate,)]
 
 
+def test_pay_is_learnt_for_each_of_very_many_companies(spark):
+    jobs = spark.range(12_000 * 6).selectExpr(
+        "'Cook' AS job_title",
+        "concat('Company ', id DIV 6) AS company",
+        "'Remote' AS job_location",
+        "string(id) AS fingerprint",
+        """format_string('<span class="pay">$%d a year</span>',
+            30000 + pmod(xxhash64(id DIV 6), 90000)) AS posting""",
+    )
+    result = models.estimate_pay(jobs, jobs.fingerprint % 6 == 0)
+    ((guess,),) = rows_of(result.estimates.where("held_out"), "avg(abs(stated_pay - 75000))")
+    assert result.held_out_error <= 0.55 * guess
+
+
+def test_a_lead_in_does_not_hide_the_family(spark):
+    taught = {job("Line Cook"): "food", job("Prep Cook"): "food", job("Ward Nurse"): "care"}
+    asked = [job(f"{lead_in} Ward Nurse") for lead_in in ("Urgent -", "Part time,", "Leeds |")]
+    labels = frame(spark, [(row[4], family, False) for row, family in taught.items()], "job_labels")
+    result = models.classify_families(frame(spark, [*taught, *asked], "jobs"), labels)
+    predicted = dict(rows_of(result.predictions))
+    assert [predicted[row[4]] for row in asked] == ["care"] * 3
+
+
 @pytest.mark.parametrize("family", [None, "food"])
 def test_families_are_learnt_from_as_little_as_one_example(spark, family):
     jobs = [job("Cook"), job("")]
@@ -210,6 +244,9 @@ def test_spellings_of_one_employer_are_merged(spark):
         "Bolt Foods": ["Bolt Foods"],
         "Bolt": ["Bolt"],
         "Dart Holdings": ["Dart Holdings"],
+        "North Star": ["North Star", "NorthStar"],
+        "Ørsted": ["Ørsted", "Ørsted", "Orsted"],
+        "Elm Tree Care of the North": ["Elm Tree Care of the North", "Elm"],
         "🙂": ["🙂"],
         "": [""],
     }
@@ -220,16 +257,30 @@ def test_spellings_of_one_employer_are_merged(spark):
     }
 
 
-def test_titles_are_grouped_by_role(spark):
-    titles = ["Ward Nurse"] * 3
-    titles += ["Newly Qualified Ward Nurse", "Senior School Nurse", "Cook (Days)"]
-    groups = names.title_groups(frame(spark, map(job, titles), "jobs"))
-    assert rows_of(groups, "job_title", "role", "title_group", "group_jobs") == [
-        ("Cook (Days)", "cook", "cook", 1),
-        ("Newly Qualified Ward Nurse", "ward nurse", "nurse", 5),
-        ("Senior School Nurse", "school nurse", "nurse", 5),
-        ("Ward Nurse", "ward nurse", "nurse", 5),
-    ]
+def test_a_longer_name_needs_a_shared_ad_to_absorb_a_short_one(spark):
+    companies = ["Delta", "Delta Dental", "Smile Dental", "Bright Dental", "Park Dental"]
+    jobs = [job("Cook", company=name, url=f"/view?ad={n}") for n, name in enumerate(companies)]
+    resolved = names.resolve_companies(frame(spark, jobs, "jobs"))
+    assert resolved.where("company != canonical_company").isEmpty()
+
+
+def test_titles_are_grouped_by_all_their_words(spark):
+    groups = {
+        "ward nurse": ["Ward Nurse", "Senior Ward Nurse", "Urgent - Ward Nurse"],
+        "line cook": ["Urgent - Line Cook", "Line Cook (Days)"],
+        "python developer": ["Remote | Python Developer"],
+        "software engineer": ["Software Engineer"] * 3,
+        "train engineer": ["Train Engineer"],
+        "restaurant manager": ["Restaurant Manager", "Restaurant Manager", "Manager, Restaurant"],
+        "manager software engineering": ["Manager, Software Engineering"],
+        "head of fruit and nut buying": ["Head of Fruit and Nut Buying"] * 3,
+    }
+    groups["ward nurse"].append("Newly Qualified Ward Nurse")
+    groups["head of fruit and nut buying"].append("Leeds: Head of Fruit and Nut Buying")
+    jobs = frame(spark, [job(title) for titles in groups.values() for title in titles], "jobs")
+    assert rows_of(names.title_groups(jobs), "job_title", "title_group", "group_jobs") == sorted(
+        {(title, group, len(titles)) for group, titles in groups.items() for title in titles}
+    )
 
 
 @pytest.mark.parametrize(

@@ -9,16 +9,19 @@ from pyspark.sql import functions as F
 
 from jobloom.operators.joins import absent_from, lookup, narrowed
 from jobloom.operators.records import first_listings
-from jobloom.plans import jobs, market, requests, scrape
+from jobloom.operators.sets import member_pairs
+from jobloom.plans import jobs, market, requests, scrape, sketches
 from jobloom.session import materialize, session_settings
 from jobloom.sources.jobs_table import JobsTable
+from jobloom.sources.pages import archived_pages
 from jobloom.sources.tables import Tables
-from jobloom.sources.text_files import read_listing_lines, write_text_files
-from jobloom.sources.topics import FileTopic
+from jobloom.sources.text_files import list_listing_files, read_lines, write_text_files
+from jobloom.sources.topics import CapturedTopic, FileTopic
+from jobloom.streaming.fetch import start_fetch
 from jobloom.streaming.monitors import drain_in_batches
 from jobloom.streaming.runner import RunOptions
 from tests.fakes import fail_first_attempt
-from tests.support import START, card, frame, plan_of, result_page, rows_of, sha256
+from tests.support import START, card, executed_plans, frame, plan_of, result_page, rows_of, sha256
 
 ROWS = 60_000
 TASKS = 32
@@ -103,17 +106,56 @@ def test_tasks_that_fail_after_writing_leave_no_duplicates(spark, tmp_path):
         write_text_files(flaky, f"{tmp_path}/files")
     topic = FileTopic(spark, f"{tmp_path}/topic", segment_records=3)
     topic.send(flaky.toDF("msg_key", "msg_value"))
-    assert rows_of(read_listing_lines(spark, f"{tmp_path}/files")) == rows_of(files, "file_text")
+    lines = read_lines(list_listing_files(spark, f"{tmp_path}/files"), f"{tmp_path}/files")
+    assert rows_of(lines) == rows_of(files, "file_text")
     assert rows_of(topic.read(), "string(msg_value)") == rows_of(files, "file_text")
 
 
 def test_the_number_of_batches_does_not_follow_the_tasks(equal_requests, many_tasks, tmp_path):
     limit = ROWS // 2
-    topic = FileTopic.for_batches(equal_requests, f"{tmp_path}/topic", limit)
+    topic = FileTopic(equal_requests.sparkSession, f"{tmp_path}/topic")
+    topic.forward(equal_requests)
     batches = drain_in_batches(topic, RunOptions(f"{tmp_path}/progress", max_records=limit))
     assert rows_of(batches) == [(0, 0, limit - 1, limit), (1, limit, ROWS - 1, limit)]
 
 
+def test_later_fetch_batches_read_neither_the_whole_topic_nor_the_archive(spark, tables, tmp_path):
+    table = JobsTable.adopt(spark, f"{tmp_path}/jobs", tables.path("jobs"))
+    topic = CapturedTopic(spark, tables.path("work_topic"))
+    options = RunOptions(f"{tmp_path}/progress", True, -(-topic.read().count() // 4))
+    unbroadcast = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with session_settings(spark, unbroadcast), executed_plans(spark) as plans:
+        start_fetch(topic, table, archived_pages(tables.read("posting_pages")), options).wait()
+
+    merges = [number for number, plan in enumerate(plans) if "/updates/_staging" in plan]
+    later = "".join(plans[merges[1] :])
+    assert len(merges) == 4 and "posting_pages" not in later
+    assert later.count("work_topic.parquet") == later.count("LessThanOrEqual(msg_offset") > 0
+    for number in merges:
+        executed = plans[number].partition("== Initial Plan ==")[0]
+        shuffles = re.findall(r"\((\d+)\) Exchange\nInput.*(?:html|posting)#", plans[number])
+        assert sum(f"Exchange ({step})" in executed for step in shuffles) <= 1
+
+
+def test_a_small_batch_reads_one_bucket_of_the_reduced_archive(spark, tables):
+    pages = archived_pages(tables.read("posting_pages"))
+    wanted = materialize(tables.read("posting_pages").dropna(subset="html").select("url").limit(1))
+    first, second = (pages(wanted, name) for name in ("first", "second"))
+    assert rows_of(first.join(wanted, "url")) == rows_of(second.join(wanted, "url")) != []
+    assert re.search(r"PartitionFilters: \[[^]]*bucket#\d+ = \d", plan_of(second))
+
+
+def test_the_pairs_of_one_large_set_are_made_in_many_tasks(spark, many_tasks):
+    pairs = member_pairs(spark.range(1).selectExpr("sequence(1, 2000) AS members", "1 AS weight"))
+    assert largest_task_share(pairs) < 0.15
+    assert rows_of(pairs, "count_if(a < b)", "count(DISTINCT a, b)") == [(1_999_000, 1_999_000)]
+
+
+def test_frequent_listings_are_found_without_python(tables):
+    plan = plan_of(sketches.frequent_listings(tables.read("listing_topic")))
+    assert "Arrow" not in plan and "Python" not in plan
+
+
 def test_repeated_listings_are_dropped_before_the_only_shuffle(tables):
     plan = plan_of(first_listings(tables.read("listing_topic")))
     _, before_shuffle = plan.split("Exchange")

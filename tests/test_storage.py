@@ -8,7 +8,8 @@ from pyspark.sql import DataFrameWriter
 
 from jobloom import schemas
 from jobloom.plans.listing_files import publish_files
-from jobloom.session import materialize, session_settings, shared_folder
+from jobloom.plans.scrape import listing_files, write_listing_files
+from jobloom.session import materialize, scratch, shared_folder
 from jobloom.sources.batches import BatchTable, TextOutput
 from jobloom.sources.jobs_table import (
     ConcurrentWriteError,
@@ -17,9 +18,12 @@ from jobloom.sources.jobs_table import (
     TableNotFoundError,
     as_jobs,
 )
-from jobloom.sources.text_files import many_small_files, write_text_files
-from jobloom.sources.topics import FileTopic
-from tests.support import frame, job, listing, rows_of
+from jobloom.sources.text_files import write_text_files
+from jobloom.sources.topics import FileTopic, PartitionedTopic
+from jobloom.streaming.monitors import drain_in_batches
+from jobloom.streaming.publish import publish_new_files
+from jobloom.streaming.runner import RunOptions
+from tests.support import START, card, frame, job, line, listing, result_page, rows_of, sha256
 
 PAIR = "key string, value int"
 POSTING = "fingerprint string, posting string"
@@ -37,12 +41,15 @@ def test_materialized_rows_lie_in_the_shared_folder(spark):
     assert stored.count() == 5
 
 
-def test_small_file_settings_yield_to_the_user_and_are_undone(spark):
-    chosen, free = "spark.sql.files.openCostInBytes", "spark.sql.sources.ignoreDataLocality"
-    with session_settings(spark, {chosen: "1m"}):
-        with many_small_files(spark):
-            assert (spark.conf.get(chosen), spark.conf.get(free)) == ("1m", "true")
-        assert (spark.conf.get(chosen), spark.conf.get(free, None)) == ("1m", None)
+def test_a_scratch_block_removes_its_own_tables_only(spark):
+    def exists(rows) -> bool:
+        return Path(rows.inputFiles()[0].removeprefix("file:")).exists()
+
+    outside = materialize(spark.range(1))
+    with scratch():
+        inside, lasting = materialize(outside), materialize(outside, lasting=True)
+        assert exists(inside)
+    assert [exists(rows) for rows in (outside, inside, lasting)] == [True, False, True]
 
 
 class TestBatchTable:
@@ -215,16 +222,34 @@ class TestFileTopic:
         topic.send(frame(spark, [("key", "new")], MESSAGE))
         assert rows_of(topic.read(), f"msg_offset >= {position}") == [(True,)]
 
-    def test_a_limit_below_the_segment_size_is_refused(self, topic):
-        with pytest.raises(ValueError, match="segment_records"):
-            topic.read_stream(max_records=5)
+    def test_a_reader_may_choose_a_limit_below_the_segment_size(self, spark, tmp_path):
+        topic = FileTopic(spark, f"{tmp_path}/é 100%")
+        topic.send(frame(spark, [(None, str(number)) for number in range(12)], MESSAGE))
+        batches = drain_in_batches(topic, RunOptions(f"{tmp_path}/progress", max_records=5))
+        assert rows_of(batches, "batch_no", "input_rows") == [(0, 5), (1, 5), (2, 2)]
+
+    def test_partitions_keep_each_key_in_order_and_are_fixed(self, spark, tmp_path):
+        topic = PartitionedTopic(spark, f"{tmp_path}/topic", 3)
+        messages = [([None, "", *"abcde"][number % 7], f"{number:02}") for number in range(40)]
+        for part in (messages[:25], messages[25:]):
+            topic.send(frame(spark, part[::-1], MESSAGE), order_by=["msg_value"])
+        logs = [[v for k, v in messages if int(sha256(k or "")[:2], 16) % 3 == n] for n in range(3)]
+        assert rows_of(topic.read(), "msg_partition", "msg_offset", "string(msg_value)") == [
+            (number, *entry) for number, log in enumerate(logs) for entry in enumerate(log)
+        ]
+        batches = drain_in_batches(topic, RunOptions(f"{tmp_path}/progress", max_records=16))
+        assert rows_of(batches, "batch_no", "input_rows") == [(0, 16), (1, 16), (2, 8)]
+        topic.recreate()
+        assert topic.end_position() == list(map(len, logs))
+        with pytest.raises(ValueError, match="3 partitions"):
+            FileTopic(spark, f"{tmp_path}/topic").read()
 
 
 class TestListingFiles:
-    def publish(self, spark, tmp_path, files: dict[str, str], **options) -> list[str]:
+    def publish(self, spark, tmp_path, files: dict[str, str]) -> list[str]:
         folder, topic = str(tmp_path / "files"), FileTopic(spark, str(tmp_path / "topic"))
         write_text_files(frame(spark, files.items(), "file_path string, file_text string"), folder)
-        publish_files(folder, topic, **options)
+        publish_files(folder, topic)
         return values_in_order(topic)
 
     def test_every_line_of_every_csv_file_is_sent(self, spark, tmp_path):
@@ -247,4 +272,27 @@ class TestListingFiles:
     def test_a_rerun_overwrites_files_and_keeps_the_scraping_order(self, spark, tmp_path):
         self.publish(spark, tmp_path, {"run-10/0.csv": "old\n"})
         files = {"run-10/0.csv": "d\n", "run-9/100.csv": "c\n", "run-9/20.csv": "b\na\n"}
-        assert self.publish(spark, tmp_path, files, in_order=True) == list("bacd")
+        assert self.publish(spark, tmp_path, files) == list("bacd")
+
+    @pytest.mark.parametrize("as_stream", [False, True])
+    def test_files_with_hidden_names_are_published(self, spark, tmp_path, as_stream):
+        names = ["run-1/0.csv", "_old/10.csv", "run-1/_20.csv", "run-1/.30.csv", "a.csv/b/40.csv"]
+        for name in names:
+            (tmp_path / "files" / name).parent.mkdir(parents=True, exist_ok=True)
+            (tmp_path / "files" / name).write_text(name)
+        topic = FileTopic(spark, f"{tmp_path}/topic")
+        if as_stream:
+            publish_new_files(f"{tmp_path}/files", topic, RunOptions(f"{tmp_path}/progress"))
+        else:
+            publish_files(f"{tmp_path}/files", topic)
+        assert sorted(values_in_order(topic)) == sorted(names)
+
+    def test_a_rerun_that_stops_earlier_leaves_no_file_in_use(self, spark, tmp_path):
+        for crawl_id, titles in ((1, "ABC"), (2, "D"), (1, "AAC")):
+            pages = [
+                (n, crawl_id, 10 * n, "url", START, result_page(card(title)))
+                for n, title in enumerate(titles)
+            ]
+            files = listing_files(frame(spark, pages, "result_pages"))
+            write_listing_files(materialize(files), f"{tmp_path}/files")
+        assert self.publish(spark, tmp_path, {}) == [line(listing(title)) for title in "AAD"]

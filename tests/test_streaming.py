@@ -1,8 +1,10 @@
 """Streams give the same result however their input is cut, and whenever they crash."""
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import replace
-from threading import Event
+from pathlib import Path
+from threading import Barrier, Event
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -14,8 +16,9 @@ from jobloom.operators.records import work_items
 from jobloom.queries import archive, collecting, listings, requests
 from jobloom.queries.shared_sql import VALID_RECORDS
 from jobloom.queries.workspace import Workspace
+from jobloom.session import shared_folder
 from jobloom.sources.batches import BatchTable
-from jobloom.sources.jobs_table import JobsTable
+from jobloom.sources.jobs_table import JobsTable, TableNotFoundError
 from jobloom.sources.pages import archived_pages
 from jobloom.sources.text_files import write_text_files
 from jobloom.sources.topics import FileTopic
@@ -87,7 +90,7 @@ def keys_in(topic: FileTopic) -> list[str]:
 
 def test_ingest_survives_small_batches_a_crash_and_a_replay(spark, work, odd_dir):
     table, rejects = work.jobs_table(), BatchTable(spark, work.path("rejects"), REJECT)
-    topic, limit = work.topic_in_portions("listing_topic", 3)
+    topic, limit = work.captured_topic("listing_topic"), work.share_of("listing_topic", 3)
 
     def start(options: RunOptions) -> RunningJob:
         return start_ingest(topic, table, rejects.path, options)
@@ -110,7 +113,7 @@ def test_ingest_follows_a_topic_that_was_recreated(spark, work):
 
 def test_fetch_survives_small_batches_a_crash_and_a_replay(work, odd_dir):
     table, pages = work.jobs_table(), archived_pages(work.tables.read("posting_pages"))
-    topic, limit = work.topic_in_portions("work_topic", 3)
+    topic, limit = work.captured_topic("work_topic"), work.share_of("work_topic", 3)
 
     def start(options: RunOptions) -> RunningJob:
         return start_fetch(topic, table, pages, options)
@@ -151,6 +154,60 @@ def test_queue_sends_each_job_once_whatever_happens_to_the_table(spark, work):
     assert keys_in(topic) == [clerk[4]]
 
 
+def test_no_temporary_table_outlives_its_fetch_batch(spark, work):
+    def temporary() -> set[Path]:
+        return set(Path(shared_folder(spark), "jobloom").glob("temporary-*"))
+
+    before, pages = temporary(), archived_pages(work.tables.read("posting_pages"))
+    options = work.options("fetch", reset=True, max_records=100)
+    start_fetch(work.captured_topic("work_topic"), work.jobs_table(), pages, options).wait()
+    (reduced_archive,) = temporary() - before
+    assert any(reduced_archive.glob("bucket=*"))
+
+
+def test_interleaved_ingest_and_fetch_lose_no_insert_and_no_update(work, odd_dir):
+    table, pages = work.jobs_table(), archived_pages(work.tables.read("posting_pages"))
+    listed, requested = work.captured_topic("listing_topic"), work.captured_topic("work_topic")
+    # Both topics make three batches, and neither job may begin its next before the other is ready.
+    in_step = Barrier(2, timeout=300)
+    settings = {"reset": True, "max_records": 100, "after_batch": lambda *_: in_step.wait()}
+    wait_for_all(
+        start_ingest(listed, table, work.path("rejects"), work.options("ingest", **settings)),
+        start_fetch(requested, table, pages, work.options("fetch", **settings)),
+    )
+    listings_sql = f"SELECT fingerprint, url FROM ({collecting.INGEST_LISTINGS_SQL})"
+    assert_equals_sql(table.read().select("fingerprint", "url"), listings_sql, odd_dir)
+    old_jobs = table.read().join(work.tables.read("jobs"), "fingerprint", "left_semi")
+    assert_equals_sql(old_jobs.select(*schemas.JOB_COLUMNS), collecting.FETCH_POSTINGS_SQL, odd_dir)
+
+
+def test_a_lagging_queue_job_judges_rewritten_jobs_by_the_table_as_it_is(spark, work):
+    table = JobsTable.create(spark, work.path("jobs"), frame(spark, [job("Cook")], "jobs"))
+    topic, changed = work.empty_topic("work"), Event()
+
+    def change_table_once(*_) -> None:
+        if not changed.is_set():
+            table.insert_new(frame(spark, map(job, ["Baker", "Clerk", "Nurse"]), "jobs"))
+            table.update_postings(frame(spark, [job("Baker", "page")], "jobs"))
+            table.delete(frame(spark, [job("Clerk")], "jobs").select("fingerprint"))
+            changed.set()
+
+    options = work.options("queue", idle_seconds=math.inf, after_batch=change_table_once)
+    following = start_queue(table, topic, options)
+    following.catch_up()
+    following.query.stop()
+    assert keys_in(topic) == sorted([job("Cook")[4], job("Nurse")[4]])
+
+
+def test_a_following_queue_job_raises_if_its_table_is_replaced(spark, work, monkeypatch):
+    table, other = (JobsTable.create(spark, work.path(name)) for name in ("jobs", "other"))
+    following = start_queue(table, work.empty_topic("work"), work.options("q", idle_seconds=60))
+    monkeypatch.setattr(table, "version_names", other.version_names)
+    with pytest.raises(TableNotFoundError, match="no longer be followed"):
+        following.wait()
+    assert not spark.streams.active
+
+
 def test_new_files_are_published_once(work, odd_dir):
     folder, topic = work.path("files"), work.empty_topic("listings")
     for wave in waves(work.tables.read("listing_files"), "file_path", 2):
@@ -208,7 +265,7 @@ def test_thinning(work, odd_dir):
 
 
 def test_memory_can_be_consolidated_between_a_crash_and_its_restart(work, odd_dir, monkeypatch):
-    monkeypatch.setattr("jobloom.streaming.runner._MAX_MEMORY_BATCHES", 1)
+    monkeypatch.setattr("jobloom.sources.batches._MAX_BATCHES", 1)
     test_thinning(work, odd_dir)
 
 
@@ -223,7 +280,7 @@ def test_unanswered_requests(spark, work, odd_dir):
 
 def test_a_limit_of_one_record_per_batch(spark, work):
     offsets = [3, 4, 9, 20, 21, 22, 50, 51, 60, 70, 80, 81]
-    topic = FileTopic(spark, work.path("topic"), segment_records=1)
+    topic = work.empty_topic("topic")
     topic.forward(frame(spark, [record(offset, None) for offset in offsets], "work_topic"))
     options = work.options("drain", max_records=1)
     assert rows_of(drain_in_batches(topic, options)) == [
@@ -232,6 +289,20 @@ def test_a_limit_of_one_record_per_batch(spark, work):
     assert rows_of(drain_in_batches(topic, options)) == []
 
 
+def test_a_crash_repeats_only_its_own_range_even_under_a_new_limit(work):
+    topic, sizes = work.captured_topic("work_topic"), []
+
+    def crash_at_second(records: DataFrame) -> None:
+        sizes.append(records.count())
+        if len(sizes) == 2:
+            crash()
+
+    with pytest.raises(StreamingQueryException, match="planned failure"):
+        drain_in_batches(topic, work.options("drain", max_records=100), crash_at_second)
+    drain_in_batches(topic, work.options("drain", max_records=70), crash_at_second)
+    assert sizes == [100, 100, 100, 70, 30]
+
+
 @pytest.mark.parametrize("idle_seconds", [None, 3])
 def test_a_failure_of_the_first_batch_is_raised(work, idle_seconds):
     options = work.options("drain", idle_seconds=idle_seconds)
