@@ -12,7 +12,7 @@ from jobloom.llm.mixing import apply_mixture
 from jobloom.llm.near_dedup import drop_near_duplicates
 from jobloom.llm.quality import drop_low_quality
 from jobloom.llm.queries import production_mixture
-from jobloom.session import materialize
+from jobloom.session import materialize, scratch
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,5 +55,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents.parquet``, storing each result in the shared folder."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        with scratch():
+            docs = materialize(stage(spark, docs, sf_dir), lasting=True)
     return docs
