@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from jobloom.llm.arrays import factorize, list_array, offsets_of, owners_of
 from jobloom.llm.documents import apply_verdicts, attach, keyed_texts, map_texts
+from jobloom.llm.overlap import foreign_shares
 from jobloom.llm.superminhash import band_hashes, shingle_sets, signatures
 from jobloom.llm.union_find import components, relabel
 from jobloom.operators.dedup import first_per_key
@@ -163,13 +164,10 @@ def _unsettled(members: DataFrame, sets: DataFrame, similarity: Similarity) -> D
     That takes a threshold's share of shingles which some other component has too. Documents that
     only have a passage in common, and groups that are complete, drop out here in linear time.
     """
-    nodes = members.select("node", "component").distinct().join(sets, "node")
-    nodes = nodes.withColumn("n", F.size("shingles").cast("long"))
-    held = nodes.select("node", "component", "n", F.explode("shingles").alias("hash"))
-    holders = held.groupBy("hash").agg(F.expr("min(component) != max(component) AS several"))
-    disputed = attach(held, materialize(holders.where("several")), "hash", "left_semi")
-    shares = disputed.groupBy("node", "n").count()
-    hopeful = shares.where(similarity.reached(F.col("count"), F.col("n")))
+    nodes = members.select("node", "component", "cost").distinct()
+    blocks = -(-nodes.select(F.sum("cost")).first()[0] // TILE_SHINGLES)
+    shares = foreign_shares(nodes.join(sets, "node"), blocks)
+    hopeful = shares.where(similarity.reached(F.col("foreign"), F.col("size")))
     return materialize(members.join(hopeful, "node", "left_semi"))
 
 
