@@ -52,25 +52,26 @@ class BpeCodec:
         # The last label is that of all unknown ids.
         self._labels = pa.array([*labels, b""], pa.binary())
 
-    def encode(self, docs: DataFrame, packed: bool = False) -> DataFrame:
+    def encode(self, docs: DataFrame, packed: bool = False, decoded: bool = False) -> DataFrame:
         """``doc_id``, ``n_tokens`` and the ``ids`` of each row's whole ``text``.
 
         ``ids`` is an array, or with ``packed`` a binary of little-endian unsigned 32-bit integers.
         A null text has no ids. The spelling of a special token becomes its id, and none is added.
-        Every row is encoded by itself, whatever its id and however often it is repeated.
+        Every row is encoded by itself, whatever its id and however often it is repeated. With
+        ``decoded`` the ids are at once decoded into ``text``, which spares a second Python worker.
         """
         encoder = per_worker(docs.sparkSession, _text_encoder, tuple(self.automaton), self.added)
+        labels = docs.sparkSession.sparkContext.broadcast(self._labels)
 
         def encode(texts: pa.Array) -> tuple:
             ids = encoder(texts)
-            offsets = ids.offsets.to_numpy().astype(np.int64)
-            if packed:
-                ids = binary_array(ids.values.to_numpy().astype("<u4"), offsets)
-            return np.diff(offsets), ids
+            flat, offsets = ids.values.to_numpy(), ids.offsets.to_numpy().astype(np.int64)
+            columns = np.diff(offsets), binary_array(flat.astype("<u4"), offsets) if packed else ids
+            return (*columns, _spelled(flat, offsets, labels.value)) if decoded else columns
 
         texts = docs.select(F.col("doc_id").cast("long"), clean_text().alias("text"))
-        ids_type = "binary" if packed else "array<int>"
-        return map_texts(texts, encode, f"n_tokens long, ids {ids_type}")
+        added = "n_tokens long, ids binary" if packed else "n_tokens long, ids array<int>"
+        return map_texts(texts, encode, f"{added}, text string" if decoded else added)
 
     def decode(self, encoded: DataFrame) -> DataFrame:
         """Add, or replace, ``text``: the labels of each row's ``ids``, in either form, in a row.

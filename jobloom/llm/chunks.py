@@ -20,8 +20,8 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 ID_LISTS = pa.list_(pa.int32())
 Encoder = Callable[[pa.Array], pa.ListArray]
 
-REMEMBERED_BYTES = 24 << 20
-_SLOTS = 1 << 23
+REMEMBERED_BYTES = 20 << 20
+_SLOTS = 1 << 22
 _CHUNKS_PER_CALL = 10_000
 
 

@@ -74,9 +74,8 @@ FROM placed
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode each document, and report the digests of its ids and its decoded text."""
-    codec = BpeCodec()
-    encoded = codec.encode(_table(spark, data_dir, "documents"), packed=True)
-    return codec.decode(encoded).selectExpr(
+    both_ways = BpeCodec().encode(_table(spark, data_dir, "documents"), packed=True, decoded=True)
+    return both_ways.selectExpr(
         "doc_id", "n_tokens", "sha2(ids, 256) AS ids_sha256", "sha2(text, 256) AS decoded_sha256"
     )
 
