@@ -13,15 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobloom.llm.arrays import (
-    Words,
-    bytes_of,
-    factorize,
-    owners_of,
-    run_sums,
-    sorted_distinct,
-    split_words,
-)
+from jobloom.llm.arrays import Words, bytes_of, owners_of, run_sums, sorted_distinct, split_words
 from jobloom.llm.documents import apply_verdicts, attach, keyed_texts, map_texts
 from jobloom.llm.ngram_model import NgramModel, fit_ngram_model, log_probabilities
 from jobloom.session import materialize
@@ -147,8 +139,10 @@ def _repeated_lines(texts: pa.Array) -> np.ndarray:
 def _words_in_repeated_triples(words: Words) -> np.ndarray:
     owners, codes, size = owners_of(words.offsets), words.codes, len(words.vocabulary)
     starts = np.flatnonzero(owners[:-2] == owners[2:])
-    pairs, _ = factorize((owners[starts] * size + codes[starts]) * size + codes[starts + 1])
-    triples, _ = factorize(pairs * size + codes[starts + 2])
+    pairs = (owners[starts] * size + codes[starts]) * size + codes[starts + 1]
+    # Numbering the distinct pairs first keeps a triple within 64 bits.
+    triples = np.unique_inverse(pairs).inverse_indices * size + codes[starts + 2]
+    triples = np.unique_inverse(triples).inverse_indices
     repeated = starts[np.bincount(triples)[triples] > 1]
     covered = np.zeros(len(codes), bool)
     covered[repeated] = covered[repeated + 1] = covered[repeated + 2] = True
