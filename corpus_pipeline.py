@@ -37,9 +37,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per row of the mix: doc_id, n_tokens, ids, and the digest of what they decode to."""
-    codec = BpeCodec()
-    decoded = codec.decode(codec.encode(docs))
-    return decoded.selectExpr("doc_id", "n_tokens", "ids", "sha2(text, 256) AS decoded_sha256")
+    both_ways = BpeCodec().encode(docs, decoded=True)
+    return both_ways.selectExpr("doc_id", "n_tokens", "ids", "sha2(text, 256) AS decoded_sha256")
 
 
 STAGES = [
