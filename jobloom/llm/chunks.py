@@ -4,7 +4,6 @@ A chunk is a word with the white space before it. Byte-level BPE never lets a to
 characters into white space, so the ids of a text are those of its chunks in a row.
 """
 
-import json
 import os
 from collections.abc import Callable
 from pathlib import Path

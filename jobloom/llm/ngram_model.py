@@ -26,7 +26,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobloom.llm.arrays import (
@@ -49,7 +49,7 @@ _ALPHABET = 256
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
 SHARD_ENTRIES = 1_000_000
-BLOCK_BYTES = 64 << 20
+BLOCK_BYTES = 32 << 20
 _ROW_BYTES = 64
 _PORTION_BYTES = 1 << 20
 _COUNTS_PER_TASK = 1_200_000

@@ -1,4 +1,4 @@
-"""Small corpora and plain-Python readings of the rules. Every text here is made up for the tests."""
+"""Small corpora and plain-Python readings of the rules. Every text is made up for the tests."""
 
 import random
 import re
