@@ -3,7 +3,7 @@
 import random
 import time
 from collections.abc import Callable
-from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
@@ -15,9 +15,9 @@ from jobloom.operators.fetch import Fetcher, with_fetched_html
 from jobloom.operators.joins import lookup
 from jobloom.operators.running import with_preceding
 from jobloom.plans.scrape import with_files, write_listing_files
-from jobloom.session import materialize, temporary_folder
+from jobloom.session import materialize
 from jobloom.sources.filesystem import Location
-from jobloom.sources.tables import read_table, write_true_to_size
+from jobloom.sources.tables import read_table
 
 # Takes crawls with the ``url`` that each wants next, and that page's offset. Adds ``html``.
 Site = Callable[[DataFrame, int], DataFrame]
@@ -47,21 +47,22 @@ def walk_site(
     cards, new = page_cards("html", origin), F.array_except("cards.fingerprint", "seen")
     progress = {"new_listings": F.size(new).cast("bigint"), "seen": F.concat("seen", new)}
     running = crawls.selectExpr("*", "0 AS page_start", "CAST(array() AS array<string>) AS seen")
-    steps = []
+    files = []
     for page_start in range(0, last_page_start + 1, PAGE_STEP):
-        if steps:
+        if page_start:
             time.sleep(random.uniform(*pause_seconds))
         loaded = site(running.withColumn("url", url), page_start)
         # The generator keeps the optimizer from parsing a page again for each use of its cards.
         pages = loaded.withColumn("cards", F.explode(F.array(cards))).drop("html")
         tally = Observation()
         pages = pages.withColumns(progress).observe(tally, F.sum("new_listings").alias("new"))
-        steps.append(materialize(pages))
+        step = materialize(pages)
+        files += step.inputFiles()
         if not tally.get.get("new"):
             break
-        running = steps[-1].where("new_listings > 0").select(*running.columns)
+        running = step.where("new_listings > 0").select(*running.columns)
         running = running.withColumn("page_start", F.col("page_start") + PAGE_STEP)
-    return reduce(DataFrame.union, steps).drop("seen")
+    return crawls.sparkSession.read.schema(step.schema).parquet(*map(unquote, files)).drop("seen")
 
 
 def crawl_searches(
@@ -108,21 +109,18 @@ def crawl_stored_site(
     Writes a listing file per loaded page, in the place of that crawl's earlier files. Returns
     crawl_id, page_start, url, version_id, listings, new_listings and file_text of these pages.
     """
-    crawls = materialize(lookup(crawls, searches, "search_id", spread_by="crawl_id", how="inner"))
-    pages = walk_site(crawls, _stored_site(site_pages, crawls, origin), origin, pause_seconds)
-    files = materialize(with_files(pages.hint("rebalance", "crawl_id")))
+    crawls = lookup(crawls, searches, "search_id", spread_by="crawl_id", how="inner")
+    crawls = materialize(crawls.join(_live_versions(crawls, site_pages, origin), "crawl_id"))
+    pages = walk_site(crawls, _stored_site(site_pages, crawls), origin, pause_seconds)
+    files = materialize(with_files(pages.drop("versions")))
     write_listing_files(files, folder)
     return files.select(
         "crawl_id", "page_start", "url", "version_id", "listings", "new_listings", "file_text"
     )
 
 
-def _stored_site(site_pages: DataFrame, crawls: DataFrame, origin: str) -> Site:
-    """A site that serves each crawl the version of a url which was live when the crawl started.
-
-    That version is found for every address in one as-of pass, without any html. Versions and pages
-    are then laid out by offset, so that a step reads only its own.
-    """
+def _live_versions(crawls: DataFrame, site_pages: DataFrame, origin: str) -> DataFrame:
+    """Per crawl, by offset, the ``versions`` that were live at its start. No html is read."""
     offsets = F.explode(F.sequence(F.lit(0), F.lit(LAST_PAGE_START), F.lit(PAGE_STEP)))
     url = search_url("term", "place", "page_start", origin).alias("url")
     addresses = crawls.withColumn("page_start", offsets).select(
@@ -135,28 +133,24 @@ def _stored_site(site_pages: DataFrame, crawls: DataFrame, origin: str) -> Site:
         key=["url"],
         order=["live_from", "crawl_id", "version_id"],
     )
-    served = timeline.where("crawl_id IS NOT NULL")
-    served = _by_offset(served.select("crawl_id", "live.version_id", "page_start"))
-    needed = served.select("version_id", "page_start").distinct()
+    by_offset = "map_from_entries(collect_list(struct(page_start, live.version_id))) AS versions"
+    return timeline.where("crawl_id IS NOT NULL").groupBy("crawl_id").agg(F.expr(by_offset))
+
+
+def _stored_site(site_pages: DataFrame, crawls: DataFrame) -> Site:
+    """Serves each crawl its ``versions``. Pages are sorted by offset, so a step reads its own."""
+    needed = crawls.selectExpr("explode(versions) AS (at_offset, version_id)").distinct()
     pages = first_per_key(site_pages.select("version_id", "html"), ["version_id"], ["version_id"])
-    pages = _by_offset(pages.join(needed, "version_id"))
+    pages = materialize(pages.join(needed, "version_id").orderBy("at_offset", "version_id"))
+    version = F.expr("try_element_at(versions, page_start)")
 
     def load(wanted: DataFrame, page_start: int) -> DataFrame:
-        def at_offset(rows: DataFrame) -> DataFrame:
-            return rows.where(F.col("page_start") == page_start).drop("page_start")
-
-        located = wanted.join(at_offset(served), "crawl_id")
-        return located.join(at_offset(pages), "version_id", "left")
+        served = pages.where(f"at_offset = {page_start}")
+        return wanted.withColumn("version_id", version).join(served, "version_id", "left")
 
     return load
 
 
-def _by_offset(rows: DataFrame) -> DataFrame:
-    folder = temporary_folder(rows.sparkSession)
-    write_true_to_size(rows.hint("rebalance", "page_start"), folder, partition_by=["page_start"])
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
-
-
 def _new_ids(unique: str, first: int) -> Column:
     """Distinct numbers from ``first`` on, with few gaps, counted in many lanes side by side."""
     lane = F.pmod(unique, F.lit(_ID_LANES))

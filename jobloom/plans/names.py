@@ -22,7 +22,8 @@ def resolve_companies(jobs: DataFrame) -> DataFrame:
     spellings = jobs.groupBy("company").agg(F.expr("count(*) AS job_count"))
     spellings = spellings.withColumn("words", F.split(company_key("company"), " "))
     spellings = materialize(spellings.withColumn("name", F.array_join("words", "")))
-    keyed = lookup(spellings, materialize(_full_names(jobs, spellings)), "name", spread_by="company")
+    full_names = materialize(_full_names(jobs, spellings))
+    keyed = lookup(spellings, full_names, "name", spread_by="company")
     keyed = materialize(
         keyed.selectExpr("company", "coalesce(full_name, name) AS company_key", "job_count")
     )
