@@ -24,6 +24,8 @@ import pyarrow as pa
 from jobloom.llm.arrays import bytes_of, list_array, offsets_of
 
 _NONE = -1
+# For fewer words than this, a step on arrays costs more than a plain step for each.
+_FEWEST_IN_STEP = 16
 
 
 class Automaton(NamedTuple):
@@ -57,7 +59,7 @@ class Automaton(NamedTuple):
         path = np.full(len(data), _NONE, np.int32)
         start, end = offsets[:-1], offsets[1:]
         position, token = start, longest[start]
-        while len(position):
+        while len(position) >= _FEWEST_IN_STEP:
             previous = np.where(position > start, path[position - 1], _NONE)
             stuck = token == _NONE
             moves = ~stuck & self.has_arc(previous, token)
@@ -69,8 +71,26 @@ class Automaton(NamedTuple):
             token = np.where(moves, longest[position], self.next_shorter[token])
             going = position < end
             start, end, position, token = start[going], end[going], position[going], token[going]
+        for walk in zip(start.tolist(), end.tolist(), position.tolist(), token.tolist()):
+            self._finish_alone(*walk, memoryview(longest), memoryview(path))
         return list_array(path[path != _NONE], offsets_of(path != _NONE)[offsets])
 
+    def _finish_alone(
+        self, start: int, end: int, position: int, token: int, longest: memoryview, path: memoryview
+    ) -> None:
+        """The same walk, for one of the few long words that are left when the others are done."""
+        row, column, bounds, length, next_shorter = map(memoryview, self[:5])
+        while position < end:
+            previous = path[position - 1] if position > start else _NONE
+            if token == _NONE:
+                path[position - 1] = _NONE
+                position, token = position - length[previous], next_shorter[previous]
+            elif bisect_right(bounds, row[previous] + column[token]) % 2 == 0:
+                position += length[token]
+                path[position - 1], token = token, longest[position]
+            else:
+                token = next_shorter[token]
+
     def _longest_labels(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """For each byte, the longest token that starts there and ends within the word."""
         longest = np.full(len(data) + 1, _NONE, np.int32)

@@ -52,8 +52,10 @@ def test_any_merge_list_compiles_to_what_merging_gives(picks, words):
             merges.append((left, right, len(labels)))
             usable.append(len(labels))
             labels.append(labels[left] + labels[right])
-    found = compile_merges(labels, merges).encode(pa.array(words)).to_pylist()
-    assert found == [merged_in_order(word.encode(), merges) for word in words]
+    automaton = compile_merges(labels, merges)
+    expected = [merged_in_order(word.encode(), merges) for word in words]
+    assert automaton.encode(pa.array(words)).to_pylist() == expected
+    assert automaton.encode(pa.array(words * 20)).to_pylist() == expected * 20
 
 
 @settings(max_examples=300, deadline=None)
@@ -65,6 +67,13 @@ def test_any_text_gets_the_ids_of_the_library(codec, library, texts):
     assert encode(pa.array(texts)).to_pylist() == expected
 
 
+@pytest.mark.parametrize("unit", ["a", " ", "世界", "=-"])
+def test_a_word_of_a_million_bytes(codec, library, unit):
+    word = unit * (1_000_000 // len(unit.encode()))
+    ids = encode_chunks(pa.array([word]), codec.automaton, codec.added)
+    assert ids.to_pylist() == [library.encode(word).ids]
+
+
 def test_a_full_memory_of_chunks_is_given_up(codec, library, monkeypatch):
     monkeypatch.setattr("jobloom.llm.chunks.REMEMBERED_BYTES", 30)
     monkeypatch.setattr("jobloom.llm.chunks._SLOTS", 4)
@@ -82,6 +91,8 @@ def test_odd_rows_make_the_round_trip(spark, codec, library, packed):
     )
     ids = {text: tuple(library.encode(text or "").ids) for _, text, *_ in odd_rows()}
     assert found == Counter((n, len(ids[t]), ids[t], t or "") for n, t, *_ in odd_rows())
+    in_one_pass = codec.encode(documents(spark, odd_rows()), packed, decoded=True)
+    assert rows_of(in_one_pass) == rows_of(codec.decode(encoded))
 
 
 def test_broken_and_unknown_ids_decode_as_in_the_library(spark, codec, library):
