@@ -13,7 +13,7 @@ and ``start``, the number of ids in all records before it.
 import json
 import os
 import struct
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator, Sequence
 from itertools import groupby
 
@@ -47,6 +47,7 @@ INDEX = "doc_id long, start long, n_tokens long, file string, offset long, lengt
 _LENGTH_BYTES, _CHECKSUM_BYTES = 8, 4
 _PAYLOAD_HEAD = "<q?B"
 _BYTES_PER_READER = 32 << 20
+_LOWEST = -(2**63)
 
 
 class CorruptRecordError(OSError):
@@ -143,13 +144,23 @@ def unframe(records: Sequence[bytes]) -> list[bytes]:
 
 def _first_ids_of_files(docs: DataFrame, docs_per_file: int) -> list[int]:
     """Where each file but the first begins. Ranging the ids alone spares encoding texts twice."""
-    ids = docs.select(F.col("doc_id").cast("long")).dropna()
+    doc_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(_LOWEST)).alias("doc_id")
+    ids = docs.select(doc_id, F.monotonically_increasing_id().alias("row"))
     cores = docs.sparkSession.sparkContext.defaultParallelism
-    ranged = ids.repartitionByRange(max(cores, -(-ids.count() // docs_per_file)), "doc_id")
+    ranged = ids.repartitionByRange(max(cores, -(-ids.count() // docs_per_file)), "doc_id", "row")
     firsts = ranged.withColumn("part", F.spark_partition_id()).groupBy("part").min("doc_id")
     return sorted(firsts.toArrow().column(1).to_pylist())[1:]
 
 
+def _file_number(firsts: list[int], doc_id: int | None, content: int) -> int:
+    """An id so frequent that several files begin with it is shared out among them, in order."""
+    place = _LOWEST if doc_id is None else doc_id
+    first, end = bisect_left(firsts, place), bisect_right(firsts, place)
+    if first == end or doc_id == _LOWEST:
+        return end
+    return first + 1 + (content - _LOWEST) * (end - first) // 2**64
+
+
 def _payloads(texts: DataFrame, tokenizer_json: str, end_id: int, firsts: list[int]) -> DataFrame:
     by_chunks = respects_chunks(json.loads(tokenizer_json))
     encode = per_worker(texts.sparkSession, _library_encoder, tokenizer_json, by_chunks)
@@ -160,8 +171,8 @@ def _payloads(texts: DataFrame, tokenizer_json: str, end_id: int, firsts: list[i
             ends = lists.offsets.to_numpy()[1:]
             ids = np.insert(lists.values.to_numpy(), ends, end_id)
             sequences = np.split(ids, ends[:-1] + np.arange(1, len(ends)))
-            doc_ids = batch["doc_key"].field("doc_id").to_pylist()
-            parts = [0 if doc_id is None else bisect_right(firsts, doc_id) for doc_id in doc_ids]
+            doc_ids, contents = (field.to_pylist() for field in batch["doc_key"].flatten())
+            parts = [_file_number(firsts, *key) for key in zip(doc_ids, contents)]
             yield pa.record_batch(
                 {
                     "doc_key": batch["doc_key"],

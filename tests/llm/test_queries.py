@@ -50,11 +50,16 @@ def test_source_mixture(spark, captured_dir, texts):
     mix = queries.source_mixture(spark, captured_dir)
     assert rows_of(mix, "doc_id", "size") == [(n, len(words_of(text))) for n, text in texts]
     sources = rows_of(mix.groupBy("source", "source_size", "target").agg(F.sum("taken")))
-    _, sizes, targets, taken = map(np.array, zip(*sources))
+    _, sizes, targets, _ = map(np.array, zip(*sources))
     weights = np.fromiter(cycle([3, 1, 2]), float, len(sizes))
     assert targets.sum() == pytest.approx(1.5 * sizes.sum())
     assert targets == pytest.approx(np.minimum(2 * sizes, weights * (targets / weights).max()))
-    assert taken == pytest.approx(targets, abs=1)
+    lengths = rows_of(mix, "source", "size")
+    for source, size, target, taken in sources:
+        sums = {round(target) // size * size}
+        for length in (length for own, length in lengths if own == source):
+            sums |= {total + length for total in sums}
+        assert taken == min(sums, key=lambda total: (abs(total - round(target)), total))
 
 
 def test_bpe_round_trip(spark, captured_dir, texts, token_ids):

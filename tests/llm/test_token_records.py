@@ -76,6 +76,15 @@ def test_the_files_hold_framed_records_by_id_even_if_tasks_fail(
     assert b"".join(file.read_bytes() for file in files) == expected
 
 
+@pytest.mark.parametrize("hot_id", [None, 50])
+def test_an_id_that_half_of_the_rows_share_fills_several_files(spark, tmp_path, hot_id):
+    docs = documents(spark, [(n if n % 2 else hot_id, f"text {n}") for n in range(400)])
+    index = write_token_records(docs, f"{tmp_path}/out", 2, docs_per_file=40)
+    assert max(size for _, size in rows_of(index.groupBy("file").count())) < 100
+    in_order = [row[1:] for row in rows_of(index, "start", "doc_id")]
+    assert in_order == rows_of(docs, "doc_id")
+
+
 def test_records_can_be_read_shuffled_or_chosen(spark, rows, tmp_path):
     path = f"{tmp_path}/out"
     index = write_token_records(documents(spark, rows), path, 2)
