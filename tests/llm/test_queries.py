@@ -56,9 +56,10 @@ def test_source_mixture(spark, captured_dir, texts):
     assert targets == pytest.approx(np.minimum(2 * sizes, weights * (targets / weights).max()))
     lengths = rows_of(mix, "source", "size")
     for source, size, target, taken in sources:
-        sums = {round(target) // size * size}
+        bits = 1 << (round(target) // size * size)
         for length in (length for own, length in lengths if own == source):
-            sums |= {total + length for total in sums}
+            bits |= bits << length
+        sums = [total for total, bit in enumerate(reversed(f"{bits:b}")) if bit == "1"]
         assert taken == min(sums, key=lambda total: (abs(total - round(target)), total))
 
 
