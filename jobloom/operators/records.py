@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from jobloom.functions.lines import line_fields
 from jobloom.operators.dedup import first_per_key
+from jobloom.operators.offsets import partition_of
 from jobloom.schemas import LISTING_COLUMNS
 
 
@@ -29,8 +30,26 @@ def valid_listings(records: DataFrame) -> DataFrame:
 
 
 def first_listings(records: DataFrame) -> DataFrame:
-    """One listing per fingerprint, from its record with the lowest offset."""
-    return first_per_key(valid_listings(records), ["fingerprint"], ["msg_offset"])
+    """One listing per fingerprint, from its record with the lowest offset and then partition."""
+    order = ["msg_offset", partition_of(records)]
+    return first_per_key(valid_listings(records), ["fingerprint"], order)
+
+
+def first_listings_and_rejects(records: DataFrame) -> DataFrame:
+    """From one scan, the :func:`first_listings` and every record that holds no listing line.
+
+    The latter have a null ``fingerprint``, and their value as ``raw_value``.
+    """
+    place, is_reject = ["msg_offset", "msg_partition"], F.isnull("fingerprint")
+    parsed = with_listing(records.withColumn("msg_partition", partition_of(records)), value_text())
+    keyed = parsed.select(
+        *place,
+        "msg_time",
+        *LISTING_COLUMNS,
+        F.when(is_reject, value_text()).alias("raw_value"),
+        F.when(is_reject, F.struct(*place)).alias("_reject"),
+    )
+    return first_per_key(keyed, ["fingerprint", "_reject"], place).drop("_reject")
 
 
 def line_messages(lines: DataFrame) -> DataFrame:

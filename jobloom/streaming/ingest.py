@@ -2,15 +2,18 @@
 
 from pyspark.sql import DataFrame
 
-from jobloom.functions.lines import is_line
 from jobloom.operators.joins import absent_from
-from jobloom.operators.records import first_listings, value_text
+from jobloom.operators.records import first_listings_and_rejects
+from jobloom.session import materialize
 from jobloom.sources.batches import BatchTable
 from jobloom.sources.jobs_table import JobsTable
 from jobloom.sources.topics import TopicSource
 from jobloom.streaming.runner import RunningJob, RunOptions, TopicJob
 
-REJECT = "msg_offset bigint, msg_time timestamp, raw_value string"
+REJECT = "msg_offset bigint, msg_time timestamp, raw_value string, msg_partition int"
+
+# A recreated topic uses its offsets again, so the time is part of a record's identity.
+_RECORD_KEY = ["msg_partition", "msg_offset", "msg_time"]
 
 
 def start_ingest(
@@ -19,17 +22,17 @@ def start_ingest(
     """Insert every listing that the table lacks, from its first record; stored rows never change.
 
     Records that hold no listing line go to a table at ``rejects_path``. Neither a repeated batch
-    nor a replay of the whole topic adds a job or a reject twice.
+    nor a replay of the whole topic adds a job or a reject twice. Each batch is parsed once.
     """
     rejects = BatchTable(topic.spark, rejects_path, REJECT)
 
     def merge(records: DataFrame, batch_name: str) -> None:
-        invalid = records.where(~is_line(value_text())).selectExpr(
-            "msg_offset", "msg_time", "CAST(msg_value AS string) AS raw_value"
-        )
-        # A recreated topic uses its offsets again, so the time is part of a record's identity.
-        rejects.append(absent_from(invalid, rejects.read(), ["msg_offset", "msg_time"]), batch_name)
+        parsed = materialize(first_listings_and_rejects(records))
+        invalid = parsed.where("fingerprint IS NULL").select(*_RECORD_KEY, "raw_value")
+        # Rejects that were stored without a partition count as those of the first.
+        known = rejects.read().fillna({"msg_partition": 0})
+        rejects.append(absent_from(invalid, known, _RECORD_KEY), batch_name)
         rejects.consolidate()
-        table.insert_new(first_listings(records), batch_name)
+        table.insert_new(parsed.where("fingerprint IS NOT NULL"), batch_name)
 
     return TopicJob(topic, merge, options)

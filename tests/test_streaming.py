@@ -21,7 +21,7 @@ from jobloom.sources.batches import BatchTable
 from jobloom.sources.jobs_table import JobsTable, TableNotFoundError
 from jobloom.sources.pages import archived_pages
 from jobloom.sources.text_files import write_text_files
-from jobloom.sources.topics import FileTopic
+from jobloom.sources.topics import FileTopic, PartitionedTopic
 from jobloom.streaming.alerts import PostingChanges, SearchAlerts
 from jobloom.streaming.fetch import start_fetch
 from jobloom.streaming.ingest import REJECT, start_ingest
@@ -30,11 +30,21 @@ from jobloom.streaming.publish import publish_new_files, published_cards, start_
 from jobloom.streaming.queue import start_queue
 from jobloom.streaming.requests import UnansweredRequests, start_thinning
 from jobloom.streaming.runner import RunningJob, RunOptions, wait_for_all
-from tests.support import assert_equals_sql, attempt, frame, job, line, listing, record, rows_of
+from tests.support import (
+    assert_equals_sql,
+    attempt,
+    executed_plans,
+    frame,
+    job,
+    line,
+    listing,
+    record,
+    rows_of,
+)
 
 REJECTS_SQL = f"""
 WITH {VALID_RECORDS}
-SELECT msg_offset, msg_time, decode(msg_value) AS raw_value
+SELECT msg_offset, msg_time, decode(msg_value) AS raw_value, 0 AS msg_partition
 FROM listing_topic ANTI JOIN valid USING (msg_offset)"""
 
 
@@ -111,6 +121,29 @@ def test_ingest_follows_a_topic_that_was_recreated(spark, work):
     assert rows_of(table.read()) == [job("Cook"), job("Nurse")]
 
 
+@pytest.mark.parametrize("limit", [1, None])
+def test_ingest_tells_equal_offsets_of_two_partitions_apart(spark, work, limit):
+    table = JobsTable.create(spark, work.path("jobs"))
+    rejects = BatchTable(spark, work.path("rejects"), REJECT)
+    topic = PartitionedTopic(spark, work.path("listings"), 2)
+    # Damaged values made up for the test. The key "a" leads to partition 0, and "e" to 1.
+    altered = line(["Chef", *listing("Cook")[1:]])
+    sent = [("e", "cut"), ("e", altered), ("a", "torn"), ("a", line(listing("Cook")))]
+    records = [record(number, value, key) for number, (key, value) in enumerate(sent)]
+    topic.forward(frame(spark, records, "listing_topic"))
+    start_ingest(topic, table, rejects.path, work.options("ingest", max_records=limit)).wait()
+    found = rows_of(rejects.read(), "msg_partition", "msg_offset", "raw_value")
+    assert found == [(0, 0, "torn"), (1, 0, "cut")]
+    assert rows_of(table.read()) == [job("Cook")]
+
+
+def test_ingest_parses_a_batch_once(spark, work):
+    topic, table = work.captured_topic("listing_topic"), work.jobs_table()
+    with executed_plans(spark) as plans:
+        start_ingest(topic, table, work.path("rejects"), work.options("ingest")).wait()
+    assert sum("RLIKE" in plan.upper() for plan in plans) == 1
+
+
 def test_fetch_survives_small_batches_a_crash_and_a_replay(work, odd_dir):
     table, pages = work.jobs_table(), archived_pages(work.tables.read("posting_pages"))
     topic, limit = work.captured_topic("work_topic"), work.share_of("work_topic", 3)
