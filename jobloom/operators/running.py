@@ -33,9 +33,9 @@ def with_preceding(
 ) -> DataFrame:
     """Add aggregates over the rows of the same key that come earlier in ``order``, free of ties.
 
-    ``aggregates`` maps each new column to ``F.sum``, ``F.min`` or ``F.max`` and its input. The
-    maximum of a struct that starts with the order columns is the previous row. Without an earlier
-    value the result is null.
+    ``aggregates`` maps each new column to ``F.sum``, ``F.min``, ``F.max`` or ``F.bit_xor`` and its
+    input. The maximum of a struct that starts with the order columns is the previous row. Without
+    an earlier value the result is null.
 
     Range partitioning cuts all rows into consecutive slices of equal size, however they are spread
     over keys and time. One window runs over the slices' totals and hands each slice what came
