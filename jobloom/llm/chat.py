@@ -3,20 +3,19 @@
 Many services log the whole history again with every request. Each turn gets a rolling hash of the
 turns before it. A conversation whose own hash is such a prefix hash is a snapshot, and an anti join
 removes it. Only hashes are compared, and each distinct hash is joined once, so neither a common
-opening nor a conversation with very many copies gathers in one task.
+opening nor a conversation with very many copies gathers in one task. Turns are numbered, compared
+and laid out without their texts, which are joined only to render the conversations that stay.
 """
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobloom.llm.documents import clean_text
+from jobloom.llm.documents import attach, clean_text
+from jobloom.operators.running import with_preceding
 from jobloom.session import materialize
 
-# Running values are computed within stretches of this many turn numbers, and carried between them.
-STRETCH = 1024
 _HALVES = ("high", "low")
 
 
@@ -38,8 +37,8 @@ def format_conversations(
     Args:
         turns: ``conv_id``, ``turn``, ``role`` and ``text``. Only the order of the turn numbers
             matters. A null turn comes first, and turns with one number are ordered by role and
-            text. Null role and text are empty, repeated rows count once, and rows without a
-            ``conv_id`` are left out. No turns give no rows.
+            then by the SHA-256 of their text. Null role and text are empty, repeated rows count
+            once, and rows without a ``conv_id`` are left out. No turns give no rows.
         turns_per_part: A longer conversation is continued in further rows, so that no row grows
             without bound. Its parts, from 0 on, make up the whole text.
 
@@ -48,43 +47,49 @@ def format_conversations(
         text, and trained_spans: the ``start`` and exclusive ``stop``, in code points of that row's
         text, of what the ``trained_role`` says, with its closing marker.
     """
-    numbered = materialize(_numbered(turns))
+    texts = _keyed_turns(turns)
+    numbered = materialize(_numbered(texts))
     last_part = F.expr(f"(n_turns - 1) DIV {turns_per_part}")
     parts = _maximal(numbered).withColumn("part", F.explode(F.sequence(F.lit(0), last_part)))
-    opening = F.concat(F.lit(template.before_role), "role", F.lit(template.after_role))
-    pieces = numbered.select(
-        "conv_id",
-        F.expr(f"position DIV {turns_per_part} AS part"),
-        "position",
-        (F.col("role") == template.trained_role).alias("is_trained"),
-        F.length(opening).alias("opening"),
-        F.concat(opening, "text", F.lit(template.after_text)).alias("piece"),
-    ).join(parts, ["conv_id", "part"])
-
-    stop = F.sum(F.length("piece")).over(Window.partitionBy("conv_id", "part").orderBy("position"))
-    span = "if(is_trained, struct(stop - length(piece) + opening AS start, stop), NULL)"
+    kept = numbered.withColumn("part", F.expr(f"position DIV {turns_per_part}"))
+    kept = kept.join(parts, ["conv_id", "part"])
+
+    role = F.col("turn_key.role")
+    opening = F.concat(F.lit(template.before_role), role, F.lit(template.after_role))
+    said = F.col("chars") + len(template.after_text)
+    so_far = Window.partitionBy("conv_id", "part").orderBy("position")
+    stop = F.sum(F.length(opening) + said).over(so_far)
+    span = F.struct((stop - said).alias("start"), stop.alias("stop"))
+    layout = materialize(kept.withColumn("span", F.when(role == template.trained_role, span)))
     return (
-        pieces.withColumn("stop", stop)
+        attach(texts, layout, "turn_key", "inner")
+        .withColumn("piece", F.concat(opening, "text", F.lit(template.after_text)))
         .groupBy("conv_id", "part", "n_turns", "n_copies")
         .agg(
-            F.expr("array_join(sort_array(collect_list(struct(position, piece))).piece, '') text"),
-            F.expr(f"sort_array(collect_list({span})) AS trained_spans"),
+            F.expr("array_join(sort_array(collect_set(struct(position, piece))).piece, '') text"),
+            F.expr("sort_array(collect_set(span)) AS trained_spans"),
         )
     )
 
 
-def _numbered(turns: DataFrame) -> DataFrame:
-    """The distinct turns with their ``position`` in the conversation, from 0."""
-    turns = turns.where("conv_id IS NOT NULL").select(
+def _keyed_turns(turns: DataFrame) -> DataFrame:
+    """Each ``text`` with a ``turn_key``, which names the turn and sorts in the order of turns."""
+    turn_key = F.struct(
         "conv_id",
-        F.col("turn").cast("long"),
+        F.col("turn").cast("long").alias("turn"),
         clean_text("role").alias("role"),
-        clean_text("text").alias("text"),
+        F.unhex(F.sha2(clean_text(), 256)).alias("digest"),
     )
-    stretch = F.coalesce(F.expr(f"turn DIV {STRETCH}"), F.lit(-(2**63)))
-    counted = turns.distinct().withColumns({"stretch": stretch, "position": F.lit(1)})
-    counted = _running(counted, "sum", "+", ["position"], order="turn, role, text")
-    return counted.select("conv_id", "position", "role", "text")
+    known = turns.where("conv_id IS NOT NULL")
+    return known.select(turn_key.alias("turn_key"), clean_text().alias("text"))
+
+
+def _numbered(texts: DataFrame) -> DataFrame:
+    """The distinct turns without their texts: ``chars`` and the ``position`` from 0."""
+    turns = texts.selectExpr("turn_key", "turn_key.conv_id", "length(text) AS chars").distinct()
+    earlier_turns = {"position": (F.sum, F.lit(1))}
+    counted = with_preceding(turns, earlier_turns, key=["conv_id"], order=["turn_key"])
+    return counted.fillna({"position": 0})
 
 
 def _maximal(numbered: DataFrame) -> DataFrame:
@@ -92,16 +97,13 @@ def _maximal(numbered: DataFrame) -> DataFrame:
 
     A prefix's hash is the exclusive or of its turns' 128-bit hashes, which include their position.
     """
-    digest = F.sha2(F.to_json(F.struct("position", "role", "text")), 256)
-    hashed = numbered.select("conv_id", "position", digest.alias("digest")).selectExpr(
-        "conv_id",
-        "position",
-        f"position DIV {STRETCH} AS stretch",
-        *(f"xxhash64('{half}', digest) AS {half}" for half in _HALVES),
+    digest = F.sha2(F.to_json(F.struct("position", "turn_key.role", "turn_key.digest")), 256)
+    hashed = numbered.select(
+        "conv_id", "position", *(F.xxhash64(F.lit(half), digest).alias(half) for half in _HALVES)
     )
-    hashed = materialize(hashed)
-    prefixes = _running(hashed, "bit_xor", "^", _HALVES, order="position").where("position > 0")
-    prefixes = prefixes.selectExpr("position AS n_turns", *_HALVES).distinct()
+    rolling = {half: (F.bit_xor, F.col(half)) for half in _HALVES}
+    prefixes = with_preceding(hashed, rolling, key=["conv_id"], order=["position"])
+    prefixes = prefixes.where("position > 0").selectExpr("position AS n_turns", *_HALVES).distinct()
     return (
         hashed.groupBy("conv_id")
         .agg(F.count("*").alias("n_turns"), *(F.bit_xor(half).alias(half) for half in _HALVES))
@@ -110,25 +112,3 @@ def _maximal(numbered: DataFrame) -> DataFrame:
         .join(prefixes, ["n_turns", *_HALVES], "left_anti")
         .select("conv_id", "n_turns", "n_copies")
     )
-
-
-def _running(
-    rows: DataFrame, aggregate: str, combine: str, columns: Sequence[str], order: str
-) -> DataFrame:
-    """Replace ``columns`` by their ``aggregate`` over the earlier turns, or 0 in the first turn."""
-
-    def earlier(name: str, partition: str, by: str) -> str:
-        frame = f"PARTITION BY {partition} ORDER BY {by}"
-        frame += " ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-        return f"coalesce({aggregate}({name}) OVER ({frame}), 0)"
-
-    totals = rows.groupBy("conv_id", "stretch")
-    totals = totals.agg(*(F.expr(f"{aggregate}({name}) AS {name}") for name in columns))
-    carried = [f"{earlier(name, 'conv_id', 'stretch')} AS carried_{name}" for name in columns]
-    joined = rows.join(totals.selectExpr("conv_id", "stretch", *carried), ["conv_id", "stretch"])
-    return joined.withColumns(
-        {
-            name: F.expr(f"carried_{name} {combine} {earlier(name, 'conv_id, stretch', order)}")
-            for name in columns
-        }
-    )

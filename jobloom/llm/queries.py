@@ -95,7 +95,7 @@ numbered AS (
            count(*) OVER (PARTITION BY conv_id) AS n_turns,
            '<|im_start|>' || role || chr(10) AS opening, text || '<|im_end|>' || chr(10) AS said
     FROM turns
-    WINDOW so_far AS (PARTITION BY conv_id ORDER BY turn NULLS FIRST, role, text
+    WINDOW so_far AS (PARTITION BY conv_id ORDER BY turn NULLS FIRST, role, sha256(text)
                       ROWS UNBOUNDED PRECEDING)),
 maximal AS (
     SELECT min(conv_id) AS conv_id, count(*) AS n_copies FROM numbered

@@ -1,17 +1,20 @@
 """Snapshot collapse against comparing all conversations. All turns are made up for the tests."""
 
+import re
 from collections import Counter
 
 from jobloom.llm.chat import ChatTemplate, format_conversations
+from jobloom.session import session_settings
 from tests.llm.corpus import with_clashing_columns
-from tests.support import frame, rows_of
+from tests.support import executed_plans, frame, rows_of, sha256
 
 TURN = "conv_id long, turn long, role string, text string"
 PLAIN = ChatTemplate("[", "]", ";")
+# So many slices that their borders fall inside conversations.
+MANY_SLICES = {"spark.sql.shuffle.partitions": "24"}
 
 
-def test_only_maximal_conversations_are_rendered(spark, chance, as_if_large, monkeypatch):
-    monkeypatch.setattr("jobloom.llm.chat.STRETCH", 3)
+def test_only_maximal_conversations_are_rendered(spark, chance, without_broadcasts):
     said = [("user", "hi"), ("user", "more"), ("assistant", "hi"), ("assistant", "é🙂")]
     logged = [tuple(chance.choices(said, k=chance.randint(1, 9))) for _ in range(40)]
     logged += [talk[: chance.randint(1, len(talk))] for talk in logged * 3]
@@ -27,7 +30,8 @@ def test_only_maximal_conversations_are_rendered(spark, chance, as_if_large, mon
         if not any(len(other) > len(talk) and other[: len(talk)] == talk for other in logged)
         for start in range(0, len(talk), 4)
     ]
-    found = sorted(format_conversations(frame(spark, rows, TURN), PLAIN, 4).collect())
+    with session_settings(spark, MANY_SLICES):
+        found = sorted(format_conversations(frame(spark, rows, TURN), PLAIN, 4).collect())
     for row, (*counts, turns) in zip(found, sorted(expected), strict=True):
         assert row[:5] == (*counts, "".join(f"[{role}]{text};" for role, text in turns))
         assert [row.text[start:stop] for start, stop in row.trained_spans] == [
@@ -46,11 +50,30 @@ def test_odd_rows(spark):
     rows = [(1, 5, "user", "b"), (1, 5, "user", "b"), (1, 5, "user", "a"), (1, None, None, None)]
     rows += [(None, 0, "user", "lost"), (2, 0, "", ""), (3, -(2**63), "assistant", long)]
     rendered = format_conversations(with_clashing_columns(frame(spark, rows, TURN)), PLAIN)
+    assert sha256("b") < sha256("a")
     assert rows_of(rendered, "conv_id", "n_turns", "text") == [
-        (1, 3, "[];[user]a;[user]b;"),
+        (1, 3, "[];[user]b;[user]a;"),
         (3, 1, f"[assistant]{long};"),
     ]
 
 
+def test_a_long_conversation_without_turn_numbers_is_ordered_across_slices(spark, as_if_large):
+    texts = [f"remark {number}" for number in range(3000)]
+    in_order = sorted(texts, key=sha256)
+    rows = [(2, None, "user", text) for text in texts * 2]
+    rows += [(1, number, "user", text) for number, text in enumerate(in_order[:2000])]
+    parts = rows_of(format_conversations(frame(spark, rows, TURN), PLAIN, 1000))
+    assert [part[:3] for part in parts] == [(2, number, 3000) for number in range(3)]
+    assert "".join(part[4] for part in parts) == "".join(f"[user]{text};" for text in in_order)
+
+
+def test_snapshots_are_found_without_shuffling_texts(spark):
+    rows = [(1, 0, "user", "hi"), (2, 0, "user", "hi"), (2, 1, "assistant", "hello")]
+    with executed_plans(spark) as plans:
+        format_conversations(frame(spark, rows, TURN))
+    shuffled = re.findall(r"\) Exchange\nInput.*", "".join(plans))
+    assert shuffled and not any("text#" in columns for columns in shuffled)
+
+
 def test_no_turns(spark):
     assert rows_of(format_conversations(frame(spark, [], TURN))) == []
