@@ -21,6 +21,7 @@ from jobloom.llm.overlap import foreign_shares
 from jobloom.llm.superminhash import band_hashes, shingle_sets, signatures
 from jobloom.llm.union_find import components, relabel
 from jobloom.operators.dedup import first_per_key
+from jobloom.operators.joins import lookup
 from jobloom.session import materialize
 
 # A tile holds about this many shingles. Each member counts for some more, to bound their number.
@@ -142,11 +143,7 @@ def _confirmed_components(circles: DataFrame, sets: DataFrame, similarity: Simil
     """``node`` and ``component`` of all nodes with a confirmed link."""
     tile_count = F.ceil(F.sum("cost") / TILE_SHINGLES).alias("tiles")
     large = materialize(circles.groupBy("leader").agg(tile_count).where("tiles > 1"))
-    # The leader sits in every tile, which joins up a large group of near copies in linear time.
-    tiles = "if(node = leader, sequence(0, tiles - 1), array(pmod(xxhash64(node), tiles)))"
-    members = attach(circles, large, "leader").fillna({"tiles": 1})
-    members = members.selectExpr("leader", "node", "node AS component", f"explode({tiles}) AS tile")
-    labels = components(_spanning_links(members, sets, similarity))
+    labels = components(_spanning_links(_tiles(circles, large), sets, similarity))
     if large.isEmpty():
         return labels
 
@@ -158,6 +155,19 @@ def _confirmed_components(circles: DataFrame, sets: DataFrame, similarity: Simil
     return materialize(relabel(labels, merges).unionByName(merges).distinct())
 
 
+def _tiles(circles: DataFrame, large: DataFrame) -> DataFrame:
+    """Deal each circle's members to its ``tile``s, and seat the leader in every one of them.
+
+    That joins up a large group of near copies in linear time. Each tile calls for the leader by
+    itself, so no one task has to make all of the leader's rows.
+    """
+    followers = attach(circles.where("node != leader"), large, "leader").selectExpr(
+        "leader", "node", "pmod(xxhash64(node), coalesce(tiles, 1)) AS tile"
+    )
+    leaders = followers.selectExpr("leader", "leader AS node", "tile").distinct()
+    return followers.unionByName(leaders).withColumn("component", F.col("node"))
+
+
 def _unsettled(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """The members of large circles that could still be linked with another component.
 
@@ -195,11 +205,16 @@ def _tile_pairs(members: DataFrame) -> DataFrame:
     )
 
 
+def _with_sets(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Add the ``shingles``. Those of a node that sits in very many tiles are copied in shares."""
+    return lookup(members, sets, "node", spread_by="tile", how="inner")
+
+
 def _spanning_links(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     def link(tile: pa.Table) -> pa.Table:
         return _link(tile, similarity)
 
-    tiles = members.join(sets, "node").groupBy("leader", "tile")
+    tiles = _with_sets(members, sets).groupBy("leader", "tile")
     return materialize(tiles.applyInArrow(link, "a long, b long"))
 
 

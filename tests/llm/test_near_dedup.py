@@ -77,6 +77,16 @@ def test_hot_buckets_of_copies_or_of_a_shared_passage_pair_no_tiles(spark, chanc
     assert rows_of(groups, "doc_id", "component_id") == [(n, n * (n >= 600)) for n in range(1200)]
 
 
+def test_the_leader_of_a_large_circle_is_copied_to_its_tiles_by_many_tasks(spark, as_if_large):
+    circles = spark.range(4000).selectExpr("0L AS leader", "id AS node")
+    sets = circles.selectExpr("node", "array(node) AS shingles")
+    members = near_dedup._tiles(circles, frame(spark, [(0, 200)], "leader long, tiles long"))
+    seats = counted(near_dedup._with_sets(members, sets), "node", "tile", "spark_partition_id()")
+    assert sorted(node for node, _, _ in seats.elements() if node) == list(range(1, 4000))
+    assert sorted(tile for node, tile, _ in seats.elements() if not node) == list(range(200))
+    assert max(Counter(task for node, _, task in seats if not node).values()) < 80
+
+
 def test_the_threshold_is_exact(spark):
     lengths = {"a": (22, 19), "b": (1002, 851)}
     texts = [" ".join(f"{k}{n}" for n in range(size)) for k in lengths for size in lengths[k]]
