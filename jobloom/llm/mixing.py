@@ -7,7 +7,7 @@ bounded knapsack, and that many documents of each length are then drawn in a see
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from jobloom.llm.documents import WORD, apply_verdicts, clean_text, doc_key
@@ -19,6 +19,8 @@ from jobloom.session import materialize
 KNAPSACK_TOKENS = 1 << 16
 # The documents of one source and length are ranked in this many parts, in case there are very many.
 _LOTS = 4096
+# Equal rows are planned as one, and in the end written out again in pieces of this many.
+_ROWS_PER_PIECE = 100_000
 
 _QUOTAS = "source string, size long, source_size long, target double, epochs long, quota long"
 
@@ -47,11 +49,13 @@ def plan_mixture(
     size = F.greatest(size.cast("long"), F.lit(0)).alias("size")
     # Wrapped in a struct, a null source equals itself in joins.
     pool = F.struct(F.col("source").cast("string").alias("source")).alias("pool")
-    sized = materialize(spread(docs).select(doc_key("source"), pool, size))
+    sized = spread(docs).select(doc_key("source"), pool, size)
+    sized = materialize(sized.groupBy(*sized.columns).agg(F.count("*").alias("equal_rows")))
     sized = sized.withColumn("draw", F.xxhash64(F.lit(seed), "doc_key"))
     sized = sized.withColumn("lot", F.pmod("draw", F.lit(_LOTS)))
 
-    lengths = materialize(sized.groupBy("pool", "size").agg(F.count("*").alias("documents")))
+    documents = F.sum("equal_rows").alias("documents")
+    lengths = materialize(sized.groupBy("pool", "size").agg(documents))
     weights = weights.select(pool, "weight").groupBy("pool").agg(F.sum("weight").alias("weight"))
     targets = _targets(lengths, weights, budget_ratio, max_epochs)
     quotas = (
@@ -63,18 +67,18 @@ def plan_mixture(
     )
 
     lots_so_far = Window.partitionBy("pool", "size").orderBy("lot")
-    drawn_before = F.sum("count").over(lots_so_far) - F.col("count")
-    lots = sized.groupBy("pool", "size", "lot").count().join(quotas, ["pool", "size"])
-    lots = lots.withColumn("quota", F.col("quota") - drawn_before)
-    rank = F.row_number().over(Window.partitionBy("pool", "size", "lot").orderBy("draw", "doc_key"))
-    copies = F.col("epochs") + (rank <= F.col("quota")).cast("long")
-    return sized.join(lots, ["pool", "size", "lot"]).select(
+    lots = sized.groupBy("pool", "size", "lot").agg(documents).join(quotas, ["pool", "size"])
+    lots = lots.withColumn("quota", _quota_left("documents", lots_so_far))
+    draws_so_far = Window.partitionBy("pool", "size", "lot").orderBy("draw", "doc_key")
+    drawn = sized.join(lots, ["pool", "size", "lot"])
+    drawn = drawn.withColumn("quota", _quota_left("equal_rows", draws_so_far))
+    return _row_by_row(drawn).selectExpr(
         "doc_key.doc_id",
         "pool.source",
         "size",
         "source_size",
         "target",
-        copies.alias("copies"),
+        "epochs + int(row < quota) AS copies",
         "doc_key",
     )
 
@@ -129,6 +133,19 @@ def _nearest_sum(
     return taken
 
 
+def _quota_left(documents: str, so_far: WindowSpec) -> Column:
+    """What the ``documents`` that come earlier in the window leave of the ``quota``."""
+    return F.col("quota") - F.sum(documents).over(so_far) + F.col(documents)
+
+
+def _row_by_row(merged: DataFrame) -> DataFrame:
+    """Each row as often as it has ``equal_rows``, numbered from 0 in ``row``."""
+    firsts = F.expr(f"explode(sequence(0L, equal_rows - 1, {_ROWS_PER_PIECE}))")
+    rows = F.expr(f"explode(sequence(first, least(first + {_ROWS_PER_PIECE}, equal_rows) - 1))")
+    pieces = merged.withColumn("first", firsts).repartition("doc_key", "first")
+    return pieces.withColumn("row", rows)
+
+
 def _targets(
     lengths: DataFrame, weights: DataFrame, budget_ratio: float, max_epochs: float
 ) -> DataFrame:

@@ -91,5 +91,15 @@ def test_some_of_several_equal_rows_can_be_taken(spark):
     assert apply_mixture(docs, plan_mixture(docs, weights(spark, {"web": 1}), 0.6)).count() == 3
 
 
+def test_very_many_equal_rows_are_planned_in_many_tasks(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr("jobloom.llm.mixing._ROWS_PER_PIECE", 70)
+    docs = spark.range(10_000).selectExpr("1L AS doc_id", "'word' AS text", "'web' AS source")
+    plan = plan_mixture(docs, weights(spark, {"web": 1}), 0.3)
+    tasks = rows_of(plan.groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum("copies")))
+    _, rows, copies = zip(*tasks)
+    assert (sum(rows), sum(copies)) == (10_000, 3000)
+    assert max(rows) < 4000
+
+
 def test_no_documents(spark):
     assert rows_of(plan_mixture(documents(spark, []), weights(spark, {"web": 1}))) == []
