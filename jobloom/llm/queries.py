@@ -3,7 +3,7 @@
 Beside a query stands, where SQL can express it, a DuckDB statement that the tests compare it with.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobloom.llm.bpe import BpeCodec
@@ -15,6 +15,7 @@ from jobloom.llm.quality import assess_quality
 from jobloom.llm.token_records import read_token_records, write_token_records
 from jobloom.llm.toxicity import fit_toxicity_model, score_toxicity
 from jobloom.llm.warc import read_warc, write_warc
+from jobloom.operators.running import with_preceding
 from jobloom.session import new_workspace
 
 _SOURCE_WEIGHTS = [3, 1, 2]
@@ -23,10 +24,14 @@ _END_OF_DOCUMENT = 2
 
 def production_mixture(docs: DataFrame) -> DataFrame:
     """The plan for 150% of all words in two epochs at most; sources by name weigh 3, 1, 2, 3..."""
-    place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    weight = F.lit(_SOURCE_WEIGHTS)[place % len(_SOURCE_WEIGHTS)]
-    weights = docs.select("source").distinct().withColumn("weight", weight)
-    return plan_mixture(docs, weights, budget_ratio=1.5, max_epochs=2)
+    sources = with_preceding(
+        docs.select("source").distinct(),
+        {"place": (F.sum, F.lit(1))},
+        key=[],
+        order=[F.asc_nulls_last("source")],
+    )
+    weight = F.lit(_SOURCE_WEIGHTS)[F.expr(f"int(coalesce(place, 0) % {len(_SOURCE_WEIGHTS)})")]
+    return plan_mixture(docs, sources.withColumn("weight", weight), budget_ratio=1.5, max_epochs=2)
 
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
