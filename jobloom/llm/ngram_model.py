@@ -39,6 +39,7 @@ from jobloom.llm.arrays import (
     sorted_distinct,
 )
 from jobloom.llm.documents import attach, keyed_texts, map_texts, release_memory, text_portions
+from jobloom.operators.dedup import first_per_key
 from jobloom.operators.sizing import spread
 from jobloom.session import materialize, session_settings
 
@@ -101,13 +102,13 @@ def fit_ngram_model(docs: DataFrame, order: int = 5, leave_one_out: bool = False
 
 
 def log_probabilities(docs: DataFrame, model: NgramModel) -> DataFrame:
-    """``doc_key`` and the natural ``log_probability`` of each row's whole text and its end.
+    """Each distinct ``doc_key`` with the natural ``log_probability`` of its text and its end.
 
     In a language that the model has not seen, all bytes are equally likely.
     """
     layout, shard_count = model.layout, model.layout.shard_count
     texts = keyed_texts(docs, "lang").selectExpr("doc_key", "xxhash64(lang) AS language", "text")
-    texts, block_count = _in_blocks(texts)
+    texts, block_count = _in_blocks(_without_heavy_repeats(texts))
     blocks = map_texts(texts, _compressed, "size int, packed binary").repartition("block")
 
     def ask(block: pa.Table) -> pa.Table:
@@ -133,7 +134,19 @@ def log_probabilities(docs: DataFrame, model: NgramModel) -> DataFrame:
     )
     answered = blocks.groupBy("block").cogroup(answers.groupBy("asker"))
     key_type = dict(texts.dtypes)["doc_key"]
-    return answered.applyInArrow(score, f"doc_key {key_type}, log_probability double")
+    scores = answered.applyInArrow(score, f"doc_key {key_type}, log_probability double")
+    return scores.groupBy("doc_key").agg(F.max("log_probability").alias("log_probability"))
+
+
+def _without_heavy_repeats(texts: DataFrame) -> DataFrame:
+    """Equal rows fall into one block. Where they would swell it, one of them stands for all."""
+    surplus = (F.count("*") - 1) * F.max(F.octet_length("text") + _ROW_BYTES)
+    repeats = texts.groupBy("doc_key").agg(surplus.alias("surplus"))
+    heavy = materialize(repeats.where(F.col("surplus") > _PORTION_BYTES).select("doc_key"))
+    if heavy.isEmpty():
+        return texts
+    once = first_per_key(attach(texts, heavy, "doc_key", "left_semi"), ["doc_key"], ["doc_key"])
+    return attach(texts, heavy, "doc_key", "left_anti").unionByName(once)
 
 
 def _in_blocks(texts: DataFrame) -> tuple[DataFrame, int]:

@@ -10,12 +10,13 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobloom.llm.arrays import Words, bytes_of, owners_of, run_sums, sorted_distinct, split_words
 from jobloom.llm.documents import apply_verdicts, attach, keyed_texts, map_texts
 from jobloom.llm.ngram_model import NgramModel, fit_ngram_model, log_probabilities
+from jobloom.operators.joins import lookup
 from jobloom.session import materialize
 
 _IS_SYMBOL = np.array([byte in b"#*$%&|<>" for byte in range(256)])
@@ -36,6 +37,8 @@ class QualityRules:
         upper_ratio: and ends at this multiple.
         fence: Where documents vary more, the band reaches this many interquartile ranges beyond the
             quartiles instead. No fixed share is cut, so a clean corpus loses nothing.
+        memorized_percent: A text whose further copies exceed this share of a language's documents
+            is predictable for that reason alone, so the band reaches down to it.
     """
 
     min_words: int = 50
@@ -43,6 +46,7 @@ class QualityRules:
     lower_ratio: float = 0.6
     upper_ratio: float = 1.25
     fence: float = 3.0
+    memorized_percent: float = 1.0
 
 
 def assess_quality(
@@ -52,22 +56,22 @@ def assess_quality(
 
     Columns: doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed, kept,
     lang, log_perplexity, band_lower, band_upper and doc_key. Without the ``model`` of another
-    corpus, a leave-one-out model is counted on all of ``docs``. Bands rest on all documents of the
-    language that pass the basic rules, and are null if there is none. A null text is empty and
+    corpus, a leave-one-out model is counted on all of ``docs``. Bands rest on all distinct texts of
+    the language that pass the basic rules, and are null if there is none. A null text is empty and
     fails those rules, and null is a language of its own. Repeated rows get the same verdict, and no
     documents give no rows.
     """
     scores = log_probabilities(docs, model or fit_ngram_model(docs, leave_one_out=True))
-    scores = scores.groupBy("doc_key").agg(F.max("log_probability").alias("log_probability"))
     counts = ", ".join(f"{name} long" for name in _MEASURES)
-    measures = map_texts(keyed_texts(docs, "lang"), _measure, counts)
+    measures = materialize(map_texts(keyed_texts(docs, "lang"), _measure, counts))
+    scored = lookup(measures, scores, "doc_key", spread_by="spark_partition_id()", how="inner")
     too_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     derived = {
         "base_failed": (F.col("n_words") < rules.min_words) | too_repetitive,
         "log_perplexity": -F.col("log_probability") / (F.col("n_terms") + 1),
         "language": F.xxhash64("lang"),
     }
-    measured = materialize(measures.join(scores, "doc_key").withColumns(derived))
+    measured = materialize(scored.withColumns(derived))
     return attach(measured, materialize(_bands(measured, rules)), "language").selectExpr(
         "doc_key.doc_id",
         *_MEASURES[:-1],
@@ -90,19 +94,30 @@ def drop_low_quality(
 
 
 def _bands(measured: DataFrame, rules: QualityRules) -> DataFrame:
+    """Each text counts once, or a large group of copies would become a quartile all by itself."""
+    least = F.min("log_perplexity").alias("log_perplexity")
+    passed = measured.where("NOT base_failed")
+    texts = passed.groupBy("language", "doc_key.content").agg(least, F.count("*").alias("copies"))
     # Rounding leaves a few thousand distinct values, so the exact quartiles take little memory.
-    quartiles = F.percentile(F.round("log_perplexity", 2), [0.25, 0.5, 0.75]).alias("quartiles")
+    histogram = texts.groupBy("language", F.round("log_perplexity", 2).alias("rounded")).agg(
+        least,
+        F.count("*").alias("texts"),
+        F.sum("copies").alias("documents"),
+        F.expr("max(copies) - 1 AS repeats"),
+    )
+    documents = F.sum("documents").over(Window.partitionBy("language"))
+    is_memorized = 100 * F.col("repeats") > rules.memorized_percent * documents
+    languages = histogram.withColumn("is_memorized", is_memorized).groupBy("language").agg(
+        F.percentile("rounded", [0.25, 0.5, 0.75], F.col("texts")).alias("quartiles"),
+        F.expr("min(log_perplexity) FILTER (WHERE is_memorized) AS memorized"),
+    )
+    # Each side has its own spread, so that a mass of near copies below widens nothing above.
     low, median, high = (F.col("quartiles")[position] for position in range(3))
-    reach = rules.fence * (high - low)
-    return (
-        measured.where("NOT base_failed")
-        .groupBy("language")
-        .agg(quartiles)
-        .select(
-            "language",
-            F.least(rules.lower_ratio * median, low - reach).alias("band_lower"),
-            F.greatest(rules.upper_ratio * median, high + reach).alias("band_upper"),
-        )
+    below, above = (quartile + 2 * rules.fence * (quartile - median) for quartile in (low, high))
+    return languages.select(
+        "language",
+        F.least(rules.lower_ratio * median, below, "memorized").alias("band_lower"),
+        F.greatest(rules.upper_ratio * median, above).alias("band_upper"),
     )
 
 

@@ -120,6 +120,21 @@ def test_each_language_keeps_its_prose_and_rejects_on_both_sides(spark, chance):
     ]
 
 
+def test_a_mass_of_copies_is_kept_and_does_not_widen_the_band_upwards(spark, chance):
+    def noise(bits: int) -> str:
+        return " ".join(f"{chance.getrandbits(bits):x}" for _ in range(99))
+
+    rows = [(noise(40), "en"), (noise(12), "fi")]
+    rows += [(prose(chance, 150, lang), lang) for lang in ["en", "fi"] * 60]
+    rows += [(prose(chance, 60), "en")] * 3000
+    template = prose(chance, 60, "fi")
+    rows += [(f"{template} {prose(chance, 2, 'fi')}", "fi") for _ in range(45)]
+    verdicts = assess_quality(documents(spark, ((n, *row) for n, row in enumerate(rows))))
+    assert rows_of(verdicts.where("NOT kept"), "doc_id") == [(0,), (1,)]
+    assert verdicts.where("log_perplexity = band_lower").count() == 3000
+    assert verdicts.where("n_words = 150 AND band_upper > 1.5 * log_perplexity").isEmpty()
+
+
 def test_the_model_of_a_trusted_corpus_rejects_text_in_another_language(spark, chance):
     texts = [prose(chance, 100, "en" if number else "fi") for number in range(60)]
     model = fit_ngram_model(documents(spark, enumerate(texts[20:])))
@@ -138,5 +153,23 @@ def test_odd_rows_and_the_edges_of_the_basic_rules(spark, without_broadcasts):
     assert verdicts.where("kept IS NULL OR kept AND base_failed OR log_perplexity <= 0").isEmpty()
 
 
+def test_a_row_that_is_repeated_very_often_is_scored_once(spark, chance, as_if_large, monkeypatch):
+    in_blocks, placed = ngram_model._in_blocks, Counter()
+
+    def noting_rows(texts):
+        placed.update(counted(texts, "doc_key.doc_id"))
+        return in_blocks(texts)
+
+    monkeypatch.setattr(ngram_model, "_in_blocks", noting_rows)
+    monkeypatch.setattr(ngram_model, "_PORTION_BYTES", 5000)
+    texts, copies = [prose(chance, 60) for _ in range(3)], [1, 2, 100]
+    rows = [(n, text) for n, text in enumerate(texts) for _ in range(copies[n])]
+    verdicts = rows_of(assess_quality(documents(spark, rows)), "doc_id", "log_perplexity")
+    textbook = TextbookModel([text for _, text in rows], 5)
+    expected = [-textbook.log_probability(text, left_out=True) / 61 for text in texts]
+    assert verdicts == [(n, pytest.approx(expected[n])) for n, _ in rows]
+    assert placed == {(0,): 1, (1,): 2, (2,): 1}
+
+
 def test_no_documents(spark):
     assert rows_of(assess_quality(documents(spark, []))) == []
