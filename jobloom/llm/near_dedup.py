@@ -161,9 +161,9 @@ def _tiles(circles: DataFrame, large: DataFrame) -> DataFrame:
     That joins up a large group of near copies in linear time. Each tile calls for the leader by
     itself, so no one task has to make all of the leader's rows.
     """
-    followers = attach(circles.where("node != leader"), large, "leader").selectExpr(
-        "leader", "node", "pmod(xxhash64(node), coalesce(tiles, 1)) AS tile"
-    )
+    followers = attach(circles.where("node != leader"), large, "leader")
+    tile = "pmod(xxhash64(node), coalesce(tiles, 1)) AS tile"
+    followers = materialize(followers.selectExpr("leader", "node", tile))
     leaders = followers.selectExpr("leader", "leader AS node", "tile").distinct()
     return followers.unionByName(leaders).withColumn("component", F.col("node"))
 
