@@ -10,7 +10,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobloom.llm.arrays import Words, bytes_of, owners_of, run_sums, sorted_distinct, split_words
@@ -38,7 +38,7 @@ class QualityRules:
         fence: Where documents vary more, the band reaches this many interquartile ranges beyond the
             quartiles instead. No fixed share is cut, so a clean corpus loses nothing.
         memorized_percent: A text whose further copies exceed this share of a language's documents
-            is predictable for that reason alone, so the band reaches down to it.
+            would be predictable for that reason alone, so the model counts it once.
     """
 
     min_words: int = 50
@@ -56,22 +56,25 @@ def assess_quality(
 
     Columns: doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed, kept,
     lang, log_perplexity, band_lower, band_upper and doc_key. Without the ``model`` of another
-    corpus, a leave-one-out model is counted on all of ``docs``. Bands rest on all distinct texts of
-    the language that pass the basic rules, and are null if there is none. A null text is empty and
-    fails those rules, and null is a language of its own. Repeated rows get the same verdict, and no
-    documents give no rows.
+    corpus, a leave-one-out model is counted on ``docs``, in which a mass of copies counts as one
+    text. Every copy is scored and judged like any other document. Bands rest on all distinct texts
+    of the language that pass the basic rules, and are null if there is none. A null text is empty
+    and fails those rules, and null is a language of its own. Repeated rows get the same verdict,
+    and no documents give no rows.
     """
-    scores = log_probabilities(docs, model or fit_ngram_model(docs, leave_one_out=True))
     counts = ", ".join(f"{name} long" for name in _MEASURES)
     measures = materialize(map_texts(keyed_texts(docs, "lang"), _measure, counts))
-    scored = lookup(measures, scores, "doc_key", spread_by="spark_partition_id()", how="inner")
     too_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     derived = {
         "base_failed": (F.col("n_words") < rules.min_words) | too_repetitive,
-        "log_perplexity": -F.col("log_probability") / (F.col("n_terms") + 1),
         "language": F.xxhash64("lang"),
     }
-    measured = materialize(scored.withColumns(derived))
+    measures = _with_leads(measures.withColumns(derived), rules)
+    model = model or fit_ngram_model(_each_mass_once(docs, measures), leave_one_out=True)
+    scores = log_probabilities(docs, model)
+    scored = lookup(measures, scores, "doc_key", spread_by="spark_partition_id()", how="inner")
+    log_perplexity = -F.col("log_probability") / (F.col("n_terms") + 1)
+    measured = materialize(scored.withColumn("log_perplexity", log_perplexity))
     return attach(measured, materialize(_bands(measured, rules)), "language").selectExpr(
         "doc_key.doc_id",
         *_MEASURES[:-1],
@@ -93,30 +96,44 @@ def drop_low_quality(
     return apply_verdicts(docs, verdicts, F.count_if("kept"), "lang")
 
 
+def _with_leads(measures: DataFrame, rules: QualityRules) -> DataFrame:
+    """Add ``leads``: whether a row stands for its mass of copies, or null if it is in none."""
+    sizes = measures.groupBy("language").agg(F.expr("count_if(NOT base_failed) AS documents"))
+    keyed = measures.withColumn("content", F.col("doc_key.content"))
+    texts = keyed.groupBy("language", "content").agg(
+        F.expr("count(*) - 1 AS repeats"), F.min("doc_key").alias("leader")
+    )
+    is_memorized = 100 * F.col("repeats") > rules.memorized_percent * F.col("documents")
+    masses = attach(texts, materialize(sizes), "language").where(is_memorized)
+    led = attach(keyed, materialize(masses.select("content", "leader")), "content")
+    return led.selectExpr("* EXCEPT (content, leader)", "doc_key = leader AS leads")
+
+
+def _each_mass_once(docs: DataFrame, measures: DataFrame) -> DataFrame:
+    """``docs`` with one row in the place of each mass of copies."""
+    copies = measures.where("leads IS NOT NULL")
+    if copies.isEmpty():
+        return docs
+    texts = docs.select("doc_id", "text", "lang")
+    return apply_verdicts(texts, copies, F.max("leads").cast("long"), "lang")
+
+
 def _bands(measured: DataFrame, rules: QualityRules) -> DataFrame:
     """Each text counts once, or a large group of copies would become a quartile all by itself."""
-    least = F.min("log_perplexity").alias("log_perplexity")
-    passed = measured.where("NOT base_failed")
-    texts = passed.groupBy("language", "doc_key.content").agg(least, F.count("*").alias("copies"))
     # Rounding leaves a few thousand distinct values, so the exact quartiles take little memory.
-    histogram = texts.groupBy("language", F.round("log_perplexity", 2).alias("rounded")).agg(
-        least,
-        F.count("*").alias("texts"),
-        F.sum("copies").alias("documents"),
-        F.expr("max(copies) - 1 AS repeats"),
-    )
-    documents = F.sum("documents").over(Window.partitionBy("language"))
-    is_memorized = 100 * F.col("repeats") > rules.memorized_percent * documents
-    languages = histogram.withColumn("is_memorized", is_memorized).groupBy("language").agg(
-        F.percentile("rounded", [0.25, 0.5, 0.75], F.col("texts")).alias("quartiles"),
-        F.expr("min(log_perplexity) FILTER (WHERE is_memorized) AS memorized"),
+    rounded = F.round(F.min("log_perplexity"), 2).alias("rounded")
+    passed = measured.where("NOT base_failed")
+    texts = passed.groupBy("language", "doc_key.content").agg(rounded)
+    histogram = texts.groupBy("language", "rounded").agg(F.count("*").alias("texts"))
+    languages = histogram.groupBy("language").agg(
+        F.percentile("rounded", [0.25, 0.5, 0.75], F.col("texts")).alias("quartiles")
     )
     # Each side has its own spread, so that a mass of near copies below widens nothing above.
     low, median, high = (F.col("quartiles")[position] for position in range(3))
     below, above = (quartile + 2 * rules.fence * (quartile - median) for quartile in (low, high))
     return languages.select(
         "language",
-        F.least(rules.lower_ratio * median, below, "memorized").alias("band_lower"),
+        F.least(rules.lower_ratio * median, below).alias("band_lower"),
         F.greatest(rules.upper_ratio * median, above).alias("band_upper"),
     )
 

@@ -71,6 +71,11 @@ def measures(doc_id: int | None, text: str | None, *_) -> tuple:
     )
 
 
+def filler_text(chance, syllable: str = "la") -> str:
+    """Made up for the tests: passes the basic rules, but is far too predictable."""
+    return " ".join(f"{syllable}-" * 4 + word for word in prose(chance, 60).split())
+
+
 def test_the_textbook_model_is_a_distribution(chance):
     model = TextbookModel([prose(chance, 300)], 4)
     for context in (b"the", START * 3, b"xyz"):
@@ -129,12 +134,26 @@ def test_a_mass_of_copies_is_kept_and_does_not_widen_the_band_upwards(spark, cha
     rows += [(prose(chance, 60), "en")] * 3000
     template = prose(chance, 60, "fi")
     rows += [(f"{template} {prose(chance, 2, 'fi')}", "fi") for _ in range(45)]
+    rows += [(filler_text(chance), "en")]
     verdicts = assess_quality(documents(spark, ((n, *row) for n, row in enumerate(rows))))
-    assert rows_of(verdicts.where("NOT kept"), "doc_id") == [(0,), (1,)]
-    assert verdicts.where("log_perplexity = band_lower").count() == 3000
+    assert rows_of(verdicts.where("NOT kept"), "doc_id") == [(0,), (1,), (len(rows) - 1,)]
+    inside = verdicts.where("lang = 'en' AND n_words = 60 AND log_perplexity > band_lower")
+    assert inside.count() == 3000
     assert verdicts.where("n_words = 150 AND band_upper > 1.5 * log_perplexity").isEmpty()
 
 
+def test_masses_of_copies_change_no_score_band_or_verdict(spark, chance):
+    texts = [filler_text(chance), filler_text(chance, "do")]
+    rows = list(enumerate(texts + [prose(chance, 150) for _ in range(60)]))
+    copies = [(100 + n, rows[2][1]) for n in range(30)] + rows[1:2] * 30
+    columns = "doc_id", "kept", "log_perplexity", "band_lower", "band_upper"
+    alone = rows_of(assess_quality(documents(spark, rows)), *columns)
+    assert [doc_id for doc_id, kept, *_ in alone if not kept] == [0, 1]
+    expected = alone + [(100 + n, *alone[2][1:]) for n in range(30)] + alone[1:2] * 30
+    beside_copies = rows_of(assess_quality(documents(spark, rows + copies)), *columns)
+    assert beside_copies == [pytest.approx(row) for row in sorted(expected)]
+
+
 def test_the_model_of_a_trusted_corpus_rejects_text_in_another_language(spark, chance):
     texts = [prose(chance, 100, "en" if number else "fi") for number in range(60)]
     model = fit_ngram_model(documents(spark, enumerate(texts[20:])))
@@ -165,7 +184,7 @@ def test_a_row_that_is_repeated_very_often_is_scored_once(spark, chance, as_if_l
     texts, copies = [prose(chance, 60) for _ in range(3)], [1, 2, 100]
     rows = [(n, text) for n, text in enumerate(texts) for _ in range(copies[n])]
     verdicts = rows_of(assess_quality(documents(spark, rows)), "doc_id", "log_perplexity")
-    textbook = TextbookModel([text for _, text in rows], 5)
+    textbook = TextbookModel([texts[0], texts[1], texts[1], texts[2]], 5)
     expected = [-textbook.log_probability(text, left_out=True) / 61 for text in texts]
     assert verdicts == [(n, pytest.approx(expected[n])) for n, _ in rows]
     assert placed == {(0,): 1, (1,): 2, (2,): 1}
