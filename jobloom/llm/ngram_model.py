@@ -11,7 +11,7 @@ to the shards, which answer by binary search.
 
 A model would find its own corpus too likely: noise consists of n-grams that occur only there, and
 so predicts itself. A *leave-one-out* model therefore scores each byte as if that one occurrence had
-not been counted.
+not been counted. An n-gram that was never counted has nothing to leave out.
 
 An n-gram is a number: a 1 followed by its bytes. Dropping the last byte gives its context. Its
 negative stands for its share and its context's backoff when one occurrence is left out.
@@ -56,7 +56,7 @@ _PORTION_BYTES = 1 << 20
 _COUNTS_PER_TASK = 1_200_000
 _SPARK_HASH_SEED = 42
 # Every step of counting is stored, so its shuffle files need not wait for the garbage collector.
-_FREE_SHUFFLES_EARLY = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+FREE_SHUFFLES_EARLY = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 class Layout(NamedTuple):
@@ -78,7 +78,7 @@ class NgramModel:
 def fit_ngram_model(docs: DataFrame, order: int = 5, leave_one_out: bool = False) -> NgramModel:
     """Count every n-gram of every ``text`` by ``lang``; null is a language, and an empty text.
 
-    A ``leave_one_out`` model is for scoring these same documents, and no others.
+    A ``leave_one_out`` model is for scoring these same documents and their near copies.
     """
     if not 2 <= order <= 7:
         raise ValueError("the order must be from 2 to 7")
@@ -88,7 +88,7 @@ def fit_ngram_model(docs: DataFrame, order: int = 5, leave_one_out: bool = False
     )
     longest = partial_counts.groupBy("language", "gram").agg(F.sum("count").alias("count"))
     cores = docs.sparkSession.sparkContext.defaultParallelism
-    with session_settings(docs.sparkSession, _FREE_SHUFFLES_EARLY):
+    with session_settings(docs.sparkSession, FREE_SHUFFLES_EARLY):
         counts = materialize(_with_continuation_counts(materialize(longest), order))
         shard_count = max(cores, -(-counts.count() // SHARD_ENTRIES))
         shards = materialize(
@@ -201,7 +201,7 @@ def _smoothed(counts: DataFrame, order: int, leave_one_out: bool) -> DataFrame:
     ]
     if leave_one_out:
         share, backoff = "count - 1 - lesser_cut", "spared - cut + lesser_cut"
-        entries = [F.when(F.col("n") < order, whole) for whole in entries]
+        entries[0] = F.when(F.col("n") < order, entries[0])
         entries.append(entry("-gram", *(f"try_divide({x}, total - 1)" for x in (share, backoff))))
     return (
         counts.select(F.inline(F.array(*entries)))
@@ -269,8 +269,8 @@ def _unpacked(block: pa.Table, order: int) -> Iterator[tuple[np.ndarray, int, tu
 def _lookups(language: int, grams: np.ndarray, layout: Layout) -> Iterator[tuple[np.ndarray, ...]]:
     """For each length, longest first: which distinct suffix each gram has, and that one's hashes.
 
-    These are Spark's ``xxhash64(language, ...)`` of the suffix, of its context, and in a
-    leave-one-out model of its negative, which at full length takes the place of the other two.
+    These are Spark's ``xxhash64(language, ...)`` of the suffix's context, of the suffix, and in a
+    leave-one-out model of its negative, which at full length takes the place of the suffix.
     """
     seed = int(hash64(np.array([language]), _SPARK_HASH_SEED)[0])
     codes, suffixes = np.arange(len(grams)), grams
@@ -278,9 +278,9 @@ def _lookups(language: int, grams: np.ndarray, layout: Layout) -> Iterator[tuple
         if n < layout.order:
             shorter, suffixes = factorize(256**n | (suffixes & (256**n - 1)))
             codes = shorter[codes]
-        keys = [suffixes, suffixes >> 8]
+        keys = [suffixes >> 8, suffixes]
         if layout.leave_one_out:
-            keys = [*keys, -suffixes] if n < layout.order else [-suffixes]
+            keys = [*keys, -suffixes] if n < layout.order else [keys[0], -suffixes]
         yield codes, hash64(np.stack(keys), seed).view(np.int64)
 
 
@@ -301,7 +301,7 @@ def _answer(questions: pa.Table, shard: pa.Table) -> pa.Table:
     places = np.searchsorted(hashes, wanted)
     places[np.append(hashes, 0)[places] != wanted] = len(hashes)
     answers = {"asker": questions["asker"], "shard": questions["shard"]}
-    for name, if_unseen in (("shares", 0), ("backoffs", 1)):
+    for name, if_unseen in (("shares", np.nan), ("backoffs", 1)):
         values = np.append(pc.list_flatten(shard[name]).to_numpy(), np.float32(if_unseen))
         answers[name] = list_array(values[places], offsets)
     return pa.table(answers)
@@ -310,6 +310,7 @@ def _answer(questions: pa.Table, shard: pa.Table) -> pa.Table:
 def _score(block: pa.Table, answers: pa.Table, layout: Layout) -> pa.Table:
     asked = pd.Index(_wanted_hashes(block, layout))
     shares = pc.list_flatten(answers["shares"]).to_numpy()
+    is_seen, shares = ~np.isnan(shares), np.nan_to_num(shares)
     backoffs = pc.list_flatten(answers["backoffs"]).to_numpy()
     totals = np.zeros(len(block))
     for rows, language, (grams, offsets) in _unpacked(block, layout.order):
@@ -318,8 +319,8 @@ def _score(block: pa.Table, answers: pa.Table, layout: Layout) -> pa.Table:
         left_out = np.full(len(grams), layout.leave_one_out)
         for codes, hashes in _lookups(language, grams, layout):
             places = asked.get_indexer(hashes.ravel()).reshape(hashes.shape)[:, codes]
-            chosen = np.where(left_out, places[-1], places[:2])
-            own, context = chosen[0], chosen[-1]
+            left_out &= is_seen[places[-1]]
+            context, own = np.where(left_out, places[-1], places[:2])
             probability += weight * shares[own]
             weight *= backoffs[context]
             # The suffix loses a continuation only if no occurrence of this n-gram remains.

@@ -15,9 +15,15 @@ from pyspark.sql import functions as F
 
 from jobloom.llm.arrays import Words, bytes_of, owners_of, run_sums, sorted_distinct, split_words
 from jobloom.llm.documents import apply_verdicts, attach, keyed_texts, map_texts
-from jobloom.llm.ngram_model import NgramModel, fit_ngram_model, log_probabilities
+from jobloom.llm.mass_copies import marks_of, mass_copies
+from jobloom.llm.ngram_model import (
+    FREE_SHUFFLES_EARLY,
+    NgramModel,
+    fit_ngram_model,
+    log_probabilities,
+)
 from jobloom.operators.joins import lookup
-from jobloom.session import materialize
+from jobloom.session import materialize, session_settings
 
 _IS_SYMBOL = np.array([byte in b"#*$%&|<>" for byte in range(256)])
 _IS_IN_TERM = np.array([byte > 127 or chr(byte).isalnum() for byte in range(256)])
@@ -36,9 +42,11 @@ class QualityRules:
         lower_ratio: A language's band of log-perplexity starts at this multiple of its median,
         upper_ratio: and ends at this multiple.
         fence: Where documents vary more, the band reaches this many interquartile ranges beyond the
-            quartiles instead. No fixed share is cut, so a clean corpus loses nothing.
-        memorized_percent: A text whose further copies exceed this share of a language's documents
-            would be predictable for that reason alone, so the model counts it once.
+            quartiles instead, but no further below the median than above it. No fixed share is cut,
+            so a clean corpus loses nothing.
+        memorized_percent: A text whose further copies, exact or near, exceed this share of a
+            language's documents would be predictable for that reason alone, so the model and the
+            band count it once.
     """
 
     min_words: int = 50
@@ -63,13 +71,13 @@ def assess_quality(
     and no documents give no rows.
     """
     counts = ", ".join(f"{name} long" for name in _MEASURES)
-    measures = materialize(map_texts(keyed_texts(docs, "lang"), _measure, counts))
+    measures = map_texts(keyed_texts(docs, "lang"), _measure, f"{counts}, marks array<int>")
     too_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     derived = {
         "base_failed": (F.col("n_words") < rules.min_words) | too_repetitive,
         "language": F.xxhash64("lang"),
     }
-    measures = _with_leads(measures.withColumns(derived), rules)
+    measures = _with_leads(materialize(measures.withColumns(derived)), rules).drop("marks")
     model = model or fit_ngram_model(_each_mass_once(docs, measures), leave_one_out=True)
     scores = log_probabilities(docs, model)
     scored = lookup(measures, scores, "doc_key", spread_by="spark_partition_id()", how="inner")
@@ -98,15 +106,11 @@ def drop_low_quality(
 
 def _with_leads(measures: DataFrame, rules: QualityRules) -> DataFrame:
     """Add ``leads``: whether a row stands for its mass of copies, or null if it is in none."""
-    sizes = measures.groupBy("language").agg(F.expr("count_if(NOT base_failed) AS documents"))
-    keyed = measures.withColumn("content", F.col("doc_key.content"))
-    texts = keyed.groupBy("language", "content").agg(
-        F.expr("count(*) - 1 AS repeats"), F.min("doc_key").alias("leader")
-    )
-    is_memorized = 100 * F.col("repeats") > rules.memorized_percent * F.col("documents")
-    masses = attach(texts, materialize(sizes), "language").where(is_memorized)
-    led = attach(keyed, materialize(masses.select("content", "leader")), "content")
-    return led.selectExpr("* EXCEPT (content, leader)", "doc_key = leader AS leads")
+    with session_settings(measures.sparkSession, FREE_SHUFFLES_EARLY):
+        copies = mass_copies(measures, rules.memorized_percent)
+    if copies is None:
+        return measures.withColumn("leads", F.lit(None).cast("boolean"))
+    return attach(measures, copies, "doc_key")
 
 
 def _each_mass_once(docs: DataFrame, measures: DataFrame) -> DataFrame:
@@ -119,17 +123,18 @@ def _each_mass_once(docs: DataFrame, measures: DataFrame) -> DataFrame:
 
 
 def _bands(measured: DataFrame, rules: QualityRules) -> DataFrame:
-    """Each text counts once, or a large group of copies would become a quartile all by itself."""
+    """Each text and each mass counts once, or copies would become a quartile all by themselves."""
     # Rounding leaves a few thousand distinct values, so the exact quartiles take little memory.
     rounded = F.round(F.min("log_perplexity"), 2).alias("rounded")
-    passed = measured.where("NOT base_failed")
+    passed = measured.where("NOT base_failed AND coalesce(leads, true)")
     texts = passed.groupBy("language", "doc_key.content").agg(rounded)
     histogram = texts.groupBy("language", "rounded").agg(F.count("*").alias("texts"))
     languages = histogram.groupBy("language").agg(
         F.percentile("rounded", [0.25, 0.5, 0.75], F.col("texts")).alias("quartiles")
     )
-    # Each side has its own spread, so that a mass of near copies below widens nothing above.
+    # A cluster of predictable texts may hold the lower quartile, and must widen neither side.
     low, median, high = (F.col("quartiles")[position] for position in range(3))
+    low = F.greatest(low, median - (high - median))
     below, above = (quartile + 2 * rules.fence * (quartile - median) for quartile in (low, high))
     return languages.select(
         "language",
@@ -138,8 +143,8 @@ def _bands(measured: DataFrame, rules: QualityRules) -> DataFrame:
     )
 
 
-def _measure(texts: pa.Array) -> tuple[np.ndarray, ...]:
-    """The ``_MEASURES``. What depends on a word alone is counted once per distinct word."""
+def _measure(texts: pa.Array) -> tuple:
+    """The ``_MEASURES`` and the marks. What a word alone decides is counted per distinct word."""
     words = split_words(texts)
     data, offsets = bytes_of(words.vocabulary)
     continues_term = np.roll(_IS_IN_TERM[data], 1)
@@ -156,6 +161,7 @@ def _measure(texts: pa.Array) -> tuple[np.ndarray, ...]:
         _repeated_lines(texts),
         _words_in_repeated_triples(words),
         total(run_sums(starts_term, offsets)),
+        marks_of(texts),
     )
 
 

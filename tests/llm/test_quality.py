@@ -110,6 +110,19 @@ def test_leaving_one_out_equals_the_textbook(spark, chance):
     assert dict(rows_of(scores, "doc_key.doc_id", "log_probability")) == pytest.approx(expected)
 
 
+def test_nothing_is_left_out_of_an_ngram_that_was_not_counted(spark, chance):
+    texts = [prose(chance, 60) for _ in range(10)]
+    model = fit_ngram_model(documents(spark, enumerate(texts)), leave_one_out=True)
+    # A near copy with made-up noise at its end.
+    edited, textbook = f"{texts[0]} thx nga 🙂", TextbookModel(texts, 5)
+    expected = sum(
+        math.log(textbook.probability(gram, left_out=gram[-1] in textbook.followers[gram[:-1]]))
+        for gram in textbook.grams(edited)
+    )
+    scores = log_probabilities(documents(spark, [(0, edited)]), model)
+    assert rows_of(scores, "log_probability") == [(pytest.approx(expected),)]
+
+
 def test_each_language_keeps_its_prose_and_rejects_on_both_sides(spark, chance):
     clean = [(prose(chance, chance.randint(80, 300), lang), lang) for lang in ["en", "fi"] * 60]
     clean += clean[:1] * 20
@@ -154,6 +167,25 @@ def test_masses_of_copies_change_no_score_band_or_verdict(spark, chance):
     assert beside_copies == [pytest.approx(row) for row in sorted(expected)]
 
 
+def test_filler_is_rejected_beside_near_copies_and_beside_much_other_filler(spark, chance):
+    first, second = prose(chance, 100), prose(chance, 100)
+    blanks = [at for at, character in enumerate(first) if character == " "]
+    groups = {
+        "a third": [f"{first} {prose(chance, 2)}" for _ in range(60)],
+        "nearly all": [f"{first} {prose(chance, 2)}" for _ in range(1000)],
+        "white space": [f"{first[:at]} {first[at:]}" for at in blanks[:60]],
+        "two groups": [f"{text} {prose(chance, 2)}" for text in [first, second] * 60],
+        "much filler": [],
+    }
+    rows = [(filler_text(chance), lang) for lang in [*groups, *["much filler"] * 59]]
+    fillers = [(n,) for n in range(len(rows))]
+    for lang, copies in groups.items():
+        rows += [(text, lang) for text in copies + [prose(chance, 150) for _ in range(120)]]
+    verdicts = assess_quality(documents(spark, ((n, *row) for n, row in enumerate(rows))))
+    assert rows_of(verdicts.where("NOT kept"), "doc_id") == fillers
+    assert rows_of(verdicts.where("log_perplexity < band_lower"), "doc_id") == fillers
+
+
 def test_the_model_of_a_trusted_corpus_rejects_text_in_another_language(spark, chance):
     texts = [prose(chance, 100, "en" if number else "fi") for number in range(60)]
     model = fit_ngram_model(documents(spark, enumerate(texts[20:])))
