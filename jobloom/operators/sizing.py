@@ -5,6 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 # How much smaller than in memory a column of html can be expected to be in Parquet.
 _COMPRESSION_RATIO = 16
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+# How much text a Python worker takes on at once. It needs several times that to work on it.
+BATCH_BYTES = 4 << 20
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's size estimate, which rests on the sizes of the files read."""
@@ -36,3 +40,15 @@ def spread(rows: DataFrame) -> DataFrame:
     if estimated_bytes(rows) >= cores * spark._jconf.filesOpenCostInBytes():
         return rows
     return rows.repartition(cores)
+
+
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """Have ``rows`` reach Python in batches that end with the row that fills ``BATCH_BYTES``.
+
+    Spark takes this limit from the session when a plan runs, which may be long after this call, so
+    it stays set. A session that has a limit of its own keeps that.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(BATCH_BYTES_SETTING, None) is None:
+        settings.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+    return rows

@@ -14,6 +14,7 @@ from jobloom.operators.dedup import first_per_key
 from jobloom.operators.fetch import Fetcher, with_fetched_html
 from jobloom.operators.joins import lookup
 from jobloom.operators.running import with_preceding
+from jobloom.operators.sizing import in_small_batches
 from jobloom.plans.scrape import with_files, write_listing_files
 from jobloom.session import materialize
 from jobloom.sources.filesystem import Location
@@ -51,7 +52,7 @@ def walk_site(
     for page_start in range(0, last_page_start + 1, PAGE_STEP):
         if page_start:
             time.sleep(random.uniform(*pause_seconds))
-        loaded = site(running.withColumn("url", url), page_start)
+        loaded = in_small_batches(site(running.withColumn("url", url), page_start))
         # The generator keeps the optimizer from parsing a page again for each use of its cards.
         pages = loaded.withColumn("cards", F.explode(F.array(cards))).drop("html")
         tally = Observation()

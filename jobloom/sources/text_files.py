@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from jobloom.operators.sizing import spread
+from jobloom.operators.sizing import in_small_batches, spread
 from jobloom.sources.filesystem import Location
 
 LISTING_SUFFIX = ".csv"
@@ -135,4 +135,4 @@ def _per_row(
         while portion := list(islice(made, _ROWS_PER_BATCH)):
             yield pa.RecordBatch.from_struct_array(pa.array(portion, row_type))
 
-    return rows.mapInArrow(run, schema)
+    return in_small_batches(rows).mapInArrow(run, schema)
