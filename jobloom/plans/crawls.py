@@ -9,7 +9,7 @@ from jobloom.functions.urls import LAST_PAGE_START, PAGE_STEP
 from jobloom.operators.joins import lookup
 from jobloom.operators.running import with_preceding
 from jobloom.operators.sets import co_occurrence, greedy_cover, weighted_sets
-from jobloom.operators.sizing import spread
+from jobloom.operators.sizing import in_small_batches, spread
 from jobloom.plans.scrape import walk_crawls, with_cards
 
 
@@ -35,7 +35,7 @@ def stop_points(pages: DataFrame) -> DataFrame:
 def _page_outcomes(pages: DataFrame) -> DataFrame:
     """One narrow row per ``page_id``; its counts are null if the page has no result list."""
     return (
-        spread(pages)
+        in_small_batches(spread(pages))
         .withColumn("list", result_list("html"))
         .selectExpr(
             "page_id",

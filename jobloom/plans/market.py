@@ -7,13 +7,13 @@ from jobloom.functions.postings import posting_facts, skill_set, yearly_pay
 from jobloom.operators.dedup import top_per_key
 from jobloom.operators.medians import exact_medians
 from jobloom.operators.sets import co_occurrence, weighted_sets
-from jobloom.operators.sizing import spread
+from jobloom.operators.sizing import in_small_batches, spread
 from jobloom.session import materialize
 
 
 def with_details(jobs: DataFrame) -> DataFrame:
     """Add ``job_type``, ``pay_text``, ``skills`` and ``yearly_pay``, all null without a posting."""
-    parsed = spread(jobs).withColumn("facts", posting_facts("posting"))
+    parsed = in_small_batches(spread(jobs)).withColumn("facts", posting_facts("posting"))
     detailed = parsed.selectExpr("* EXCEPT (facts)", "facts.*")
     return detailed.withColumns(
         {"skills": skill_set("skills"), "yearly_pay": yearly_pay("pay_text")}

@@ -7,7 +7,7 @@ from jobloom.functions.cards import page_cards
 from jobloom.functions.lines import format_line
 from jobloom.functions.urls import DEFAULT_ORIGIN, LAST_PAGE_START, PAGE_STEP, search_url
 from jobloom.operators.dedup import last_per_key
-from jobloom.operators.sizing import spread
+from jobloom.operators.sizing import in_small_batches, spread
 from jobloom.schemas import LISTING_COLUMNS
 from jobloom.sources.filesystem import Location
 from jobloom.sources.text_files import LISTING_SUFFIX, supersede_other_files, write_text_files
@@ -24,12 +24,13 @@ def page_addresses(searches: DataFrame, origin: str = DEFAULT_ORIGIN) -> DataFra
 
 def with_cards(pages: DataFrame, origin: str = DEFAULT_ORIGIN) -> DataFrame:
     """Replace ``html`` by the far smaller array of ``cards``, before any shuffle."""
-    return spread(pages).withColumn("cards", page_cards("html", origin)).drop("html")
+    pages = in_small_batches(spread(pages))
+    return pages.withColumn("cards", page_cards("html", origin)).drop("html")
 
 
 def cards_of(pages: DataFrame, *keep: str, origin: str = DEFAULT_ORIGIN) -> DataFrame:
     """One row per card of each row: the ``keep`` columns, ``item_no`` and the listing columns."""
-    return spread(pages).select(*keep, F.inline(page_cards("html", origin)))
+    return in_small_batches(spread(pages)).select(*keep, F.inline(page_cards("html", origin)))
 
 
 def distinct_cards(pages: DataFrame, origin: str = DEFAULT_ORIGIN) -> DataFrame:

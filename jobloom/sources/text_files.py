@@ -10,7 +10,6 @@ import posixpath
 import re
 import uuid
 from collections.abc import Callable, Iterable, Iterator
-from itertools import islice
 
 import pyarrow as pa
 from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType
@@ -18,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from jobloom.operators.sizing import in_small_batches, spread
+from jobloom.operators.sizing import BATCH_BYTES, in_small_batches, spread
 from jobloom.sources.filesystem import Location
 
 LISTING_SUFFIX = ".csv"
@@ -132,7 +131,20 @@ def _per_row(
         filesystem, root = FileSystem.from_uri(uri)
         given = (row for batch in batches for row in zip(*batch.to_pydict().values()))
         made = (result for row in given for result in action(filesystem, root, *row))
-        while portion := list(islice(made, _ROWS_PER_BATCH)):
+        for portion in _portions(made):
             yield pa.RecordBatch.from_struct_array(pa.array(portion, row_type))
 
     return in_small_batches(rows).mapInArrow(run, schema)
+
+
+def _portions(rows: Iterable[tuple]) -> Iterator[list[tuple]]:
+    """Rows that start with a text, in lists that are limited both in length and in text."""
+    portion, characters = [], 0
+    for row in rows:
+        portion.append(row)
+        characters += len(row[0])
+        if len(portion) == _ROWS_PER_BATCH or characters >= BATCH_BYTES:
+            yield portion
+            portion, characters = [], 0
+    if portion:
+        yield portion

@@ -11,9 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobloom.functions.elements import read_html
+from jobloom.plans import crawls, market, scrape
 from jobloom.plans.crawler import walk_site
-from jobloom.session import session_settings
-from jobloom.sources.text_files import write_text_files
+from jobloom.session import materialize, session_settings
+from jobloom.sources.text_files import list_listing_files, read_lines, write_text_files
 from tests.support import card, result_page, rows_of
 
 BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -51,8 +52,8 @@ def walked(pages: DataFrame) -> DataFrame:
     def site(wanted: DataFrame, page_start: int) -> DataFrame:
         return wanted.withColumn("html", page_html()).withColumn("batch", batch_bytes("html"))
 
-    crawls = pages.selectExpr("id", "'cook' AS term", "'Remote' AS place")
-    return walk_site(crawls, site, last_page_start=0)
+    searches = pages.selectExpr("id", "'cook' AS term", "'Remote' AS place")
+    return walk_site(searches, site, last_page_start=0)
 
 
 def test_a_crawl_step_reads_all_its_pages_in_small_batches(pages):
@@ -81,3 +82,30 @@ def test_files_are_written_from_small_batches(pages, tmp_path):
     write_text_files(pages.withColumns(columns), str(tmp_path))
     sizes = [int(path.read_text()) for path in tmp_path.glob("*.csv")]
     assert len(sizes) == PAGES and max(sizes) < MOST_BYTES
+
+
+def test_stored_pages_are_scraped_in_small_batches(pages):
+    scraped = materialize(scrape.with_cards(pages.withColumn("batch", batch_bytes("html"))))
+    assert sorted(rows_of(scraped, "id", "explode(cards.job_title)")) == TITLES
+    assert scraped.agg(F.max("batch")).first()[0] < MOST_BYTES
+
+
+@pytest.mark.parametrize("report", [scrape.cards_of, crawls.layout_health, market.with_details])
+def test_reports_on_html_limit_the_batches_of_their_session(pages, report):
+    ids = ("id AS page_id", "id AS crawl_id", "0 AS page_start", "now() AS fetched_at")
+    report(pages.selectExpr(*ids, "html", "html AS posting"))
+    assert max(rows_of(pages.select(batch_bytes("html"))))[0] < MOST_BYTES
+
+
+def test_long_lines_leave_python_whole_and_in_small_batches(spark, tmp_path, monkeypatch):
+    lines = [title.ljust(PAGE_BYTES) for _, title in TITLES] + [""] * 5000 + ["last"]
+    (tmp_path / "0.csv").write_text("\n".join(lines))
+    files = materialize(list_listing_files(spark, str(tmp_path)))
+
+    def run_here(rows: DataFrame, run, schema: str) -> list[pa.RecordBatch]:
+        return list(run(rows.toArrow().to_batches()))
+
+    monkeypatch.setattr(type(files), "mapInArrow", run_here)
+    batches = read_lines(files, str(tmp_path))
+    assert max(batch.nbytes for batch in batches) < MOST_BYTES
+    assert pa.Table.from_batches(batches)["value"].to_pylist() == lines
